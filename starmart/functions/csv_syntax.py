@@ -2,8 +2,9 @@
 
 Fields are separated by commas. A field that starts with a quote may hold commas, line breaks and
 doubled quotes; any other quote, and the backslash, are ordinary characters. Lines end in LF or
-CRLF, and blank lines between records are skipped. All quantifiers are possessive, so matching takes
-linear time and constant stack, however long a field is.
+CRLF, and blank lines between records are skipped. A quote that is never closed runs to the end of
+the file's last line. All quantifiers are possessive, so matching takes linear time and constant
+stack, however long a field is.
 """
 
 from pyspark.sql import Column
@@ -19,12 +20,16 @@ UP_TO_OPEN_FIELD = rf'(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 
 def split_records(text: ColumnOrName) -> Column:
     """The records of a file's text, as an array. Those that ended in CRLF keep the CR."""
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return F.regexp_extract_all(_without_final(text, "\n"), F.lit(RECORD), 0)
 
 
 def without_line_end(record: ColumnOrName) -> Column:
-    record = as_column(record)
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return _without_final(record, "\r")
+
+
+def _without_final(text: ColumnOrName, character: str) -> Column:
+    text = as_column(text)
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -33,9 +38,10 @@ def split_fields(record: ColumnOrName) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """The text that a field stands for. Anything after its closing quote is kept as written."""
+    quoted, rest = (F.regexp_extract(field, rf'(?s)"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def opens_field(line: ColumnOrName) -> Column:

@@ -13,8 +13,8 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
 def null_if_missing(text: ColumnOrName) -> Column:
     """Null for the words that stand for a missing value; any other text unchanged."""
-    text = as_column(text)
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    tokens = F.expr(f"array{NULL_TOKENS}")
+    return F.when(~F.array_contains(tokens, as_column(text)), as_column(text))
 
 
 def trim_upper(text: ColumnOrName) -> Column:

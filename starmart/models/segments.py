@@ -29,11 +29,11 @@ def company_segments(fact: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             F.avg(is_set("sponsored").cast("int")).alias("sponsored_share"),
         )
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     scales = profiles.selectExpr(
         [f"array(avg({x}), if(min({x}) < max({x}), 1 / stddev_pop({x}), 0))" for x in COORDINATES]
     ).first()
+    if not any(scale for _, scale in scales):
+        return profiles.withColumn("segment", F.lit(0))
     point = F.array(*((F.expr(x) - mean) * scale for x, (mean, scale) in zip(COORDINATES, scales)))
     points = profiles.withColumn("features", array_to_vector(point))
 

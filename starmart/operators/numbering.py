@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import fill_zero
+
 # Unique 64-bit positions that agree above bit 16 are at most 2**16 rows. Of these buckets at most
 # 2**24 agree above bit 40, and there are at most 2**24 such coarser buckets. So no window exceeds
 # 2**24 rows, however the positions are spread and however many there are.
@@ -26,7 +28,9 @@ def weight_before(
     all earlier buckets is found in the same way from the much smaller table of bucket totals.
     """
     levels = [f"_bucket{depth}" for depth in range(len(buckets))]
-    bucketed = rows.withColumns(dict(zip(levels, buckets)))
+    # With buckets that cannot be null, the optimizer adds no filters that differ from level to
+    # level, and all levels share one pass over the rows for their totals.
+    bucketed = rows.withColumns({level: fill_zero(bucket) for level, bucket in zip(levels, buckets)})
     groups = []
     if by:
         bucketed, groups = bucketed.withColumn("_group", F.struct(*by)), ["_group"]

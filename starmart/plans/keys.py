@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import foreign_key_violations, primary_key_violations
+from starmart.operators.joins import estimated_bytes
 from starmart.operators.shaping import stack
-from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, STAR_TABLES, Star
+from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, STAR_TABLES, Star, Table
 
 PRIMARY_KEY = "primary key"
-FOREIGN_KEY = "foreign key"
+FOREIGN_KEY = "foreign key to"
+# Finding the range of the offered keys is worth a pass once the fact is this many times larger.
+PRUNING_PAYS_FROM = 4
 
 
 class Violation(NamedTuple):
@@ -40,32 +43,34 @@ class KeyViolationError(ValueError):
 def key_violations(offered: Star, stored: Star) -> DataFrame:
     """The key values that appending ``offered`` to ``stored`` would violate, each once.
 
-    Faults that the stored tables already have among themselves are not reported.
+    All seven keys are checked in one shuffle, which tallies how often each value is offered to a
+    table, stored in it and needed by an offered job. Faults that the stored tables already have
+    among themselves are not reported.
     """
-    known = _stored_keys_in_range(offered, stored)
-    repeated = (
-        primary_key_violations(offered[table], table.key, known[table]).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{PRIMARY_KEY}' AS kind",
-            f"'{table.key}' AS key_column",
-            "key_value",
-        )
-        for table in STAR_TABLES
+    if estimated_bytes(stored.fact) > PRUNING_PAYS_FROM * estimated_bytes(offered.fact):
+        stored = _in_offered_range(stored, offered)
+
+    def keys(rows: DataFrame, table: Table, role: str) -> DataFrame:
+        place = STAR_TABLES.index(table)
+        return rows.selectExpr(f"{place} AS place", f"{table.key} AS key_value", f"'{role}' AS role")
+
+    pointers = ", ".join(f"{STAR_TABLES.index(table)}, {table.key}" for table in DIMENSIONS)
+    mentions = [
+        *(keys(offered[table], table, "offered") for table in STAR_TABLES),
+        *(keys(stored[table], table, "stored") for table in STAR_TABLES),
+        offered.fact.selectExpr(f"stack(3, {pointers}) AS (place, key_value)", "'needed' AS role"),
+    ]
+    tally = stack(mentions).groupBy("place", "key_value").agg(
+        *(F.expr(f"count_if(role = '{role}') AS {role}") for role in ("offered", "stored", "needed"))
     )
-    orphaned = (
-        foreign_key_violations(
-            offered.fact.select(table.key).distinct(),
-            offered[table].select(table.key).union(known[table]),
-            table.key,
-        ).selectExpr(
-            f"'{FACT.name}' AS table_name",
-            f"'{FOREIGN_KEY}' AS kind",
-            f"'{table.key}' AS key_column",
-            f"{table.key} AS key_value",
-        )
-        for table in DIMENSIONS
+    is_repeated = "offered > 0 AND (key_value IS NULL OR offered + stored > 1)"
+    is_absent = "needed > 0 AND key_value IS NOT NULL AND offered + stored = 0"
+    return tally.where(f"{is_repeated} OR {is_absent}").select(
+        F.get(F.lit([table.name for table in STAR_TABLES]), "place").alias("table_name"),
+        F.expr(f"if({is_repeated}, '{PRIMARY_KEY}', '{FOREIGN_KEY}') AS kind"),
+        F.get(F.lit([table.key for table in STAR_TABLES]), "place").alias("key_column"),
+        "key_value",
     )
-    return stack([*repeated, *orphaned])
 
 
 def check_keys(offered: Star, stored: Star) -> None:
@@ -80,8 +85,8 @@ def check_keys(offered: Star, stored: Star) -> None:
         raise KeyViolationError(sorted(Violation(*row) for row in found))
 
 
-def _stored_keys_in_range(offered: Star, stored: Star) -> Star:
-    """The stored keys within the range of the offered ones.
+def _in_offered_range(stored: Star, offered: Star) -> Star:
+    """The stored rows whose key lies within the range of the offered ones.
 
     New surrogate keys lie above all stored ones, so Parquet statistics skip those tables entirely
     and a small load does not pay for a large warehouse.
@@ -89,12 +94,7 @@ def _stored_keys_in_range(offered: Star, stored: Star) -> Star:
     keys = [table.key for table in STAR_TABLES]
     used = stack([offered.fact.select(keys), *(offered[t].select(t.key) for t in DIMENSIONS)])
     ranges = used.selectExpr([f"array(min({key}), max({key})) AS {key}" for key in keys]).first()
-    return Star(
-        *(
-            stored[table].select(table.key).where(F.col(table.key).between(*ranges[table.key]))
-            for table in STAR_TABLES
-        )
-    )
+    return Star(*(stored[t].where(F.col(t.key).between(*ranges[t.key])) for t in STAR_TABLES))
 
 
 def raw_key_conflicts(

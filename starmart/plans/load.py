@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ from starmart.session import map_concurrently
 from starmart.sources.csv_records import StagedRecords
 from starmart.sources.landing import extract_tree
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import VersionedFolder, materialize, temporary_folder
+from starmart.storage import materialize, publish_table, temporary_folder
 
 logger = logging.getLogger(__name__)
 
-# The folder in the warehouse for the records that the latest daily run could not read.
+# The folder in the warehouse where each run publishes the records that it had to set aside.
 REJECTED_RECORDS = "RejectedRecords"
 NO_GROWTH: Growth = {table.name: 0 for table in STAR_TABLES}
 
@@ -48,12 +49,19 @@ def run_daily_load(
     now: datetime | None = None,
 ) -> Growth:
     """The daily job: extract the CSV sources, load them, and return the rows added per table."""
-    warehouse = Warehouse(spark, warehouse_root)
+    return extract_and_load(partial(extract, spark, landing_root), Warehouse(spark, warehouse_root), now)
+
+
+def extract_and_load(
+    extract: Callable[[str], Batch], warehouse: Warehouse, now: datetime | None = None
+) -> Growth:
+    """Load the batch that ``extract`` stages in the folder it is given, keeping what it rejects."""
+    spark = warehouse.spark
     with temporary_folder(spark, "extract") as folder:
-        growth = load_batch(extract(spark, landing_root, f"{folder}/records"), warehouse, now)
+        growth = load_batch(extract(f"{folder}/records"), warehouse, now)
         staged = StagedRecords(spark, f"{folder}/records")
-        with VersionedFolder(spark, f"{warehouse.root}/{REJECTED_RECORDS}").publish() as version:
-            stack(staged.rejected(name) for name in SOURCES).write.parquet(version)
+        rejected = stack(staged.rejected(name) for name in SOURCES)
+        publish_table(rejected, f"{warehouse.root}/{REJECTED_RECORDS}")
     return growth
 
 

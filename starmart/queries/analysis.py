@@ -117,6 +117,12 @@ def salary_clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.salary_clipped_means(_jobs_with_pay(spark, data_dir))
 
 
+SORTED_SALARIES_SQL = f"""
+WITH {SNAPSHOT}
+SELECT industry, list(med_salary ORDER BY med_salary) AS salaries FROM snapshot
+WHERE med_salary IS NOT NULL GROUP BY industry"""
+
+
 def salary_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated salary quartiles for all industries, in a single pass."""
     return salaries.salary_quartiles_approx(read_snapshot(spark, data_dir))
@@ -137,6 +143,13 @@ def industry_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.industry_period_rollup(read_snapshot(spark, data_dir))
 
 
+HIRING_COMPANIES_SQL = f"""
+WITH {SNAPSHOT}
+SELECT CASE grouping(cal_year, cal_month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS grain,
+       industry, cal_year, cal_month, count(*) AS postings, count(DISTINCT company_id) AS hiring_companies
+FROM snapshot GROUP BY industry, ROLLUP (cal_year, cal_month)"""
+
+
 def hiring_companies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of hiring companies per industry by month, by year and overall."""
     return periods.hiring_companies_approx(read_snapshot(spark, data_dir))

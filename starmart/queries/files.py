@@ -7,7 +7,7 @@ from starmart.schemas import POSTINGS
 from starmart.sources.csv_records import StagedRecords, find_files, read_records
 from starmart.sources.csv_tree import CsvTree
 from starmart.sources.dataset import Dataset
-from starmart.sources.landing import SOURCE_FILES
+from starmart.sources.landing import POSTING_FILES, SOURCE_FILES
 from starmart.storage import scratch_folder
 
 CSV_TABLES_SQL = f"""
@@ -33,7 +33,7 @@ CSV_POSTINGS_SQL = f"WITH {CSV_POSTINGS} FROM csv_postings"
 def scan_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all posting files in the declared columns, overlong ones set aside."""
     root = Dataset(spark, data_dir).landing_tree()
-    records = read_records(find_files(spark.read, root, "postings.csv"), root)
+    records = read_records(find_files(spark.read, root, POSTING_FILES), root)
     staged = StagedRecords.write(records, POSTINGS, f"{scratch_folder(spark, 'postings')}/records")
     return staged.accepted("postings", POSTINGS)
 

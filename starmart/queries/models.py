@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models import applies, forecast, industry, salary, segments
 from starmart.models.training import Estimates
+from starmart.queries.shared_sql import BATCH
 from starmart.schemas import DIM_COMPANY, DIM_DATES, FACT
 from starmart.sources.dataset import Dataset
 
@@ -17,28 +18,72 @@ def _report(model: str, estimates: Estimates) -> DataFrame:
     return estimates.predictions
 
 
+def _split_sql(label: str, key: str) -> str:
+    return f"CASE WHEN {label} IS NULL THEN 'unlabeled' WHEN {key} % 5 = 0 THEN 'test' ELSE 'train' END"
+
+
+VIEWED_JOBS_SQL = f"""
+SELECT job_id, {_split_sql("apply_rate", "job_id")} AS data_split, views, applies
+FROM stored_fact WHERE views > 0"""
+
+
 def applies_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that each viewed job should draw, for those whose count is unknown."""
     data = Dataset(spark, data_dir)
     return _report("applies", applies.estimate_applies(data.stored(FACT), data.stored(DIM_COMPANY)))
 
 
+STATED_SALARIES_SQL = f"""
+WITH {BATCH},
+pay AS (
+    SELECT job_id, coalesce(med_salary, (min_salary + max_salary) / 2) AS amount,
+           if(amount > 0 AND pay_period = 'YEARLY' AND currency = 'USD', amount, NULL) AS stated_salary
+    FROM jobs)
+SELECT job_id, {_split_sql("stated_salary", "job_id")} AS data_split, stated_salary FROM pay"""
+
+
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly salary for every job in the batch, from what and where the job is."""
     return _report("salary", salary.estimate_salaries(Dataset(spark, data_dir).batch()))
 
 
+STATED_INDUSTRIES_SQL = f"""
+WITH {BATCH}
+SELECT DISTINCT company_id, {_split_sql("industry", "company_id")} AS data_split,
+       industry AS stated_industry
+FROM jobs WHERE title IS NOT NULL"""
+
+
 def industry_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An industry for every company in the batch, from the titles of its jobs."""
     data = Dataset(spark, data_dir)
     return _report("industry", industry.suggest_industries(data.postings(), data.company_industries()))
 
 
+COMPANY_PROFILES_SQL = """
+SELECT company_id, count(*) AS postings, avg(greatest(views, 0)) AS mean_views,
+       avg(if(remote_allowed = 1, 1, 0)) AS remote_share, avg(if(sponsored = 1, 1, 0)) AS sponsored_share
+FROM stored_fact GROUP BY company_id"""
+
+
 def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored employers in five segments by volume, attention, remote work and sponsoring."""
     return segments.company_segments(Dataset(spark, data_dir).stored(FACT))
 
 
+LATEST_DAILY_POSTINGS_SQL = """
+WITH jobs AS (
+    SELECT industry, listed_time::DATE AS day
+    FROM stored_fact JOIN stored_companies USING (company_id) JOIN stored_dates USING (date_id)
+    WHERE industry IS NOT NULL),
+first_day AS (SELECT max(day) - 27 FROM jobs),
+grid AS (
+    SELECT DISTINCT industry, (FROM first_day) + unnest(range(28))::INT AS day FROM jobs
+    WHERE jobs.day < (FROM first_day))
+SELECT industry, day AS forecast_date, count(jobs.day) AS actual_postings
+FROM grid LEFT JOIN jobs USING (industry, day) GROUP BY ALL"""
+
+
 def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the last four weeks of daily postings per industry, beside what happened."""
     tables = map(Dataset(spark, data_dir).stored, (FACT, DIM_COMPANY, DIM_DATES))

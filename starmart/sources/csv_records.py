@@ -89,8 +89,8 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
 
 
 def _read_small_files(files: DataFrame) -> DataFrame:
-    content = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
-    split = files.select("path", split_records(content).alias("records"))
+    unmarked = files.withColumn("content", F.ltrim("content", F.lit(BYTE_ORDER_MARK)))
+    split = unmarked.select("path", split_records("content").alias("records"))
     return (
         _with_header(split.withColumn("header_text", F.get("records", 0)))
         .selectExpr("path", "header", "posexplode_outer(records) AS (position, text)")
@@ -146,7 +146,9 @@ class StagedRecords:
             *RECORD_ID.fieldNames(),
             "table_name",
             "status",
-            F.expr("if(status = 'header', header, NULL) AS header"),
+            # array_sort also keeps this wide projection out of whole-stage code generation, which
+            # would make of it a single method too large for the JVM to compile.
+            F.expr("if(status = 'header', array_sort(header), NULL) AS header"),
             F.expr("if(status = 'rejected', text, NULL) AS text"),
             *typed_columns(schema, convert),
         ).write.partitionBy("table_name", "status").parquet(folder)
@@ -159,7 +161,7 @@ class StagedRecords:
         return self._read(table_name, "rejected", schema_of(RECORD_ID, text=TEXT))
 
     def headers(self, table_name: str) -> DataFrame:
-        """One row per file."""
+        """One row per file, with its column names in sorted order."""
         return self._read(table_name, "header", schema_of(file_path=TEXT, header=TEXT_LIST))
 
     def _read(self, table_name: str, status: str, schema: StructType) -> DataFrame:

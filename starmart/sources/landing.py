@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup_join
 from starmart.operators.shaping import stack
@@ -9,8 +10,11 @@ from starmart.schemas import BIGINT, SOURCES, TEXT, Batch, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import write_csv
 from starmart.sources.csv_records import StagedRecords, find_files, read_records, spark_literals
+from starmart.storage import materialize
 
-SOURCE_FILES = "{" + ",".join(SOURCES) + "}.csv"
+POSTING_FILES = "postings.csv"
+LOOKUP_FILES = "{company_industries,companies}.csv"
+SOURCE_FILES = "{postings,company_industries,companies}.csv"
 # A position in a feed is the rank of the file followed by this many bits for the record number.
 RECORD_NUMBER_BITS = 38
 RECORDS_PER_DELIVERED_FILE = 20_000
@@ -29,10 +33,24 @@ def extract_tree(spark: SparkSession, root: str, staging: str) -> Batch:
     are parsed once, into the new folder ``staging``, where ``StagedRecords`` also finds the records
     that were set aside for having surplus fields.
     """
-    records = read_records(find_files(spark.read, root, SOURCE_FILES), root)
-    staged = StagedRecords.write(records, schema_of(*SOURCES.values()), staging)
-    _require_sources(staged, root)
-    return Batch(**{name: _in_path_order(staged, name) for name in SOURCES})
+    return extract_files(find_files(spark.read, root, SOURCE_FILES), root, staging)
+
+
+def extract_files(found: DataFrame, root: str, staging: str) -> Batch:
+    """As ``extract_tree``, for source files that ``find_files`` has found."""
+    staged = StagedRecords.write(read_records(found, root), schema_of(*SOURCES.values()), staging)
+    # Only the list of files is sorted, never their records.
+    rank = F.row_number().over(Window.orderBy("file_path"))
+    files = materialize(_source_files(staged).withColumn("file_rank", rank), f"{staging}/files")
+    _require_sources(files, root)
+    ranks = files.select("file_path", "file_rank")
+
+    def in_path_order(name: str, schema: StructType) -> DataFrame:
+        ranked = lookup_join(staged.accepted(name, schema), ranks, "file_path", spread_by="record_no")
+        row_seq = f"shiftleft(bigint(file_rank), {RECORD_NUMBER_BITS}) + record_no AS row_seq"
+        return ranked.selectExpr(row_seq, *schema.fieldNames())
+
+    return Batch(**{name: in_path_order(name, schema) for name, schema in SOURCES.items()})
 
 
 def extract_delivery(spark: SparkSession, root: str, staging: str) -> Batch:
@@ -46,7 +64,7 @@ def extract_delivery(spark: SparkSession, root: str, staging: str) -> Batch:
     schemas = {name: schema_of(schema, row_seq=BIGINT) for name, schema in SOURCES.items()}
     schemas["postings"] = schema_of(schemas["postings"], views=TEXT, applies=TEXT)
     staged = StagedRecords.write(records, schema_of(*schemas.values()), staging, spark_literals)
-    _require_sources(staged, root, "row_seq")
+    _require_sources(_source_files(staged), root, "row_seq")
     return Batch(**{name: staged.accepted(name, schemas[name]) for name in SOURCES})
 
 
@@ -59,9 +77,12 @@ def deliver(batch: Batch, root: str) -> None:
     map_concurrently(batch.postings.sparkSession, write, SOURCES)
 
 
-def _require_sources(staged: StagedRecords, root: str, *always_required: str) -> None:
-    headers = stack(staged.headers(name).withColumn("source", F.lit(name)) for name in SOURCES)
-    found = headers.selectExpr("source", "explode_outer(header)").distinct().collect()
+def _source_files(staged: StagedRecords) -> DataFrame:
+    return stack(staged.headers(name).withColumn("source", F.lit(name)) for name in SOURCES)
+
+
+def _require_sources(files: DataFrame, root: str, *always_required: str) -> None:
+    found = files.selectExpr("source", "explode_outer(header)").distinct().collect()
     for name in SOURCES:
         columns = {column for source, column in found if source == name}
         if not columns:
@@ -69,15 +90,3 @@ def _require_sources(staged: StagedRecords, root: str, *always_required: str) ->
         required = {*always_required, *REQUIRED_COLUMNS.get(name, ())}
         if missing := sorted(required - columns):
             raise MissingSourceError(f"no {name} file below {root} has {', '.join(missing)}")
-
-
-def _in_path_order(staged: StagedRecords, name: str) -> DataFrame:
-    """The source's records with a ``row_seq``. Only the list of its files is sorted."""
-    rank = F.row_number().over(Window.orderBy("file_path")).cast("bigint")
-    files = staged.headers(name).select(
-        "file_path", F.shiftleft(rank, RECORD_NUMBER_BITS).alias("file_seq")
-    )
-    records = staged.accepted(name, SOURCES[name])
-    return lookup_join(records, files, "file_path", spread_by="record_no").selectExpr(
-        "file_seq + record_no AS row_seq", *SOURCES[name].fieldNames()
-    )

@@ -132,12 +132,6 @@ class VersionedFolder:
         """The folder of the newest complete version, if there is one."""
         return next(self.versions(), None)
 
-    def require_current(self) -> str:
-        folder = self.current()
-        if folder is None:
-            raise FileNotFoundError(f"nothing has been published at {self.root}")
-        return folder
-
     @contextmanager
     def publish(self, suffix: str = "") -> Iterator[str]:
         """Yield the folder for the next version, which takes over if the block succeeds."""
@@ -161,6 +155,14 @@ def publish_table(rows: DataFrame, root: str) -> DataFrame:
         return materialize(rows, version)
 
 
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the Parquet table at ``root``."""
+    version = VersionedFolder(spark, root).current()
+    if version is None:
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    return spark.read.parquet(version)
+
+
 class PartitionedTable:
     """A Parquet table whose partitions are replaced one by one, leaving the others untouched.
 

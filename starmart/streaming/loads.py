@@ -1,15 +1,17 @@
 """Loading files as they arrive, each exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.shaping import stack
-from starmart.plans.load import load_drops
+from starmart.plans.load import extract_and_load, load_drops
 from starmart.schemas import BIGINT, DATE, POSTINGS, TEXT, Batch, schema_of
 from starmart.sources.csv_records import StagedRecords, find_files, read_records
+from starmart.sources.landing import LOOKUP_FILES, POSTING_FILES, extract_files
 from starmart.sources.warehouse import Warehouse
 from starmart.storage import VersionedFolder, read_parquet
 from starmart.streaming.sinks import BATCH_SUFFIX, start_stream
@@ -45,6 +47,27 @@ def load_arriving_drops(
     return start_stream(drops, folder, load, every)
 
 
+def load_arriving_files(
+    landing_root: str, warehouse: Warehouse, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """The daily job, reading only the posting files that are new since the checkpoint in ``folder``.
+
+    All lookup files are read for each load, wherever they lie and whenever they came.
+    """
+
+    def load(posting_files: DataFrame, _batch_id: int) -> None:
+        if not posting_files.isEmpty():
+            files = find_files(warehouse.spark.read, landing_root, LOOKUP_FILES).union(posting_files)
+            extract_and_load(partial(extract_files, files, landing_root), warehouse)
+
+    return start_stream(_watch_posting_files(warehouse.spark, landing_root), folder, load, every)
+
+
+def _watch_posting_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """By default Spark overlooks a file that is a week older than the newest; here none is too old."""
+    return find_files(spark.readStream.option("maxFileAge", "36500d"), landing_root, POSTING_FILES)
+
+
 class PostingFileIngest:
     """Takes each ``postings.csv`` of a landing folder into a staging table, and keeps a ledger.
 
@@ -57,8 +80,7 @@ class PostingFileIngest:
         self._folder = VersionedFolder(spark, folder)
 
     def start(self, landing_root: str, every: str | None = None) -> StreamingQuery:
-        """Take in the files not yet seen, however old their modification time is."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        """Take in the files that earlier runs have not seen."""
 
         def take_in(files: DataFrame, batch_id: int) -> None:
             suffix = f"{BATCH_SUFFIX}{batch_id}"
@@ -69,7 +91,7 @@ class PostingFileIngest:
                 staged = StagedRecords.write(records, POSTINGS, f"{version}/records")
                 _ledger_rows(staged).write.parquet(f"{version}/ledger")
 
-        files = find_files(reader, landing_root, "postings.csv")
+        files = _watch_posting_files(self.spark, landing_root)
         return start_stream(files, self._folder.root, take_in, every)
 
     def staged(self) -> StagedRecords:

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage import VersionedFolder, read_parquet
+from starmart.storage import VersionedFolder, read_parquet, read_table
 
 BATCH_SUFFIX = "-batch"
 # Older versions stay a little longer for readers that are still at them.
@@ -39,7 +39,7 @@ class LiveTable:
         self._folder = VersionedFolder(spark, folder)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._folder.require_current())
+        return read_table(self.spark, self._folder.root)
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the content of the table."""
