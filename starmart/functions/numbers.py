@@ -10,18 +10,14 @@ from starmart.functions import ColumnOrName, as_column
 PLAIN_DECIMAL = r"\A *(([+-]?[0-9]{1,15})(?:\.[0-9]*)?) *\z"
 
 
-def _decimal_part(text: ColumnOrName, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, PLAIN_DECIMAL, group), F.lit(""))
-
-
 def to_integer(text: ColumnOrName) -> Column:
     """A plain decimal as a bigint, its fraction cut off: ``' 8.5'`` is 8 and ``'1,204'`` null."""
-    return _decimal_part(text, 2).cast("bigint")
+    return F.regexp_extract(text, PLAIN_DECIMAL, 2).try_cast("bigint")
 
 
 def to_double(text: ColumnOrName) -> Column:
     """A plain decimal as a double. Exponents, ``NaN`` and infinities are null."""
-    return _decimal_part(text, 1).cast("double")
+    return F.regexp_extract(text, PLAIN_DECIMAL, 1).try_cast("double")
 
 
 def fill_zero(value: ColumnOrName) -> Column:

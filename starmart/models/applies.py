@@ -14,7 +14,7 @@ from starmart.models.training import (
     data_split,
     fit_vectorizer,
 )
-from starmart.operators.joins import lookup_join
+from starmart.plans.star import with_dimensions
 from starmart.storage import materialize
 
 VOCABULARY_SIZE = 1_024
@@ -40,7 +40,7 @@ def estimate_applies(fact: DataFrame, companies: DataFrame) -> Estimates:
     )
     columns = ["job_id", "data_split", "views", "applies"]
     jobs = (
-        lookup_join(fact.where("views > 0"), companies, "company_id", "left", spread_by="job_id")
+        with_dimensions(fact.where("views > 0"), "left", company_id=companies)
         .withColumn("data_split", data_split(F.isnotnull("apply_rate"), "job_id"))
         .select(*columns, tokens.alias("tokens"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_date
 from starmart.models.training import Estimates
-from starmart.operators.joins import lookup_join
+from starmart.plans.star import with_dimensions
 from starmart.storage import materialize
 
 HORIZON_DAYS = 28
@@ -57,9 +57,9 @@ def backtest_posting_volume(
 
 def _daily_postings(fact: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     industries = companies.select("company_id", "industry").dropna()
+    times = dates.select("date_id", "listed_time").dropna()
     return materialize(
-        lookup_join(fact, industries, "company_id", spread_by="job_id")
-        .join(dates.where("listed_time IS NOT NULL"), "date_id")
+        with_dimensions(fact, company_id=industries, date_id=times)
         .groupBy("industry", calendar_date("listed_time").alias("day"))
         .agg(F.expr("count(*) AS postings"))
     )

@@ -73,9 +73,8 @@ def _word_uses(postings: DataFrame, company_industries: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS jobs"))
     )
     stated = first_of_company(company_industries, "industry").toDF("company_id", "stated_industry")
-    return lookup_join(uses, stated, "company_id", "left", spread_by="word").withColumn(
-        "data_split", data_split(F.isnotnull("stated_industry"), "company_id")
-    )
+    labelled = lookup_join(uses, stated, "company_id", "left", spread_by="word", keys_like=postings)
+    return labelled.select("*", data_split(F.isnotnull("stated_industry"), "company_id"))
 
 
 def _company_tokens(uses: DataFrame, vocabulary: list[str]) -> DataFrame:

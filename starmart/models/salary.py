@@ -67,7 +67,10 @@ def _jobs(batch: Batch, currency: str) -> DataFrame:
         industry=trim_lower("industry"),
         size=to_integer("company_size"),
     )
-    return lookup_join(jobs, materialize(employers), "company_id", "left", spread_by="job_id").select(
+    described = lookup_join(
+        jobs, materialize(employers), "company_id", "left", spread_by="job_id", keys_like=batch.postings
+    )
+    return described.select(
         "job_id",
         data_split(F.isnotnull("stated_salary"), "job_id"),
         "stated_salary",

@@ -1,10 +1,8 @@
 """Sigma clipping: the mean of each group after repeatedly removing its far-off values."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_group_values
@@ -37,29 +35,61 @@ def clipped_means(
     )
     sized = join_group_values(values, sizes, by, spread_by="value")
     groups = [*by, "count"]
-    small = _clip_within_tasks(sized.where("is_small"), groups, sigmas)
+    small = _clip_within_rows(sized.where("is_small"), groups, sigmas)
     return stack([small, *_clip_pass_by_pass(sized.where("NOT is_small"), groups, sigmas)])
 
 
-def _clip_within_tasks(values: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
-    def clip(value: np.ndarray, weight: np.ndarray) -> dict:
-        passes = 0
-        while True:
-            kept, mean = weight.sum(), np.average(value, weights=weight)
-            distance = np.abs(value - mean)
-            far = distance > sigmas * np.sqrt(weight @ distance**2 / max(kept - 1, 1))
-            if not far.any():
-                return {"kept": kept, "mean": mean, "passes": np.int32(passes)}
-            value, weight, passes = value[~far], weight[~far], passes + 1
+def _clip_within_rows(values: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
+    """Gather each group into an array and fold the passes over it, at most one per value."""
 
-    @F.arrow_udf("kept bigint, mean double, passes int")
-    def clip_groups(groups: pa.Array) -> pa.Array:
-        return pa.array([clip(*map(np.asarray, group.values.flatten())) for group in groups])
+    def next_pass(state: Column, _: Column) -> Column:
+        def after(kept: Column) -> Column:
+            return _clipping_state(kept, state.passes + 1, F.size(kept) == F.size(state.kept))
 
-    gathered = values.groupBy(*by).agg(
-        F.expr("sort_array(collect_list(struct(value, weight))) AS histogram")
+        return F.when(state.done, state).otherwise(_let(_within_reach(state.kept, sigmas), after))
+
+    histogram = F.expr("sort_array(collect_list(struct(value, weight)))")
+    clipped = F.aggregate(histogram, _clipping_state(histogram, F.lit(-1), F.lit(False)), next_pass)
+    kept = F.col("kept")
+    return (
+        values.groupBy(*by)
+        .agg(clipped.alias("clipped"))
+        .select(*by, "clipped.*")
+        .select(*by, _count(kept).cast("bigint").alias("kept"), _mean(kept).alias("mean"), "passes")
     )
-    return gathered.withColumn("clipped", clip_groups("histogram")).select(*by, "clipped.*")
+
+
+def _clipping_state(kept: Column, passes: Column, done: Column) -> Column:
+    return F.struct(kept.alias("kept"), passes.alias("passes"), done.alias("done"))
+
+
+def _within_reach(histogram: Column, sigmas: float) -> Column:
+    def around(mean: Column) -> Column:
+        squares = _total(histogram, lambda value: (value - mean) ** 2)
+        deviation = F.sqrt(squares / F.greatest(_count(histogram) - 1, F.lit(1)))
+        return _let(
+            deviation * sigmas,
+            lambda reach: F.filter(histogram, lambda entry: F.abs(entry.value - mean) <= reach),
+        )
+
+    return _let(_mean(histogram), around)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is evaluated once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _total(histogram: Column, term: Callable[[Column], Column | int]) -> Column:
+    return F.aggregate(histogram, F.lit(0.0), lambda total, entry: total + entry.weight * term(entry.value))
+
+
+def _count(histogram: Column) -> Column:
+    return _total(histogram, lambda _: 1)
+
+
+def _mean(histogram: Column) -> Column:
+    return _total(histogram, lambda value: value) / _count(histogram)
 
 
 def _clip_pass_by_pass(values: DataFrame, by: Sequence[str], sigmas: float) -> Iterator[DataFrame]:

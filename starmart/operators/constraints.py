@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_join
+
 
 def primary_key_violations(rows: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """The keys of ``rows`` that are null, repeated or already in ``stored``.
@@ -23,6 +25,6 @@ def primary_key_violations(rows: DataFrame, key: str, stored: DataFrame | None =
     )
 
 
-def foreign_key_violations(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` is not in ``parent``."""
-    return rows.where(F.isnotnull(key)).join(parent.select(key), key, "left_anti")
+def foreign_key_violations(rows: DataFrame, parent: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The rows, told apart by ``row_id``, whose non-null ``key`` is not in ``parent``."""
+    return lookup_join(rows.where(F.isnotnull(key)), parent.select(key), key, "left_anti", spread_by=row_id)

@@ -1,13 +1,19 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1_000
-ROWS_PER_SALT = 1_000
+JoinType = Literal["inner", "left", "left_anti"]
+
+# Hot keys are looked for in this share of the rows. That decides how the work of a join is spread,
+# never what it returns.
+PROBED_SHARE = 0.01
+HOT_FROM_ROWS = 2_000
+ROWS_PER_SALT = 500
+MAX_HOT_KEYS = 200
 MAX_SALTS = 8_192
 
 
@@ -25,43 +31,55 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    how: Literal["inner", "left"] = "inner",
+    how: JoinType = "inner",
     *,
     spread_by: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``key``, whatever share of ``rows`` one key holds.
 
-    A lookup that passes the size check is broadcast. Otherwise the rows of the most frequent keys
-    are salted by a hash of ``spread_by``, a column that differs among the rows of a key, and only
-    the lookup rows of those keys are repeated. Adaptive execution cannot be left to do this: it
-    does not split a join whose other side is an aggregate on the same key, as most lookups are.
-    The salt is a function of the row, so a retried task sends each row where it went before.
+    A lookup that passes the size check is broadcast. Otherwise a quick job looks for hot keys, in
+    ``keys_like`` if that table has the same ones and is cheaper to read. Their rows are salted by a
+    hash of ``spread_by``, a column that differs among the rows of a key, and only their lookup rows
+    are repeated. The salt is a function of the row, so a retried task sends it where it went before.
+
+    Adaptive execution cannot be left to do this: it does not split a join whose other side is an
+    aggregate on the same key, as many lookups are.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    hot = _hot_keys(rows if keys_like is None else keys_like, key)
+    if not hot:
+        return rows.join(lookup, key, how)
 
-    hot = F.broadcast(_hot_keys(rows, key))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    salts = F.expr("coalesce(_salts, 1)")
-    salted_rows = rows.join(hot, is_hot, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    salted_lookup = lookup.join(hot, is_hot, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_hot_key", "_salts", "_salt")
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys, null included, with the number of salts that each needs."""
-    return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+    needed = min(int(max(hot.values()) / ROWS_PER_SALT), MAX_SALTS)
+    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    salts = F.when(key_hash.isin(*hot), needed).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
+    """About how many rows the most frequent keys have, by a hash that also covers null and structs."""
+    frequent = (
+        rows.select(key)
+        .sample(PROBED_SHARE, seed=0)
+        .groupBy(F.xxhash64(key))
+        .agg(F.expr(f"count(*) / double({PROBED_SHARE}) AS rows"))
+        .where(f"rows >= {HOT_FROM_ROWS}")
     )
+    return dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+
+
+def star_join(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], how: JoinType = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join ``fact`` to each of ``dimensions``, given by key, with a ``lookup_join``."""
+    joined = fact
+    for key, dimension in dimensions.items():
+        joined = lookup_join(joined, dimension, key, how, spread_by=spread_by, keys_like=fact)
+    return joined
 
 
 def join_group_values(

@@ -113,7 +113,7 @@ def raw_key_conflicts(
 def orphan_keys(star: Star) -> DataFrame:
     """One row per job and dimension that lacks the row the job points to."""
     return stack(
-        foreign_key_violations(star.fact, star[table], table.key).selectExpr(
+        foreign_key_violations(star.fact, star[table], table.key, FACT.key).selectExpr(
             "job_id", f"'{table.key}' AS key_column", f"{table.key} AS key_value"
         )
         for table in DIMENSIONS

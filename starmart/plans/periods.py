@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_date, epoch_date
 from starmart.operators.series import fill_calendar_gaps
-from starmart.plans.star import first_of_company
+from starmart.plans.star import first_of_company, with_dimensions
 
 ROLLUP_KEYS = ("industry", "cal_year", "cal_quarter", "cal_month")
 # Sketches with 2**14 registers, whose standard error is below 1%.
@@ -16,7 +16,7 @@ def daily_calendar(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per day from the first listing to the last, with the jobs listed on it."""
     totals = ("postings", "total_views", "total_applications")
     daily = (
-        fact.join(dates.where("listed_time IS NOT NULL"), "date_id")
+        with_dimensions(fact, date_id=dates.select("date_id", "listed_time").dropna())
         .groupBy(calendar_date("listed_time").alias("cal_date"))
         .agg(F.count("*"), F.sum("views"), F.sum("applies"))
         .toDF("cal_date", *totals)

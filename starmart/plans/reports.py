@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import fill_zero, is_set, to_integer
 from starmart.operators.ranking import top_rows
 from starmart.operators.shaping import stack
-from starmart.plans.star import first_of_company, first_postings
+from starmart.plans.star import first_of_company, first_postings, with_dimensions
 from starmart.sources.warehouse import open_warehouse
 
 TOP_JOBS = 10
@@ -59,8 +59,7 @@ def remote_apply_rates(fact: DataFrame) -> DataFrame:
 def monthly_salaries(fact: DataFrame, salaries: DataFrame, dates: DataFrame) -> DataFrame:
     """The mean pay range per month of the year, pooling years, pay periods and currencies."""
     return (
-        fact.join(dates, "date_id")
-        .join(salaries, "salary_id")
+        with_dimensions(fact, date_id=dates, salary_id=salaries)
         .groupBy(F.col("cal_month").alias("month"))
         .agg(
             F.expr("avg(min_salary) AS average_min_salary"),
@@ -71,8 +70,8 @@ def monthly_salaries(fact: DataFrame, salaries: DataFrame, dates: DataFrame) ->
 
 def top_apply_rates(fact: DataFrame, salaries: DataFrame, k: int = TOP_JOBS) -> DataFrame:
     """The ``k`` jobs with the highest apply rate, best first, with their pay range."""
-    jobs = fact.join(salaries, "salary_id").select("job_id", "apply_rate", "min_salary", "max_salary")
-    return top_rows(jobs, "apply_rate", "job_id", k)
+    jobs = with_dimensions(fact, salary_id=salaries)
+    return top_rows(jobs.select("job_id", "apply_rate", "min_salary", "max_salary"), "apply_rate", "job_id", k)
 
 
 def run_reports(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

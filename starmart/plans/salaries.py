@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import annual_pay, typical_pay
 from starmart.functions.text import trim_upper
 from starmart.operators.clipping import clipped_means
-from starmart.operators.joins import lookup_join
 from starmart.operators.quantiles import QUARTILES, exact_quantiles, histogram
+from starmart.plans.star import with_dimensions
 from starmart.storage import materialize
 
 # An estimated quantile is off by at most one part in this many, measured in rank.
@@ -16,8 +16,7 @@ QUANTILE_ACCURACY = 1_000
 
 def jobs_with_pay(fact: DataFrame, companies: DataFrame, salaries: DataFrame) -> DataFrame:
     """The jobs with their industry and their salary row."""
-    industries = companies.select("company_id", "industry")
-    return lookup_join(fact, industries, "company_id", spread_by="job_id").join(salaries, "salary_id")
+    return with_dimensions(fact, company_id=companies.select("company_id", "industry"), salary_id=salaries)
 
 
 def annual_salary_by_industry(jobs: DataFrame) -> DataFrame:

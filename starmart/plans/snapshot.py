@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import year_month
-from starmart.operators.joins import lookup_join
+from starmart.plans.star import with_dimensions
 from starmart.schemas import DIMENSIONS, STAR_TABLES, TEXT, Star, Table, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import export_csv, read_export
@@ -29,18 +29,9 @@ UNKNOWN_MONTH = "unknown"
 
 
 def fact_snapshot(star: Star, how: Literal["inner", "left"] = "inner") -> DataFrame:
-    """One row per job that has all three dimension rows or, with ``how="left"``, per job.
-
-    The company key is the skewed one, so it is joined first, where finding the hot keys takes only
-    a scan of one column. The other two dimensions are as large as the fact and are never forced
-    into a broadcast.
-    """
-    return (
-        lookup_join(star.fact, star.companies, "company_id", how, spread_by="job_id")
-        .join(star.salaries, "salary_id", how)
-        .join(star.dates, "date_id", how)
-        .select(SNAPSHOT_COLUMNS)
-    )
+    """One row per job that has all three dimension rows or, with ``how="left"``, per job."""
+    dimensions = {table.key: star[table] for table in DIMENSIONS}
+    return with_dimensions(star.fact, how, **dimensions).select(SNAPSHOT_COLUMNS)
 
 
 def read_snapshot(spark: SparkSession, warehouse_root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.functions.dates import calendar_parts, epoch_timestamp
 from starmart.functions.measures import apply_rate, salary_variation
 from starmart.functions.numbers import fill_zero, to_integer
 from starmart.operators.dedup import first_per_key
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import JoinType, lookup_join, star_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.shaping import conform_columns, stack
 from starmart.schemas import (
@@ -108,7 +108,9 @@ def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
     )
     joined = number_postings(batch)
     for lookup in map_concurrently(joined.sparkSession, materialize, lookups):
-        joined = lookup_join(joined, lookup, "company_id", "left", spread_by="row_seq")
+        joined = lookup_join(
+            joined, lookup, "company_id", "left", spread_by="row_seq", keys_like=batch.postings
+        )
     copy = "nvl(industry_place, 0) * greatest(company_rows, 1) + nvl(company_place, 0)"
     return joined.selectExpr(
         f"row_no + {copy} AS row_no", "row_seq", *columns, "company_id", "industry", "company_size"
@@ -126,10 +128,11 @@ def dim_company(batch: Batch) -> DataFrame:
 
 def company_tuples(batch: Batch) -> DataFrame:
     """Every distinct id, name, size and industry among the joined rows, conflicts and all."""
-    tuples = batch.postings.select("company_id", "company_name").dropna(subset="company_id").distinct()
+    names = batch.postings.where("company_id IS NOT NULL").select("company_id", "company_name")
+    tuples = names.distinct()
     for lookup, column in (batch.companies, "company_size"), (batch.company_industries, "industry"):
         values = lookup.select("company_id", column).distinct()
-        tuples = lookup_join(tuples, values, "company_id", "left", spread_by="company_name")
+        tuples = lookup_join(tuples, values, "company_id", "left", spread_by="company_name", keys_like=names)
     return tuples.select(DIM_COMPANY.columns)
 
 
@@ -193,6 +196,11 @@ def build_star(batch: Batch, resolve_companies: bool = True) -> Star:
     return Star(fact, companies, dim_salaries(numbered), dim_dates(numbered))
 
 
+def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: DataFrame) -> DataFrame:
+    """The fact joined to the dimensions given by key. Any key may be hot, and any dimension large."""
+    return star_join(fact, dimensions, how, spread_by=FACT.key)
+
+
 def row_counts(star: Star, name: str) -> DataFrame:
     """Per ``table_name``: the table's number of rows, in column ``name``."""
     return stack(

@@ -33,11 +33,23 @@ CSV_POSTINGS_SQL = f"WITH {CSV_POSTINGS} FROM csv_postings"
 def scan_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all posting files in the declared columns, overlong ones set aside."""
     root = Dataset(spark, data_dir).landing_tree()
-    records = read_records(find_files(spark.read, root, POSTING_FILES), root)
+    records = read_records(find_files(spark, root, POSTING_FILES), root)
     staged = StagedRecords.write(records, POSTINGS, f"{scratch_folder(spark, 'postings')}/records")
     return staged.accepted("postings", POSTINGS)
 
 
+CSV_REJECTED_RECORDS_SQL = f"""
+WITH {CSV_RECORDS}
+SELECT file_path, record_no, len(header)::INT AS expected_fields, len(fields)::INT AS found_fields,
+       record_text
+FROM csv_records WHERE NOT accepted"""
+
+
+def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that are set aside for having too many fields, to send back to their source."""
+    return CsvTree(spark, Dataset(spark, data_dir).landing_tree()).rejected()
+
+
 CSV_COLUMN_TYPES_SQL = rf"""
 WITH {CSV_RECORDS},
 cells AS (

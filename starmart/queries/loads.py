@@ -21,15 +21,7 @@ from starmart.plans.load import (
 )
 from starmart.plans.snapshot import SNAPSHOT_COLUMNS, fact_snapshot
 from starmart.plans.star import build_star, row_counts
-from starmart.queries.shared_sql import (
-    BATCH,
-    CSV_POSTINGS,
-    LOADED,
-    STAR,
-    csv_text,
-    unless_missing,
-    whole_number,
-)
+from starmart.queries.shared_sql import BATCH, CSV_SOURCES, LOADED, STAR, unless_missing, whole_number
 from starmart.schemas import BIGINT, DIM_COMPANY, ETL_LOG, FACT, STAR_TABLES, TEXT, schema_of
 from starmart.sources.dataset import Dataset
 from starmart.sources.landing import deliver, extract_delivery
@@ -80,17 +72,7 @@ def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_jobs(warehouse)
 
 
-LANDING_TREE_LOAD_SQL = f"""
-WITH {CSV_POSTINGS},
-raw_postings AS (SELECT *, (file_path, record_no) AS row_seq FROM csv_postings),
-lookups AS (
-    SELECT table_name, (file_path, record_no) AS row_seq,
-           {whole_number(csv_text("company_id"))} AS company_id,
-           {csv_text("industry")} AS industry, {csv_text("company_size")} AS company_size
-    FROM csv_records WHERE accepted),
-raw_industries AS (FROM lookups WHERE table_name = 'company_industries'),
-raw_companies AS (FROM lookups WHERE table_name = 'companies'),
-{STAR} {BUILT_SNAPSHOT}"""
+LANDING_TREE_LOAD_SQL = f"WITH {CSV_SOURCES}, {STAR} {BUILT_SNAPSHOT}"
 
 
 def etl_landing_tree_run(spark: SparkSession, data_dir: str) -> DataFrame:

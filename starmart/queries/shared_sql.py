@@ -112,17 +112,17 @@ entries AS (
 CSV_RECORDS = r"""
 csv_files AS (
     SELECT file_path, regexp_extract(file_path, '([^/]*)\.csv$', 1) AS table_name,
+           [rtrim(line, chr(13)) FOR line IN regexp_extract_all(file_text, '(?:"[^"]*"|[^"\n])+')
+            IF line <> chr(13)] AS texts,
            [[CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
-             FOR field IN regexp_extract_all(',' || rtrim(line, chr(13)),
-                                             ',((?:"[^"]*")+|[^,]*)', 1)]
-            FOR line IN regexp_extract_all(file_text, '(?:"[^"]*"|[^"\n])+')
-            IF line <> chr(13)] AS lines,
+             FOR field IN regexp_extract_all(',' || line, ',((?:"[^"]*")+|[^,]*)', 1)]
+            FOR line IN texts] AS lines,
            coalesce(lines[1], []) AS header
     FROM landing_files WHERE file_path LIKE '%.csv' AND file_text <> ''),
 csv_records AS (
     SELECT *, len(fields) <= len(header) AS accepted
     FROM (SELECT file_path, table_name, header, unnest(lines[2:]) AS fields,
-                 generate_subscripts(lines[2:], 1) AS record_no
+                 unnest(texts[2:]) AS record_text, generate_subscripts(lines[2:], 1) AS record_no
           FROM csv_files))"""
 
 
@@ -150,3 +150,14 @@ csv_postings AS (
            {csv_text("formatted_work_type")} AS formatted_work_type,
            try_cast({whole_number(csv_text("sponsored"))} AS INT) AS sponsored
     FROM csv_records WHERE accepted AND table_name = 'postings')"""
+
+# As RAW_SOURCES, from the files of the landing folder.
+CSV_SOURCES = f"""{CSV_POSTINGS},
+raw_postings AS (SELECT *, (file_path, record_no) AS row_seq FROM csv_postings),
+lookups AS (
+    SELECT table_name, (file_path, record_no) AS row_seq,
+           {whole_number(csv_text("company_id"))} AS company_id,
+           {csv_text("industry")} AS industry, {csv_text("company_size")} AS company_size
+    FROM csv_records WHERE accepted),
+raw_industries AS (FROM lookups WHERE table_name = 'company_industries'),
+raw_companies AS (FROM lookups WHERE table_name = 'companies')"""

@@ -5,34 +5,55 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import seconds_since_epoch
 from starmart.plans.snapshot import fact_snapshot
 from starmart.queries.reports import TOP_APPLY_RATES_SQL
 from starmart.queries.shared_sql import BATCH, CSV_POSTINGS, LOG_ENTRIES, RAW_SOURCES, epoch_time
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, ETL_LOG, FACT
 from starmart.sources.archive import unpack_files
 from starmart.sources.dataset import Dataset
+from starmart.sources.landing import POSTING_FILES
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import scratch_folder
+from starmart.storage import child_names, read_table, scratch_folder
 from starmart.streaming import loads, monitor, postings, reports
-from starmart.streaming.replay import cut_into_arrivals, replay
-from starmart.streaming.sinks import LiveTable
+from starmart.streaming.replay import cut_into_arrivals, replay, replay_files
+
+LOADED_JOB_COLUMNS = """
+    job_id company_id company_name company_size industry views applies apply_rate salary_variation
+    med_salary listed_time salary_id date_id
+""".split()
 
 
 def incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Load the daily drops into a new warehouse over several runs, and return the loaded jobs."""
+    """Load the daily drops into a new warehouse over several runs, and return the loaded jobs.
+
+    At the end the latest drop is replayed without the checkpoint, which must add nothing.
+    """
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "drops")
     inbox, warehouse = f"{root}/inbox", Warehouse(spark, f"{root}/warehouse")
-    drops = data.postings().select(loads.DROP.fieldNames())
+    start = partial(loads.load_arriving_drops, data.company_industries, data.companies, warehouse)
+
+    drops = data.postings().selectExpr(*loads.DROP.fieldNames(), "drop_date AS day")
     for arrival in cut_into_arrivals(drops, F.unix_date("drop_date"), runs):
-        arrival.write.mode("append").parquet(inbox)
-        loads.load_arriving_drops(
-            inbox, data.company_industries, data.companies, warehouse, f"{root}/job"
-        ).awaitTermination()
-    return fact_snapshot(warehouse.star()).select(
-        *"job_id company_id company_name company_size industry views applies apply_rate".split(),
-        *"salary_variation med_salary listed_time salary_id date_id".split(),
-    )
+        arrival.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(inbox)
+        start(inbox, f"{root}/state").awaitTermination()
+    for latest in [name for name in child_names(spark, inbox) if name.startswith("day=")][-1:]:
+        start(f"{inbox}/{latest}", f"{root}/replay").awaitTermination()
+    return fact_snapshot(warehouse.star()).select(LOADED_JOB_COLUMNS)
+
+
+def incremental_landing_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Load the landing folder's posting files as they arrive, and return the loaded jobs.
+
+    The lookup files are in place from the start.
+    """
+    root = scratch_folder(spark, "arrivals")
+    landing, warehouse = f"{root}/landing", Warehouse(spark, f"{root}/warehouse")
+    files = Dataset(spark, data_dir).landing_files()
+    holds_postings = F.substring_index("file_path", "/", -1) == POSTING_FILES
+    unpack_files(files.where(~holds_postings), landing)
+    start = partial(loads.load_arriving_files, landing, warehouse, f"{root}/state")
+    replay_files(files.where(holds_postings), landing, start, runs)
+    return fact_snapshot(warehouse.star()).select(LOADED_JOB_COLUMNS)
 
 
 FILE_LEDGER_SQL = f"""
@@ -48,10 +69,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -
     """Take in the posting files in the order in which they arrived, and return the file ledger."""
     landing = scratch_folder(spark, "landing")
     ingest = loads.PostingFileIngest(spark, scratch_folder(spark, "ingest"))
-    files = Dataset(spark, data_dir).landing_files()
-    for arrival in cut_into_arrivals(files, seconds_since_epoch("arrived_at"), runs):
-        unpack_files(arrival, landing)
-        ingest.start(landing).awaitTermination()
+    replay_files(Dataset(spark, data_dir).landing_files(), landing, partial(ingest.start, landing), runs)
     return ingest.ledger()
 
 
@@ -59,7 +77,7 @@ def live_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring page's figures once the stream has caught up with the audit log."""
     log = Dataset(spark, data_dir).stored(ETL_LOG)
     folder = replay(log, "log_id", partial(monitor.live_load_monitor, every=None))
-    return LiveTable(spark, folder).read()
+    return read_table(spark, folder)
 
 
 LOAD_RUNS_SQL = f"""
@@ -76,7 +94,7 @@ FROM numbered GROUP BY run"""
 def stream_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load runs that the audit entries fall into, with their span and their volume."""
     log = Dataset(spark, data_dir).stored(ETL_LOG)
-    return LiveTable(spark, replay(log, "log_id", monitor.live_load_runs)).read()
+    return read_table(spark, replay(log, "log_id", monitor.live_load_runs))
 
 
 INDUSTRY_TOTALS_SQL = """
@@ -89,7 +107,7 @@ def stream_industry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry report, kept current while the fact grows."""
     data = Dataset(spark, data_dir)
     job = partial(reports.live_industry_activity, companies=partial(data.stored, DIM_COMPANY))
-    return LiveTable(spark, replay(data.stored(FACT), "job_id", job)).read()
+    return read_table(spark, replay(data.stored(FACT), "job_id", job))
 
 
 RANKED_APPLY_RATES_SQL = f"""
@@ -102,7 +120,7 @@ def stream_top_apply_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest apply rates, kept current while the fact grows."""
     data = Dataset(spark, data_dir)
     job = partial(reports.live_top_apply_rates, salaries=partial(data.stored, DIM_SALARIES))
-    return LiveTable(spark, replay(data.stored(FACT), "job_id", job)).read()
+    return read_table(spark, replay(data.stored(FACT), "job_id", job))
 
 
 DAILY_LISTINGS_SQL = f"""
@@ -115,7 +133,7 @@ FROM (SELECT *, ({epoch_time("listed_time")})::DATE AS listed_date FROM jobs) GR
 def stream_daily_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """New jobs per listing day as the postings arrive, with how many of them came late."""
     rows = Dataset(spark, data_dir).postings().select("row_seq", "job_id", *postings.LISTING_COLUMNS)
-    return LiveTable(spark, replay(rows, "row_seq", postings.live_daily_listings)).read()
+    return read_table(spark, replay(rows, "row_seq", postings.live_daily_listings))
 
 
 JOB_COUNTS_SQL = f"""

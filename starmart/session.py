@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,24 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders with a task per core.
+
+    Spark's default of a task per folder costs more than the listing itself in a tree of many small
+    folders.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

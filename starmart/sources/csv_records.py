@@ -18,6 +18,7 @@ from starmart.functions.csv_syntax import split_fields, split_records, unquote,
 from starmart.functions.numbers import to_double, to_integer
 from starmart.functions.text import null_if_missing
 from starmart.schemas import BIGINT, DOUBLE, INT, TEXT, TEXT_LIST, schema_of
+from starmart.session import batched_listing
 from starmart.sources.csv_splits import read_large_files
 from starmart.storage import exists, qualified, read_parquet
 
@@ -32,17 +33,26 @@ Converter = Callable[[Column, DataType], Column]
 
 
 def find_files(
-    reader: DataFrameReader | DataStreamReader,
-    root: str,
-    pattern: str,
-    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    spark: SparkSession, root: str, pattern: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The non-empty files at any depth below ``root`` whose name matches the glob ``pattern``.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Only small files come with their content.
     As everywhere in Spark, files and folders whose name starts with a dot or an underscore count
     as work in progress and are passed over.
     """
+    with batched_listing(spark):
+        return _load_files(spark.read, root, pattern, max_whole_bytes)
+
+
+def watch_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """As ``find_files``, as a stream. No file is overlooked for its age, as by default it would be."""
+    return _load_files(spark.readStream.option("maxFileAge", "36500d"), root, pattern, MAX_WHOLE_FILE_BYTES)
+
+
+def _load_files(
+    reader: DataFrameReader | DataStreamReader, root: str, pattern: str, max_whole_bytes: int
+) -> DataFrame:
+    """One row per file. Only the small ones are opened and come with their ``content``."""
     files = reader.load(
         root, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
     )
@@ -59,54 +69,42 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
     ``file_path`` is relative to ``root``, and ``table_name`` is the file name without ``.csv``.
     ``record_no`` counts from 1 within the file. Every file also has a row numbered 0, so ``status``
     is ``header``, ``accepted`` or, for a record with more fields than its header, ``rejected``.
-    ``header`` holds the file's column names and ``text`` the record as written; ``field_value``
-    reads its fields.
+    ``header`` holds the file's column names, ``text`` the record as written, and ``fields`` its
+    values as text, null where they stand for a missing value.
     """
     spark = files.sparkSession
-    records = _read_small_files(files.where("NOT is_large"))
-    large = [row.path for row in files.where("is_large").select("path").collect()]
-    if large:
-        records = records.unionByName(_with_header(read_large_files(spark, large)))
-
     root_path = re.sub(SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/")
-    below_root = F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2))
-    text = without_line_end("text")
-    return records.select(
-        below_root.alias("file_path"),
-        F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", "").alias("table_name"),
-        "record_no",
-        "header",
-        text.alias("text"),
-        split_fields(text).alias("fields"),
-    ).withColumn(
-        "status",
-        F.expr(
-            """CASE WHEN record_no = 0 THEN 'header'
-                    WHEN size(fields) > size(header) THEN 'rejected'
-                    ELSE 'accepted' END"""
-        ),
-    )
+    records = _read_small_files(files.where("NOT is_large"), root_path)
+    if large := [row.path for row in files.where("is_large").select("path").collect()]:
+        records = records.unionByName(_describe_file(read_large_files(spark, large), root_path))
+
+    fields = F.transform(F.transform(split_fields("text"), unquote), null_if_missing)
+    status = """CASE WHEN record_no = 0 THEN 'header'
+                     WHEN size(fields) > size(header) THEN 'rejected'
+                     ELSE 'accepted' END AS status"""
+    return records.withColumn("text", without_line_end("text")).withColumn("fields", fields).selectExpr("*", status)
 
 
-def _read_small_files(files: DataFrame) -> DataFrame:
+def _read_small_files(files: DataFrame, root_path: str) -> DataFrame:
     unmarked = files.withColumn("content", F.ltrim("content", F.lit(BYTE_ORDER_MARK)))
     split = unmarked.select("path", split_records("content").alias("records"))
     return (
-        _with_header(split.withColumn("header_text", F.get("records", 0)))
-        .selectExpr("path", "header", "posexplode_outer(records) AS (position, text)")
-        .selectExpr("path", "header", "bigint(coalesce(position, 0)) AS record_no", "text")
+        _describe_file(split.withColumn("header_text", F.get("records", 0)), root_path)
+        .selectExpr("*", "posexplode_outer(records) AS (record_no, text)")
+        .withColumn("record_no", F.expr("bigint(coalesce(record_no, 0))"))
+        .drop("records")
     )
 
 
-def _with_header(rows: DataFrame) -> DataFrame:
+def _describe_file(rows: DataFrame, root_path: str) -> DataFrame:
+    """Turn ``path`` and ``header_text`` into ``file_path``, ``table_name`` and ``header``."""
     names = F.transform(split_fields(without_line_end("header_text")), unquote)
-    return rows.withColumn("header", F.coalesce(names, F.array())).drop("header_text")
-
-
-def field_value(name: str) -> Column:
-    """A record's text under the header ``name``; null if it is absent or stands for no value."""
-    position = F.array_position("header", name).cast("int") - 1
-    return null_if_missing(unquote(F.get("fields", position)))
+    described = {
+        "file_path": F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2)),
+        "table_name": F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", ""),
+        "header": F.coalesce(names, F.array()),
+    }
+    return rows.withColumns(described).drop("path", "header_text")
 
 
 def plain_decimals(text: Column, kind: DataType) -> Column:
@@ -122,8 +120,12 @@ def spark_literals(text: Column, kind: DataType) -> Column:
 
 
 def typed_columns(schema: StructType, convert: Converter = plain_decimals) -> list[Column]:
-    """The columns of ``schema``, read from a record by exact header name."""
-    return [convert(field_value(field.name), field.dataType).alias(field.name) for field in schema]
+    """The columns of ``schema``, read from a record by exact header name; null where it has none."""
+
+    def text_under(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    return [convert(text_under(field.name), field.dataType).alias(field.name) for field in schema]
 
 
 class StagedRecords:
@@ -146,9 +148,7 @@ class StagedRecords:
             *RECORD_ID.fieldNames(),
             "table_name",
             "status",
-            # array_sort also keeps this wide projection out of whole-stage code generation, which
-            # would make of it a single method too large for the JVM to compile.
-            F.expr("if(status = 'header', array_sort(header), NULL) AS header"),
+            F.expr("if(status = 'header', header, NULL) AS header"),
             F.expr("if(status = 'rejected', text, NULL) AS text"),
             *typed_columns(schema, convert),
         ).write.partitionBy("table_name", "status").parquet(folder)
@@ -161,7 +161,7 @@ class StagedRecords:
         return self._read(table_name, "rejected", schema_of(RECORD_ID, text=TEXT))
 
     def headers(self, table_name: str) -> DataFrame:
-        """One row per file, with its column names in sorted order."""
+        """One row per file, with its ``header``."""
         return self._read(table_name, "header", schema_of(file_path=TEXT, header=TEXT_LIST))
 
     def _read(self, table_name: str, status: str, schema: StructType) -> DataFrame:

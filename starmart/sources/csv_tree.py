@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starmart.functions.csv_syntax import unquote
-from starmart.functions.text import null_if_missing
 from starmart.schemas import BIGINT, BOOLEAN, DOUBLE, LOOKUP_SOURCES, SOURCES, TEXT
 from starmart.sources.csv_records import find_files, read_records, spark_literals, typed_columns
 
@@ -34,7 +32,7 @@ class CsvTree:
     """
 
     def __init__(self, spark: SparkSession, root: str, pattern: str = "*.csv"):
-        self.records = read_records(find_files(spark.read, root, pattern), root)
+        self.records = read_records(find_files(spark, root, pattern), root)
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table under its name, with inferred column types."""
@@ -42,29 +40,41 @@ class CsvTree:
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """One table, with the columns of ``schema`` or else with all its columns, inferred."""
+        records = self.records.where("status = 'accepted'").where(F.col("table_name") == name)
         if schema is None:
-            columns = typed_columns(self._inferred_schemas[name], spark_literals)
-        else:
-            columns = typed_columns(schema)
-        accepted = self.records.where("status = 'accepted'")
-        return accepted.where(F.col("table_name") == name).select(columns)
+            return records.select(typed_columns(self._inferred_schemas[name], spark_literals))
+        return records.select(typed_columns(schema))
 
     def summary(self) -> DataFrame:
         """Per table: its files, its accepted and rejected records, and its column names."""
-        headers = F.expr("collect_set(header) FILTER (WHERE status = 'header')")
-        return self.records.groupBy("table_name").agg(
-            F.expr("count_if(status = 'header') AS file_count"),
-            F.expr("count_if(status = 'accepted') AS row_count"),
-            F.expr("count_if(status = 'rejected') AS rejected_rows"),
-            _name_list(F.array_distinct(F.flatten(headers))).alias("column_names"),
+        names = "posexplode_outer(if(status = 'header', header, NULL)) AS (place, name)"
+        return (
+            self.records.selectExpr("table_name", "status", names)
+            .groupBy("table_name")
+            .agg(
+                F.expr("count_if(status = 'header' AND coalesce(place, 0) = 0) AS file_count"),
+                F.expr("count_if(status = 'accepted') AS row_count"),
+                F.expr("count_if(status = 'rejected') AS rejected_rows"),
+                _name_list(F.collect_set("name")).alias("column_names"),
+            )
+        )
+
+    def rejected(self) -> DataFrame:
+        """The records that have more fields than their header, as they were written."""
+        return self.records.where("status = 'rejected'").selectExpr(
+            "file_path",
+            "record_no",
+            "size(header) AS expected_fields",
+            "size(fields) AS found_fields",
+            "text AS record_text",
         )
 
     def column_types(self) -> DataFrame:
         """Per table and column: the narrowest type that fits all its values, and their number."""
         own_fields = "if(status = 'accepted', fields, array())"
         cells = self.records.selectExpr(
-            "table_name", f"inline(arrays_zip(header, {own_fields})) AS (column_name, field)"
-        ).withColumn("value", null_if_missing(unquote(F.col("field"))))
+            "table_name", f"inline(arrays_zip(header, {own_fields})) AS (column_name, value)"
+        )
         inferred = F.when(F.count("value") == 0, "empty")
         for name, (_, pattern) in INFERRED_TYPES.items():
             inferred = inferred.when(F.every(F.col("value").rlike(rf"\A *+{pattern} *+\z")), name)

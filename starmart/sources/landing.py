@@ -33,7 +33,7 @@ def extract_tree(spark: SparkSession, root: str, staging: str) -> Batch:
     are parsed once, into the new folder ``staging``, where ``StagedRecords`` also finds the records
     that were set aside for having surplus fields.
     """
-    return extract_files(find_files(spark.read, root, SOURCE_FILES), root, staging)
+    return extract_files(find_files(spark, root, SOURCE_FILES), root, staging)
 
 
 def extract_files(found: DataFrame, root: str, staging: str) -> Batch:
@@ -59,7 +59,7 @@ def extract_delivery(spark: SparkSession, root: str, staging: str) -> Batch:
     Every record brings its own ``row_seq``, so it does not matter how the records are spread over
     the files, nor in which order a file has its columns. ``staging`` is as in ``extract_tree``.
     """
-    records = read_records(find_files(spark.read, root, "*.csv"), root)
+    records = read_records(find_files(spark, root, "*.csv"), root)
     records = records.withColumn("table_name", F.substring_index("file_path", "/", 1))
     schemas = {name: schema_of(schema, row_seq=BIGINT) for name, schema in SOURCES.items()}
     schemas["postings"] = schema_of(schemas["postings"], views=TEXT, applies=TEXT)
@@ -82,11 +82,11 @@ def _source_files(staged: StagedRecords) -> DataFrame:
 
 
 def _require_sources(files: DataFrame, root: str, *always_required: str) -> None:
-    found = files.selectExpr("source", "explode_outer(header)").distinct().collect()
+    required = {name: {*always_required, *REQUIRED_COLUMNS.get(name, ())} for name in SOURCES}
+    of_interest = F.array_intersect("header", F.lit(sorted(set().union(*required.values()))))
+    found = files.select("source", F.explode_outer(of_interest)).distinct().collect()
     for name in SOURCES:
-        columns = {column for source, column in found if source == name}
-        if not columns:
+        if all(source != name for source, _ in found):
             raise MissingSourceError(f"no file of the source {name} was found below {root}")
-        required = {*always_required, *REQUIRED_COLUMNS.get(name, ())}
-        if missing := sorted(required - columns):
+        if missing := sorted(column for column in required[name] if (name, column) not in found):
             raise MissingSourceError(f"no {name} file below {root} has {', '.join(missing)}")

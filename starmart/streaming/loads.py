@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.shaping import stack
 from starmart.plans.load import extract_and_load, load_drops
 from starmart.schemas import BIGINT, DATE, POSTINGS, TEXT, Batch, schema_of
-from starmart.sources.csv_records import StagedRecords, find_files, read_records
+from starmart.sources.csv_records import StagedRecords, find_files, read_records, watch_files
 from starmart.sources.landing import LOOKUP_FILES, POSTING_FILES, extract_files
 from starmart.sources.warehouse import Warehouse
 from starmart.storage import VersionedFolder, read_parquet
@@ -27,10 +27,10 @@ LEDGER = schema_of(
 
 
 def load_arriving_drops(
-    inbox: str,
     company_industries: Callable[[], DataFrame],
     companies: Callable[[], DataFrame],
     warehouse: Warehouse,
+    inbox: str,
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -39,6 +39,7 @@ def load_arriving_drops(
     A drop must arrive whole. The lookups are read anew for each load. Since a load skips what is
     stored, a drop that is delivered or replayed a second time adds nothing.
     """
+    warehouse.create_tables()
     drops = warehouse.spark.readStream.schema(DROP).parquet(inbox, recursiveFileLookup=True)
 
     def load(postings: DataFrame, _batch_id: int) -> None:
@@ -54,18 +55,14 @@ def load_arriving_files(
 
     All lookup files are read for each load, wherever they lie and whenever they came.
     """
+    warehouse.create_tables()
 
     def load(posting_files: DataFrame, _batch_id: int) -> None:
         if not posting_files.isEmpty():
-            files = find_files(warehouse.spark.read, landing_root, LOOKUP_FILES).union(posting_files)
+            files = find_files(warehouse.spark, landing_root, LOOKUP_FILES).union(posting_files)
             extract_and_load(partial(extract_files, files, landing_root), warehouse)
 
-    return start_stream(_watch_posting_files(warehouse.spark, landing_root), folder, load, every)
-
-
-def _watch_posting_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """By default Spark overlooks a file that is a week older than the newest; here none is too old."""
-    return find_files(spark.readStream.option("maxFileAge", "36500d"), landing_root, POSTING_FILES)
+    return start_stream(watch_files(warehouse.spark, landing_root, POSTING_FILES), folder, load, every)
 
 
 class PostingFileIngest:
@@ -91,7 +88,7 @@ class PostingFileIngest:
                 staged = StagedRecords.write(records, POSTINGS, f"{version}/records")
                 _ledger_rows(staged).write.parquet(f"{version}/ledger")
 
-        files = _watch_posting_files(self.spark, landing_root)
+        files = watch_files(self.spark, landing_root, POSTING_FILES)
         return start_stream(files, self._folder.root, take_in, every)
 
     def staged(self) -> StagedRecords:

@@ -1,4 +1,4 @@
-"""Following the audit log as it grows. Read the results with ``LiveTable(spark, folder)``."""
+"""Following the audit log as it grows. Read the results with ``read_table(spark, folder)``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

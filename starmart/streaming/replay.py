@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import ColumnOrName, as_column
+from starmart.functions.dates import seconds_since_epoch
+from starmart.session import batched_listing
+from starmart.sources.archive import unpack_files
 from starmart.storage import scratch_folder
 
 ARRIVALS = 3
@@ -39,3 +42,13 @@ def replay(
         arrival.write.mode("append").parquet(inbox)
         start_job(spark.readStream.schema(rows.schema).parquet(inbox), folder).awaitTermination()
     return folder
+
+
+def replay_files(
+    archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], arrivals: int = ARRIVALS
+) -> None:
+    """Unpack archived files below ``root`` in the order of ``arrived_at``, running a job in between."""
+    for arrival in cut_into_arrivals(archive, seconds_since_epoch("arrived_at"), arrivals):
+        unpack_files(arrival, root)
+        with batched_listing(archive.sparkSession):
+            start_job().awaitTermination()

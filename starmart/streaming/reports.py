@@ -1,4 +1,4 @@
-"""Reports that follow the fact as it grows. Read the results with ``LiveTable(spark, folder)``.
+"""Reports that follow the fact as it grows. Read the results with ``read_table(spark, folder)``.
 
 Each runs the batch report on the new rows alone and folds the outcome into the published one, so an
 arrival costs in proportion to its own size and not to the fact's.

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage import VersionedFolder, read_parquet, read_table
+from starmart.storage import VersionedFolder, read_parquet
 
 BATCH_SUFFIX = "-batch"
 # Older versions stay a little longer for readers that are still at them.
@@ -32,15 +32,11 @@ def start_stream(
 
 
 class LiveTable:
-    """A small Parquet table that a stream replaces after each micro-batch."""
+    """A small Parquet table that a stream replaces after each micro-batch. ``read_table`` reads it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self._folder = VersionedFolder(spark, folder)
 
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self._folder.root)
-
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the content of the table."""
         with self._folder.publish(f"{BATCH_SUFFIX}{batch_id}") as version:

@@ -45,7 +45,7 @@ def parsed_by_python(files: dict[str, str]) -> list[tuple]:
 
 
 def parsed_by_spark(spark, root: str, max_whole_bytes: int):
-    records = read_records(find_files(spark.read, root, "*.csv", max_whole_bytes), root)
+    records = read_records(find_files(spark, root, "*.csv", max_whole_bytes), root)
     return records.select("file_path", "record_no", "header", F.transform("fields", unquote))
 
 
@@ -78,7 +78,7 @@ def test_records_are_typed_by_header_name_and_overlong_ones_set_aside(spark, tmp
         "2/t.csv": "pay,Flag,id\n 1.5 ,1,1e3\n",
     }
     root, schema = write_tree(tmp_path / "in", files), schema_of(id=BIGINT, flag=INT, pay=DOUBLE, name=TEXT)
-    records = read_records(find_files(spark.read, root, "t.csv"), root)
+    records = read_records(find_files(spark, root, "t.csv"), root)
     staged = StagedRecords.write(records, schema, str(tmp_path / "staged"))
     assert_rows(
         staged.accepted("t", schema),

@@ -205,7 +205,7 @@ def test_key_violations(spark):
     stored = frame(spark, "id int", *zip([2, 8, 8, None]))
     assert_rows(primary_key_violations(rows, "id"), [(1, 2, 0), (None, 2, 0)])
     assert_rows(primary_key_violations(rows, "id", stored), [(1, 2, 0), (2, 1, 1), (None, 2, 0)])
-    assert_rows(foreign_key_violations(rows, stored, "id"), zip([1, 1, 3]))
+    assert_rows(foreign_key_violations(rows, stored, "id", row_id="id"), zip([1, 1, 3]))
 
 
 def test_calendar_gaps_are_filled_within_each_group(spark):

@@ -39,6 +39,7 @@ CASES = [
     (files.scan_postings_csv, files.CSV_POSTINGS_SQL),
     (files.infer_csv_types, files.CSV_COLUMN_TYPES_SQL),
     (files.csv_header_check, files.CSV_HEADER_CHECK_SQL),
+    (files.csv_rejected_records, files.CSV_REJECTED_RECORDS_SQL),
     (loads.etl_full_run, loads.DELIVERY_LOAD_SQL),
     (loads.etl_landing_tree_run, loads.LANDING_TREE_LOAD_SQL),
     (loads.etl_append_load, loads.APPEND_LOAD_SQL),

@@ -6,14 +6,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.functions.dates import seconds_since_epoch
 from starmart.plans.load import load_batch
 from starmart.plans.snapshot import fact_snapshot
-from starmart.queries.shared_sql import RAW_SOURCES, STAR
-from starmart.queries.streams import incremental_load
+from starmart.queries.shared_sql import CSV_SOURCES, RAW_SOURCES, STAR
+from starmart.queries.streams import incremental_landing_load, incremental_load
 from starmart.schemas import DIM_COMPANY, ETL_LOG, FACT, POSTINGS
-from starmart.sources.dataset import RAW_POSTINGS
+from starmart.sources.dataset import RAW_POSTINGS, Dataset
 from starmart.storage import PartitionedTable, read_table
 from starmart.streaming import loads, monitor, postings, reports
+from starmart.streaming.replay import cut_into_arrivals
 from starmart.streaming.sinks import KEPT_VERSIONS, LiveTable
 from tests.builders import SMALL_LANDING, batch_of, files_below, frame, table, write_tree
 from tests.compare import assert_rows, duckdb_over
@@ -49,27 +51,35 @@ def fail_once_after(monkeypatch):
     return patch
 
 
+def load_by_hand(database, sources: str, jobs: dict, companies: dict) -> None:
+    """Add the unseen jobs and companies of the batch that the SQL ``sources`` define."""
+    offered = database.sql(
+        f"""WITH {sources}, {STAR}
+            SELECT job_id, company_id, views, applies, apply_rate, salary_variation, med_salary, listed_time
+            FROM fact JOIN dim_salaries USING (salary_id) JOIN dim_dates USING (date_id)"""
+    ).fetchall()
+    if any(job[0] not in jobs for job in offered):
+        for job in offered:
+            jobs.setdefault(job[0], job)
+        for company in database.sql(f"WITH {sources}, {STAR} FROM dim_company").fetchall():
+            companies.setdefault(company[0], company)
+
+
+def assert_loaded(result, jobs: dict, companies: dict) -> None:
+    loaded = result.toArrow()
+    expected = [(job, *companies[company], *rest) for job, company, *rest in jobs.values()]
+    assert_rows(loaded.drop_columns(["salary_id", "date_id"]), expected)
+    for key in ("salary_id", "date_id"):
+        assert len(loaded[key].drop_null().unique()) == len(expected)
+
+
 def test_drops_loaded_together_equal_drops_loaded_one_by_one(spark, data_dir):
     database, jobs, companies = duckdb_over(data_dir), {}, {}
     database.sql("CREATE TABLE all_drops AS FROM postings")
     for (day,) in database.sql("SELECT DISTINCT drop_date FROM all_drops ORDER BY 1").fetchall():
         database.sql(f"CREATE OR REPLACE VIEW postings AS FROM all_drops WHERE drop_date = '{day}'")
-        offered = database.sql(
-            f"""WITH {RAW_SOURCES}, {STAR}
-                SELECT job_id, company_id, views, applies, apply_rate, salary_variation,
-                       med_salary, listed_time
-                FROM fact JOIN dim_salaries USING (salary_id) JOIN dim_dates USING (date_id)"""
-        ).fetchall()
-        if any(job[0] not in jobs for job in offered):
-            jobs = {job[0]: job for job in offered} | jobs
-            named = database.sql(f"WITH {RAW_SOURCES}, {STAR} FROM dim_company").fetchall()
-            companies = {company[0]: company for company in named} | companies
-
-    loaded = incremental_load(spark, data_dir).toArrow()
-    expected = [(job, *companies[company], *rest) for job, company, *rest in jobs.values()]
-    assert_rows(loaded.drop_columns(["salary_id", "date_id"]), expected)
-    for key in ("salary_id", "date_id"):
-        assert len(loaded[key].drop_null().unique()) == len(expected)
+        load_by_hand(database, RAW_SOURCES, jobs, companies)
+    assert_loaded(incremental_load(spark, data_dir), jobs, companies)
 
 
 def test_a_repeated_drop_adds_nothing_even_without_the_checkpoint(spark, tmp_path, warehouse):
@@ -78,7 +88,7 @@ def test_a_repeated_drop_adds_nothing_even_without_the_checkpoint(spark, tmp_pat
     def deliver_and_load(state: str) -> None:
         batch.postings.write.mode("append").parquet(f"{tmp_path}/inbox")
         lookups = (lambda: batch.company_industries), (lambda: batch.companies)
-        loads.load_arriving_drops(f"{tmp_path}/inbox", *lookups, warehouse, state).awaitTermination()
+        loads.load_arriving_drops(*lookups, warehouse, f"{tmp_path}/inbox", state).awaitTermination()
 
     deliver_and_load(f"{tmp_path}/state")
     loaded = files_below(warehouse.root)
@@ -97,6 +107,16 @@ def test_new_posting_files_are_loaded_with_the_lookups_of_earlier_days(spark, tm
     assert_rows(jobs.where("job_id IN (101, 200)"), [(101, "Software"), (200, "Mining")])
 
 
+def test_files_loaded_as_they_arrive_equal_one_daily_run_per_arrival(spark, data_dir):
+    files = Dataset(spark, data_dir).landing_files()
+    holds_postings = "file_path RLIKE '(^|/)postings[.]csv$'"
+    database, jobs, companies = duckdb_over(data_dir), {}, {}
+    for arrival in cut_into_arrivals(files.where(holds_postings), seconds_since_epoch("arrived_at"), 2):
+        database.register("landing_files", arrival.union(files.where(f"NOT {holds_postings}")).toArrow())
+        load_by_hand(database, CSV_SOURCES, jobs, companies)
+    assert_loaded(incremental_landing_load(spark, data_dir), jobs, companies)
+
+
 def test_each_file_is_taken_in_once_however_old_it_is(spark, tmp_path, fail_once_after):
     def take_in(files: dict[str, str], modified: float | None = None) -> loads.PostingFileIngest:
         landing = write_tree(tmp_path / "landing", files)
