@@ -40,7 +40,7 @@ def epoch_date(millis: ColumnOrName) -> Column:
 
 
 def seconds_since_epoch(timestamp: ColumnOrName) -> Column:
-    return F.timestamp_diff("SECOND", F.expr(EPOCH), timestamp)
+    return (as_column(timestamp) - F.expr(EPOCH)).cast("bigint")
 
 
 def time_of_day(timestamp: ColumnOrName) -> Column:

@@ -45,7 +45,7 @@ def suggest_industries(postings: DataFrame, company_industries: DataFrame) -> Es
     companies = vectorizer.transform(_company_tokens(uses, vectorizer.vocabulary))
     if len(labels) > 1:
         label = F.array_position(industries, F.col("stated_industry")) - 1
-        model = NaiveBayes().fit(companies.where(IS_TRAIN).withColumn("label", label))
+        model = NaiveBayes().fit(companies.where(IS_TRAIN).withColumn("label", label).where("label >= 0"))
         companies = model.transform(companies)
     else:
         companies = companies.withColumn("prediction", F.lit(0))

@@ -31,3 +31,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few Python rows, such as a job's counts, as a DataFrame that needs no Python worker."""
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """A scanned table with at least a partition per core. One that has them is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -52,8 +52,8 @@ def log_growth(
 def log_interrupted_load(warehouse: Warehouse, now: datetime | None = None) -> None:
     """If the latest load ended before it reached the log, log the rows that it did append."""
     load_no = warehouse.last_load_no()
-    if load_no and not warehouse.read_load(ETL_LOG, load_no).inputFiles():
-        growth = {table.name: warehouse.read_load(table, load_no).count() for table in STAR_TABLES}
+    if load_no and not warehouse.read(ETL_LOG, load_no).inputFiles():
+        growth = {table.name: warehouse.read(table, load_no).count() for table in STAR_TABLES}
         log_growth(warehouse, growth, load_no, now)
 
 

@@ -6,7 +6,7 @@ most jobs. The industries are ranked on all jobs, before those with a bad date a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
@@ -64,7 +64,9 @@ def _summarize_top_postings(
 
 def _top_postings_with(snapshot: DataFrame, per_industry: DataFrame) -> DataFrame:
     """The top postings, joined to a table with at most one row for each of the top industries."""
-    return _dated(snapshot).join(F.broadcast(per_industry), "industry")
+    # The optimizer moves a semi-join, but not a join, ahead of the snapshot's large joins.
+    leading = snapshot.join(F.broadcast(per_industry), "industry", "left_semi")
+    return _dated(leading).join(F.broadcast(per_industry), "industry")
 
 
 def top_industry_postings(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
@@ -103,9 +105,9 @@ def salary_distribution(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFra
 
 def salary_outliers(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
     """The jobs that the box plot draws beyond its whiskers, with the fence that each has passed."""
-    fences = box_fences(_salary_histogram(snapshot, k), ["industry"])
+    fences = materialize(box_fences(_salary_histogram(snapshot, k), ["industry"]))
     return (
-        _top_postings_with(snapshot, fences)
+        _top_postings_with(snapshot.where("med_salary IS NOT NULL"), fences)
         .where("med_salary NOT BETWEEN lower_fence AND upper_fence")
         .selectExpr(
             "job_id",
@@ -158,18 +160,19 @@ def views_vs_applies_sample(
     """A uniform sample of ``size`` top postings per industry, with the jobs each one stands for.
 
     The jobs with the highest hash are drawn, so the sample depends only on the data and the seed.
+    Only hashes near the top of their range can win and are ranked: about ``4 * size + 100`` per
+    industry, which falls short of ``size`` with a chance below 1e-30.
     """
     sizes = _summarize_top_postings(snapshot, k)
-    postings = _top_postings_with(snapshot, sizes).selectExpr(
-        "job_id",
-        "industry",
-        "views",
-        "applies",
-        f"postings / least(postings, {size}) AS weight",
-        f"xxhash64(job_id, {seed}) AS draw",
+    contenders = (
+        _top_postings_with(snapshot, sizes)
+        .withColumn("draw", F.xxhash64("job_id", F.lit(seed)))
+        .where(f"0.5 - draw / pow(2, 64) <= {4 * size + 100} / postings")
+    )
+    drawn = top_per_group(contenders, ["industry"], "draw", "job_id", size, rank="place")
+    return drawn.selectExpr(
+        "job_id", "industry", "views", "applies", f"postings / least(postings, {size}) AS weight"
     )
-    drawn = top_per_group(postings, ["industry"], "draw", "job_id", size, rank="place")
-    return drawn.drop("draw", "place")
 
 
 def industry_monthly_trend(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import first_per_key
+from starmart.operators.numbering import number_rows
 from starmart.operators.shaping import stack
 from starmart.plans import star
 from starmart.plans.audit import Growth, log_growth, log_interrupted_load
@@ -34,6 +35,7 @@ logger = logging.getLogger(__name__)
 
 # The folder in the warehouse where each run publishes the records that it had to set aside.
 REJECTED_RECORDS = "RejectedRecords"
+JOB_INPUTS = sorted({*star.FACT_INPUTS, *star.DIMENSION_INPUTS})
 NO_GROWTH: Growth = {table.name: 0 for table in STAR_TABLES}
 
 
@@ -130,57 +132,55 @@ def expected_growth(postings: DataFrame, fact: DataFrame, companies: DataFrame)
 
 
 def _load(
-    stage: Callable[[Batch, Star, str], Star],
+    stage: Callable[[Batch, Star, str], Star | None],
     batch: Batch,
     warehouse: Warehouse,
     now: datetime | None,
     should_stop: Callable[[], bool] | None = None,
 ) -> Growth:
+    """Append what ``stage`` finds to add. It returns None if there is no new job."""
     warehouse.create_tables()
     with temporary_folder(warehouse.spark, "load") as staging:
-        additions = stage(batch, warehouse.star(), staging)
-        if not additions.fact.isEmpty():
+        if (additions := stage(batch, warehouse.star(), staging)) is not None:
             return append_star(additions, warehouse, now, should_stop)
     log_interrupted_load(warehouse, now)
     logger.info("the batch has no job that %s lacks", warehouse.root)
     return dict(NO_GROWTH)
 
 
-def _stage_batch(batch: Batch, stored: Star, staging: str) -> Star:
-    is_first_load = stored.fact.isEmpty()
-    numbered = star.star_columns(star.number_postings(batch, start=_last_key(stored) + 1))
-    if is_first_load:
-        numbered = materialize(numbered, f"{staging}/postings")
-    companies = star.dim_company(replace(batch, postings=star.clean_postings(batch.postings)))
-    unseen = {
-        "jobs": star.first_postings(numbered).join(stored.fact, "job_id", "left_anti"),
-        "companies": companies.join(stored.companies, "company_id", "left_anti"),
-    }
-    jobs, companies = map_concurrently(
-        numbered.sparkSession, lambda name: materialize(unseen[name], f"{staging}/{name}"), unseen
-    )
-    return _additions(jobs, companies, numbered if is_first_load else None)
+def _stage_batch(batch: Batch, stored: Star, staging: str) -> Star | None:
+    start = _last_key(stored) + 1
+    if stored.fact.isEmpty():
+        jobs, postings = star.number_jobs(batch, star.FACT_INPUTS, start), star.number_postings(batch, start)
+    else:
+        jobs, postings = star.number_jobs(batch, JOB_INPUTS, start), None
+    unseen = jobs.join(stored.fact, "job_id", "left_anti")
+    additions = star.stage_star(staging, unseen, _unseen_companies(batch, stored), postings)
+    return None if additions.fact.isEmpty() else additions
+
 
+def _stage_drops(batch: Batch, stored: Star, staging: str) -> Star | None:
+    keys = batch.postings.where("job_id IS NOT NULL").select("job_id", "drop_date", "row_seq", "company_id")
+    daily_jobs = first_per_key(keys, ["job_id", "drop_date"]).where("company_id IS NOT NULL")
+    earliest = first_per_key(daily_jobs, ["job_id"], "drop_date")
+    unseen = materialize(earliest.join(stored.fact, "job_id", "left_anti"), f"{staging}/unseen")
+    if unseen.isEmpty():
+        return None
 
-def _stage_drops(batch: Batch, stored: Star, staging: str) -> Star:
-    numbered = star.star_columns(star.number_postings(batch, _last_key(stored) + 1), "drop_date")
-    daily_jobs = first_per_key(numbered.where("job_id IS NOT NULL"), ["job_id", "drop_date"])
-    jobs = first_per_key(daily_jobs.where("company_id IS NOT NULL"), ["job_id"], "drop_date")
-    jobs = materialize(jobs.join(stored.fact, "job_id", "left_anti"), f"{staging}/jobs")
+    numbers = number_rows(unseen.select("row_seq"), "row_no", start=_last_key(stored) + 1)
+    postings = star.clean_postings(batch.postings).select("row_seq", *JOB_INPUTS)
+    # A drop that was delivered twice has each of its rows twice.
+    jobs = postings.join(numbers, "row_seq").distinct()
 
     # At most one row per calendar day.
-    fruitful_drops = F.broadcast(jobs.select("drop_date").distinct())
-    mentions = batch.postings.join(fruitful_drops, "drop_date", "left_semi")
-    in_drop_order = mentions.withColumn("row_seq", F.struct("drop_date", "row_seq"))
-    companies = star.dim_company(replace(batch, postings=in_drop_order))
-    companies = companies.join(stored.companies, "company_id", "left_anti")
-    return _additions(jobs, materialize(companies, f"{staging}/companies"))
-
-
-def _additions(jobs: DataFrame, companies: DataFrame, postings: DataFrame | None = None) -> Star:
-    """The rows to append, with salary and date rows for all ``postings`` or else for the jobs."""
-    records = jobs.withColumn("copies", F.lit(1)) if postings is None else postings
-    return Star(star.fact_rows(jobs), companies, star.dim_salaries(records), star.dim_dates(records))
+    drops_with_new_jobs = F.broadcast(unseen.select("drop_date").distinct())
+    mentions = batch.postings.join(drops_with_new_jobs, "drop_date", "left_semi")
+    in_drop_order = replace(batch, postings=mentions.withColumn("row_seq", F.struct("drop_date", "row_seq")))
+    return star.stage_star(staging, jobs, _unseen_companies(in_drop_order, stored))
+
+
+def _unseen_companies(batch: Batch, stored: Star) -> DataFrame:
+    return star.dim_company(batch).join(stored.companies, "company_id", "left_anti")
 
 
 def _last_key(stored: Star) -> int:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import fill_zero, is_set, to_integer
+from starmart.operators.joins import fits_broadcast
 from starmart.operators.ranking import top_rows
 from starmart.operators.shaping import stack
 from starmart.plans.star import first_of_company, first_postings, with_dimensions
 from starmart.sources.warehouse import open_warehouse
+from starmart.storage import materialize
 
 TOP_JOBS = 10
+SHORTLIST_SPARES = 90
 
 
 def company_totals(fact: DataFrame) -> DataFrame:
@@ -69,9 +72,22 @@ def monthly_salaries(fact: DataFrame, salaries: DataFrame, dates: DataFrame) ->
 
 
 def top_apply_rates(fact: DataFrame, salaries: DataFrame, k: int = TOP_JOBS) -> DataFrame:
-    """The ``k`` jobs with the highest apply rate, best first, with their pay range."""
-    jobs = with_dimensions(fact, salary_id=salaries)
-    return top_rows(jobs.select("job_id", "apply_rate", "min_salary", "max_salary"), "apply_rate", "job_id", k)
+    """The ``k`` jobs with the highest apply rate that have a salary row, best first, with their pay.
+
+    Large tables are not joined for the sake of ten rows: the salaries are looked up for a shortlist
+    of the best jobs. Only if too many of those lack a salary row does the whole join run after all.
+    """
+
+    def best(jobs: DataFrame) -> DataFrame:
+        ranked = top_rows(jobs, "apply_rate", "job_id", k)
+        return ranked.select("job_id", "apply_rate", "min_salary", "max_salary")
+
+    if not fits_broadcast(salaries):
+        shortlist = top_rows(fact, "apply_rate", "job_id", k + SHORTLIST_SPARES)
+        found = materialize(best(salaries.join(F.broadcast(shortlist), "salary_id")))
+        if found.count() == k:
+            return best(found)
+    return best(with_dimensions(fact, salary_id=salaries))
 
 
 def run_reports(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

@@ -30,8 +30,7 @@ UNKNOWN_MONTH = "unknown"
 
 def fact_snapshot(star: Star, how: Literal["inner", "left"] = "inner") -> DataFrame:
     """One row per job that has all three dimension rows or, with ``how="left"``, per job."""
-    dimensions = {table.key: star[table] for table in DIMENSIONS}
-    return with_dimensions(star.fact, how, **dimensions).select(SNAPSHOT_COLUMNS)
+    return with_dimensions(star.fact, how, **star.dimensions_by_key).select(SNAPSHOT_COLUMNS)
 
 
 def read_snapshot(spark: SparkSession, warehouse_root: str) -> DataFrame:

@@ -6,8 +6,7 @@ rows multiplies its postings, but no table needs the wide joined rows themselves
 know how many ``copies`` each posting would have and the ``row_no`` of its first.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,35 +17,21 @@ from starmart.functions.numbers import fill_zero, to_integer
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import JoinType, lookup_join, star_join
 from starmart.operators.numbering import number_rows
-from starmart.operators.shaping import conform_columns, stack
-from starmart.schemas import (
-    DIM_COMPANY,
-    DIM_SALARIES,
-    FACT,
-    POSTINGS,
-    STAR_TABLES,
-    Batch,
-    Star,
-    schema_of,
-)
-from starmart.session import map_concurrently
-from starmart.storage import materialize
-
-DIMENSION_ONLY_COLUMNS = (
-    "company_name",
-    "listed_time",
-    "med_salary",
-    "pay_period",
-    "currency",
-    "compensation_type",
-)
+from starmart.operators.shaping import stack
+from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
+from starmart.storage import materialize_all, scratch_folder
+
+# The posting columns that the fact is made from, and those that the salary and date dimensions are.
+FACT_INPUTS = (*(name for name in FACT.columns if name in POSTINGS.names), "min_salary", "max_salary")
+DIMENSION_INPUTS = (*DIM_SALARIES.attributes, "listed_time")
 
 
 def clean_postings(postings: DataFrame) -> DataFrame:
     """Parse counts that are still text, and add each absent declared column as nulls."""
     types = dict(postings.dtypes)
     counts = {name: to_integer(name) for name in ("views", "applies") if types.get(name) == "string"}
-    return conform_columns(postings.withColumns(counts), schema_of(postings.schema, POSTINGS))
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in POSTINGS if field.name not in types}
+    return postings.withColumns(counts | absent)
 
 
 def first_postings(postings: DataFrame) -> DataFrame:
@@ -90,6 +75,17 @@ def number_postings(batch: Batch, start: int = 1) -> DataFrame:
     return number_rows(joined.fillna({"copies": 1}), "row_no", start=start, span="copies")
 
 
+def number_jobs(batch: Batch, columns: Iterable[str], start: int = 1) -> DataFrame:
+    """``columns`` of the jobs, with their ``row_no``.
+
+    Numbers are worked out on the keys alone, so the other columns go through a single shuffle, and
+    both meet already partitioned by job.
+    """
+    numbers = number_postings(batch, start).groupBy("job_id").agg(F.expr("min(row_no) AS row_no"))
+    postings = clean_postings(batch.postings).select("row_seq", *columns)
+    return first_postings(postings).join(numbers, "job_id")
+
+
 def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
     """The joined rows: ``columns`` of each posting with every industry and size of its company.
 
@@ -101,13 +97,13 @@ def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
         rows = lookup.where("company_id IS NOT NULL").select("company_id", "row_seq", column)
         return number_rows(rows, place, start=0, by=["company_id"]).drop("row_seq")
 
-    lookups = (
-        placed(batch.company_industries, "industry", "industry_place"),
-        placed(batch.companies, "company_size", "company_place"),
-        lookup_row_counts(batch),
-    )
+    lookups = {
+        "industries": placed(batch.company_industries, "industry", "industry_place"),
+        "sizes": placed(batch.companies, "company_size", "company_place"),
+        "counts": lookup_row_counts(batch),
+    }
     joined = number_postings(batch)
-    for lookup in map_concurrently(joined.sparkSession, materialize, lookups):
+    for lookup in materialize_all(lookups, scratch_folder(joined.sparkSession, "lookups")).values():
         joined = lookup_join(
             joined, lookup, "company_id", "left", spread_by="row_seq", keys_like=batch.postings
         )
@@ -120,7 +116,7 @@ def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
 def dim_company(batch: Batch) -> DataFrame:
     """One row per company that has a posting, with the first name, size and industry given."""
     return (
-        first_of_company(batch.postings, "company_name")
+        first_of_company(clean_postings(batch.postings), "company_name")
         .join(first_of_company(batch.companies, "company_size"), "company_id", "left")
         .join(first_of_company(batch.company_industries, "industry"), "company_id", "left")
     )
@@ -128,7 +124,7 @@ def dim_company(batch: Batch) -> DataFrame:
 
 def company_tuples(batch: Batch) -> DataFrame:
     """Every distinct id, name, size and industry among the joined rows, conflicts and all."""
-    names = batch.postings.where("company_id IS NOT NULL").select("company_id", "company_name")
+    names = clean_postings(batch.postings).select("company_id", "company_name").dropna(subset="company_id")
     tuples = names.distinct()
     for lookup, column in (batch.companies, "company_size"), (batch.company_industries, "industry"):
         values = lookup.select("company_id", column).distinct()
@@ -175,10 +171,9 @@ def fact_rows(jobs: DataFrame) -> DataFrame:
     return jobs.withColumns(derived | count_measures()).select(FACT.columns)
 
 
-def fact_job_postings(numbered: DataFrame) -> DataFrame:
-    """The fact of numbered postings: one row per job. Its salary and date keys have gaps."""
-    needed = numbered.select("row_seq", "row_no", *POSTINGS.fieldNames())
-    return fact_rows(first_postings(needed.drop(*DIMENSION_ONLY_COLUMNS)))
+def fact_job_postings(batch: Batch) -> DataFrame:
+    """The fact: one row per job. Its salary and date keys have gaps."""
+    return fact_rows(number_jobs(batch, FACT_INPUTS))
 
 
 def build_star(batch: Batch, resolve_companies: bool = True) -> Star:
@@ -187,13 +182,22 @@ def build_star(batch: Batch, resolve_companies: bool = True) -> Star:
     With ``resolve_companies=False`` the company dimension is ``company_tuples``, which may hold a
     company more than once.
     """
-    numbered = materialize(star_columns(number_postings(batch)))
-    batch = replace(batch, postings=numbered)
     companies = dim_company(batch) if resolve_companies else company_tuples(batch)
-    fact, companies = map_concurrently(
-        numbered.sparkSession, materialize, [fact_job_postings(numbered), companies]
-    )
-    return Star(fact, companies, dim_salaries(numbered), dim_dates(numbered))
+    folder = scratch_folder(companies.sparkSession, "star")
+    return stage_star(folder, number_jobs(batch, FACT_INPUTS), companies, number_postings(batch))
+
+
+def stage_star(folder: str, jobs: DataFrame, companies: DataFrame, postings: DataFrame | None = None) -> Star:
+    """Write numbered jobs and their companies into ``folder``, and make a star of what was written.
+
+    It has salary and date rows for all numbered ``postings`` if they are given, else for the jobs.
+    """
+    parts = {"jobs": jobs, "companies": companies}
+    if postings is not None:
+        parts["postings"] = postings.select("row_no", "copies", *DIMENSION_INPUTS)
+    staged = materialize_all(parts, folder)
+    records = staged.get("postings", staged["jobs"].withColumn("copies", F.lit(1)))
+    return Star(fact_rows(staged["jobs"]), staged["companies"], dim_salaries(records), dim_dates(records))
 
 
 def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: DataFrame) -> DataFrame:
@@ -207,8 +211,3 @@ def row_counts(star: Star, name: str) -> DataFrame:
         star[table].selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {name}")
         for table in STAR_TABLES
     )
-
-
-def star_columns(numbered: DataFrame, *others: str) -> DataFrame:
-    """Numbered postings without the columns that the star schema ignores, except ``others``."""
-    return numbered.select("row_seq", "row_no", "copies", *POSTINGS.fieldNames(), *others)

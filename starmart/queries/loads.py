@@ -20,7 +20,7 @@ from starmart.plans.load import (
     run_daily_load,
 )
 from starmart.plans.snapshot import SNAPSHOT_COLUMNS, fact_snapshot
-from starmart.plans.star import build_star, row_counts
+from starmart.plans.star import build_star, row_counts, with_dimensions
 from starmart.queries.shared_sql import BATCH, CSV_SOURCES, LOADED, STAR, unless_missing, whole_number
 from starmart.schemas import BIGINT, DIM_COMPANY, ETL_LOG, FACT, STAR_TABLES, TEXT, schema_of
 from starmart.sources.dataset import Dataset
@@ -96,14 +96,22 @@ def etl_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batch into the stored warehouse and return every job, the new ones marked."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
-    earlier = warehouse.read(FACT).selectExpr("job_id", "true AS was_stored")
+    earlier = warehouse.read(FACT).withColumn("is_new", F.lit(False))
     load_batch(data.batch(), warehouse)
-    jobs = fact_snapshot(warehouse.star(), "left").join(earlier, "job_id", "left")
-    return jobs.selectExpr(
+    fact = earlier.union(warehouse.read(FACT, from_load=1).withColumn("is_new", F.lit(True)))
+    return with_dimensions(fact, "left", **warehouse.star().dimensions_by_key).select(
         "job_id",
-        "was_stored IS NULL AS is_new",
-        *"company_id salary_id date_id views applies apply_rate".split(),
-        *"company_name industry med_salary listed_time".split(),
+        "is_new",
+        "company_id",
+        "salary_id",
+        "date_id",
+        "views",
+        "applies",
+        "apply_rate",
+        "company_name",
+        "industry",
+        "med_salary",
+        "listed_time",
     )
 
 
@@ -128,9 +136,9 @@ def etl_rerun_report(spark: SparkSession, data_dir: str, runs: int = 2) -> DataF
     warehouse.create_tables()
 
     def run(run_no: int) -> DataFrame:
-        before, earlier_log = warehouse.star(), warehouse.read(ETL_LOG)
+        before, next_load = warehouse.star(), warehouse.last_load_no() + 1
         load_batch(batch, warehouse)
-        entries = warehouse.read(ETL_LOG).join(earlier_log, "log_id", "left_anti")
+        entries = warehouse.read(ETL_LOG, from_load=next_load)
         counts = row_counts(before, "before"), row_counts(warehouse.star(), "after")
         return stack([*counts, entries]).withColumn("run_no", F.lit(run_no))
 
@@ -155,11 +163,19 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, root)
     load_batch(data.batch(), warehouse)
 
-    star = warehouse.star()
-    new_jobs = star.fact.join(data.stored(FACT), "job_id", "left_anti")
-    return fact_snapshot(replace(star, fact=new_jobs)).select(
-        *"job_id company_id company_name industry views applies apply_rate".split(),
-        *"med_salary listed_time salary_id date_id".split(),
+    new_jobs = replace(warehouse.star(), fact=warehouse.read(FACT, from_load=1))
+    return fact_snapshot(new_jobs).select(
+        "job_id",
+        "company_id",
+        "company_name",
+        "industry",
+        "views",
+        "applies",
+        "apply_rate",
+        "med_salary",
+        "listed_time",
+        "salary_id",
+        "date_id",
     )
 
 

@@ -11,7 +11,7 @@ FACT_JOB_POSTINGS_SQL = f"WITH {BATCH} FROM fact"
 
 def star_fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: one row per job, from its first posting, with its measures and surrogate keys."""
-    return star.fact_job_postings(star.number_postings(Dataset(spark, data_dir).batch()))
+    return star.fact_job_postings(Dataset(spark, data_dir).batch())
 
 
 DIM_COMPANY_SQL = f"WITH {BATCH} FROM dim_company"

@@ -166,3 +166,7 @@ class Star:
 
     def __getitem__(self, table: Table) -> DataFrame:
         return (self.fact, self.companies, self.salaries, self.dates)[STAR_TABLES.index(table)]
+
+    @property
+    def dimensions_by_key(self) -> dict[str, DataFrame]:
+        return {table.key: self[table] for table in DIMENSIONS}

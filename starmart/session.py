@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,21 +32,27 @@ def build_session(
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list folders with a task per core.
+def capped_setting(spark: SparkSession, name: str, limit: int) -> Iterator[None]:
+    """Keep a numeric session setting at or below ``limit`` within the block."""
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, min(int(spark.conf.get(name)), limit))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list folders with at most a task per core.
 
     Spark's default of a task per folder costs more than the listing itself in a tree of many small
     folders.
     """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    cores = spark.sparkContext.defaultParallelism
+    return capped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def map_concurrently(

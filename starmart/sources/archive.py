@@ -5,6 +5,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Row
 
+from starmart.operators.shaping import on_all_cores
 from starmart.storage import qualified
 
 
@@ -14,8 +15,7 @@ def unpack_files(archive: DataFrame, root: str) -> None:
     Spark's writers choose their own file names, so the tasks write the files themselves. Writing a
     file twice gives the same file, which makes a retried task harmless.
     """
-    spark = archive.sparkSession
-    scheme, _, location = qualified(spark, root).partition(":")
+    scheme, _, location = qualified(archive.sparkSession, root).partition(":")
 
     def write_files(rows: Iterable[Row]) -> None:
         from pyarrow import fs
@@ -30,5 +30,4 @@ def unpack_files(archive: DataFrame, root: str) -> None:
             with file_system.open_output_stream(str(base / relative), compression=None) as file:
                 file.write(content)
 
-    files = archive.selectExpr("file_path", "binary(file_text)")
-    files.repartition(spark.sparkContext.defaultParallelism, "file_path").foreachPartition(write_files)
+    on_all_cores(archive.selectExpr("file_path", "binary(file_text)")).foreachPartition(write_files)

@@ -82,7 +82,8 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
     status = """CASE WHEN record_no = 0 THEN 'header'
                      WHEN size(fields) > size(header) THEN 'rejected'
                      ELSE 'accepted' END AS status"""
-    return records.withColumn("text", without_line_end("text")).withColumn("fields", fields).selectExpr("*", status)
+    records = records.withColumn("text", without_line_end("text"))
+    return records.withColumn("fields", fields).selectExpr("*", status)
 
 
 def _read_small_files(files: DataFrame, root_path: str) -> DataFrame:

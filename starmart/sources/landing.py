@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup_join
-from starmart.operators.shaping import stack
+from starmart.operators.shaping import on_all_cores, stack
 from starmart.schemas import BIGINT, SOURCES, TEXT, Batch, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import write_csv
@@ -17,7 +17,8 @@ LOOKUP_FILES = "{company_industries,companies}.csv"
 SOURCE_FILES = "{postings,company_industries,companies}.csv"
 # A position in a feed is the rank of the file followed by this many bits for the record number.
 RECORD_NUMBER_BITS = 38
-RECORDS_PER_DELIVERED_FILE = 20_000
+# Keeps a delivered file small enough to be parsed where it is read.
+RECORDS_PER_DELIVERED_FILE = 50_000
 # Any other declared column that all files lack is simply null.
 REQUIRED_COLUMNS = {"company_industries": ["company_id"], "companies": ["company_id", "company_size"]}
 
@@ -72,7 +73,7 @@ def deliver(batch: Batch, root: str) -> None:
     """Write a batch as the CSV delivery that ``extract_delivery`` reads."""
 
     def write(name: str) -> None:
-        write_csv(getattr(batch, name), f"{root}/{name}", RECORDS_PER_DELIVERED_FILE)
+        write_csv(on_all_cores(getattr(batch, name)), f"{root}/{name}", RECORDS_PER_DELIVERED_FILE)
 
     map_concurrently(batch.postings.sparkSession, write, SOURCES)
 

@@ -79,7 +79,8 @@ class Warehouse(StoredTables):
     """A warehouse that one job at a time may write to.
 
     A table's files lie in ``<root>/<table>/<version>/load_no=<number>/``. A load adds a folder to
-    the current version; a job that changes stored rows publishes a new version.
+    the current version. A job that changes stored rows publishes a new version, with all rows under
+    load number 0.
     """
 
     def _versions(self, table: Table) -> VersionedFolder:
@@ -88,11 +89,12 @@ class Warehouse(StoredTables):
     def locate(self, table: Table) -> str | None:
         return self._versions(table).current()
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, from_load: int = 0) -> DataFrame:
+        """The table or, with ``from_load``, only what that load and later ones have added to it."""
         # Spark takes two reads of the same paths for the same data and may share their results.
         # Naming the load folders keeps a read from before a load apart from one after it.
         version = self.path(table)
-        folders = (_load_folder(version, load_no) for load_no in self._load_numbers(version))
+        folders = (_load_folder(version, no) for no in self._load_numbers(version) if no >= from_load)
         return read_parquet(self.spark, table.schema, *folders)
 
     def create_tables(self) -> None:
@@ -114,12 +116,6 @@ class Warehouse(StoredTables):
         folder = _load_folder(self.path(table), load_no)
         return write_counted(conform_columns(rows, table.schema), folder)
 
-    def read_load(self, table: Table, load_no: int) -> DataFrame:
-        """The rows that one load added to the table."""
-        folder = _load_folder(self.path(table), load_no)
-        folders = [folder] if exists(self.spark, folder) else []
-        return read_parquet(self.spark, table.schema, *folders)
-
     def last_load_no(self) -> int:
         """The number of the latest load that began to write; 0 if there was none."""
         versions = filter(None, map(self.locate, WAREHOUSE_TABLES))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import reduce
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.session import map_concurrently
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -104,6 +106,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return read_parquet(spark, rows.schema, path)
 
 
+def materialize_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``materialize`` a few tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    written = map_concurrently(spark, lambda name: materialize(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, written))
+
+
 class VersionedFolder:
     """An output that is replaced by publishing a newer version of it.
 

@@ -1,6 +1,8 @@
 """Following the audit log as it grows. Read the results with ``read_table(spark, folder)``."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,40 +29,44 @@ def live_load_runs(
 ) -> StreamingQuery:
     """Keep a table of load runs: entries no more than ``gap_seconds`` apart belong to one run.
 
-    The state has one row per time slot of that length, within which a run cannot end. It grows with
-    the calendar and not with the entries, so no watermark is needed, and an entry counts, and may
-    join two runs, however late it is.
+    New entries are first reduced to time slots of that length, within which a run cannot end, and
+    then merged with the runs so far. Both grow with the calendar and not with the entries, so no
+    watermark is needed: an entry counts, and may join two runs, however late it is.
     """
-    entries = log.select(
-        parse_timestamp("logged_at").alias("time"),
-        fill_zero(reported_rows("description")).alias("rows"),
-    ).where("time IS NOT NULL")
-    slots = entries.groupBy(F.floor(seconds_since_epoch("time") / gap_seconds).alias("slot")).agg(
-        F.expr("min(time) AS first_time"),
-        F.expr("max(time) AS last_time"),
-        F.expr("count(*) AS entries"),
-        F.expr("sum(rows) AS rows"),
-    )
     table = LiveTable(log.sparkSession, folder)
 
-    def publish_runs(all_slots: DataFrame, batch_id: int) -> None:
-        table.publish(_chain_slots(all_slots, gap_seconds), batch_id)
+    def add_entries(entries: DataFrame, batch_id: int) -> None:
+        slot = F.floor(seconds_since_epoch("run_start") / gap_seconds)
+        table.fold(_merge_by(entries, slot), batch_id, partial(_chain_runs, gap_seconds=gap_seconds))
+
+    time = parse_timestamp("logged_at")
+    runs_of_one = log.select(
+        time.alias("run_start"),
+        time.alias("run_end"),
+        F.lit(1).alias("log_entries"),
+        fill_zero(reported_rows("description")).alias("rows_inserted"),
+    )
+    return start_stream(runs_of_one.where("run_start IS NOT NULL"), folder, add_entries, every)
+
 
-    return start_stream(slots, folder, publish_runs, every, "complete")
+def _chain_runs(runs: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge the runs that overlap or lie no more than ``gap_seconds`` apart."""
+    in_order = Window.orderBy("run_start")
+    latest_end = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_since_epoch("run_start") - seconds_since_epoch(latest_end)
+    marked = runs.withColumn("after_pause", pause > gap_seconds)
+    return _merge_by(marked, F.count_if("after_pause").over(in_order))
 
 
-def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    in_order = Window.orderBy("slot")
-    pause = F.timestamp_diff("SECOND", F.lag("last_time").over(in_order), "first_time")
+def _merge_by(runs: DataFrame, group: Column) -> DataFrame:
     return (
-        slots.withColumn("starts_run", pause > gap_seconds)
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy("run")
+        runs.withColumn("group", group)
+        .groupBy("group")
         .agg(
-            F.expr("min(first_time) AS run_start"),
-            F.expr("max(last_time) AS run_end"),
-            F.expr("sum(entries) AS log_entries"),
-            F.expr("sum(rows) AS rows_inserted"),
+            F.expr("min(run_start) AS run_start"),
+            F.expr("max(run_end) AS run_end"),
+            F.expr("sum(log_entries) AS log_entries"),
+            F.expr("sum(rows_inserted) AS rows_inserted"),
         )
-        .drop("run")
+        .drop("group")
     )

@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import ColumnOrName, as_column
 from starmart.functions.dates import seconds_since_epoch
-from starmart.session import batched_listing
+from starmart.operators.joins import estimated_bytes
+from starmart.session import batched_listing, capped_setting
 from starmart.sources.archive import unpack_files
 from starmart.storage import scratch_folder
 
 ARRIVALS = 3
+BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 def cut_into_arrivals(rows: DataFrame, order: ColumnOrName, count: int) -> Iterator[DataFrame]:
@@ -38,9 +40,12 @@ def replay(
     spark = rows.sparkSession
     root = scratch_folder(spark, "replay")
     inbox, folder = f"{root}/inbox", f"{root}/job"
+    # Spark never merges the partitions of a stream's state, so a small table must not get many.
+    partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_PARTITION)
     for arrival in cut_into_arrivals(rows, order, arrivals):
         arrival.write.mode("append").parquet(inbox)
-        start_job(spark.readStream.schema(rows.schema).parquet(inbox), folder).awaitTermination()
+        with capped_setting(spark, "spark.sql.shuffle.partitions", partitions):
+            start_job(spark.readStream.schema(rows.schema).parquet(inbox), folder).awaitTermination()
     return folder
 
 

@@ -10,9 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from starmart.functions.csv_syntax import unquote
 from starmart.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 from starmart.sources.archive import unpack_files
 from starmart.sources.csv_export import export_csv, read_csv, read_export
@@ -21,6 +19,7 @@ from starmart.sources.csv_tree import CsvTree, scan_csv
 from tests.builders import ODD_TEXTS, files_below, frame, write_tree
 from tests.compare import assert_rows
 
+AWKWARD_CHARACTERS = "\"',\\\n\r\t #\0aé会\N{LINE SEPARATOR}"
 AWKWARD_FILES = {
     "quotes.csv": 'a,b\n"x, ""y""",back\\\n"",""""\n5" disk,12"\n"closed" early,z\n',
     "breaks.csv": '"two\nlines",b\r\n"1\r\n\r\n2\n",x\r\n\r\n"\n","\n"\r\nlast,"no end"',
@@ -38,7 +37,7 @@ def parsed_by_python(files: dict[str, str]) -> list[tuple]:
 
     parsed = {path: parse(text) for path, text in files.items()}
     return [
-        (path, number, header, fields)
+        (path, number, header, [field or None for field in fields])
         for path, (header, *records) in parsed.items()
         for number, fields in enumerate([header, *records])
     ]
@@ -46,7 +45,7 @@ def parsed_by_python(files: dict[str, str]) -> list[tuple]:
 
 def parsed_by_spark(spark, root: str, max_whole_bytes: int):
     records = read_records(find_files(spark, root, "*.csv", max_whole_bytes), root)
-    return records.select("file_path", "record_no", "header", F.transform("fields", unquote))
+    return records.select("file_path", "record_no", "header", "fields")
 
 
 @pytest.fixture(params=["whole", "split", "mixed"])
@@ -65,9 +64,15 @@ def test_records_are_those_of_the_standard_library(spark, tmp_path, max_whole_by
 
 
 def test_blank_files_count_and_empty_ones_do_not(spark, tmp_path, max_whole_bytes):
-    files = {"blank.csv": "\n\r\n" * 50, "empty.csv": "", "late.csv": "\n" * 150 + "a", "marked.csv": '\N{BYTE ORDER MARK}"a"'}
+    files = {
+        "blank.csv": "\n\r\n" * 50,
+        "empty.csv": "",
+        "late.csv": "\n" * 150 + "a",
+        "marked.csv": '\N{BYTE ORDER MARK}"a"',
+    }
+    records = parsed_by_spark(spark, write_tree(tmp_path, files), max_whole_bytes)
     assert_rows(
-        parsed_by_spark(spark, write_tree(tmp_path, files), max_whole_bytes).select("file_path", "record_no", "header"),
+        records.select("file_path", "record_no", "header"),
         [("blank.csv", 0, []), ("late.csv", 0, ["a"]), ("marked.csv", 0, ["a"])],
     )
 
@@ -113,13 +118,14 @@ def test_a_single_file_is_read_with_or_without_a_schema(spark, tmp_path):
 
 
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=["generate"])
-@given(st.lists(st.text(st.sampled_from('",\\\n\r\t #\'\0aé会\N{LINE SEPARATOR}'), max_size=6), min_size=100))
+@given(st.lists(st.text(st.sampled_from(AWKWARD_CHARACTERS), max_size=6), min_size=100))
 def test_an_export_keeps_every_text_but_the_empty_one(spark, tmp_path_factory, texts):
     texts = [*ODD_TEXTS, *texts]
     rows = frame(spark, "first string, id int, last string", *((t, n, t) for n, t in enumerate(texts)))
     path = str(tmp_path_factory.mktemp("export"))
     folder = export_csv(rows.coalesce(1), path)
-    assert_rows(read_export(spark, path, rows.schema), [(t or None, n, t or None) for n, t in enumerate(texts)])
+    expected = [(text or None, number, text or None) for number, text in enumerate(texts)]
+    assert_rows(read_export(spark, path, rows.schema), expected)
     with next(Path(folder).glob("*.csv")).open(newline="", encoding="utf-8") as file:
         assert [row["last"] for row in csv.DictReader(file)] == [text or "" for text in texts]
 
@@ -138,8 +144,9 @@ def test_an_export_is_read_by_header_name(spark, tmp_path):
 
 def test_unpacking_restores_the_files_byte_for_byte(spark, tmp_path):
     files = {"a b/c.csv": "é\r\n", "empty": "", "not packed.gz": "text"}
-    unpack_files(frame(spark, "file_path string, file_text string", *files.items()), str(tmp_path / "a root"))
-    assert files_below(tmp_path) == {tmp_path / "a root" / path: text.encode() for path, text in files.items()}
+    root = tmp_path / "a root"
+    unpack_files(frame(spark, "file_path string, file_text string", *files.items()), str(root))
+    assert files_below(tmp_path) == {root / path: text.encode() for path, text in files.items()}
 
 
 def test_unpacking_stays_inside_the_root(spark, tmp_path):

@@ -9,7 +9,7 @@ from starmart.plans.adhoc import warehouse_sql
 from starmart.plans.audit import load_monitor
 from starmart.plans.load import NO_GROWTH, REJECTED_RECORDS, run_daily_load
 from starmart.plans.reports import run_reports
-from starmart.plans.snapshot import export_snapshot, read_snapshot
+from starmart.plans.snapshot import export_snapshot, fact_snapshot, read_snapshot
 from starmart.schemas import DIM_COMPANY, ETL_LOG
 from starmart.sources.landing import MissingSourceError, extract_delivery
 from starmart.sources.warehouse import Warehouse, WarehouseError
@@ -127,14 +127,15 @@ def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, chan
 
 
 def test_a_delivery_is_ordered_by_its_own_positions(spark, tmp_path, warehouse):
+    long_id = 1234567890123456789
     files = {
-        "postings/a.csv": "row_seq,job_id,company_id,views\n9,1234567890123456789,1,later\n",
-        "postings/b.csv": "views,listed_time,company_id,job_id,row_seq\n8.5,1.7E12,1,1234567890123456789,-4\n",
+        "postings/a.csv": f"row_seq,job_id,company_id,views\n9,{long_id},1,later\n",
+        "postings/b.csv": f"views,listed_time,company_id,job_id,row_seq\n8.5,1.7E12,1,{long_id},-4\n",
         "company_industries/a.csv": "row_seq,company_id,industry\n2,1,Second\n1,1,First\n",
         "companies/a.csv": "company_size,company_id,row_seq\nNone,1,1\n",
     }
     run_daily_load(spark, write_tree(tmp_path / "in", files), warehouse.root, extract_delivery)
     assert_rows(
-        read_snapshot(spark, warehouse.root).select("job_id", "views", "cal_year", "industry", "company_size"),
-        [(1234567890123456789, 8, 2023, "First", None)],
+        fact_snapshot(warehouse.star()).select("job_id", "views", "cal_year", "industry", "company_size"),
+        [(long_id, 8, 2023, "First", None)],
     )

@@ -35,7 +35,8 @@ def train_and_test(predictions) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def test_estimated_quartiles_are_within_one_percent_in_rank(spark, data_dir):
     exact = dict(duckdb_over(data_dir).sql(analysis.SORTED_SALARIES_SQL).fetchall())
-    for industry, count, lowest, *quartiles, highest in analysis.salary_quartiles_approx(spark, data_dir).collect():
+    estimated = analysis.salary_quartiles_approx(spark, data_dir).collect()
+    for industry, count, lowest, *quartiles, highest in estimated:
         values = exact.pop(industry)
         assert (count, lowest, highest) == (len(values), values[0], values[-1])
         for point, estimate in zip((0.25, 0.5, 0.75), quartiles):
@@ -70,7 +71,8 @@ def test_the_sample_is_sized_weighted_representative_and_repeatable(spark, data_
         assert len(own) == min(len(population), 200)
         assert np.allclose(own.weight, len(population) / len(own))
         for column in ("views", "job_id"):
-            gaps = ((own[column] <= t).mean() - (population[column] <= t).mean() for t in own[column].unique())
+            limits = population[column].unique()
+            gaps = ((own[column] <= limit).mean() - (population[column] <= limit).mean() for limit in limits)
             assert max(map(abs, gaps)) < 0.2
     assert_rows(views_vs_applies_sample(read_snapshot(spark, data_dir).repartition(5)), rows_of(drawn))
 
@@ -102,7 +104,8 @@ def test_the_industry_model_beats_the_commonest_label_without_seeing_test_labels
     assert (test.predicted_industry == test.stated_industry).mean() >= baseline + 0.15
 
     data = Dataset(spark, sample_dir)
-    relabelled = data.company_industries().withColumn("industry", F.expr("if(company_id % 5 = 0, 'x', industry)"))
+    other_test_labels = F.expr("if(company_id % 5 = 0, 'x', industry)")
+    relabelled = data.company_industries().withColumn("industry", other_test_labels)
     again = suggest_industries(data.postings(), relabelled).predictions
     columns = ["company_id", "predicted_industry"]
     assert_rows(again.select(columns), rows_of(predictions.select(columns)))

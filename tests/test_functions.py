@@ -75,6 +75,7 @@ def test_calendar_columns_ignore_daylight_saving(check):
     in_the_gap = datetime(2024, 3, 10, 2, 30)
     parts = dict(cal_time="02:30:00", cal_date=date(2024, 3, 10), cal_month=3, cal_quarter=1, cal_year=2024)
     check(calendar, "timestamp_ntz", {in_the_gap: parts})
+    check(dates.seconds_since_epoch, "timestamp_ntz", {in_the_gap: 1_710_037_800})
     check(dates.year_month, "timestamp_ntz", {datetime(2024, 1, 1): "2024-01", None: None})
 
 
@@ -96,7 +97,8 @@ def test_apply_rate_and_why_it_is_missing(check):
 
 
 def test_pay_measures(check):
-    check(measures.salary_variation, "double double", {(30.0, 20.0): 10.0, (1.0, 3.0): -2.0, (None, 1.0): None})
+    ranges = {(30.0, 20.0): 10.0, (1.0, 3.0): -2.0, (None, 1.0): None}
+    check(measures.salary_variation, "double double", ranges)
     cases = {(10.0, "HOURLY"): 20_800.0, (10.0, "MONTHLY"): 120.0, (10.0, "SHIFT"): None, (10.0, None): None}
     check(measures.annual_pay, "double string", cases)
 

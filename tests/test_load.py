@@ -94,7 +94,8 @@ def test_later_loads_add_only_what_is_new(spark, warehouse):
 
 def test_postings_may_lack_declared_columns(spark, warehouse):
     batch = jobs(spark, (1, 1))
-    load.load_batch(replace(batch, postings=batch.postings.select("row_seq", "job_id", "company_id")), warehouse)
+    keys_only = batch.postings.select("row_seq", "job_id", "company_id")
+    load.load_batch(replace(batch, postings=keys_only), warehouse)
     assert_rows(fact_snapshot(warehouse.star()).select("job_id", "views", "company_name"), [(1, 0, None)])
 
 

@@ -43,8 +43,8 @@ def test_pruning_keeps_the_snapshot_and_leaves_nothing_to_prune(data):
 def test_compaction_keeps_each_jobs_pay_and_leaves_nothing_to_compact(data):
     warehouse = data.warehouse_copy()
     maintenance.compact_salaries(warehouse)
-    before, after = (fact_snapshot(star, "left").drop("salary_id") for star in (data.star(), warehouse.star()))
-    assert_rows(after, rows_of(before))
+    before, after = fact_snapshot(data.star(), "left"), fact_snapshot(warehouse.star(), "left")
+    assert_rows(after.drop("salary_id"), rows_of(before.drop("salary_id")))
     distinct_pay = data.stored(DIM_SALARIES).drop("salary_id").distinct()
     assert_rows(warehouse.read(DIM_SALARIES).drop("salary_id"), rows_of(distinct_pay))
     assert maintenance.compact_salaries(warehouse).where("salary_id <> old_salary_id").isEmpty()

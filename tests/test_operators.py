@@ -69,13 +69,15 @@ def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, no_broadcast, setti
 
 
 def test_group_values_reach_groups_with_null_keys(spark, join_strategy):
-    rows = frame(spark, "a string, b double, row int", (None, None, 1), (None, None, 2), ("x", -0.0, 3), ("x", 0.0, 4))
+    values = [(None, None, 1), (None, None, 2), ("x", -0.0, 3), ("x", 0.0, 4)]
+    rows = frame(spark, "a string, b double, row int", *values)
     joined = join_group_values(rows, rows.groupBy("a", "b").count(), ["a", "b"], spread_by="row")
     assert_rows(joined.select("row", "count"), [(1, 2), (2, 2), (3, 2), (4, 2)])
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    rows = frame(spark, "key int, row_seq int, value string", (1, 9, "late"), (1, 2, None), (None, 5, "a"), (None, 7, None))
+    values = [(1, 9, "late"), (1, 2, None), (None, 5, "a"), (None, 7, None)]
+    rows = frame(spark, "key int, row_seq int, value string", *values)
     assert_rows(first_per_key(rows, ["key"]), [(1, 2, None), (None, 5, "a")])
     assert_rows(last_per_key(rows, ["key"]), [(1, 9, "late"), (None, 7, None)])
 

@@ -1,15 +1,20 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
+from starmart.plans.reports import top_apply_rates
 from starmart.queries import analysis, dashboard, quality, reports, star
 from tests.compare import assert_matches_sql
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def plan_of(rows, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain(mode)
+    return plan.getvalue()
 
 
 @pytest.fixture(autouse=True)
@@ -34,13 +39,22 @@ def test_the_fact_is_aggregated_before_it_meets_the_companies(spark, odd_dir, no
     assert re.search(r"Join.*HashAggregate\(keys=\[company_id", plan, re.DOTALL)
 
 
-def test_numbering_reads_wide_postings_once_and_only_totals_in_one_task(spark, odd_dir):
-    plan = plan_of(star.star_fact_job_postings(spark, odd_dir))
-    scans = sorted(re.findall(r"postings\.parquet.*ReadSchema: struct<(.*)>", plan), key=len)
-    assert len(scans) == 2 and scans[0] == "row_seq:bigint,company_id:bigint"
-    assert "company_name" not in scans[1] and "title" not in scans[1]
-    (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert "HashAggregate(keys=[_bucket0" in gathered
+def test_wide_postings_are_shuffled_once_and_only_totals_reach_a_single_task(spark, odd_dir, no_broadcast):
+    plan = plan_of(star.star_fact_job_postings(spark, odd_dir), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (\w+)", plan)
+    (wide,) = [columns for columns, _ in shuffles if re.search("application_type|value", columns)]
+    assert "job_id" in wide and not re.search("company_name|title", plan)
+    (gathered,) = [columns for columns, layout in shuffles if layout == "SinglePartition"]
+    assert re.findall(r"(\w+)#", gathered) == ["_bucket0", "_span"]
+    assert plan.count("ReadSchema: struct<row_seq:bigint,company_id:bigint>") == 1
+
+
+def test_the_top_ten_survive_a_shortlist_of_orphans(spark, no_broadcast):
+    fact = spark.range(500).selectExpr("id AS job_id", "id AS salary_id", "double(id) AS apply_rate")
+    salaries = fact.where("job_id < 300 OR job_id = 498").selectExpr(
+        "salary_id", "0d AS min_salary", "0d AS max_salary"
+    )
+    assert [job.job_id for job in top_apply_rates(fact, salaries, k=3).collect()] == [498, 299, 298]
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ import pytest
 
 from starmart import storage
 from starmart.schemas import INT, TEXT, schema_of
-from starmart.session import map_concurrently
+from starmart.session import capped_setting, map_concurrently
 from tests.builders import files_below, frame
 from tests.compare import assert_rows
 
@@ -73,6 +73,13 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     assert untouched.items() <= files_below(tmp_path).items()
 
 
+def test_a_capped_setting_is_restored(spark):
+    chosen, default = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
+    with capped_setting(spark, chosen, 50), capped_setting(spark, default, 50):
+        assert (spark.conf.get(chosen), spark.conf.get(default)) == ("8", "50")
+    assert (spark.conf.get(chosen), spark.conf.get(default, None)) == ("8", None)
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
