@@ -86,5 +86,6 @@ class MonthlySnapshot:
 
 
 def _by_month(star: Star) -> DataFrame:
+    """The snapshot gathered by month, a large month still being split over many tasks."""
     month = F.coalesce(year_month("listed_time"), F.lit(UNKNOWN_MONTH))
-    return fact_snapshot(star).withColumn("year_month", month)
+    return fact_snapshot(star).withColumn("year_month", month).hint("rebalance", "year_month")

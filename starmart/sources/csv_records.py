@@ -8,6 +8,7 @@ it is read, without a shuffle, and a large one is spread over many tasks.
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -69,16 +70,16 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
     ``file_path`` is relative to ``root``, and ``table_name`` is the file name without ``.csv``.
     ``record_no`` counts from 1 within the file. Every file also has a row numbered 0, so ``status``
     is ``header``, ``accepted`` or, for a record with more fields than its header, ``rejected``.
-    ``header`` holds the file's column names, ``text`` the record as written, and ``fields`` its
-    values as text, null where they stand for a missing value.
+    ``header`` holds the file's column names, ``text`` the record as written, and ``fields`` the
+    texts in it.
     """
     spark = files.sparkSession
-    root_path = re.sub(SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/")
-    records = _read_small_files(files.where("NOT is_large"), root_path)
+    describe = partial(_describe_file, root=qualified(spark, root))
+    records = _read_small_files(files.where("NOT is_large"), describe)
     if large := [row.path for row in files.where("is_large").select("path").collect()]:
-        records = records.unionByName(_describe_file(read_large_files(spark, large), root_path))
+        records = records.unionByName(read_large_files(spark, large, describe))
 
-    fields = F.transform(F.transform(split_fields("text"), unquote), null_if_missing)
+    fields = F.transform(split_fields("text"), unquote)
     status = """CASE WHEN record_no = 0 THEN 'header'
                      WHEN size(fields) > size(header) THEN 'rejected'
                      ELSE 'accepted' END AS status"""
@@ -86,19 +87,20 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
     return records.withColumn("fields", fields).selectExpr("*", status)
 
 
-def _read_small_files(files: DataFrame, root_path: str) -> DataFrame:
+def _read_small_files(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     unmarked = files.withColumn("content", F.ltrim("content", F.lit(BYTE_ORDER_MARK)))
     split = unmarked.select("path", split_records("content").alias("records"))
     return (
-        _describe_file(split.withColumn("header_text", F.get("records", 0)), root_path)
+        describe(split.withColumn("header_text", F.get("records", 0)))
         .selectExpr("*", "posexplode_outer(records) AS (record_no, text)")
         .withColumn("record_no", F.expr("bigint(coalesce(record_no, 0))"))
         .drop("records")
     )
 
 
-def _describe_file(rows: DataFrame, root_path: str) -> DataFrame:
+def _describe_file(rows: DataFrame, root: str) -> DataFrame:
     """Turn ``path`` and ``header_text`` into ``file_path``, ``table_name`` and ``header``."""
+    root_path = re.sub(SCHEME_AND_HOST, "", root).rstrip("/")
     names = F.transform(split_fields(without_line_end("header_text")), unquote)
     described = {
         "file_path": F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2)),
@@ -124,7 +126,7 @@ def typed_columns(schema: StructType, convert: Converter = plain_decimals) -> li
     """The columns of ``schema``, read from a record by exact header name; null where it has none."""
 
     def text_under(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
     return [convert(text_under(field.name), field.dataType).alias(field.name) for field in schema]
 
@@ -149,7 +151,9 @@ class StagedRecords:
             *RECORD_ID.fieldNames(),
             "table_name",
             "status",
-            F.expr("if(status = 'header', header, NULL) AS header"),
+            # array_sort also keeps this wide projection out of whole-stage code generation, which would
+            # make of it one method too large for the JVM to compile, and several times slower.
+            F.expr("if(status = 'header', array_sort(header), NULL) AS header"),
             F.expr("if(status = 'rejected', text, NULL) AS text"),
             *typed_columns(schema, convert),
         ).write.partitionBy("table_name", "status").parquet(folder)
@@ -162,7 +166,7 @@ class StagedRecords:
         return self._read(table_name, "rejected", schema_of(RECORD_ID, text=TEXT))
 
     def headers(self, table_name: str) -> DataFrame:
-        """One row per file, with its ``header``."""
+        """One row per file, with the sorted names of its ``header``."""
         return self._read(table_name, "header", schema_of(file_path=TEXT, header=TEXT_LIST))
 
     def _read(self, table_name: str, status: str, schema: StructType) -> DataFrame:

@@ -1,54 +1,62 @@
 """Reading CSV files of any size in parallel, even though a quoted field may hold line breaks.
 
-Spark cuts plain text into splits at line ends, but a task cannot tell whether its first line begins
-a record or continues one. So the records are put together in three steps, none of which holds more
-than about one split in a task:
+Spark reads plain lines in parallel, but a task cannot tell whether its first line begins a record or
+continues one. So the lines are taken in *blocks* of bounded length, and the records are put together
+in three steps, none of which holds more than about one block in a group:
 
-1. A summary of each split's quotes shows which splits begin inside a quoted field.
-2. The leading lines of such a split move to the split in which their record began, their *home*.
+1. A summary of each block's quotes shows which blocks begin inside a quoted field.
+2. The leading lines of such a block move to the block in which their record began, their *home*.
    Every home then holds whole records and is assembled on its own.
 3. A table with one row per home supplies the header and the number of earlier records.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_syntax import leaves_field_open, opens_field
 from starmart.operators.joins import lookup_join
 from starmart.storage import materialize
 
+LINES_PER_BLOCK = 20_000
 
-def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``header_text``, ``record_no`` and ``text`` per record; the header is number 0."""
+
+def read_large_files(
+    spark: SparkSession, paths: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``record_no`` and ``text`` of each record, the header being number 0, with columns on its file.
+
+    ``describe`` makes these columns from ``path`` and ``header_text``, once per block.
+    """
     lines = _place_in_records(_with_home(_stored_lines(spark, paths)))
     records = lines.groupBy("uri", "home", "place").agg(_joined("NOT skipped").alias("text"))
     return (
-        records.join(_home_index(lines), ["uri", "home"])
-        .where("place > 0 OR (home = 0 AND header_text IS NULL)")
-        .selectExpr("path", "header_text", "greatest(earlier + place - 1, 0) AS record_no", "text")
+        records.join(describe(_home_index(lines)), ["uri", "home"])
+        .where("place > 0 OR begins_blank_file")
+        .withColumn("record_no", F.expr("greatest(earlier + place - 1, 0)"))
+        .drop("uri", "home", "place", "earlier", "begins_blank_file")
     )
 
 
 def _stored_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of each split. They are stored, since a second scan might split anew."""
+    """The lines with their ``block``. They are stored, since a second scan might split files anew."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return materialize(
-        spark.read.text(literal_paths, lineSep="\n").select(
-            F.expr("_metadata.file_path AS uri"),
-            F.expr("_metadata.file_block_start AS split_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-            opens_field("value").alias("opens"),
-            leaves_field_open("value").alias("stays_open"),
-        )
+    lines = spark.read.text(literal_paths, lineSep="\n").select(
+        F.expr("_metadata.file_path AS uri"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        opens_field("value").alias("opens"),
+        leaves_field_open("value").alias("stays_open"),
     )
+    block = f"struct(split_start, line_no DIV {LINES_PER_BLOCK} AS part) AS block"
+    return materialize(lines).selectExpr("*", block)
 
 
 def _with_quote_state(pieces: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """Add ``inside``: whether a quoted field is open where each line, or each split, begins.
+    """Add ``inside``: whether a quoted field is open where each line, or each block, begins.
 
     ``opens`` and ``stays_open`` give the state after a piece that begins outside and inside a
     field. A piece on which they agree settles the state; any other keeps it or flips it. The state
@@ -64,10 +72,10 @@ def _with_quote_state(pieces: DataFrame, earlier: WindowSpec) -> DataFrame:
 
 
 def _with_home(lines: DataFrame) -> DataFrame:
-    """Add ``home``: the start of the split in which the line's record begins."""
+    """Add ``home``: the block in which the line's record begins."""
     flips_since_settling = "size(filter(flipping, line -> line > coalesce(settling_line, -1)))"
-    splits = (
-        lines.groupBy("uri", "split_start")
+    blocks = (
+        lines.groupBy("uri", "block")
         .agg(
             F.expr("min(line_no) FILTER (WHERE NOT stays_open) AS closing_line"),
             F.expr("max(line_no) FILTER (WHERE opens = stays_open) AS settling_line"),
@@ -78,18 +86,17 @@ def _with_home(lines: DataFrame) -> DataFrame:
         .withColumn("opens", F.expr("coalesce(settles_open, false) <> flipped"))
         .withColumn("stays_open", F.expr("coalesce(settles_open, true) <> flipped"))
     )
-    earlier = _earlier(Window.partitionBy("uri").orderBy("split_start"))
-    last_with_record = F.expr("max(if(inside AND closing_line IS NULL, NULL, split_start))")
-    split = F.struct("uri", "split_start").alias("split")
+    earlier = _earlier(Window.partitionBy("uri").orderBy("block"))
+    last_with_record = F.expr("max(if(inside AND closing_line IS NULL, NULL, block))")
     continued = materialize(
-        _with_quote_state(splits, earlier)
+        _with_quote_state(blocks, earlier)
         .withColumn("began", last_with_record.over(earlier))
         .where("inside")
-        .select(split, "began", "closing_line")
+        .selectExpr("struct(uri, block) AS block_id", "began", "closing_line")
     )
-    joined = lookup_join(lines.select("*", split), continued, "split", "left", spread_by="line_no")
-    return joined.withColumn(
-        "home", F.expr("if(began IS NULL OR line_no > closing_line, split_start, began)")
+    lines = lines.selectExpr("*", "struct(uri, block) AS block_id")
+    return lookup_join(lines, continued, "block_id", "left", spread_by="line_no").withColumn(
+        "home", F.expr("coalesce(if(line_no > closing_line, NULL, began), block)")
     )
 
 
@@ -107,19 +114,22 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
 def _home_index(lines: DataFrame) -> DataFrame:
     """Per home: the file's ``path`` and ``header_text``, and its number of ``earlier`` records."""
     in_file = Window.partitionBy("uri")
+    in_order = in_file.orderBy("home")
     homes = lines.groupBy("uri", "home").agg(
         F.max("place").alias("records"), _joined("NOT skipped AND place = 1").alias("first_text")
     )
+    is_blank_file = F.sum("records").over(in_file) == 0
     return homes.select(
         "uri",
         "home",
         F.expr("url_decode(replace(uri, '+', '%2B')) AS path"),
         F.expr("min_by(first_text, if(records > 0, home, NULL))").over(in_file).alias("header_text"),
-        (F.sum("records").over(in_file.orderBy("home")) - F.col("records")).alias("earlier"),
+        (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
+        (is_blank_file & (F.row_number().over(in_order) == 1)).alias("begins_blank_file"),
     )
 
 
-def _joined(condition: str):
+def _joined(condition: str) -> Column:
     """The lines of a group that meet ``condition``, in order, as one text."""
     parts = f"collect_list(struct(split_start, line_no, line)) FILTER (WHERE {condition})"
     return F.array_join(F.expr(f"sort_array({parts}).line"), "\n")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starmart.functions.text import null_if_missing
 from starmart.schemas import BIGINT, BOOLEAN, DOUBLE, LOOKUP_SOURCES, SOURCES, TEXT
 from starmart.sources.csv_records import find_files, read_records, spark_literals, typed_columns
 
@@ -73,8 +74,8 @@ class CsvTree:
         """Per table and column: the narrowest type that fits all its values, and their number."""
         own_fields = "if(status = 'accepted', fields, array())"
         cells = self.records.selectExpr(
-            "table_name", f"inline(arrays_zip(header, {own_fields})) AS (column_name, value)"
-        )
+            "table_name", f"inline(arrays_zip(header, {own_fields})) AS (column_name, field)"
+        ).withColumn("value", null_if_missing("field"))
         inferred = F.when(F.count("value") == 0, "empty")
         for name, (_, pattern) in INFERRED_TYPES.items():
             inferred = inferred.when(F.every(F.col("value").rlike(rf"\A *+{pattern} *+\z")), name)

@@ -84,7 +84,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet of a known schema, sparing the job that infers one. No path gives no rows."""
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
 def write_counted(rows: DataFrame, path: str) -> int:
@@ -186,11 +186,10 @@ class PartitionedTable:
         self._folder = VersionedFolder(spark, root)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. A large one is split over many tasks."""
+        """Replace the partitions that occur in ``rows``. Each task writes a file per partition it has."""
         self._folder.discard_own_versions(keep=self._live_partitions())
-        balanced = rows.select(self.schema.fieldNames()).hint("rebalance", self.partition_by)
         with self._folder.publish() as folder:
-            balanced.write.partitionBy(self.partition_by).parquet(folder)
+            rows.select(self.schema.fieldNames()).write.partitionBy(self.partition_by).parquet(folder)
 
     def read(self) -> DataFrame:
         parts = [

@@ -12,6 +12,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from starmart.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
+from starmart.sources import csv_splits
 from starmart.sources.archive import unpack_files
 from starmart.sources.csv_export import export_csv, read_csv, read_export
 from starmart.sources.csv_records import MAX_WHOLE_FILE_BYTES, StagedRecords, find_files, read_records
@@ -37,7 +38,7 @@ def parsed_by_python(files: dict[str, str]) -> list[tuple]:
 
     parsed = {path: parse(text) for path, text in files.items()}
     return [
-        (path, number, header, [field or None for field in fields])
+        (path, number, header, fields)
         for path, (header, *records) in parsed.items()
         for number, fields in enumerate([header, *records])
     ]
@@ -49,9 +50,10 @@ def parsed_by_spark(spark, root: str, max_whole_bytes: int):
 
 
 @pytest.fixture(params=["whole", "split", "mixed"])
-def max_whole_bytes(request, settings) -> int:
-    """Read files whole, or cut them into splits so short that most records span several."""
-    settings({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"})
+def max_whole_bytes(request, settings, monkeypatch) -> int:
+    """Read files whole, or in splits and blocks so short that many records span several."""
+    settings({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(csv_splits, "LINES_PER_BLOCK", 3 if request.param == "split" else 11)
     return {"whole": MAX_WHOLE_FILE_BYTES, "split": 0, "mixed": 60}[request.param]
 
 
@@ -65,9 +67,9 @@ def test_records_are_those_of_the_standard_library(spark, tmp_path, max_whole_by
 
 def test_blank_files_count_and_empty_ones_do_not(spark, tmp_path, max_whole_bytes):
     files = {
-        "blank.csv": "\n\r\n" * 50,
+        "blank.csv": "\n\r\n" * 150,
         "empty.csv": "",
-        "late.csv": "\n" * 150 + "a",
+        "late.csv": "\n" * 450 + "a",
         "marked.csv": '\N{BYTE ORDER MARK}"a"',
     }
     records = parsed_by_spark(spark, write_tree(tmp_path, files), max_whole_bytes)
