@@ -2,16 +2,14 @@
 
 The method is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). It rewires the graph until every component is a star around its lowest node. The
-number of edges never grows, and a chain shrinks by more than half in each iteration.
+number of edges never grows, and the iterations grow only with the logarithm of a chain's length.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
-from starmart.storage import materialize, scratch_folder
+from starmart.storage import materialize
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -19,15 +17,14 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
     A component is named after its lowest node, which is itself not listed.
     """
-    folder = scratch_folder(edges.sparkSession, "components")
     links = edges.where(f"{source} <> {target}").selectExpr(
         f"greatest({source}, {target}) AS high", f"least({source}, {target}) AS low"
     )
-    for iteration in count():
-        links = materialize(links.distinct(), f"{folder}/links-{iteration}")
+    while True:
+        links = materialize(links.distinct())
         if _only_stars(links):
             return links.toDF("node", "component")
-        links = _small_star(materialize(_large_star(links), f"{folder}/raised-{iteration}"))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from starmart.operators.shares import category_share, normalize_by_max, with_sha
 from starmart.plans.snapshot import SNAPSHOT
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import read_export
-from starmart.storage import VersionedFolder, materialize, temporary_folder
+from starmart.storage import VersionedFolder, materialize, scratch_scope
 
 TOP_INDUSTRIES = 10
 SAMPLE_SIZE = 200
@@ -208,12 +208,11 @@ def refresh_dashboard(spark: SparkSession, snapshot_csv: str, folder: str) -> di
     The charts are published as one version of ``folder``, so they replace the previous four at once.
     """
     exported = read_export(spark, snapshot_csv, SNAPSHOT).select(*CHART_COLUMNS)
-    with temporary_folder(spark, "dashboard") as scratch:
-        snapshot = materialize(exported, f"{scratch}/snapshot")
-        with VersionedFolder(spark, folder).publish() as version:
-            charts = map_concurrently(
-                spark, lambda name: materialize(CHARTS[name](snapshot), f"{version}/{name}"), CHARTS
-            )
+    with scratch_scope(spark), VersionedFolder(spark, folder).publish() as version:
+        snapshot = materialize(exported)
+        charts = map_concurrently(
+            spark, lambda name: materialize(CHARTS[name](snapshot), f"{version}/{name}"), CHARTS
+        )
     return dict(zip(CHARTS, charts))
 
 

@@ -24,12 +24,12 @@ from starmart.operators.shaping import stack
 from starmart.plans import star
 from starmart.plans.audit import Growth, log_growth, log_interrupted_load
 from starmart.plans.keys import check_keys
-from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, SOURCES, STAR_TABLES, Batch, Star
+from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, SOURCES, STAR_TABLES, Batch, Star, Table
 from starmart.session import map_concurrently
 from starmart.sources.csv_records import StagedRecords
 from starmart.sources.landing import extract_tree
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import materialize, publish_table, temporary_folder
+from starmart.storage import materialize, publish_table, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -59,9 +59,10 @@ def extract_and_load(
 ) -> Growth:
     """Load the batch that ``extract`` stages in the folder it is given, keeping what it rejects."""
     spark = warehouse.spark
-    with temporary_folder(spark, "extract") as folder:
-        growth = load_batch(extract(f"{folder}/records"), warehouse, now)
-        staged = StagedRecords(spark, f"{folder}/records")
+    with scratch_scope(spark):
+        staging = f"{scratch_folder(spark, 'extract')}/records"
+        growth = load_batch(extract(staging), warehouse, now)
+        staged = StagedRecords(spark, staging)
         rejected = stack(staged.rejected(name) for name in SOURCES)
         publish_table(rejected, f"{warehouse.root}/{REJECTED_RECORDS}")
     return growth
@@ -108,7 +109,7 @@ def append_star(
     log_interrupted_load(warehouse, now)
     load_no = warehouse.last_load_no() + 1
 
-    def append(table):
+    def append(table: Table) -> tuple[str, int]:
         return table.name, warehouse.append(table, additions[table], load_no)
 
     dimension_growth = map_concurrently(warehouse.spark, append, DIMENSIONS)
@@ -132,7 +133,7 @@ def expected_growth(postings: DataFrame, fact: DataFrame, companies: DataFrame)
 
 
 def _load(
-    stage: Callable[[Batch, Star, str], Star | None],
+    stage: Callable[[Batch, Star], Star | None],
     batch: Batch,
     warehouse: Warehouse,
     now: datetime | None,
@@ -140,30 +141,30 @@ def _load(
 ) -> Growth:
     """Append what ``stage`` finds to add. It returns None if there is no new job."""
     warehouse.create_tables()
-    with temporary_folder(warehouse.spark, "load") as staging:
-        if (additions := stage(batch, warehouse.star(), staging)) is not None:
+    with scratch_scope(warehouse.spark):
+        if (additions := stage(batch, warehouse.star())) is not None:
             return append_star(additions, warehouse, now, should_stop)
     log_interrupted_load(warehouse, now)
     logger.info("the batch has no job that %s lacks", warehouse.root)
     return dict(NO_GROWTH)
 
 
-def _stage_batch(batch: Batch, stored: Star, staging: str) -> Star | None:
+def _stage_batch(batch: Batch, stored: Star) -> Star | None:
     start = _last_key(stored) + 1
     if stored.fact.isEmpty():
         jobs, postings = star.number_jobs(batch, star.FACT_INPUTS, start), star.number_postings(batch, start)
     else:
         jobs, postings = star.number_jobs(batch, JOB_INPUTS, start), None
     unseen = jobs.join(stored.fact, "job_id", "left_anti")
-    additions = star.stage_star(staging, unseen, _unseen_companies(batch, stored), postings)
+    additions = star.stage_star(unseen, _unseen_companies(batch, stored), postings)
     return None if additions.fact.isEmpty() else additions
 
 
-def _stage_drops(batch: Batch, stored: Star, staging: str) -> Star | None:
+def _stage_drops(batch: Batch, stored: Star) -> Star | None:
     keys = batch.postings.where("job_id IS NOT NULL").select("job_id", "drop_date", "row_seq", "company_id")
     daily_jobs = first_per_key(keys, ["job_id", "drop_date"]).where("company_id IS NOT NULL")
     earliest = first_per_key(daily_jobs, ["job_id"], "drop_date")
-    unseen = materialize(earliest.join(stored.fact, "job_id", "left_anti"), f"{staging}/unseen")
+    unseen = materialize(earliest.join(stored.fact, "job_id", "left_anti"))
     if unseen.isEmpty():
         return None
 
@@ -176,7 +177,7 @@ def _stage_drops(batch: Batch, stored: Star, staging: str) -> Star | None:
     drops_with_new_jobs = F.broadcast(unseen.select("drop_date").distinct())
     mentions = batch.postings.join(drops_with_new_jobs, "drop_date", "left_semi")
     in_drop_order = replace(batch, postings=mentions.withColumn("row_seq", F.struct("drop_date", "row_seq")))
-    return star.stage_star(staging, jobs, _unseen_companies(in_drop_order, stored))
+    return star.stage_star(jobs, _unseen_companies(in_drop_order, stored))
 
 
 def _unseen_companies(batch: Batch, stored: Star) -> DataFrame:

@@ -17,7 +17,7 @@ from starmart.plans.star import clean_postings, count_measures
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, DIMENSIONS, FACT, Batch, Table
 from starmart.session import map_concurrently
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import materialize, temporary_folder
+from starmart.storage import materialize, scratch_scope
 
 
 def upsert_companies(batch: Batch, warehouse: Warehouse) -> DataFrame:
@@ -105,12 +105,10 @@ def compact_salaries(warehouse: Warehouse) -> DataFrame:
     """
     fact, salaries = warehouse.read(FACT), warehouse.read(DIM_SALARIES)
     pay = DIM_SALARIES.attributes
-    with temporary_folder(warehouse.spark, "compaction") as folder:
-        lowest = salaries.groupBy(*pay).agg(F.expr("min(salary_id) AS survivor"))
-        survivors = materialize(lowest, f"{folder}/survivors")
+    with scratch_scope(warehouse.spark):
+        survivors = materialize(salaries.groupBy(*pay).agg(F.expr("min(salary_id) AS survivor")))
         matched = join_group_values(salaries, survivors, pay, spread_by="salary_id")
-        moved = matched.where("salary_id <> survivor").select("salary_id", "survivor")
-        moves = materialize(moved, f"{folder}/moves")
+        moves = materialize(matched.where("salary_id <> survivor").select("salary_id", "survivor"))
         repointed = lookup_join(fact, moves, "salary_id", "left", spread_by="job_id")
         warehouse.replace(FACT, repointed.withColumn("salary_id", F.coalesce("survivor", "salary_id")))
         warehouse.replace(DIM_SALARIES, survivors.withColumnRenamed("survivor", "salary_id"))

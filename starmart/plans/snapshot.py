@@ -13,7 +13,7 @@ from starmart.schemas import DIMENSIONS, STAR_TABLES, TEXT, Star, Table, schema_
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import export_csv, read_export
 from starmart.sources.warehouse import open_warehouse
-from starmart.storage import PartitionedTable, materialize, temporary_folder
+from starmart.storage import PartitionedTable, materialize, scratch_scope
 
 # The snapshot's columns, in the order in which its consumers expect them.
 SNAPSHOT_COLUMNS = """
@@ -76,8 +76,8 @@ class MonthlySnapshot:
         """
         written = self.read()
         unwritten = star.fact.join(written, "job_id", "left_anti")
-        with temporary_folder(written.sparkSession, "snapshot") as folder:
-            gained = materialize(_by_month(replace(star, fact=unwritten)), f"{folder}/gained")
+        with scratch_scope(written.sparkSession):
+            gained = materialize(_by_month(replace(star, fact=unwritten)))
             months = sorted(row[0] for row in gained.select("year_month").distinct().collect())
             if months:
                 earlier = written.where(F.col("year_month").isin(months))

@@ -19,7 +19,7 @@ from starmart.operators.joins import JoinType, lookup_join, star_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.shaping import stack
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
-from starmart.storage import materialize_all, scratch_folder
+from starmart.storage import materialize_all
 
 # The posting columns that the fact is made from, and those that the salary and date dimensions are.
 FACT_INPUTS = (*(name for name in FACT.columns if name in POSTINGS.names), "min_salary", "max_salary")
@@ -83,7 +83,7 @@ def number_jobs(batch: Batch, columns: Iterable[str], start: int = 1) -> DataFra
     """
     numbers = number_postings(batch, start).groupBy("job_id").agg(F.expr("min(row_no) AS row_no"))
     postings = clean_postings(batch.postings).select("row_seq", *columns)
-    return first_postings(postings).join(numbers, "job_id")
+    return first_postings(postings).join(numbers.hint("merge"), "job_id")
 
 
 def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
@@ -97,13 +97,13 @@ def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
         rows = lookup.where("company_id IS NOT NULL").select("company_id", "row_seq", column)
         return number_rows(rows, place, start=0, by=["company_id"]).drop("row_seq")
 
-    lookups = {
-        "industries": placed(batch.company_industries, "industry", "industry_place"),
-        "sizes": placed(batch.companies, "company_size", "company_place"),
-        "counts": lookup_row_counts(batch),
-    }
+    lookups = materialize_all(
+        placed(batch.company_industries, "industry", "industry_place"),
+        placed(batch.companies, "company_size", "company_place"),
+        lookup_row_counts(batch),
+    )
     joined = number_postings(batch)
-    for lookup in materialize_all(lookups, scratch_folder(joined.sparkSession, "lookups")).values():
+    for lookup in lookups:
         joined = lookup_join(
             joined, lookup, "company_id", "left", spread_by="row_seq", keys_like=batch.postings
         )
@@ -183,21 +183,21 @@ def build_star(batch: Batch, resolve_companies: bool = True) -> Star:
     company more than once.
     """
     companies = dim_company(batch) if resolve_companies else company_tuples(batch)
-    folder = scratch_folder(companies.sparkSession, "star")
-    return stage_star(folder, number_jobs(batch, FACT_INPUTS), companies, number_postings(batch))
+    return stage_star(number_jobs(batch, FACT_INPUTS), companies, number_postings(batch))
 
 
-def stage_star(folder: str, jobs: DataFrame, companies: DataFrame, postings: DataFrame | None = None) -> Star:
-    """Write numbered jobs and their companies into ``folder``, and make a star of what was written.
+def stage_star(jobs: DataFrame, companies: DataFrame, postings: DataFrame | None = None) -> Star:
+    """Write numbered jobs and their companies to scratch space, and make a star of what was written.
 
     It has salary and date rows for all numbered ``postings`` if they are given, else for the jobs.
     """
-    parts = {"jobs": jobs, "companies": companies}
-    if postings is not None:
-        parts["postings"] = postings.select("row_no", "copies", *DIMENSION_INPUTS)
-    staged = materialize_all(parts, folder)
-    records = staged.get("postings", staged["jobs"].withColumn("copies", F.lit(1)))
-    return Star(fact_rows(staged["jobs"]), staged["companies"], dim_salaries(records), dim_dates(records))
+    if postings is None:
+        jobs, companies = materialize_all(jobs, companies)
+        postings = jobs.withColumn("copies", F.lit(1))
+    else:
+        needed = postings.select("row_no", "copies", *DIMENSION_INPUTS)
+        jobs, companies, postings = materialize_all(jobs, companies, needed)
+    return Star(fact_rows(jobs), companies, dim_salaries(postings), dim_dates(postings))
 
 
 def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+# The columns that a load takes from each raw source.
 POSTINGS = schema_of(
     job_id=BIGINT,
     company_id=BIGINT,
@@ -55,8 +56,6 @@ POSTINGS = schema_of(
 )
 COMPANY_INDUSTRIES = schema_of(company_id=BIGINT, industry=TEXT)
 COMPANIES = schema_of(company_id=BIGINT, company_size=TEXT)
-
-# The columns that a load takes from each source, by the name of the source.
 SOURCES = {"postings": POSTINGS, "company_industries": COMPANY_INDUSTRIES, "companies": COMPANIES}
 LOOKUP_SOURCES = ("company_industries", "companies")
 
@@ -79,6 +78,7 @@ class Table:
         return [name for name in self.columns if name != self.key]
 
 
+# The warehouse tables.
 FACT = Table(
     "FactJobPostings",
     "job_id",

@@ -55,18 +55,23 @@ def extract_files(found: DataFrame, root: str, staging: str) -> Batch:
 
 
 def extract_delivery(spark: SparkSession, root: str, staging: str) -> Batch:
-    """Read a delivery: a folder of CSV part files for each source, as ``deliver`` writes it.
+    """Read a delivery: for each source, one CSV file or a folder of them, named after the source.
 
     Every record brings its own ``row_seq``, so it does not matter how the records are spread over
     the files, nor in which order a file has its columns. ``staging`` is as in ``extract_tree``.
     """
     records = read_records(find_files(spark, root, "*.csv"), root)
-    records = records.withColumn("table_name", F.substring_index("file_path", "/", 1))
+    records = records.withColumn("table_name", F.regexp_replace("file_path", r"(\.csv)?(/.*)?\z", ""))
     schemas = {name: schema_of(schema, row_seq=BIGINT) for name, schema in SOURCES.items()}
     schemas["postings"] = schema_of(schemas["postings"], views=TEXT, applies=TEXT)
     staged = StagedRecords.write(records, schema_of(*schemas.values()), staging, spark_literals)
     _require_sources(_source_files(staged), root, "row_seq")
-    return Batch(**{name: staged.accepted(name, schemas[name]) for name in SOURCES})
+
+    def positioned(name: str) -> DataFrame:
+        row_seq = F.coalesce("row_seq", F.raise_error(f"a record of {name} has no row_seq"))
+        return staged.accepted(name, schemas[name]).withColumn("row_seq", row_seq)
+
+    return Batch(**{name: positioned(name) for name in SOURCES})
 
 
 def deliver(batch: Batch, root: str) -> None:

@@ -6,10 +6,12 @@ ever removed are those that this process made itself.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,9 @@ from starmart.session import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
+VERSION_NAME = re.compile(r"v([0-9]{9}).*")
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,7 +54,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
-    file_system.cancelDeleteOnExit(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -64,22 +68,32 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends or, outside of one, the application.
+    """
     name = f"starmart-{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, f"{_shared_folder(spark)}/{name}")
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    folder = file_system.makeQualified(location).toString()
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append(folder)
+    return folder
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A scratch folder that is removed as soon as the block ends."""
-    folder = scratch_folder(spark, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends. Nothing may read them later."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
-        yield folder
+        yield
     finally:
-        _remove_own_folder(spark, folder)
+        _made_in_scope.reset(token)
+        for folder in made:
+            _remove_own_folder(spark, folder)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -106,11 +120,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return read_parquet(spark, rows.schema, path)
 
 
-def materialize_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``materialize`` a few tables at once, each under its name in ``folder``."""
-    spark = next(iter(tables.values())).sparkSession
-    written = map_concurrently(spark, lambda name: materialize(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, written))
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` a few tables side by side."""
+    return map_concurrently(tables[0].sparkSession, materialize, tables)
 
 
 class VersionedFolder:
@@ -127,13 +139,14 @@ class VersionedFolder:
         self.root = root.rstrip("/")
         self._published: list[str] = []
 
-    def _names(self) -> list[str]:
-        names = child_names(self.spark, self.root)
-        return [name for name in names if name[0] == "v" and name[1:10].isdigit()]
+    def _names(self) -> dict[int, str]:
+        """The names of all versions, complete or not, by ascending number."""
+        matches = map(VERSION_NAME.fullmatch, child_names(self.spark, self.root))
+        return {int(match[1]): match[0] for match in matches if match}
 
     def versions(self) -> Iterator[str]:
         """The folders of the complete versions, newest first."""
-        for name in reversed(self._names()):
+        for name in reversed(self._names().values()):
             if exists(self.spark, f"{self.root}/{name}/{COMPLETE_MARKER}"):
                 yield f"{self.root}/{name}"
 
@@ -144,7 +157,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, suffix: str = "") -> Iterator[str]:
         """Yield the folder for the next version, which takes over if the block succeeds."""
-        number = max((int(name[1:10]) for name in self._names()), default=0) + 1
+        number = max(self._names(), default=0) + 1
         folder = f"{self.root}/v{number:09d}{suffix}"
         yield folder
         file_system, marker = _locate(self.spark, f"{folder}/{COMPLETE_MARKER}")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import epoch_date
 from starmart.functions.numbers import is_set, to_integer
 from starmart.schemas import BIGINT, DATE, schema_of
-from starmart.storage import PartitionedTable, materialize, temporary_folder
+from starmart.storage import PartitionedTable, materialize
 from starmart.streaming.sinks import LiveTable, start_stream
 
 LATE_AFTER_DAYS = 7
@@ -89,10 +89,9 @@ def live_job_counts(postings: DataFrame, folder: str, every: str | None = None)
     table = job_counts_table(postings.sparkSession, folder)
 
     def upsert(touched: DataFrame, _batch_id: int) -> None:
-        with temporary_folder(table.spark, "job-counts") as scratch:
-            touched = materialize(touched, f"{scratch}/touched")
-            if days := [row[0] for row in touched.select("first_seen").distinct().collect()]:
-                stored = table.read().where(F.col("first_seen").isin(days))
-                table.replace_partitions(stored.join(touched, "job_id", "left_anti").unionByName(touched))
+        touched = materialize(touched)
+        if days := [row[0] for row in touched.select("first_seen").distinct().collect()]:
+            stored = table.read().where(F.col("first_seen").isin(days))
+            table.replace_partitions(stored.join(touched, "job_id", "left_anti").unionByName(touched))
 
     return start_stream(counts, folder, upsert, every, "update")

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage import VersionedFolder, read_parquet
+from starmart.storage import VersionedFolder, read_parquet, scratch_scope
 
 BATCH_SUFFIX = "-batch"
 # Older versions stay a little longer for readers that are still at them.
@@ -21,12 +21,17 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``on_batch``, which must cope with getting the same batch twice."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(on_batch)
+        .foreachBatch(run_batch)
         .start()
     )
 

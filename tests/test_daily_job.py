@@ -131,7 +131,7 @@ def test_a_delivery_is_ordered_by_its_own_positions(spark, tmp_path, warehouse):
     files = {
         "postings/a.csv": f"row_seq,job_id,company_id,views\n9,{long_id},1,later\n",
         "postings/b.csv": f"views,listed_time,company_id,job_id,row_seq\n8.5,1.7E12,1,{long_id},-4\n",
-        "company_industries/a.csv": "row_seq,company_id,industry\n2,1,Second\n1,1,First\n",
+        "company_industries.csv": "row_seq,company_id,industry\n2,1,Second\n1,1,First\n",
         "companies/a.csv": "company_size,company_id,row_seq\nNone,1,1\n",
     }
     run_daily_load(spark, write_tree(tmp_path / "in", files), warehouse.root, extract_delivery)
@@ -139,3 +139,14 @@ def test_a_delivery_is_ordered_by_its_own_positions(spark, tmp_path, warehouse):
         fact_snapshot(warehouse.star()).select("job_id", "views", "cal_year", "industry", "company_size"),
         [(long_id, 8, 2023, "First", None)],
     )
+
+
+def test_a_delivered_record_without_a_position_fails_the_load(spark, tmp_path, warehouse):
+    files = {
+        "postings.csv": "row_seq,job_id,company_id\n,1,1\n",
+        "company_industries.csv": "row_seq,company_id\n",
+        "companies.csv": "row_seq,company_id,company_size\n",
+    }
+    with pytest.raises(Exception, match="a record of postings has no row_seq"):
+        run_daily_load(spark, write_tree(tmp_path / "in", files), warehouse.root, extract_delivery)
+    assert warehouse.last_load_no() == 0

@@ -27,11 +27,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         storage.scratch_folder(spark, "test")
 
 
-def test_a_temporary_folder_goes_even_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), storage.temporary_folder(spark, "test") as folder:
-        assert_rows(storage.materialize(spark.range(2), f"{folder}/rows"), [(0,), (1,)])
+def test_a_scope_removes_its_own_scratch_folders_even_after_a_failure(spark):
+    earlier = storage.materialize(spark.range(2))
+    with pytest.raises(ZeroDivisionError), storage.scratch_scope(spark):
+        folders = map_concurrently(spark, lambda label: storage.scratch_folder(spark, label), "ab")
         raise ZeroDivisionError
-    assert not local(folder).exists() and local(folder).parent.exists()
+    assert not any(local(folder).exists() for folder in folders)
+    assert_rows(earlier, [(0,), (1,)])
 
 
 def test_a_table_can_be_replaced_by_one_computed_from_it(spark, tmp_path):
