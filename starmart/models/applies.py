@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import is_set, power_of_two_bin, to_integer
-from starmart.functions.text import trim_lower
 from starmart.models.training import (
     IS_TEST,
     IS_TRAIN,
@@ -33,9 +32,9 @@ def estimate_applies(fact: DataFrame, companies: DataFrame) -> Estimates:
         reach=F.least(power_of_two_bin("views"), F.lit(TOP_VIEWS_BIN)),
         remote=is_set("remote_allowed"),
         sponsored=is_set("sponsored"),
-        application=trim_lower("application_type"),
-        work=trim_lower("formatted_work_type"),
-        industry=trim_lower("industry"),
+        application="application_type",
+        work="formatted_work_type",
+        industry="industry",
         size=to_integer("company_size"),
     )
     columns = ["job_id", "data_split", "views", "applies"]

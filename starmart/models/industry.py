@@ -42,7 +42,7 @@ def suggest_industries(postings: DataFrame, company_industries: DataFrame) -> Es
     labels, vectorizer = map_concurrently(postings.sparkSession, lambda fit: fit(), fits)
     industries = F.lit(labels).cast("array<string>")
 
-    companies = vectorizer.transform(_company_tokens(uses, vectorizer.vocabulary))
+    companies = vectorizer.transform(materialize(_company_tokens(uses, vectorizer.vocabulary)))
     if len(labels) > 1:
         label = F.array_position(industries, F.col("stated_industry")) - 1
         model = NaiveBayes().fit(companies.where(IS_TRAIN).withColumn("label", label).where("label >= 0"))

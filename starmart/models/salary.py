@@ -1,12 +1,12 @@
 """Estimating a yearly salary for every job, including the many that state none."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import typical_pay
 from starmart.functions.numbers import to_integer
-from starmart.functions.text import trim_lower, words
+from starmart.functions.text import words
 from starmart.models.training import (
     IS_TEST,
     IS_TRAIN,
@@ -21,7 +21,7 @@ from starmart.schemas import Batch
 from starmart.storage import materialize
 
 VOCABULARY_SIZE = 1_024
-RIDGE_PENALTY = 1e-4
+RIDGE_PENALTY = 1e-3
 # A salary this many times above or below the median is a typing error and is not learnt from.
 PLAUSIBLE_FACTOR = 10
 TRAITS = ("title", "formatted_experience_level", "job_location", "formatted_work_type")
@@ -60,11 +60,11 @@ def _jobs(batch: Batch, currency: str) -> DataFrame:
         first_of_company(batch.companies, "company_size"), "company_id", "full"
     )
     categories = category_tokens(
-        level=trim_lower("formatted_experience_level"),
-        place=trim_lower("job_location"),
-        region=trim_lower(F.substring_index("job_location", ",", -1)),
-        work=trim_lower("formatted_work_type"),
-        industry=trim_lower("industry"),
+        level="formatted_experience_level",
+        place="job_location",
+        region=F.substring_index("job_location", ",", -1),
+        work="formatted_work_type",
+        industry="industry",
         size=to_integer("company_size"),
     )
     described = lookup_join(
@@ -82,5 +82,5 @@ def _predict(jobs: DataFrame, train: DataFrame, median: float) -> DataFrame:
     plausible = F.col("stated_salary").between(median / PLAUSIBLE_FACTOR, median * PLAUSIBLE_FACTOR)
     examples = train.where(plausible).withColumn("label", F.log("stated_salary"))
     vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE)
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
     return regression.fit(vectorizer.transform(examples)).transform(vectorizer.transform(jobs))

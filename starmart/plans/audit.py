@@ -107,6 +107,7 @@ def daily_load_volume(log: DataFrame) -> DataFrame:
         )
         .where("load_date IS NOT NULL")
     )
+    # The window has one row per calendar day, however long the log is.
     prior_week = Window.orderBy("load_date").rowsBetween(-7, -1)
     return (
         fill_calendar_gaps(daily, "load_date", "day")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from starmart.operators.constraints import foreign_key_violations, primary_key_violations
 from starmart.operators.joins import estimated_bytes
 from starmart.operators.shaping import stack
-from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, STAR_TABLES, Star, Table
+from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, STAR_TABLES, Star
 
 PRIMARY_KEY = "primary key"
-FOREIGN_KEY = "foreign key to"
+FOREIGN_KEY = "foreign key"
+# A key value is offered to a table, already stored in it, or needed from it by an offered job.
+ROLES = ("offered", "stored", "needed")
 # Finding the range of the offered keys is worth a pass once the fact is this many times larger.
 PRUNING_PAYS_FROM = 4
 
 
 class Violation(NamedTuple):
-    """One violated key, with the number and the range of the values that violate it."""
+    """A table's primary key, or the foreign key into it, with the values that violate it."""
 
     table_name: str
     kind: str
@@ -40,28 +42,51 @@ class KeyViolationError(ValueError):
         self.violations = violations
 
 
-def key_violations(offered: Star, stored: Star) -> DataFrame:
-    """The key values that appending ``offered`` to ``stored`` would violate, each once.
+def check_keys(offered: Star, stored: Star) -> None:
+    """Raise ``KeyViolationError`` unless ``offered`` can be appended to ``stored``.
 
-    All seven keys are checked in one shuffle, which tallies how often each value is offered to a
-    table, stored in it and needed by an offered job. Faults that the stored tables already have
-    among themselves are not reported.
+    Faults that the stored tables already have among themselves do not count.
     """
+    mentions = _key_mentions(offered, stored)
+    if not _all_keys_hold(mentions):
+        per_key = _violating_values(mentions).groupBy("table_name", "kind", "key_column")
+        found = per_key.agg(F.count("*"), F.min("key_value"), F.max("key_value")).collect()
+        raise KeyViolationError(sorted(Violation(*row) for row in found))
+
+
+def key_violations(offered: Star, stored: Star) -> DataFrame:
+    """Every key value for which ``check_keys`` refuses ``offered``."""
+    return _violating_values(_key_mentions(offered, stored))
+
+
+def _key_mentions(offered: Star, stored: Star) -> DataFrame:
+    """Each key value, with the ``place`` of its table in the star and one of the ``ROLES``."""
     if estimated_bytes(stored.fact) > PRUNING_PAYS_FROM * estimated_bytes(offered.fact):
         stored = _in_offered_range(stored, offered)
+    own_keys = (
+        star[table].selectExpr(f"{place} AS place", f"{table.key} AS key_value", f"'{role}' AS role")
+        for role, star in (("offered", offered), ("stored", stored))
+        for place, table in enumerate(STAR_TABLES)
+    )
+    pointers = ", ".join(f"{STAR_TABLES.index(table)}, {table.key}" for table in DIMENSIONS)
+    needed = offered.fact.selectExpr(f"stack(3, {pointers}) AS (place, key_value)", "'needed' AS role")
+    return stack([*own_keys, needed])
 
-    def keys(rows: DataFrame, table: Table, role: str) -> DataFrame:
-        place = STAR_TABLES.index(table)
-        return rows.selectExpr(f"{place} AS place", f"{table.key} AS key_value", f"'{role}' AS role")
 
-    pointers = ", ".join(f"{STAR_TABLES.index(table)}, {table.key}" for table in DIMENSIONS)
-    mentions = [
-        *(keys(offered[table], table, "offered") for table in STAR_TABLES),
-        *(keys(stored[table], table, "stored") for table in STAR_TABLES),
-        offered.fact.selectExpr(f"stack(3, {pointers}) AS (place, key_value)", "'needed' AS role"),
-    ]
-    tally = stack(mentions).groupBy("place", "key_value").agg(
-        *(F.expr(f"count_if(role = '{role}') AS {role}") for role in ("offered", "stored", "needed"))
+def _all_keys_hold(mentions: DataFrame) -> bool:
+    """Check 64 neighbouring values at a time, as bit sets. Dense keys then need next to no shuffle."""
+    bit = "coalesce(shiftleft(1L, int(key_value & 63)), 0)"
+    words = mentions.groupBy("place", F.shiftright("key_value", 6)).agg(
+        F.expr("count_if(role = 'offered') AS offers"),
+        *(F.expr(f"bit_or(if(role = '{role}', {bit}, 0)) AS {role}") for role in ROLES),
+    )
+    faults = "offers > bit_count(offered) OR (offered & stored) <> 0 OR (needed & ~(offered | stored)) <> 0"
+    return words.where(faults).count() == 0
+
+
+def _violating_values(mentions: DataFrame) -> DataFrame:
+    tally = mentions.groupBy("place", "key_value").agg(
+        *(F.expr(f"count_if(role = '{role}') AS {role}") for role in ROLES)
     )
     is_repeated = "offered > 0 AND (key_value IS NULL OR offered + stored > 1)"
     is_absent = "needed > 0 AND key_value IS NOT NULL AND offered + stored = 0"
@@ -73,18 +98,6 @@ def key_violations(offered: Star, stored: Star) -> DataFrame:
     )
 
 
-def check_keys(offered: Star, stored: Star) -> None:
-    """Raise ``KeyViolationError`` unless ``offered`` can be appended to ``stored``."""
-    found = (
-        key_violations(offered, stored)
-        .groupBy("table_name", "kind", "key_column")
-        .agg(F.count("*"), F.min("key_value"), F.max("key_value"))
-        .collect()
-    )
-    if found:
-        raise KeyViolationError(sorted(Violation(*row) for row in found))
-
-
 def _in_offered_range(stored: Star, offered: Star) -> Star:
     """The stored rows whose key lies within the range of the offered ones.
 

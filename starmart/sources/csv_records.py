@@ -76,6 +76,7 @@ def read_records(files: DataFrame, root: str) -> DataFrame:
     spark = files.sparkSession
     describe = partial(_describe_file, root=qualified(spark, root))
     records = _read_small_files(files.where("NOT is_large"), describe)
+    # Only names are collected, and only of files that Spark has just listed.
     if large := [row.path for row in files.where("is_large").select("path").collect()]:
         records = records.unionByName(read_large_files(spark, large, describe))
 

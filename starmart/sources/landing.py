@@ -40,7 +40,7 @@ def extract_tree(spark: SparkSession, root: str, staging: str) -> Batch:
 def extract_files(found: DataFrame, root: str, staging: str) -> Batch:
     """As ``extract_tree``, for source files that ``find_files`` has found."""
     staged = StagedRecords.write(read_records(found, root), schema_of(*SOURCES.values()), staging)
-    # Only the list of files is sorted, never their records.
+    # One task ranks the names of the files, a list that Spark holds anyway to plan their scan.
     rank = F.row_number().over(Window.orderBy("file_path"))
     files = materialize(_source_files(staged).withColumn("file_rank", rank), f"{staging}/files")
     _require_sources(files, root)

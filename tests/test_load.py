@@ -61,6 +61,25 @@ def test_all_seven_keys_are_checked(spark, monkeypatch, pruning_pays_from):
     }
 
 
+@pytest.mark.parametrize(
+    ("offered", "violating_value"),
+    [
+        ({"salaries": [63, 63, 62]}, 63),
+        ({"salaries": [-1, 5]}, -1),
+        ({"dates": [None, 0]}, None),
+        ({"facts": [(1, 1, -65, None)], "salaries": [-64, 63]}, -65),
+    ],
+    ids=["repeated", "stored", "null", "orphaned"],
+)
+def test_a_single_bad_key_is_enough(spark, offered, violating_value):
+    stored = star_of(spark, companies=[1], salaries=[-1, 0])
+    keys.check_keys(star_of(spark, [(1, 1, -1, None), (-1, 1, 63, None)], salaries=[63, -2]), stored)
+    with pytest.raises(KeyViolationError):
+        keys.check_keys(star_of(spark, **offered), stored)
+    violations = keys.key_violations(star_of(spark, **offered), stored)
+    assert_rows(violations.select("key_value"), [(violating_value,)])
+
+
 def test_a_refused_load_writes_nothing(spark, warehouse):
     offered = build_star(jobs(spark, (1, 1), (2, 1)))
     load.append_star(offered, warehouse)

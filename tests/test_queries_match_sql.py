@@ -1,5 +1,7 @@
 """Each query against the SQL that states its result, on sample data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.queries import (
@@ -89,6 +91,20 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected case. A small query leaves most cores idle, so four run at once."""
+
+    def run(query, folder: str):
+        return query(spark.newSession(), folder).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    assert_matches_sql(results[query, data_dir].result(), sql, data_dir)
