@@ -53,7 +53,8 @@ def lookup_join(
         return rows.join(lookup, key, how)
 
     needed = min(int(max(hot.values()) / ROWS_PER_SALT), MAX_SALTS)
-    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    # Both sides must agree on which keys are hot, even if their key types differ.
+    key_hash = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
     salts = F.when(key_hash.isin(*hot), needed).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

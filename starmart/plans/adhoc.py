@@ -1,28 +1,19 @@
 """Running a user's own SQL against the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.schemas import DIM_DATES, ETL_LOG, WAREHOUSE_TABLES
+from starmart.schemas import SHORT_NAMES, WAREHOUSE_TABLES
 from starmart.sources.warehouse import open_warehouse
 
-# The short column names that hand-written SQL may use besides the stored ones.
-SHORT_NAMES = {
-    DIM_DATES.name: {
-        "Time": "cal_time",
-        "Date": "cal_date",
-        "Month": "cal_month",
-        "Quarter": "cal_quarter",
-        "Year": "cal_year",
-    },
-    ETL_LOG.name: {"id": "log_id", "timestamp": "logged_at", "action": "log_action"},
-}
-
 
 def warehouse_sql(
     spark: SparkSession, warehouse_root: str, sql: str, lenient: bool = False
 ) -> DataFrame:
     """Run ``sql`` with the five tables as views under their names, or raise ``WarehouseError``.
 
+    The calendar and log columns also go by their ``SHORT_NAMES``.
+
     ``lenient`` suits SQL written for a loosely typed database: a flag may be compared with ``TRUE``,
     and a bad cast or a division by zero gives null. It runs in a session of its own, so the
     caller's settings stay as they are.
@@ -32,6 +23,6 @@ def warehouse_sql(
         spark.conf.set("spark.sql.ansi.enabled", "false")
     warehouse = open_warehouse(spark, warehouse_root)
     for table in WAREHOUSE_TABLES:
-        aliases = (f"{stored} AS `{short}`" for short, stored in SHORT_NAMES.get(table.name, {}).items())
-        warehouse.read(table).selectExpr("*", *aliases).createOrReplaceTempView(table.name)
+        aliases = {short: F.col(name) for short, name in SHORT_NAMES.items() if name in table.columns}
+        warehouse.read(table).withColumns(aliases).createOrReplaceTempView(table.name)
     return spark.sql(sql)

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions import ColumnOrName
 from starmart.functions.dates import parse_date, year_month
@@ -24,15 +25,7 @@ from starmart.storage import VersionedFolder, materialize, scratch_scope
 
 TOP_INDUSTRIES = 10
 SAMPLE_SIZE = 200
-CHART_COLUMNS = (
-    "industry",
-    "company_size",
-    "views",
-    "applies",
-    "application_type",
-    "med_salary",
-    "cal_date",
-)
+CHART_COLUMNS = ("industry", "company_size", "views", "applies", "application_type", "med_salary", "cal_date")
 
 
 def top_industries(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
@@ -207,7 +200,7 @@ def refresh_dashboard(spark: SparkSession, snapshot_csv: str, folder: str) -> di
 
     The charts are published as one version of ``folder``, so they replace the previous four at once.
     """
-    exported = read_export(spark, snapshot_csv, SNAPSHOT).select(*CHART_COLUMNS)
+    exported = read_export(spark, snapshot_csv, StructType([SNAPSHOT[name] for name in CHART_COLUMNS]))
     with scratch_scope(spark), VersionedFolder(spark, folder).publish() as version:
         snapshot = materialize(exported)
         charts = map_concurrently(

@@ -136,6 +136,18 @@ ETL_LOG = Table(
     schema_of(log_id=BIGINT, logged_at=TEXT, table_name=TEXT, log_action=TEXT, description=TEXT),
 )
 
+# The short names by which hand-written SQL and older exports know the calendar and log columns.
+SHORT_NAMES = {
+    "Time": "cal_time",
+    "Date": "cal_date",
+    "Month": "cal_month",
+    "Quarter": "cal_quarter",
+    "Year": "cal_year",
+    "id": "log_id",
+    "timestamp": "logged_at",
+    "action": "log_action",
+}
+
 DIMENSIONS = (DIM_COMPANY, DIM_SALARIES, DIM_DATES)
 STAR_TABLES = (FACT, *DIMENSIONS)
 WAREHOUSE_TABLES = (*STAR_TABLES, ETL_LOG)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.schemas import SHORT_NAMES
 from starmart.storage import VersionedFolder
 
 # Standard quoting, with nothing trimmed and line breaks inside quotes left as they are.
@@ -31,7 +32,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     such as ``NA`` included, comes back as it was written.
     """
     texts = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    return texts.selectExpr(
+    older_names = {short: name for short, name in SHORT_NAMES.items() if name in schema.names}
+    return texts.withColumnsRenamed(older_names).selectExpr(
         [f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
     )
 

@@ -140,8 +140,10 @@ def test_exporting_again_replaces_the_export(spark, tmp_path):
 
 
 def test_an_export_is_read_by_header_name(spark, tmp_path):
-    root = write_tree(tmp_path, {"export.csv": "note,extra,id\nNA,x,1\nb,y,oops\n"})
-    assert_rows(read_csv(spark, root, schema_of(id=INT, note=TEXT)), [(1, "NA"), (None, "b")])
+    root = write_tree(tmp_path, {"export.csv": "note,extra,id,Date\nNA,x,1,NaT\nb,y,oops,\n"})
+    schema = schema_of(id=INT, note=TEXT, cal_date=TEXT)
+    assert_rows(read_csv(spark, root, schema), [(1, "NA", "NaT"), (None, "b", None)])
+    assert read_export(spark, f"{root}/export.csv", schema).count() == 2
 
 
 def test_unpacking_restores_the_files_byte_for_byte(spark, tmp_path):

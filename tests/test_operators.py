@@ -68,6 +68,13 @@ def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, no_broadcast, setti
     assert max(task.rows for task in per_task.collect()) < 200_000 / 4
 
 
+def test_a_salted_join_matches_keys_whose_types_differ(spark, no_broadcast):
+    rows = spark.range(40_000).selectExpr("id", "struct(id & 3 AS part) AS key")
+    lookup = frame(spark, "key struct<part: int>", ({"part": 1},), ({"part": None},))
+    assert lookup_join(rows, lookup, "key", spread_by="id").count() == 10_000
+    assert lookup_join(rows, lookup, "key", "left_anti", spread_by="id").count() == 30_000
+
+
 def test_group_values_reach_groups_with_null_keys(spark, join_strategy):
     values = [(None, None, 1), (None, None, 2), ("x", -0.0, 3), ("x", 0.0, 4)]
     rows = frame(spark, "a string, b double, row int", *values)
