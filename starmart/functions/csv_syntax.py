@@ -24,6 +24,7 @@ def split_records(text: ColumnOrName) -> Column:
 
 
 def without_line_end(record: ColumnOrName) -> Column:
+    """A record without the CR that a CRLF line end leaves on it."""
     return _without_final(record, "\r")
 
 

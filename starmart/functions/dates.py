@@ -40,6 +40,7 @@ def epoch_date(millis: ColumnOrName) -> Column:
 
 
 def seconds_since_epoch(timestamp: ColumnOrName) -> Column:
+    """A zoneless time as a number, for measuring and comparing spans."""
     return (as_column(timestamp) - F.expr(EPOCH)).cast("bigint")
 
 
@@ -49,6 +50,7 @@ def time_of_day(timestamp: ColumnOrName) -> Column:
 
 
 def calendar_date(timestamp: ColumnOrName) -> Column:
+    """The day of a zoneless time."""
     return as_column(timestamp).cast("date")
 
 

@@ -11,6 +11,7 @@ APPEND_PATTERN = r"\AAppended ([0-9]{1,12}) new rows into ([A-Za-z]+)\z"
 
 
 def append_message(rows: ColumnOrName, table_name: ColumnOrName) -> Column:
+    """The message for a number of rows appended to a table."""
     return F.format_string(APPEND_FORMAT, rows, table_name)
 
 

@@ -21,6 +21,7 @@ def to_double(text: ColumnOrName) -> Column:
 
 
 def fill_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -49,12 +49,20 @@ def log_growth(
         warehouse.append(ETL_LOG, entries.coalesce(1), load_no)
 
 
+def log_latest_load(warehouse: Warehouse, now: datetime | None = None) -> Growth:
+    """Log and return the rows that the latest load appended, as counted in its files."""
+    load_no = warehouse.last_load_no()
+    appended = Star(*(warehouse.read(table, from_load=load_no) for table in STAR_TABLES))
+    growth = dict(row_counts(appended, "rows").collect())
+    log_growth(warehouse, growth, load_no, now)
+    return growth
+
+
 def log_interrupted_load(warehouse: Warehouse, now: datetime | None = None) -> None:
     """If the latest load ended before it reached the log, log the rows that it did append."""
     load_no = warehouse.last_load_no()
-    if load_no and not warehouse.read(ETL_LOG, load_no).inputFiles():
-        growth = {table.name: warehouse.read(table, load_no).count() for table in STAR_TABLES}
-        log_growth(warehouse, growth, load_no, now)
+    if load_no and not warehouse.read(ETL_LOG, from_load=load_no).inputFiles():
+        log_latest_load(warehouse, now)
 
 
 def load_monitor(log: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from starmart.operators.dedup import first_per_key
 from starmart.operators.numbering import number_rows
 from starmart.operators.shaping import stack
 from starmart.plans import star
-from starmart.plans.audit import Growth, log_growth, log_interrupted_load
+from starmart.plans.audit import Growth, log_interrupted_load, log_latest_load
 from starmart.plans.keys import check_keys
 from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, SOURCES, STAR_TABLES, Batch, Star, Table
 from starmart.session import map_concurrently
@@ -109,14 +109,14 @@ def append_star(
     log_interrupted_load(warehouse, now)
     load_no = warehouse.last_load_no() + 1
 
-    def append(table: Table) -> tuple[str, int]:
-        return table.name, warehouse.append(table, additions[table], load_no)
+    def append(table: Table) -> None:
+        warehouse.append(table, additions[table], load_no)
 
-    dimension_growth = map_concurrently(warehouse.spark, append, DIMENSIONS)
+    map_concurrently(warehouse.spark, append, DIMENSIONS)
     if should_stop and should_stop():
         raise LoadStopped(f"load {load_no} stopped after writing the dimensions")
-    growth = dict([append(FACT), *dimension_growth])
-    log_growth(warehouse, growth, load_no, now)
+    append(FACT)
+    growth = log_latest_load(warehouse, now)
     logger.info("load %d into %s appended %s", load_no, warehouse.root, growth)
     return growth
 

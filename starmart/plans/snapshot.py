@@ -52,6 +52,7 @@ def export_dimensions(spark: SparkSession, warehouse_root: str, folder: str) ->
 
 
 def read_dimension_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The current export of a dimension, as ``export_dimensions`` wrote it."""
     return read_export(spark, f"{folder}/{table.name}", table.schema)
 
 

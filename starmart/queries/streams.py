@@ -47,7 +47,7 @@ def incremental_landing_load(spark: SparkSession, data_dir: str, runs: int = 2)
     The lookup files are in place from the start.
     """
     root = scratch_folder(spark, "arrivals")
-    landing, warehouse = f"{root}/landing", Warehouse(spark, f"{root}/warehouse")
+    landing, warehouse = scratch_folder(spark, "landing"), Warehouse(spark, f"{root}/warehouse")
     files = Dataset(spark, data_dir).landing_files()
     holds_postings = F.substring_index("file_path", "/", -1) == POSTING_FILES
     unpack_files(files.where(~holds_postings), landing)

@@ -20,7 +20,7 @@ from starmart.schemas import (
     Table,
 )
 from starmart.session import map_concurrently
-from starmart.storage import VersionedFolder, child_names, exists, read_parquet, write_counted
+from starmart.storage import VersionedFolder, child_names, exists, read_parquet
 
 LOAD_PREFIX = "load_no="
 
@@ -111,10 +111,10 @@ class Warehouse(StoredTables):
         with self._versions(table).publish() as version:
             conform_columns(rows, table.schema).write.parquet(_load_folder(version, 0))
 
-    def append(self, table: Table, rows: DataFrame, load_no: int) -> int:
-        """Add ``rows`` as part of a load, matching columns by name, and return their number."""
+    def append(self, table: Table, rows: DataFrame, load_no: int) -> None:
+        """Add ``rows`` as part of a load, matching columns by name."""
         folder = _load_folder(self.path(table), load_no)
-        return write_counted(conform_columns(rows, table.schema), folder)
+        conform_columns(rows, table.schema).write.mode("append").parquet(folder)
 
     def last_load_no(self) -> int:
         """The number of the latest load that began to write; 0 if there was none."""

@@ -14,8 +14,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.session import map_concurrently
@@ -27,7 +27,8 @@ VERSION_NAME = re.compile(r"v([0-9]{9}).*")
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -101,13 +102,6 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Add ``rows`` to a Parquet folder and return their number, counted during the write."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.mode("append").parquet(path)
-    return written.get["rows"]
-
-
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, in scratch space by default, and read it back.
 

@@ -137,7 +137,7 @@ def test_a_load_that_fails_before_the_log_is_logged_once_by_the_next(spark, ware
 
     batch = jobs(spark, (1, 1))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(load, "log_growth", lose_connection)
+        patch.setattr(load, "log_latest_load", lose_connection)
         load.load_batch(batch, warehouse)
     assert warehouse.read(ETL_LOG).isEmpty()
     for _ in range(2):
