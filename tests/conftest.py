@@ -5,7 +5,7 @@ import pytest
 
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
-from tests.builders import write_odd_dataset
+from tests.builders import write_dataset, write_odd_dataset
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,11 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

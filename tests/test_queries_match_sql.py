@@ -1,4 +1,4 @@
-"""Each query against the SQL that states its result, on sample data and on odd rows."""
+"""Each query against the SQL that states its result, on sample data, on odd rows and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,6 +15,7 @@ from starmart.queries import (
     star,
     streams,
 )
+from starmart.sources.landing import MissingSourceError
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -106,5 +107,9 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(results, data_dir, query, sql):
-    assert_matches_sql(results[query, data_dir].result(), sql, data_dir)
+@pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir", "empty_dir"], indirect=True)
+def test_query_matches_its_sql(results, data_dir, empty_dir, query, sql):
+    if (query, data_dir) == (loads.etl_landing_tree_run, empty_dir):
+        assert isinstance(results[query, data_dir].exception(), MissingSourceError)
+    else:
+        assert_matches_sql(results[query, data_dir].result(), sql, data_dir)

@@ -82,6 +82,11 @@ def test_drops_loaded_together_equal_drops_loaded_one_by_one(spark, data_dir):
     assert_loaded(incremental_load(spark, data_dir), jobs, companies)
 
 
+@pytest.mark.parametrize("query", [incremental_load, incremental_landing_load])
+def test_nothing_arrives_and_nothing_is_loaded(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
+
+
 def test_a_repeated_drop_adds_nothing_even_without_the_checkpoint(spark, tmp_path, warehouse):
     batch = batch_of(spark, [{"job_id": 1, "company_id": 1, "drop_date": date(2024, 3, 1)}])
 
