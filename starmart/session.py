@@ -34,10 +34,10 @@ def build_session(
 
 
 @contextmanager
-def capped_setting(spark: SparkSession, name: str, limit: int) -> Iterator[None]:
-    """Keep a numeric session setting at or below ``limit`` within the block."""
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Give a session setting another value within the block."""
     chosen = spark.conf.get(name, None)
-    spark.conf.set(name, min(int(spark.conf.get(name)), limit))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -47,6 +47,11 @@ def capped_setting(spark: SparkSession, name: str, limit: int) -> Iterator[None]
             spark.conf.set(name, chosen)
 
 
+def capped_setting(spark: SparkSession, name: str, limit: int) -> AbstractContextManager[None]:
+    """Keep a numeric session setting at or below ``limit`` within the block."""
+    return session_setting(spark, name, min(int(spark.conf.get(name)), limit))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list folders with at most a task per core.
 

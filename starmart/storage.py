@@ -18,7 +18,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.session import map_concurrently
+from starmart.session import map_concurrently, session_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
@@ -114,6 +114,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return read_parquet(spark, rows.schema, path)
 
 
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``materialize`` a step of a long job and free its shuffle files at once.
+
+    The job then needs the disk of its largest step instead of the sum of all steps.
+    """
+    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        return materialize(rows, path)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` a few tables side by side."""
     return map_concurrently(tables[0].sparkSession, materialize, tables)
