@@ -3,9 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.shaping import small_table
+from starmart.schemas import BIGINT, INT, schema_of
+
 JoinType = Literal["inner", "left", "left_anti"]
 
 # Hot keys are looked for in this share of the rows. That decides how the work of a join is spread,
@@ -13,8 +16,10 @@ JoinType = Literal["inner", "left", "left_anti"]
 PROBED_SHARE = 0.01
 HOT_FROM_ROWS = 2_000
 ROWS_PER_SALT = 500
-MAX_HOT_KEYS = 200
 MAX_SALTS = 8_192
+# A key with less than this share of the rows is smaller than a task's share even among 100,000 tasks.
+HARMLESS_SHARE = 1e-5
+SALTS = schema_of(_hash=BIGINT, _salts=INT)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -46,41 +51,64 @@ def lookup_join(
     Adaptive execution cannot be left to do this: it does not split a join whose other side is an
     aggregate on the same key, as many lookups are.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = _hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return rows.join(lookup, key, how)
+    return star_join(rows, {key: lookup}, how, spread_by=spread_by, keys_like=keys_like)
 
-    needed = min(int(max(hot.values()) / ROWS_PER_SALT), MAX_SALTS)
-    # Both sides must agree on which keys are hot, even if their key types differ.
-    key_hash = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
-    salts = F.when(key_hash.isin(*hot), needed).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 
+def star_join(
+    fact: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: JoinType = "inner",
+    *,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` with each of ``dimensions``, given by key. One job finds the hot values of all keys."""
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    salts = hot_key_salts(fact if keys_like is None else keys_like, large) if large else {}
+    joined = fact
+    for key, dimension in dimensions.items():
+        if salts.get(key):
+            joined = _salted_join(joined, dimension, key, how, spread_by, salts[key])
+        else:
+            joined = joined.join(dimension if key in large else F.broadcast(dimension), key, how)
+    return joined
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """About how many rows the most frequent keys have, by a hash that also covers null and structs."""
+
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """For each key column, into how many parts to split each hot value.
+
+    A value is given by a hash that also covers null and structs.
+    """
+    values = F.posexplode(F.array(*map(F.xxhash64, keys))).alias("place", "value")
     frequent = (
-        rows.select(key)
+        rows.select(*keys)
         .sample(PROBED_SHARE, seed=0)
-        .groupBy(F.xxhash64(key))
+        .select(values)
+        .groupBy("place", "value")
         .agg(F.expr(f"count(*) / double({PROBED_SHARE}) AS rows"))
         .where(f"rows >= {HOT_FROM_ROWS}")
     )
-    return dict(frequent.orderBy(F.desc("rows")).take(MAX_HOT_KEYS))
+    salts = {key: {} for key in keys}
+    # No more values than these can each hold the harmless share of the rows.
+    for place, value, count in frequent.orderBy(F.desc("rows")).take(round(len(keys) / HARMLESS_SHARE)):
+        salts[keys[place]][value] = min(int(count / ROWS_PER_SALT), MAX_SALTS)
+    return salts
 
 
-def star_join(
-    fact: DataFrame, dimensions: Mapping[str, DataFrame], how: JoinType = "inner", *, spread_by: str
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: JoinType, spread_by: str, salts: Mapping[int, int]
 ) -> DataFrame:
-    """Join ``fact`` to each of ``dimensions``, given by key, with a ``lookup_join``."""
-    joined = fact
-    for key, dimension in dimensions.items():
-        joined = lookup_join(joined, dimension, key, how, spread_by=spread_by, keys_like=fact)
-    return joined
+    hot = F.broadcast(small_table(rows.sparkSession, salts.items(), SALTS))
+    # Both sides must agree on which keys are hot, even if their key types differ.
+    key_hash = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
+    parts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop(*SALTS.names)
+
+    one_salt, every_salt = F.pmod(F.hash(spread_by), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how).drop("_salt")
 
 
 def join_group_values(

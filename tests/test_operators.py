@@ -14,7 +14,7 @@ from starmart.operators.clipping import clipped_means
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import foreign_key_violations, primary_key_violations
 from starmart.operators.dedup import first_per_key, last_per_key
-from starmart.operators.joins import fits_broadcast, join_group_values, lookup_join
+from starmart.operators.joins import fits_broadcast, hot_key_salts, join_group_values, lookup_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.quantiles import box_stats, exact_quantiles, histogram
 from starmart.operators.ranking import heavy_hitters, keep_top_categories, top_per_group, top_rows
@@ -68,6 +68,14 @@ def test_lookup_join_spreads_a_hot_key_over_all_tasks(spark, no_broadcast, setti
     assert max(task.rows for task in per_task.collect()) < 200_000 / 4
 
 
+def test_every_hot_key_of_every_column_is_split_by_its_own_size(spark):
+    rows = spark.range(4_000_000).selectExpr("id", "if(id % 4 = 0, -1, id % 400) AS key", "id % 2 AS other")
+    salts = hot_key_salts(rows, ["id", "key", "other"])
+    assert [len(hot) for hot in salts.values()] == [0, 301, 2]
+    *lesser, hottest = sorted(salts["key"].values())
+    assert 1 < min(lesser) and max(lesser) < hottest / 20
+
+
 def test_a_salted_join_matches_keys_whose_types_differ(spark, no_broadcast):
     rows = spark.range(40_000).selectExpr("id", "struct(id & 3 AS part) AS key")
     lookup = frame(spark, "key struct<part: int>", ({"part": 1},), ({"part": None},))
