@@ -195,13 +195,22 @@ def _encode_words(vocabulary: Vocabulary, words: Iterable[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends - np.arange(len(ends)), ids[ids != WORD_END])
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """The ``token_ids`` of each row's ``text``; none for a null or empty one.
 
-    No special token is added, but one that is spelled out in a text gets its id.
+    No special token is added, but one that is spelled out in a text gets its id. With ``verify``, the ids
+    are decoded in the same task, and ``round_trip`` tells whether that gave the text back.
     """
-    encoder, results = Encoder(vocabulary), "token_ids array<int>"
-    return map_texts(docs, lambda texts: [encoder.encode(texts)], results, keep, slice_size=SLICE_BYTES)
+    encoder, pieces = Encoder(vocabulary), pa.array(vocabulary.pieces, pa.binary())
+
+    def compute(texts: list[str]) -> list:
+        ids = encoder.encode(texts)
+        return [ids, list(map(str.__eq__, texts, _decode(pieces, ids)))] if verify else [ids]
+
+    results = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    return map_texts(docs, compute, results, keep, slice_size=SLICE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -210,13 +219,13 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that form no character
     become U+FFFD.
     """
-    pieces = pa.array(vocabulary.pieces, pa.binary())
+    pieces, inputs = pa.array(vocabulary.pieces, pa.binary()), [F.coalesce("token_ids", F.array())]
+    return map_values(encoded, inputs, lambda lists: [_decode(pieces, lists)], "text string", keep)
 
-    def decode(lists: pa.ListArray) -> list[list[str]]:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
-        found = pieces.take(pc.if_else(known, ids, None)).fill_null(b"")
-        by_row = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy()), found)
-        return [decode_texts(pc.binary_join(by_row, b""))]
 
-    return map_values(encoded, [F.coalesce("token_ids", F.array())], decode, "text string", keep)
+def _decode(pieces: pa.BinaryArray, lists: pa.ListArray) -> list[str]:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces)))
+    found = pieces.take(pc.if_else(known, ids, None)).fill_null(b"")
+    by_row = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy()), found)
+    return decode_texts(pc.binary_join(by_row, b""))
