@@ -103,9 +103,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
         return [pa.ListArray.from_arrays(offsets, features.astype(np.int32))]
 
     keyed = sample.withColumn("key", F.xxhash64("good", "text"))
-    table = map_texts(keyed, featurize, "features array<int>", ["key", "good"]).toArrow().sort_by("key")
-    rows = [features.values.to_numpy() for features in table["features"]]
-    good = table["good"].to_numpy()
+    table = map_texts(keyed, featurize, "features array<int>", ["key", "good"]).toArrow()
+    order = np.argsort(table["key"].to_numpy())
+    rows = [table["features"][row].values.to_numpy() for row in order]
+    good = table["good"].to_numpy()[order]
     ratios = log_count_ratios(rows, good, training.smoothing)
     return QualityModel(ratios, *dual_coordinate_descent(rows, np.where(good, 1.0, -1.0), ratios, training))
 
