@@ -9,14 +9,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.bpe import decode_tokens, encode_texts
+from starmart.llm.bpe import encode_texts
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.jaccard_join import drop_near_duplicates
 from starmart.llm.pii import find_personal_data, fit_pii_model
 from starmart.llm.pii_examples import synthetic_examples
 from starmart.llm.quality_classifier import drop_low_quality
 from starmart.llm.queries import quality_model, read_table, standard_vocabulary
-from starmart.llm.texts import text_bytes, whole_row
+from starmart.llm.texts import whole_row
 from starmart.session import build_session
 from starmart.storage import scratch_folder, scratch_scope, settle
 
@@ -52,15 +52,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Input columns of these three names are replaced.
     """
-    vocabulary = standard_vocabulary()
-    docs = docs.drop("token_ids", "n_tokens", "round_trip")
-    encoded = encode_texts(docs.select(whole_row(docs), "text"), vocabulary, keep=["row"])
-    return decode_tokens(encoded, vocabulary, keep=["row", "token_ids"]).select(
-        "row.*",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (text_bytes() == text_bytes("row.text")).alias("round_trip"),
-    )
+    rows = docs.select(whole_row(docs.drop("token_ids", "n_tokens", "round_trip")), "text")
+    encoded = encode_texts(rows, standard_vocabulary(), keep=["row"], verify=True)
+    return encoded.selectExpr("row.*", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trip")
 
 
 STAGES = [
