@@ -50,9 +50,12 @@ def value_counts(rows: DataFrame, column: str, name: str, weight: str | None = N
 def keep_top_categories(
     rows: DataFrame, column: str, k: int, weight: str | None = None
 ) -> DataFrame:
-    """The rows of the ``k`` most frequent non-null values of ``column``, ties to the lower value."""
+    """The rows of the ``k`` most frequent non-null values of ``column``, ties to the lower value.
+
+    The values are found at once and become a filter, which reaches the scan of a stored table.
+    """
     leading = top_rows(value_counts(rows, column, "_rows", weight), "_rows", column, k)
-    return rows.join(F.broadcast(leading.select(column)), column, "left_semi")
+    return rows.where(F.col(column).isin([row[column] for row in leading.collect()]))
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starmart.functions import ColumnOrName
 from starmart.functions.dates import parse_date, year_month
 from starmart.functions.numbers import power_of_two_bin
-from starmart.operators.quantiles import box_fences, box_stats
+from starmart.operators.quantiles import box_fences, box_stats, histogram
 from starmart.operators.ranking import keep_top_categories, top_per_group, top_rows, value_counts
 from starmart.operators.series import fill_calendar_gaps
 from starmart.operators.shaping import stack
@@ -21,7 +21,7 @@ from starmart.operators.shares import category_share, normalize_by_max, with_sha
 from starmart.plans.snapshot import SNAPSHOT
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import read_export
-from starmart.storage import VersionedFolder, materialize, scratch_scope
+from starmart.storage import materialize, read_parquet, replacing, scratch_scope
 
 TOP_INDUSTRIES = 10
 SAMPLE_SIZE = 200
@@ -55,52 +55,42 @@ def _summarize_top_postings(
     return keep_top_categories(summary, "industry", k, "postings").where("is_dated").drop("is_dated")
 
 
-def _top_postings_with(snapshot: DataFrame, per_industry: DataFrame) -> DataFrame:
-    """The top postings, joined to a table with at most one row for each of the top industries."""
-    # The optimizer moves a semi-join, but not a join, ahead of the snapshot's large joins.
-    leading = snapshot.join(F.broadcast(per_industry), "industry", "left_semi")
-    return _dated(leading).join(F.broadcast(per_industry), "industry")
+def _top_postings(snapshot: DataFrame, k: int, *columns: str) -> DataFrame:
+    """The top postings with ``industry``, ``cal_date`` and ``columns``, cheap to read more than once.
+
+    These few columns are stored first, so the joins behind the snapshot run only once.
+    """
+    stored = materialize(snapshot.where("industry IS NOT NULL").select("industry", "cal_date", *columns))
+    return _dated(keep_top_categories(stored, "industry", k))
 
 
 def top_industry_postings(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
     """The top postings with a month label and their apply rate relative to the highest."""
-    peaks = _summarize_top_postings(snapshot, k, measures=["max(apply_rate) AS apply_rate"])
-    postings = _top_postings_with(snapshot, peaks.select("industry")).select(
-        "job_id",
-        "industry",
-        "views",
-        "applies",
-        "med_salary",
-        "application_type",
-        "cal_date",
-        year_month("cal_date").alias("year_month"),
-        "apply_rate",
+    columns = ("views", "applies", "med_salary", "application_type")
+    postings = _top_postings(snapshot, k, "job_id", *columns, "apply_rate").select(
+        "job_id", "industry", *columns, "cal_date", year_month("cal_date").alias("year_month"), "apply_rate"
     )
-    return normalize_by_max(postings, "apply_rate", "normalized_apply_rate", peaks)
+    return normalize_by_max(postings, "apply_rate", "normalized_apply_rate")
 
 
 def views_vs_applies(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
     """The points of the scatter chart: one per top posting."""
-    postings = _dated(keep_top_categories(snapshot, "industry", k))
-    return postings.select("views", "applies", "industry")
-
-
-def _salary_histogram(snapshot: DataFrame, k: int) -> DataFrame:
-    summary = _summarize_top_postings(snapshot, k, ["med_salary"]).dropna()
-    return materialize(summary.selectExpr("industry", "med_salary AS value", "postings AS weight"))
+    return _top_postings(snapshot, k, "views", "applies").select("views", "applies", "industry")
 
 
 def salary_distribution(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
     """Box-plot statistics of the top postings' median salary, per industry."""
-    boxes = box_stats(_salary_histogram(snapshot, k), ["industry"])
-    return boxes.withColumnRenamed("count", "salary_count")
+    summary = _summarize_top_postings(snapshot, k, ["med_salary"]).dropna()
+    salaries = summary.selectExpr("industry", "med_salary AS value", "postings AS weight")
+    return box_stats(salaries, ["industry"]).withColumnRenamed("count", "salary_count")
 
 
 def salary_outliers(snapshot: DataFrame, k: int = TOP_INDUSTRIES) -> DataFrame:
     """The jobs that the box plot draws beyond its whiskers, with the fence that each has passed."""
-    fences = materialize(box_fences(_salary_histogram(snapshot, k), ["industry"]))
+    postings = _top_postings(snapshot, k, "job_id", "med_salary", "pay_period")
+    fences = box_fences(materialize(histogram(postings, ["industry"], "med_salary")), ["industry"])
     return (
-        _top_postings_with(snapshot.where("med_salary IS NOT NULL"), fences)
+        postings.join(F.broadcast(fences), "industry")
         .where("med_salary NOT BETWEEN lower_fence AND upper_fence")
         .selectExpr(
             "job_id",
@@ -153,16 +143,11 @@ def views_vs_applies_sample(
     """A uniform sample of ``size`` top postings per industry, with the jobs each one stands for.
 
     The jobs with the highest hash are drawn, so the sample depends only on the data and the seed.
-    Only hashes near the top of their range can win and are ranked: about ``4 * size + 100`` per
-    industry, which falls short of ``size`` with a chance below 1e-30.
     """
-    sizes = _summarize_top_postings(snapshot, k)
-    contenders = (
-        _top_postings_with(snapshot, sizes)
-        .withColumn("draw", F.xxhash64("job_id", F.lit(seed)))
-        .where(f"0.5 - draw / pow(2, 64) <= {4 * size + 100} / postings")
-    )
-    drawn = top_per_group(contenders, ["industry"], "draw", "job_id", size, rank="place")
+    postings = _top_postings(snapshot, k, "job_id", "views", "applies")
+    hashed = postings.withColumn("draw", F.xxhash64("job_id", F.lit(seed)))
+    sizes = F.broadcast(value_counts(postings, "industry", "postings"))
+    drawn = top_per_group(hashed, ["industry"], "draw", "job_id", size, rank="place").join(sizes, "industry")
     return drawn.selectExpr(
         "job_id", "industry", "views", "applies", f"postings / least(postings, {size}) AS weight"
     )
@@ -198,15 +183,15 @@ CHARTS = {
 def refresh_dashboard(spark: SparkSession, snapshot_csv: str, folder: str) -> dict[str, DataFrame]:
     """Write the data of the four charts from an exported snapshot, and return what was written.
 
-    The charts are published as one version of ``folder``, so they replace the previous four at once.
+    Each chart is a Parquet folder of its name. The previous four stay until all new ones are written.
     """
     exported = read_export(spark, snapshot_csv, StructType([SNAPSHOT[name] for name in CHART_COLUMNS]))
-    with scratch_scope(spark), VersionedFolder(spark, folder).publish() as version:
+    with scratch_scope(spark), replacing(spark, folder, "|".join(CHARTS)) as staging:
         snapshot = materialize(exported)
-        charts = map_concurrently(
-            spark, lambda name: materialize(CHARTS[name](snapshot), f"{version}/{name}"), CHARTS
+        schemas = map_concurrently(
+            spark, lambda name: materialize(CHARTS[name](snapshot), f"{staging}/{name}").schema, CHARTS
         )
-    return dict(zip(CHARTS, charts))
+    return {name: read_parquet(spark, schema, f"{folder}/{name}") for name, schema in zip(CHARTS, schemas)}
 
 
 def chart_overview(charts: Mapping[str, DataFrame]) -> DataFrame:

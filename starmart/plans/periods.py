@@ -38,15 +38,21 @@ def daily_calendar(fact: DataFrame, dates: DataFrame) -> DataFrame:
 def industry_period_rollup(snapshot: DataFrame) -> DataFrame:
     """Activity and pay from the grand total (``depth`` 0) down to industry and month (4)."""
     depth = " + ".join(f"int(1 - grouping({key}))" for key in ROLLUP_KEYS)
+    # A rollup repeats each row for every depth, so the jobs are first reduced to company and month.
+    cells = snapshot.groupBy(*ROLLUP_KEYS, "company_id").agg(
+        F.count("*").alias("jobs"),
+        *(F.sum(name).alias(name) for name in ("views", "applies", "min_salary", "max_salary")),
+        *(F.count(name).alias(f"{name}_count") for name in ("min_salary", "max_salary")),
+    )
     measures = {
-        "postings": "count(*)",
+        "postings": "sum(jobs)",
         "hiring_companies": "count(DISTINCT company_id)",
         "total_views": "sum(views)",
         "total_applications": "sum(applies)",
-        "average_min_salary": "avg(min_salary)",
-        "average_max_salary": "avg(max_salary)",
+        "average_min_salary": "try_divide(sum(min_salary), sum(min_salary_count))",
+        "average_max_salary": "try_divide(sum(max_salary), sum(max_salary_count))",
     }
-    rollup = snapshot.rollup(*ROLLUP_KEYS).agg(
+    rollup = cells.rollup(*ROLLUP_KEYS).agg(
         F.expr(f"{depth} AS depth"),
         *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.schemas import SHORT_NAMES
-from starmart.storage import VersionedFolder
+from starmart.storage import EXPORT_MARKER, SUCCESS_MARKER, exists, replacing
 
 # Standard quoting, with nothing trimmed and line breaks inside quotes left as they are.
 DIALECT = {
@@ -39,15 +39,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the CSV export at ``path`` with ``rows`` and return the folder of the new files.
+    """Replace the CSV export in the folder ``path`` with ``rows``, and return that folder.
 
-    The export is a ``VersionedFolder``: the earlier one stays readable until the new one is whole.
+    The earlier export stays readable until the new one is whole.
     """
-    with VersionedFolder(rows.sparkSession, path).publish() as folder:
-        write_csv(rows, folder)
-    return folder
+    with replacing(rows.sparkSession, path, r"part-.*\.csv") as staging:
+        write_csv(rows, staging)
+    return path
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current export at ``path``. A plain CSV file, or a folder of them, is read as it is."""
-    return read_csv(spark, VersionedFolder(spark, path).current() or path, schema)
+    """``read_csv``, refusing an export whose replacement was cut short."""
+    if exists(spark, f"{path}/{EXPORT_MARKER}") and not exists(spark, f"{path}/{SUCCESS_MARKER}"):
+        raise FileNotFoundError(f"the export at {path} is incomplete")
+    return read_csv(spark, path, schema)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 from functools import reduce
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,8 @@ from starmart.session import map_concurrently, session_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
+EXPORT_MARKER = "_STARMART"
+SUCCESS_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v([0-9]{9}).*")
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -102,6 +105,12 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
+def stream_parquet(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """The Parquet files below ``folder`` as they appear, however old their file times are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, in scratch space by default, and read it back.
 
@@ -128,6 +137,42 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return map_concurrently(tables[0].sparkSession, materialize, tables)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str, own_names: str) -> Iterator[str]:
+    """Yield a new folder whose content, if the block succeeds, replaces what ``folder`` shows to readers.
+
+    Any reader finds the output directly in ``folder``, and a failed write leaves it as it was. The
+    earlier output is kept in ``_superseded``, where Spark does not look. The names of an output match the
+    pattern ``own_names``; a folder with anything else in it, or one that another tool wrote, is refused.
+    """
+    file_system, marker = _locate(spark, f"{folder}/{EXPORT_MARKER}")
+    names, is_ours = child_names(spark, folder), re.compile(own_names).fullmatch
+    earlier = [name for name in names if not name.startswith(("_", "."))]
+    for name in earlier:
+        if not (EXPORT_MARKER in names and is_ours(name) or VERSION_NAME.fullmatch(name)):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier export")
+
+    def move(entries: list[str], source: str, target: str) -> None:
+        for entry in entries:
+            old, new = (_locate(spark, f"{parent}/{entry}")[1] for parent in (source, target))
+            if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+                raise OSError(f"cannot move {entry} from {source} to {target}")
+
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{folder}/_staging-{stamp}"
+    try:
+        yield staging
+    except BaseException:
+        _remove_own_folder(spark, staging)
+        raise
+    file_system.create(marker, True).close()
+    # Readers that wait for the success marker never see a mixture: it leaves first and comes back last.
+    move([SUCCESS_MARKER] * (SUCCESS_MARKER in names) + earlier, folder, f"{folder}/_superseded/{stamp}")
+    move(list(filter(is_ours, child_names(spark, staging))), staging, folder)
+    file_system.create(_locate(spark, f"{folder}/{SUCCESS_MARKER}")[1], False).close()
+    _remove_own_folder(spark, staging)
+
+
 class VersionedFolder:
     """An output that is replaced by publishing a newer version of it.
 

@@ -6,8 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from starmart.plans import dashboard as charts
 from starmart.plans.reports import top_apply_rates
 from starmart.queries import analysis, dashboard, quality, reports, star
+from starmart.storage import materialize
 from tests.compare import assert_matches_sql
 
 
@@ -49,6 +51,16 @@ def test_wide_postings_are_shuffled_once_and_only_totals_reach_a_single_task(spa
     assert plan.count("ReadSchema: struct<row_seq:bigint,company_id:bigint>") == 1
 
 
+@pytest.mark.parametrize(
+    "chart", ["views_vs_applies", "top_industry_postings", "salary_outliers", "views_vs_applies_sample"]
+)
+def test_a_chart_scans_the_large_dimensions_once(spark, odd_dir, no_broadcast, monkeypatch, chart):
+    plans = []
+    monkeypatch.setattr(charts, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(getattr(dashboard, chart)(spark, odd_dir)))
+    assert ["".join(plans).count(f"stored_{name}.parquet") for name in ("salaries", "dates")] == [1, 1]
+
+
 def test_the_top_ten_survive_a_shortlist_of_orphans(spark, no_broadcast):
     fact = spark.range(500).selectExpr("id AS job_id", "id AS salary_id", "double(id) AS apply_rate")
     salaries = fact.where("job_id < 300 OR job_id = 498").selectExpr(
