@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.dates import year_month
 from starmart.plans.star import with_dimensions
-from starmart.schemas import DIMENSIONS, STAR_TABLES, TEXT, Star, Table, schema_of
+from starmart.schemas import DIMENSIONS, FACT, STAR_TABLES, TEXT, Star, Table, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import export_csv, read_export
-from starmart.sources.warehouse import open_warehouse
-from starmart.storage import PartitionedTable, materialize, scratch_scope
+from starmart.sources.warehouse import Warehouse, open_warehouse
+from starmart.storage import PartitionedTable, VersionedFolder, materialize, read_parquet, scratch_scope
 
 # The snapshot's columns, in the order in which its consumers expect them.
 SNAPSHOT_COLUMNS = """
@@ -26,6 +26,7 @@ SNAPSHOT_COLUMNS = """
 STAR_FIELDS = schema_of(*(table.schema for table in STAR_TABLES))
 SNAPSHOT = StructType([STAR_FIELDS[name] for name in SNAPSHOT_COLUMNS])
 UNKNOWN_MONTH = "unknown"
+LOAD_SUFFIX = "-load"
 
 
 def fact_snapshot(star: Star, how: Literal["inner", "left"] = "inner") -> DataFrame:
@@ -39,12 +40,12 @@ def read_snapshot(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 
 def export_snapshot(spark: SparkSession, warehouse_root: str, path: str) -> str:
-    """Replace the CSV export at ``path`` with the warehouse's snapshot; return the new folder."""
+    """Replace the CSV export at ``path`` with the warehouse's snapshot; return that folder."""
     return export_csv(read_snapshot(spark, warehouse_root), path)
 
 
 def export_dimensions(spark: SparkSession, warehouse_root: str, folder: str) -> list[str]:
-    """Replace the CSV export of each dimension in ``folder``; return the new folders."""
+    """Replace the CSV export of each dimension in ``folder``; return their folders."""
     warehouse = open_warehouse(spark, warehouse_root)
     return map_concurrently(
         spark, lambda table: export_csv(warehouse.read(table), f"{folder}/{table.name}"), DIMENSIONS
@@ -57,34 +58,52 @@ def read_dimension_export(spark: SparkSession, folder: str, table: Table) -> Dat
 
 
 class MonthlySnapshot:
-    """The snapshot kept as Parquet, split by the month in which the jobs were listed."""
+    """The snapshot kept as Parquet, split by the month in which the jobs were listed.
+
+    Beside it lies a small table of the jobs that lack a dimension row. The name of that table's version
+    records the load up to which the snapshot is current. Do not update it while a load is running.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._table = PartitionedTable(spark, root, schema_of(SNAPSHOT, year_month=TEXT), "year_month")
+        self._orphans = VersionedFolder(spark, f"{root}/orphans")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def write(self, star: Star) -> None:
+    def write(self, warehouse: Warehouse) -> None:
         """Write every month. Needed at first, and after a job that changed stored rows."""
+        load_no, star = warehouse.last_load_no(), warehouse.star()
         self._table.replace_partitions(_by_month(star))
+        self._remember(load_no, star.fact, self.read())
 
-    def refresh(self, star: Star) -> list[str]:
+    def refresh(self, warehouse: Warehouse) -> list[str]:
         """Catch up with loads, rewriting only the months that gain rows, and return those months.
 
         A month gains the late postings that were listed in it, and also older jobs whose missing
-        dimension row has turned up. Only such jobs are joined to the dimensions.
+        dimension row has turned up. Neither the earlier loads' jobs nor the other months are read.
         """
-        written = self.read()
-        unwritten = star.fact.join(written, "job_id", "left_anti")
-        with scratch_scope(written.sparkSession):
-            gained = materialize(_by_month(replace(star, fact=unwritten)))
+        spark, load_no, state = warehouse.spark, warehouse.last_load_no(), self._orphans.current()
+        if state is None:
+            raise FileNotFoundError("the snapshot must be written before it can be refreshed")
+        if (known_load := int(state.rpartition(LOAD_SUFFIX)[2])) == load_no:
+            return []
+        unwritten = warehouse.read(FACT, known_load + 1).union(read_parquet(spark, FACT.schema, state))
+        with scratch_scope(spark):
+            gained = materialize(_by_month(replace(warehouse.star(), fact=unwritten)))
             months = sorted(row[0] for row in gained.select("year_month").distinct().collect())
             if months:
-                earlier = written.where(F.col("year_month").isin(months))
-                self._table.replace_partitions(earlier.unionByName(gained))
+                earlier = self.read().where(F.col("year_month").isin(months))
+                # A refresh that ended before it could record its load has written these jobs already.
+                new = gained.join(earlier, "job_id", "left_anti").hint("rebalance", "year_month")
+                self._table.replace_partitions(earlier.unionByName(new))
+            self._remember(load_no, unwritten, gained)
         return months
 
+    def _remember(self, load_no: int, jobs: DataFrame, written: DataFrame) -> None:
+        with self._orphans.publish(f"{LOAD_SUFFIX}{load_no}") as version:
+            jobs.join(written, "job_id", "left_anti").write.parquet(version)
+
 
 def _by_month(star: Star) -> DataFrame:
     """The snapshot gathered by month, a large month still being split over many tasks."""

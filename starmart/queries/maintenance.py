@@ -96,10 +96,10 @@ def snapshot_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     snapshot = MonthlySnapshot(spark, scratch_folder(spark, "snapshot"))
-    snapshot.write(warehouse.star())
+    snapshot.write(warehouse)
     before = snapshot.read().selectExpr("year_month", "job_id AS earlier_job")
     load_batch(data.batch(), warehouse)
-    rewritten = snapshot.refresh(warehouse.star())
+    rewritten = snapshot.refresh(warehouse)
     return (
         stack([before, snapshot.read().select("year_month", "job_id", "views")])
         .groupBy("year_month")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -90,6 +91,17 @@ def files_below(root) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(root).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(paths):
+    """Fill files with zeros within the block, to show that a job does not read them."""
+    contents = {path: path.read_bytes() for path in (Path(str(uri).removeprefix("file:")) for uri in paths)}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """A dataset folder. A table that is not given is empty."""
     for name, schema in DATASET_SCHEMAS.items():

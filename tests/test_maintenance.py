@@ -8,7 +8,7 @@ from starmart.plans.quality import rejected_postings
 from starmart.plans.snapshot import MonthlySnapshot, fact_snapshot
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT
 from starmart.sources.dataset import Dataset
-from tests.builders import batch_of, files_below
+from tests.builders import batch_of, files_below, unreadable
 from tests.compare import assert_rows, rows_of
 
 
@@ -52,13 +52,15 @@ def test_compaction_keeps_each_jobs_pay_and_leaves_nothing_to_compact(data):
 
 def test_a_late_posting_rewrites_only_its_month(spark, data, tmp_path):
     warehouse, snapshot = data.warehouse_copy(), MonthlySnapshot(spark, str(tmp_path))
-    snapshot.write(warehouse.star())
+    snapshot.write(warehouse)
     written, read_from = files_below(tmp_path), set(snapshot.read().inputFiles())
-    assert snapshot.refresh(warehouse.star()) == []
+    assert snapshot.refresh(warehouse) == []
     assert files_below(tmp_path) == written
 
+    data_files = warehouse.read(FACT).inputFiles()
     load_batch(batch_of(spark, [{"job_id": 9_000, "company_id": 1, "listed_time": 1.69e12}]), warehouse)
-    assert snapshot.refresh(warehouse.star()) == ["2023-07"]
+    with unreadable([*data_files, *(path for path in read_from if "2023-07" not in path)]):
+        assert snapshot.refresh(warehouse) == ["2023-07"]
     assert all("year_month=2023-07" in path for path in read_from ^ set(snapshot.read().inputFiles()))
     assert_rows(snapshot.read().drop("year_month"), rows_of(fact_snapshot(warehouse.star())))
 
