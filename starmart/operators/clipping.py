@@ -1,118 +1,51 @@
 """Sigma clipping: the mean of each group after repeatedly removing its far-off values."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_group_values
 from starmart.operators.shaping import stack
 from starmart.storage import materialize
 
-# A group with at most this many distinct values (16 bytes each) is clipped inside one task.
-MAX_VALUES_IN_TASK = 50_000
+# Squares are summed around a value from the middle of the group. Then one aggregation gives the variance
+# without the loss of precision that summing plain squares would bring.
+NEXT_PIVOT = "percentile_approx(value, 0.5, 100) AS pivot"
+SHIFT = "sum(weight * (value - pivot)) / sum(weight)"
+SQUARES = f"greatest(sum(weight * pow(value - pivot, 2)) - sum(weight) * pow({SHIFT}, 2), 0)"
 
 
-def clipped_means(
-    values: DataFrame,
-    by: Sequence[str],
-    sigmas: float = 3.0,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
+def clipped_means(values: DataFrame, by: Sequence[str], sigmas: float = 3.0) -> DataFrame:
     """Per group of a stored histogram: ``count``, ``kept``, the ``mean`` of those, and ``passes``.
 
     A pass removes every value that lies strictly more than ``sigmas`` sample standard deviations
     from the mean of the remaining values. Passes repeat until one removes nothing, and ``passes``
     counts those before it.
 
-    Groups with few distinct values finish in a single job. The others take one distributed pass
-    after another, with the same result, so no group is too large.
+    A pass is one distributed aggregation over the groups that are still shrinking. Only a row per group
+    is written, since what remains of a group is always a range of its values.
     """
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove a whole group")
-    sizes = values.groupBy(*by).agg(
-        F.expr("sum(weight) AS count"), F.expr(f"count(*) <= {max_values_in_task} AS is_small")
-    )
-    sized = join_group_values(values, sizes, by, spread_by="value")
-    groups = [*by, "count"]
-    small = _clip_within_rows(sized.where("is_small"), groups, sigmas)
-    return stack([small, *_clip_pass_by_pass(sized.where("NOT is_small"), groups, sigmas)])
-
-
-def _clip_within_rows(values: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
-    """Gather each group into an array and fold the passes over it, at most one per value."""
-
-    def next_pass(state: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            return _clipping_state(kept, state.passes + 1, F.size(kept) == F.size(state.kept))
-
-        return F.when(state.done, state).otherwise(_let(_within_reach(state.kept, sigmas), after))
-
-    histogram = F.expr("sort_array(collect_list(struct(value, weight)))")
-    clipped = F.aggregate(histogram, _clipping_state(histogram, F.lit(-1), F.lit(False)), next_pass)
-    kept = F.col("kept")
-    return (
-        values.groupBy(*by)
-        .agg(clipped.alias("clipped"))
-        .select(*by, "clipped.*")
-        .select(*by, _count(kept).cast("bigint").alias("kept"), _mean(kept).alias("mean"), "passes")
-    )
-
-
-def _clipping_state(kept: Column, passes: Column, done: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("passes"), done.alias("done"))
-
-
-def _within_reach(histogram: Column, sigmas: float) -> Column:
-    def around(mean: Column) -> Column:
-        squares = _total(histogram, lambda value: (value - mean) ** 2)
-        deviation = F.sqrt(squares / F.greatest(_count(histogram) - 1, F.lit(1)))
-        return _let(
-            deviation * sigmas,
-            lambda reach: F.filter(histogram, lambda entry: F.abs(entry.value - mean) <= reach),
-        )
-
-    return _let(_mean(histogram), around)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _total(histogram: Column, term: Callable[[Column], Column | int]) -> Column:
-    return F.aggregate(histogram, F.lit(0.0), lambda total, entry: total + entry.weight * term(entry.value))
-
-
-def _count(histogram: Column) -> Column:
-    return _total(histogram, lambda _: 1)
-
-
-def _mean(histogram: Column) -> Column:
-    return _total(histogram, lambda value: value) / _count(histogram)
-
-
-def _clip_pass_by_pass(values: DataFrame, by: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
-    """Yield, after each pass, the results of the groups from which it removed nothing."""
-    passes = 0
-    while not values.isEmpty():
-        values = materialize(values.select(*by, "value", "weight"))
-        means = values.groupBy(*by).agg(F.expr("sum(value * weight) / sum(weight) AS mean"))
-        centred = join_group_values(values, means, by, spread_by="value").withColumn(
-            "distance", F.expr("abs(value - mean)")
-        )
-        deviation = F.expr("sqrt(sum(weight * distance * distance) / greatest(sum(weight) - 1, 1))")
+    groups = materialize(values.groupBy(*by).agg(F.expr("sum(weight) AS count"), F.expr(NEXT_PIVOT)))
+    remains, results = F.lit(True), []
+    for passes in count():
+        remaining = join_group_values(values, groups, by, spread_by="value").where(remains)
         spreads = materialize(
-            centred.groupBy(*by).agg(
-                F.sum("weight").alias("kept"),
-                F.max("mean").alias("mean"),
-                F.max("distance").alias("farthest"),
-                (deviation * sigmas).alias("reach"),
+            remaining.groupBy(*by, "count").agg(
+                F.expr("sum(weight) AS kept"),
+                F.expr(f"max(pivot) + {SHIFT} AS mean"),
+                (sigmas * F.expr(f"sqrt({SQUARES} / greatest(sum(weight) - 1, 1))")).alias("reach"),
+                F.expr("min(value) AS lowest"),
+                F.expr("max(value) AS highest"),
+                F.expr(NEXT_PIVOT),
             )
         )
-        settled = spreads.where("farthest <= reach")
-        yield settled.select(*by, "kept", "mean", F.lit(passes).alias("passes"))
-        values = join_group_values(
-            values, spreads.where("farthest > reach"), by, spread_by="value"
-        ).where("abs(value - mean) <= reach")
-        passes += 1
+        shrinks = F.expr("greatest(mean - lowest, highest - mean) > reach")
+        results.append(spreads.where(~shrinks).withColumn("passes", F.lit(passes)))
+        groups = spreads.where(shrinks)
+        if groups.isEmpty():
+            return stack(results).select(*by, "count", "kept", "mean", "passes")
+        remains = F.expr("value BETWEEN lowest AND highest AND abs(value - mean) <= reach")

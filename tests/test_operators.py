@@ -181,8 +181,7 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
     )
 
 
-@pytest.mark.parametrize("max_values_in_task", [0, 5, 1_000])
-def test_clipping_gives_the_same_in_a_task_and_pass_by_pass(spark, max_values_in_task):
+def test_clipping_matches_brute_force_for_small_and_large_groups(spark, join_strategy):
     def clip(values, passes=0):
         mean, reach = statistics.mean(values), 3 * statistics.stdev(values) if len(values) > 1 else 0
         kept = [value for value in values if abs(value - mean) <= reach]
@@ -193,8 +192,9 @@ def test_clipping_gives_the_same_in_a_task_and_pass_by_pass(spark, max_values_in
         "equal": [0.1] * 30,
         "lone outlier": [0.1] * 30 + [9.0],
         "single": [3.0],
+        "large and far from zero": [1e12 + value for value in range(40_000)] + [0.0, 5e14],
     }
-    clipped = clipped_means(histogram_of(spark, groups), ["group"], max_values_in_task=max_values_in_task)
+    clipped = clipped_means(histogram_of(spark, groups), ["group"])
     assert_rows(clipped, [(group, len(values), *clip(values)) for group, values in groups.items()])
 
 
