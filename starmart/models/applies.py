@@ -1,35 +1,36 @@
 """Estimating how many applications a job draws, where the load had to store an unknown as 0."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import is_set, power_of_two_bin, to_integer
+from starmart.functions.numbers import is_set, to_integer
 from starmart.models.training import (
+    FEATURE_SLOTS,
     IS_TEST,
     IS_TRAIN,
     Estimates,
     category_tokens,
     data_split,
-    fit_vectorizer,
+    with_features,
 )
 from starmart.plans.star import with_dimensions
 from starmart.storage import materialize
 
-VOCABULARY_SIZE = 1_024
-# Jobs with more views than this are too few to have a rate of their own.
-TOP_VIEWS_BIN = 256
 RIDGE_PENALTY = 1e-4
 
 
-def estimate_applies(fact: DataFrame, companies: DataFrame) -> Estimates:
+def estimate_applies(fact: DataFrame, companies: DataFrame, slots: int = FEATURE_SLOTS) -> Estimates:
     """``predicted_applies`` for every job with views, scored by mean absolute error.
 
-    The model is a Poisson regression: applications are the job's views times a rate to which each
-    trait of the job and its company contributes a factor. The baseline has one rate for all jobs.
+    Applications are the job's views times a rate, to which each trait of the job and its company and each
+    doubling of its views contributes a factor. These are hashed into ``slots`` features. The rate is fitted
+    as the odds of an application against a view, by a logistic regression in which a job weighs the log of
+    its counts. The baseline has one rate for all jobs.
     """
+    doublings = F.expr("transform(sequence(1, length(bin(views))), bit -> concat('reach=', bit))")
     tokens = category_tokens(
-        reach=F.least(power_of_two_bin("views"), F.lit(TOP_VIEWS_BIN)),
         remote=is_set("remote_allowed"),
         sponsored=is_set("sponsored"),
         application="application_type",
@@ -41,16 +42,22 @@ def estimate_applies(fact: DataFrame, companies: DataFrame) -> Estimates:
     jobs = (
         with_dimensions(fact.where("views > 0"), "left", company_id=companies)
         .withColumn("data_split", data_split(F.isnotnull("apply_rate"), "job_id"))
-        .select(*columns, tokens.alias("tokens"))
+        .select(*columns, F.concat(tokens, doublings).alias("tokens"))
     )
-    # Jobs with the same traits enter the likelihood only through their summed counts.
+    # Jobs with the same traits enter the likelihood only through their summed weights.
+    events = "(double(views) + greatest(applies, 0))"
     cells = materialize(
         jobs.where(IS_TRAIN)
         .groupBy("tokens")
-        .agg(F.expr("sum(views) AS views"), F.expr("sum(applies) AS applies"))
+        .agg(
+            F.expr("sum(views) AS views"),
+            F.expr("sum(applies) AS applies"),
+            F.expr(f"sum(views / {events} * log1p({events})) AS viewed"),
+            F.expr(f"sum(greatest(applies, 0) / {events} * log1p({events})) AS applied"),
+        )
     )
-    overall_rate = cells.selectExpr("nvl(sum(applies) / sum(views), 0)").first()[0]
-    predicted = _predict(jobs, cells) if overall_rate > 0 else jobs.selectExpr("*", "0d AS prediction")
+    overall_rate, applied = cells.selectExpr("nvl(sum(applies) / sum(views), 0)", "sum(applied)").first()
+    predicted = _predict(jobs, cells, slots) if applied else jobs.selectExpr("*", "0d AS prediction")
     predictions = materialize(predicted.selectExpr(*columns, "round(prediction, 4) AS predicted_applies"))
     scores = predictions.where(IS_TEST).selectExpr(
         "count(*) AS test_rows",
@@ -60,14 +67,9 @@ def estimate_applies(fact: DataFrame, companies: DataFrame) -> Estimates:
     return Estimates(predictions, scores)
 
 
-def _predict(jobs: DataFrame, cells: DataFrame) -> DataFrame:
-    vectorizer = fit_vectorizer(cells, VOCABULARY_SIZE, weight="views")
-
-    def featurize(rows: DataFrame) -> DataFrame:
-        return vectorizer.transform(rows).withColumn("exposure", F.log("views"))
-
-    regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="exposure", regParam=RIDGE_PENALTY, tol=1e-3
-    )
-    model = regression.fit(featurize(cells).selectExpr("*", "double(greatest(applies, 0)) AS label"))
-    return model.transform(featurize(jobs))
+def _predict(jobs: DataFrame, cells: DataFrame, slots: int) -> DataFrame:
+    outcomes = cells.selectExpr("tokens", "stack(2, 0d, viewed, 1d, applied) AS (label, weight)")
+    regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4)
+    scored = regression.fit(with_features(outcomes, slots)).transform(with_features(jobs, slots))
+    log_odds = vector_to_array(F.col("rawPrediction"))[1]
+    return scored.withColumn("prediction", F.col("views") * F.exp(log_odds))

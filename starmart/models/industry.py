@@ -1,91 +1,81 @@
 """Suggesting an industry for companies that the lookup leaves without one."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import words
-from starmart.models.training import (
-    IS_TEST,
-    IS_TRAIN,
-    Estimates,
-    data_split,
-    fit_vectorizer,
-    most_frequent,
-)
+from starmart.models.training import IS_TEST, IS_TRAIN, Estimates, data_split
 from starmart.operators.joins import lookup_join
 from starmart.plans.star import first_of_company, first_postings
-from starmart.session import map_concurrently
-from starmart.storage import materialize
+from starmart.storage import materialize, materialize_all
 
-# The model is a table of at most this many words by this many industries.
-VOCABULARY_SIZE = 8_192
-MAX_INDUSTRIES = 1_024
-# A company's word counts are scaled down to about this total, so that a very large employer does
-# not speak for its whole industry.
-WORDS_PER_COMPANY = 200
 COMPANY_COLUMNS = ("company_id", "data_split", "stated_industry")
 
 
-def suggest_industries(postings: DataFrame, company_industries: DataFrame) -> Estimates:
+def suggest_industries(
+    postings: DataFrame, company_industries: DataFrame, smoothing: float = 0.5
+) -> Estimates:
     """``predicted_industry`` for every company with a titled job, scored by accuracy.
 
-    The model is naive Bayes over the words in the titles of a company's jobs. The baseline always
-    answers with the commonest industry.
+    The model is naive Bayes over the words in the titles of a company's jobs, each weighing 1 + log of
+    the jobs that have it. It is kept as tables, so it holds every word and every industry. A company is
+    weighed against the industries with which it shares a word. If there is none it gets the commonest
+    industry, which is also the baseline's answer.
     """
     uses = materialize(_word_uses(postings, company_industries))
-    train = uses.where(IS_TRAIN)
-    fits = (
-        lambda: most_frequent(train.select(*COMPANY_COLUMNS).distinct(), "stated_industry", MAX_INDUSTRIES),
-        lambda: fit_vectorizer(train.selectExpr("array(word) AS tokens"), VOCABULARY_SIZE),
+    train = uses.where(IS_TRAIN).withColumnRenamed("stated_industry", "industry")
+    evidence, industries = materialize_all(
+        train.where("word IS NOT NULL")
+        .groupBy("word", "industry")
+        .agg(F.log1p(F.sum("weight") / smoothing).alias("evidence")),
+        train.groupBy("industry").agg(
+            F.expr("count(DISTINCT company_id) AS companies"), F.expr("sum(weight) AS total")
+        ),
     )
-    labels, vectorizer = map_concurrently(postings.sparkSession, lambda fit: fit(), fits)
-    industries = F.lit(labels).cast("array<string>")
+    vocabulary = evidence.selectExpr("count(DISTINCT word)").scalar()
+    commonest = industries.selectExpr("min(struct(-companies, industry)).industry").scalar()
+    companies = uses.groupBy(*COMPANY_COLUMNS).agg(F.expr("sum(weight) AS length"))
 
-    companies = vectorizer.transform(materialize(_company_tokens(uses, vectorizer.vocabulary)))
-    if len(labels) > 1:
-        label = F.array_position(industries, F.col("stated_industry")) - 1
-        model = NaiveBayes().fit(companies.where(IS_TRAIN).withColumn("label", label).where("label >= 0"))
-        companies = model.transform(companies)
-    else:
-        companies = companies.withColumn("prediction", F.lit(0))
-    predicted = F.get(industries, F.col("prediction").cast("int")).alias("predicted_industry")
-    predictions = companies.select(*COMPANY_COLUMNS, predicted)
+    shared = (
+        lookup_join(uses, evidence, "word", spread_by="company_id")
+        .groupBy("company_id", "industry")
+        .agg(F.expr("sum(weight * evidence) AS evidence"))
+    )
+    candidates = lookup_join(shared, industries, "industry", spread_by="company_id")
+    dilution = F.col("length") * F.log(F.col("total") + smoothing * vocabulary)
+    surprise = F.round(dilution - F.log("companies") - F.col("evidence"), 6)
+    predictions = materialize(
+        companies.join(candidates, "company_id", "left")
+        .withColumn("surprise", surprise)
+        .groupBy(*COMPANY_COLUMNS)
+        .agg(F.expr("min(struct(surprise, industry)).industry AS likeliest"))
+        .select(*COMPANY_COLUMNS, F.coalesce("likeliest", commonest).alias("predicted_industry"))
+    )
 
-    def accuracy(answer):
-        return F.avg((F.col("stated_industry") == answer).cast("int"))
+    def accuracy(answer: str) -> Column:
+        return F.avg((F.col("stated_industry") == F.col(answer)).cast("int"))
 
-    scores = predictions.where(IS_TEST).agg(
-        F.count("*").alias("test_rows"),
-        accuracy(F.col("predicted_industry")).alias("model_accuracy"),
-        accuracy(F.get(industries, 0)).alias("baseline_accuracy"),
+    scores = (
+        predictions.where(IS_TEST)
+        .withColumn("commonest", commonest)
+        .agg(
+            F.count("*").alias("test_rows"),
+            accuracy("predicted_industry").alias("model_accuracy"),
+            accuracy("commonest").alias("baseline_accuracy"),
+        )
     )
     return Estimates(predictions, scores)
 
 
 def _word_uses(postings: DataFrame, company_industries: DataFrame) -> DataFrame:
-    """Per company and word: the number of its ``jobs`` with that word in the title."""
+    """Per company and word in the titles of its jobs: the word's ``weight``."""
     uses = (
         first_postings(postings.select("row_seq", "job_id", "company_id", "title"))
         .where("title IS NOT NULL")
         .select("company_id", F.explode_outer(words("title")).alias("word"))
         .groupBy("company_id", "word")
-        .agg(F.expr("count(*) AS jobs"))
+        .agg(F.expr("1 + ln(count(*)) AS weight"))
     )
     stated = first_of_company(company_industries, "industry").toDF("company_id", "stated_industry")
     labelled = lookup_join(uses, stated, "company_id", "left", spread_by="word", keys_like=postings)
     return labelled.select("*", data_split(F.isnotnull("stated_industry"), "company_id"))
-
-
-def _company_tokens(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One row per company, its known words repeated in proportion to their use."""
-    known = F.when(F.col("word").isin(vocabulary), F.struct("word", "jobs"))
-    repeats = f"int(ceil(use.jobs * least(1, {WORDS_PER_COMPANY} / total)))"
-    return (
-        uses.groupBy(*COMPANY_COLUMNS)
-        .agg(F.collect_list(known).alias("known"), F.sum("jobs").alias("total"))
-        .selectExpr(
-            *COMPANY_COLUMNS,
-            f"flatten(transform(known, use -> array_repeat(use.word, {repeats}))) AS tokens",
-        )
-    )

@@ -1,6 +1,6 @@
 """Estimating a yearly salary for every job, including the many that state none."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,37 +8,34 @@ from starmart.functions.measures import typical_pay
 from starmart.functions.numbers import to_integer
 from starmart.functions.text import words
 from starmart.models.training import (
+    FEATURE_SLOTS,
     IS_TEST,
     IS_TRAIN,
     Estimates,
     category_tokens,
     data_split,
-    fit_vectorizer,
+    with_features,
 )
 from starmart.operators.joins import lookup_join
 from starmart.plans.star import first_of_company, first_postings
 from starmart.schemas import Batch
 from starmart.storage import materialize
 
-VOCABULARY_SIZE = 1_024
-RIDGE_PENALTY = 1e-3
-# A salary this many times above or below the median is a typing error and is not learnt from.
-PLAUSIBLE_FACTOR = 10
+RIDGE_PENALTY = 1e-2
 TRAITS = ("title", "formatted_experience_level", "job_location", "formatted_work_type")
 
 
-def estimate_salaries(batch: Batch, currency: str = "USD") -> Estimates:
+def estimate_salaries(batch: Batch, currency: str = "USD", slots: int = FEATURE_SLOTS) -> Estimates:
     """``predicted_salary`` for every job, scored by the median of the absolute log error.
 
     The model is a linear regression of the log of the yearly salaries stated in ``currency`` on the
-    words of the title and the traits of job and company. The baseline is the median salary.
+    words of the title and the traits of job and company, hashed into ``slots`` features. Its Huber loss
+    keeps mistyped amounts from pulling it away. The baseline is the median salary.
     """
     jobs = materialize(_jobs(batch, currency))
-    train = jobs.where(IS_TRAIN)
-    (median,) = train.approxQuantile("stated_salary", [0.5], 0.001) or [None]
-    predicted = _predict(jobs, train, median) if median else jobs.selectExpr("*", "0d AS prediction")
-    predictions = predicted.selectExpr(
-        "job_id", "data_split", "stated_salary", "exp(prediction) AS predicted_salary"
+    (median,) = jobs.where(IS_TRAIN).approxQuantile("stated_salary", [0.5], 0.001) or [1.0]
+    predictions = _predict(jobs, median, slots).select(
+        "job_id", "data_split", "stated_salary", (median * F.exp("prediction")).alias("predicted_salary")
     )
 
     def error(estimate):
@@ -78,9 +75,10 @@ def _jobs(batch: Batch, currency: str) -> DataFrame:
     )
 
 
-def _predict(jobs: DataFrame, train: DataFrame, median: float) -> DataFrame:
-    plausible = F.col("stated_salary").between(median / PLAUSIBLE_FACTOR, median * PLAUSIBLE_FACTOR)
-    examples = train.where(plausible).withColumn("label", F.log("stated_salary"))
-    vectorizer = fit_vectorizer(examples, VOCABULARY_SIZE)
-    regression = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY)
-    return regression.fit(vectorizer.transform(examples)).transform(vectorizer.transform(jobs))
+def _predict(jobs: DataFrame, median: float, slots: int) -> DataFrame:
+    """Add ``prediction``: the log of the salary's ratio to the median."""
+    examples = jobs.where(IS_TRAIN).withColumn("label", F.log(F.col("stated_salary") / median))
+    if examples.where("label <> 0").isEmpty():
+        return jobs.withColumn("prediction", F.lit(0.0))
+    regression = LinearRegression(loss="huber", regParam=RIDGE_PENALTY, standardization=False, tol=1e-4)
+    return regression.fit(with_features(examples, slots)).transform(with_features(jobs, slots))

@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
-from starmart.operators.ranking import top_rows, value_counts
 
 # One labelled row in this many is held out.
 HOLDOUT_EVERY = 5
+FEATURE_SLOTS = 1 << 16
 IS_TRAIN = "data_split = 'train'"
 IS_TEST = "data_split = 'test'"
 
@@ -35,18 +35,6 @@ def category_tokens(**categories: ColumnOrName) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
 
 
-def most_frequent(rows: DataFrame, column: str, limit: int, weight: str | None = None) -> list:
-    """Up to ``limit`` values of ``column``, the most frequent first and ties to the lower."""
-    counts = value_counts(rows, column, "frequency", weight)
-    return [row[column] for row in top_rows(counts, "frequency", column, limit).collect()]
-
-
-def fit_vectorizer(train: DataFrame, size: int, weight: str | None = None) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``: the counts of the ``size`` commonest training tokens.
-
-    The size bounds the model, whatever the data. A row with rarer or unseen tokens is estimated
-    from its other ones.
-    """
-    tokens = train.withColumn("token", F.explode("tokens"))
-    vocabulary = most_frequent(tokens, "token", size, weight) or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+def with_features(rows: DataFrame, slots: int) -> DataFrame:
+    """Add ``features``: the ``tokens`` hashed into so many slots, which bounds a model and drops no token."""
+    return HashingTF(numFeatures=slots, inputCol="tokens", outputCol="features").transform(rows)

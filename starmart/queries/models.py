@@ -1,4 +1,8 @@
-"""The models, each trained on the dataset. Their scores on held-out data go to the log."""
+"""The models, each trained on the dataset.
+
+Each publishes its own and its baseline's scores on held-out data as a table, in ``scores_dir`` or else in
+scratch space. The table is also the temporary view ``<model>_scores``, and its row is logged.
+"""
 
 import logging
 
@@ -9,12 +13,16 @@ from starmart.models.training import Estimates
 from starmart.queries.shared_sql import BATCH
 from starmart.schemas import DIM_COMPANY, DIM_DATES, FACT
 from starmart.sources.dataset import Dataset
+from starmart.storage import publish_table, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 
-def _report(model: str, estimates: Estimates) -> DataFrame:
-    logger.info("%s: %s", model, estimates.scores.first().asDict())
+def _report(model: str, estimates: Estimates, scores_dir: str | None) -> DataFrame:
+    folder = scores_dir or scratch_folder(estimates.scores.sparkSession, "scores")
+    scores = publish_table(estimates.scores, folder)
+    scores.createOrReplaceTempView(f"{model}_scores")
+    logger.info("%s: %s", model, scores.first().asDict())
     return estimates.predictions
 
 
@@ -27,10 +35,11 @@ SELECT job_id, {_split_sql("apply_rate", "job_id")} AS data_split, views, applie
 FROM stored_fact WHERE views > 0"""
 
 
-def applies_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def applies_model(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """The applications that each viewed job should draw, for those whose count is unknown."""
     data = Dataset(spark, data_dir)
-    return _report("applies", applies.estimate_applies(data.stored(FACT), data.stored(DIM_COMPANY)))
+    estimates = applies.estimate_applies(data.stored(FACT), data.stored(DIM_COMPANY))
+    return _report("applies", estimates, scores_dir)
 
 
 STATED_SALARIES_SQL = f"""
@@ -42,9 +51,10 @@ pay AS (
 SELECT job_id, {_split_sql("stated_salary", "job_id")} AS data_split, stated_salary FROM pay"""
 
 
-def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_model(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """A yearly salary for every job in the batch, from what and where the job is."""
-    return _report("salary", salary.estimate_salaries(Dataset(spark, data_dir).batch()))
+    estimates = salary.estimate_salaries(Dataset(spark, data_dir).batch())
+    return _report("salary", estimates, scores_dir)
 
 
 STATED_INDUSTRIES_SQL = f"""
@@ -54,10 +64,11 @@ SELECT DISTINCT company_id, {_split_sql("industry", "company_id")} AS data_split
 FROM jobs WHERE title IS NOT NULL"""
 
 
-def industry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_model(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """An industry for every company in the batch, from the titles of its jobs."""
     data = Dataset(spark, data_dir)
-    return _report("industry", industry.suggest_industries(data.postings(), data.company_industries()))
+    estimates = industry.suggest_industries(data.postings(), data.company_industries())
+    return _report("industry", estimates, scores_dir)
 
 
 COMPANY_PROFILES_SQL = """
@@ -84,7 +95,8 @@ SELECT industry, day AS forecast_date, count(jobs.day) AS actual_postings
 FROM grid LEFT JOIN jobs USING (industry, day) GROUP BY ALL"""
 
 
-def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_volume_forecast(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """A forecast of the last four weeks of daily postings per industry, beside what happened."""
     tables = map(Dataset(spark, data_dir).stored, (FACT, DIM_COMPANY, DIM_DATES))
-    return _report("posting volume", forecast.backtest_posting_volume(*tables))
+    estimates = forecast.backtest_posting_volume(*tables)
+    return _report("forecast", estimates, scores_dir)

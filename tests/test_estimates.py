@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from starmart.models.applies import estimate_applies
 from starmart.models.forecast import backtest_posting_volume
 from starmart.models.industry import suggest_industries
+from starmart.models.salary import estimate_salaries
 from starmart.plans.dashboard import views_vs_applies_sample
 from starmart.plans.periods import hiring_companies_approx
 from starmart.plans.snapshot import read_snapshot
 from starmart.queries import analysis, dashboard, models
 from starmart.sources.dataset import Dataset
-from tests.builders import write_dataset
+from starmart.storage import read_table
+from tests.builders import batch_of, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over, rows_of
 
 # Each model with the SQL for all of its result but the estimate, which is the last column.
@@ -91,10 +93,32 @@ def test_the_applies_model_beats_a_single_rate_without_seeing_test_labels(spark,
     assert estimates.scores.first().model_error == pytest.approx((test.predicted_applies - 1000).abs().mean())
 
 
-def test_the_salary_model_beats_the_median(spark, sample_dir):
-    train, test = train_and_test(models.salary_model(spark, sample_dir).toArrow())
+def test_the_salary_model_beats_the_median_and_publishes_its_scores(spark, sample_dir, tmp_path):
+    train, test = train_and_test(models.salary_model(spark, sample_dir, str(tmp_path)).toArrow())
     error = np.log(test.predicted_salary / test.stated_salary).abs().median()
-    assert error <= 0.8 * np.log(train.stated_salary.median() / test.stated_salary).abs().median()
+    baseline = np.log(train.stated_salary.median() / test.stated_salary).abs().median()
+    assert error <= 0.8 * baseline
+    published = tuple(read_table(spark, str(tmp_path)).first())
+    assert published == pytest.approx((len(test), error, baseline), rel=0.03)
+
+
+def test_a_rare_word_and_a_rare_industry_count_among_thousands(spark):
+    # Each made-up word and industry belongs to two companies, but the last belongs to one, which pays most.
+    keys = [key for key in range(4_000) if key % 5][:3_001]
+    pay = {"pay_period": "YEARLY", "currency": "USD"}
+    postings = [
+        pay | {"job_id": key, "company_id": key, "title": f"w{place // 2}", "med_salary": 3e4 + key % 9 * 5e3}
+        for place, key in enumerate(keys)
+    ]
+    postings[-1]["med_salary"] = 4e5
+    probes = [{"job_id": key, "company_id": key, "title": word} for key, word in ((5, "w1500"), (10, "new"))]
+    industries = [{"company_id": key, "industry": f"i{place // 2}"} for place, key in enumerate(keys)]
+    batch = batch_of(spark, postings + probes, industries)
+
+    rare, unseen = estimate_salaries(batch).predictions.where("job_id % 5 = 0").sort("job_id").collect()
+    assert rare.predicted_salary > 1.02 * unseen.predicted_salary
+    suggested = suggest_industries(batch.postings, batch.company_industries).predictions
+    assert suggested.where("company_id = 5").first().predicted_industry == "i1500"
 
 
 def test_the_industry_model_beats_the_commonest_label_without_seeing_test_labels(spark, sample_dir):
@@ -102,6 +126,8 @@ def test_the_industry_model_beats_the_commonest_label_without_seeing_test_labels
     train, test = train_and_test(predictions)
     baseline = (test.stated_industry == train.stated_industry.mode()[0]).mean()
     assert (test.predicted_industry == test.stated_industry).mean() >= baseline + 0.15
+    accuracy = (test.predicted_industry == test.stated_industry).mean()
+    assert tuple(spark.table("industry_scores").first()) == pytest.approx((len(test), accuracy, baseline))
 
     data = Dataset(spark, sample_dir)
     other_test_labels = F.expr("if(company_id % 5 = 0, 'x', industry)")
