@@ -1,7 +1,6 @@
 """Running a user's own SQL against the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.schemas import SHORT_NAMES, WAREHOUSE_TABLES
 from starmart.sources.warehouse import open_warehouse
@@ -12,7 +11,7 @@ def warehouse_sql(
 ) -> DataFrame:
     """Run ``sql`` with the five tables as views under their names, or raise ``WarehouseError``.
 
-    The calendar and log columns also go by their ``SHORT_NAMES``.
+    The calendar and log columns go by their ``SHORT_NAMES``.
 
     ``lenient`` suits SQL written for a loosely typed database: a flag may be compared with ``TRUE``,
     and a bad cast or a division by zero gives null. It runs in a session of its own, so the
@@ -22,7 +21,7 @@ def warehouse_sql(
         spark = spark.newSession()
         spark.conf.set("spark.sql.ansi.enabled", "false")
     warehouse = open_warehouse(spark, warehouse_root)
+    short_names = {name: short for short, name in SHORT_NAMES.items()}
     for table in WAREHOUSE_TABLES:
-        aliases = {short: F.col(name) for short, name in SHORT_NAMES.items() if name in table.columns}
-        warehouse.read(table).withColumns(aliases).createOrReplaceTempView(table.name)
+        warehouse.read(table).withColumnsRenamed(short_names).createOrReplaceTempView(table.name)
     return spark.sql(sql)

@@ -96,14 +96,15 @@ def batch_industry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # What ``warehouse_adhoc_sql`` runs by default: hiring by quarter, beside the loads of that year.
 QUARTERLY_OVERVIEW = """
-WITH quarters AS (
-    SELECT Year AS year, Quarter AS quarter, count(*) AS postings,
-           count(DISTINCT industry) AS industries, avg(med_salary) AS average_med_salary
-    FROM FactJobPostings
-    JOIN DimCompany USING (company_id)
-    JOIN DimSalaries USING (salary_id)
-    JOIN DimDates USING (date_id)
-    GROUP BY 1, 2),
+WITH hiring AS (
+    SELECT Year AS year, Quarter AS quarter, company_id, count(*) AS jobs,
+           sum(med_salary) AS pay, count(med_salary) AS paid_jobs
+    FROM FactJobPostings JOIN DimSalaries USING (salary_id) JOIN DimDates USING (date_id)
+    GROUP BY 1, 2, 3),
+quarters AS (
+    SELECT year, quarter, CAST(sum(jobs) AS BIGINT) AS postings, count(DISTINCT industry) AS industries,
+           sum(pay) / nullif(sum(paid_jobs), 0) AS average_med_salary
+    FROM hiring JOIN DimCompany USING (company_id) GROUP BY 1, 2),
 loads AS (SELECT left(timestamp, 4) AS logged_in, count(id) AS entries FROM ETLLog GROUP BY 1)
 SELECT quarters.*, entries AS log_entries_in_year
 FROM quarters LEFT JOIN loads ON logged_in = CAST(year AS STRING)"""
@@ -117,10 +118,10 @@ FROM ({QUARTERLY_OVERVIEW})"""
 
 
 def warehouse_adhoc_sql(
-    spark: SparkSession, data_dir: str, sql: str = QUARTERLY_OVERVIEW
+    spark: SparkSession, data_dir: str, sql: str = QUARTERLY_OVERVIEW, lenient: bool = True
 ) -> DataFrame:
     """The result of any SQL over the five warehouse tables; by default, a quarterly overview."""
-    return adhoc.warehouse_sql(spark, data_dir, sql)
+    return adhoc.warehouse_sql(spark, data_dir, sql, lenient)
 
 
 EXPORTED_SNAPSHOT_SQL = f"""
