@@ -20,7 +20,7 @@ from starmart.plans.maintenance import compact_salaries, prune_dimensions
 from starmart.plans.reports import run_reports
 from starmart.plans.snapshot import export_dimensions, export_snapshot
 from starmart.schemas import ETL_LOG
-from starmart.session import batched_listing, build_session
+from starmart.session import build_session
 from starmart.sources.csv_tree import CsvTree
 from starmart.sources.landing import MissingSourceError, extract_delivery, extract_tree
 from starmart.sources.warehouse import Warehouse, WarehouseError
@@ -40,8 +40,7 @@ def load(spark: SparkSession, landing: str, warehouse: str, *, delivery: bool =
 
 def load_new(spark: SparkSession, landing: str, warehouse: str, state: str) -> None:
     """Load only the posting files that are new since the last run with the same state folder."""
-    with batched_listing(spark):
-        load_arriving_files(landing, Warehouse(spark, warehouse), state).awaitTermination()
+    load_arriving_files(landing, Warehouse(spark, warehouse), state).awaitTermination()
 
 
 def check_files(spark: SparkSession, landing: str) -> Results:
@@ -153,7 +152,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         results = command(build_session(master), **arguments) or {}
-    except (AnalysisException, KeyViolationError, MissingSourceError, WarehouseError) as error:
+    except (AnalysisException, KeyViolationError, MissingSourceError, OSError, WarehouseError) as error:
         sys.exit(f"error: {error}")
     for name, result in results.items():
         if save:

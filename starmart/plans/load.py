@@ -29,13 +29,19 @@ from starmart.session import map_concurrently
 from starmart.sources.csv_records import StagedRecords
 from starmart.sources.landing import extract_tree
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import materialize, publish_table, scratch_folder, scratch_scope
+from starmart.storage import (
+    VersionedFolder,
+    materialize,
+    publish_table,
+    read_parquet,
+    scratch_folder,
+    scratch_scope,
+)
 
 logger = logging.getLogger(__name__)
 
-# The folder in the warehouse where each run publishes the records that it had to set aside.
+# The folder in the warehouse with the records that its loads had to set aside.
 REJECTED_RECORDS = "RejectedRecords"
-JOB_INPUTS = sorted({*star.FACT_INPUTS, *star.DIMENSION_INPUTS})
 NO_GROWTH: Growth = {table.name: 0 for table in STAR_TABLES}
 
 
@@ -49,38 +55,48 @@ def run_daily_load(
     warehouse_root: str,
     extract: Callable[[SparkSession, str, str], Batch] = extract_tree,
     now: datetime | None = None,
+    initial: bool | None = None,
 ) -> Growth:
-    """The daily job: extract the CSV sources, load them, and return the rows added per table."""
-    return extract_and_load(partial(extract, spark, landing_root), Warehouse(spark, warehouse_root), now)
+    """The daily job: extract the CSV sources, load them, and return the rows added per table.
 
-
-def extract_and_load(
-    extract: Callable[[str], Batch], warehouse: Warehouse, now: datetime | None = None
-) -> Growth:
-    """Load the batch that ``extract`` stages in the folder it is given, keeping what it rejects."""
-    spark = warehouse.spark
+    ``initial`` is as in ``load_batch``. By default a load is initial if it has to create the warehouse.
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+    if initial is None:
+        initial = warehouse.locate(FACT) is None
     with scratch_scope(spark):
         staging = f"{scratch_folder(spark, 'extract')}/records"
-        growth = load_batch(extract(staging), warehouse, now)
-        staged = StagedRecords(spark, staging)
-        rejected = stack(staged.rejected(name) for name in SOURCES)
-        publish_table(rejected, f"{warehouse.root}/{REJECTED_RECORDS}")
+        growth = load_batch(extract(spark, landing_root, staging), warehouse, now, initial=initial)
+        keep_rejects(StagedRecords(spark, staging), warehouse)
     return growth
 
 
+def keep_rejects(staged: StagedRecords, warehouse: Warehouse) -> None:
+    """Add the records that were set aside to those of earlier loads. One that is there already stays once."""
+    spark, root = warehouse.spark, f"{warehouse.root}/{REJECTED_RECORDS}"
+    rejected = stack(staged.rejected(name) for name in SOURCES)
+    if (version := VersionedFolder(spark, root).current()) is None:
+        publish_table(rejected, root)
+        return
+    earlier = read_parquet(spark, rejected.schema, version)
+    if not (new := rejected.subtract(earlier)).isEmpty():
+        publish_table(earlier.union(new), root)
+
+
 def load_batch(
     batch: Batch,
     warehouse: Warehouse,
     now: datetime | None = None,
     should_stop: Callable[[], bool] | None = None,
+    initial: bool = False,
 ) -> Growth:
     """Insert the jobs and companies that the warehouse lacks; return the rows added per table.
 
-    New salary and date keys continue above the largest one in use. The first load keeps the whole
-    salary and date dimensions of the batch, later ones only the rows of new jobs. A batch without
-    a new job writes nothing. ``should_stop`` is as in ``append_star``.
+    New salary and date keys continue above the largest one in use. Only the salary and date rows of
+    new jobs are added, unless the load is ``initial`` and keeps those of the whole batch. A batch
+    without a new job writes nothing. ``should_stop`` is as in ``append_star``.
     """
-    return _load(_stage_batch, batch, warehouse, now, should_stop)
+    return _load(partial(_stage_batch, initial=initial), batch, warehouse, now, should_stop)
 
 
 def load_drops(batch: Batch, warehouse: Warehouse, now: datetime | None = None) -> Growth:
@@ -122,7 +138,7 @@ def append_star(
 
 
 def expected_growth(postings: DataFrame, fact: DataFrame, companies: DataFrame) -> Growth:
-    """The rows that ``load_batch`` would add to a warehouse that already holds jobs."""
+    """The rows that ``load_batch`` would add to a warehouse with these jobs and companies."""
     keys = postings.select("row_seq", "job_id", "company_id")
     unseen = (
         star.first_postings(keys).join(fact, "job_id", "left_anti"),
@@ -149,14 +165,13 @@ def _load(
     return dict(NO_GROWTH)
 
 
-def _stage_batch(batch: Batch, stored: Star) -> Star | None:
-    start = _last_key(stored) + 1
-    if stored.fact.isEmpty():
-        jobs, postings = star.number_jobs(batch, star.FACT_INPUTS, start), star.number_postings(batch, start)
+def _stage_batch(batch: Batch, stored: Star, initial: bool) -> Star | None:
+    start, companies = _last_key(stored) + 1, _unseen_companies(batch, stored)
+    if initial:
+        additions = star.stage_whole_star(star.number_postings(batch, start), companies, stored.fact)
     else:
-        jobs, postings = star.number_jobs(batch, JOB_INPUTS, start), None
-    unseen = jobs.join(stored.fact, "job_id", "left_anti")
-    additions = star.stage_star(unseen, _unseen_companies(batch, stored), postings)
+        jobs = star.number_jobs(batch, star.JOB_INPUTS, start)
+        additions = star.stage_star(jobs.join(stored.fact, "job_id", "left_anti"), companies)
     return None if additions.fact.isEmpty() else additions
 
 
@@ -169,7 +184,7 @@ def _stage_drops(batch: Batch, stored: Star) -> Star | None:
         return None
 
     numbers = number_rows(unseen.select("row_seq"), "row_no", start=_last_key(stored) + 1)
-    postings = star.clean_postings(batch.postings).select("row_seq", *JOB_INPUTS)
+    postings = star.clean_postings(batch.postings).select("row_seq", *star.JOB_INPUTS)
     # A drop that was delivered twice has each of its rows twice.
     jobs = postings.join(numbers, "row_seq").distinct()
 

@@ -19,11 +19,12 @@ from starmart.operators.joins import JoinType, lookup_join, star_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.shaping import stack
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
-from starmart.storage import materialize_all
+from starmart.storage import materialize, materialize_all
 
 # The posting columns that the fact is made from, and those that the salary and date dimensions are.
 FACT_INPUTS = (*(name for name in FACT.columns if name in POSTINGS.names), "min_salary", "max_salary")
 DIMENSION_INPUTS = (*DIM_SALARIES.attributes, "listed_time")
+JOB_INPUTS = sorted({*FACT_INPUTS, *DIMENSION_INPUTS})
 
 
 def clean_postings(postings: DataFrame) -> DataFrame:
@@ -183,21 +184,27 @@ def build_star(batch: Batch, resolve_companies: bool = True) -> Star:
     company more than once.
     """
     companies = dim_company(batch) if resolve_companies else company_tuples(batch)
-    return stage_star(number_jobs(batch, FACT_INPUTS), companies, number_postings(batch))
+    return stage_whole_star(number_postings(batch), companies)
 
 
-def stage_star(jobs: DataFrame, companies: DataFrame, postings: DataFrame | None = None) -> Star:
-    """Write numbered jobs and their companies to scratch space, and make a star of what was written.
+def stage_star(jobs: DataFrame, companies: DataFrame) -> Star:
+    """Write numbered jobs and their companies to scratch space, and make a star of what was written."""
+    jobs, companies = materialize_all(jobs, companies)
+    postings = jobs.withColumn("copies", F.lit(1))
+    return Star(fact_rows(jobs), companies, dim_salaries(postings), dim_dates(postings))
+
 
-    It has salary and date rows for all numbered ``postings`` if they are given, else for the jobs.
+def stage_whole_star(postings: DataFrame, companies: DataFrame, known_jobs: DataFrame | None = None) -> Star:
+    """As ``stage_star``, with salary and date rows for all numbered ``postings``.
+
+    The numbering is staged once, and the jobs, except for ``known_jobs``, are taken from it.
     """
-    if postings is None:
-        jobs, companies = materialize_all(jobs, companies)
-        postings = jobs.withColumn("copies", F.lit(1))
-    else:
-        needed = postings.select("row_no", "copies", *DIMENSION_INPUTS)
-        jobs, companies, postings = materialize_all(jobs, companies, needed)
-    return Star(fact_rows(jobs), companies, dim_salaries(postings), dim_dates(postings))
+    needed = postings.select("row_seq", "row_no", "copies", *JOB_INPUTS)
+    postings, companies = materialize_all(needed, companies)
+    jobs = first_postings(postings.select("row_seq", "row_no", *FACT_INPUTS))
+    if known_jobs is not None:
+        jobs = jobs.join(known_jobs, "job_id", "left_anti")
+    return Star(materialize(fact_rows(jobs)), companies, dim_salaries(postings), dim_dates(postings))
 
 
 def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: DataFrame) -> DataFrame:

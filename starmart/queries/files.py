@@ -23,8 +23,10 @@ FROM csv_files f GROUP BY table_name"""
 
 
 def scan_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that the CSV files form, with their files, records and column names."""
-    return CsvTree(spark, Dataset(spark, data_dir).landing_tree()).summary()
+    """Make each table of the CSV files a view, and return their files, records and column names."""
+    tree = CsvTree(spark, Dataset(spark, data_dir).landing_tree())
+    tree.register_views()
+    return tree.summary()
 
 
 CSV_POSTINGS_SQL = f"WITH {CSV_POSTINGS} FROM csv_postings"

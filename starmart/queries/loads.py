@@ -137,7 +137,7 @@ def etl_rerun_report(spark: SparkSession, data_dir: str, runs: int = 2) -> DataF
 
     def run(run_no: int) -> DataFrame:
         before, next_load = warehouse.star(), warehouse.last_load_no() + 1
-        load_batch(batch, warehouse)
+        load_batch(batch, warehouse, initial=run_no == 1)
         entries = warehouse.read(ETL_LOG, from_load=next_load)
         counts = row_counts(before, "before"), row_counts(warehouse.star(), "after")
         return stack([*counts, entries]).withColumn("run_no", F.lit(run_no))

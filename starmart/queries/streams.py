@@ -9,9 +9,7 @@ from starmart.plans.snapshot import fact_snapshot
 from starmart.queries.reports import TOP_APPLY_RATES_SQL
 from starmart.queries.shared_sql import BATCH, CSV_POSTINGS, LOG_ENTRIES, RAW_SOURCES, epoch_time
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, ETL_LOG, FACT
-from starmart.sources.archive import unpack_files
 from starmart.sources.dataset import Dataset
-from starmart.sources.landing import POSTING_FILES
 from starmart.sources.warehouse import Warehouse
 from starmart.storage import child_names, read_table, scratch_folder
 from starmart.streaming import loads, monitor, postings, reports
@@ -42,17 +40,15 @@ def incremental_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataF
 
 
 def incremental_landing_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Load the landing folder's posting files as they arrive, and return the loaded jobs.
+    """Load the landing folder's files as they arrive, and return the loaded jobs.
 
-    The lookup files are in place from the start.
+    The time from the first ``arrived_at`` to the last is cut into ``runs`` equal periods, and the job runs
+    after each. A company is loaded with the lookups that have arrived by then.
     """
     root = scratch_folder(spark, "arrivals")
     landing, warehouse = scratch_folder(spark, "landing"), Warehouse(spark, f"{root}/warehouse")
-    files = Dataset(spark, data_dir).landing_files()
-    holds_postings = F.substring_index("file_path", "/", -1) == POSTING_FILES
-    unpack_files(files.where(~holds_postings), landing)
     start = partial(loads.load_arriving_files, landing, warehouse, f"{root}/state")
-    replay_files(files.where(holds_postings), landing, start, runs)
+    replay_files(Dataset(spark, data_dir).landing_files(), landing, start, runs)
     return fact_snapshot(warehouse.star()).select(LOADED_JOB_COLUMNS)
 
 
@@ -149,4 +145,4 @@ def stream_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Dataset(spark, data_dir).postings()
     readings = rows.select("row_seq", "job_id", "drop_date", "views", "applies")
     folder = replay(readings, "row_seq", postings.live_job_counts)
-    return postings.job_counts_table(spark, folder).read().drop("first_seen")
+    return postings.job_counts_table(spark, folder).read()

@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings for speed only: every job gives the same result in any session.
+# Settings for speed and memory only: every job gives the same result in any session.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -52,16 +55,6 @@ def capped_setting(spark: SparkSession, name: str, limit: int) -> AbstractContex
     return session_setting(spark, name, min(int(spark.conf.get(name)), limit))
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, list folders with at most a task per core.
-
-    Spark's default of a task per folder costs more than the listing itself in a tree of many small
-    folders.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return capped_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
-
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -6,7 +6,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Row
 
 from starmart.operators.shaping import on_all_cores
-from starmart.storage import qualified
+from starmart.sources.file_tree import file_system_of
 
 
 def unpack_files(archive: DataFrame, root: str) -> None:
@@ -15,13 +15,9 @@ def unpack_files(archive: DataFrame, root: str) -> None:
     Spark's writers choose their own file names, so the tasks write the files themselves. Writing a
     file twice gives the same file, which makes a retried task harmless.
     """
-    scheme, _, location = qualified(archive.sparkSession, root).partition(":")
+    file_system, base = file_system_of(archive.sparkSession, root)
 
     def write_files(rows: Iterable[Row]) -> None:
-        from pyarrow import fs
-
-        uri = location if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{location}"
-        file_system, base = fs.FileSystem.from_uri(uri)
         for file_path, content in rows:
             relative = PurePosixPath(file_path)
             if relative.is_absolute() or ".." in relative.parts:

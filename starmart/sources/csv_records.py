@@ -6,109 +6,77 @@ large, to one task as soon as quoted line breaks are allowed. Here a small file
 it is read, without a shuffle, and a large one is spread over many tasks.
 """
 
-import re
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
-from starmart.functions.csv_syntax import split_fields, split_records, unquote, without_line_end
+from starmart.functions.csv_syntax import opens_field, split_fields, split_records, unquote, without_line_end
 from starmart.functions.numbers import to_double, to_integer
 from starmart.functions.text import null_if_missing
 from starmart.schemas import BIGINT, DOUBLE, INT, TEXT, TEXT_LIST, schema_of
-from starmart.session import batched_listing
-from starmart.sources.csv_splits import read_large_files
-from starmart.storage import exists, qualified, read_parquet
+from starmart.sources.csv_splits import assemble_records
+from starmart.sources.file_tree import FileTree
+from starmart.storage import exists, read_parquet
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 RECORD_ID = schema_of(file_path=TEXT, record_no=BIGINT)
 
 Converter = Callable[[Column, DataType], Column]
 
 
-def find_files(
-    spark: SparkSession, root: str, pattern: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The non-empty files at any depth below ``root`` whose name matches the glob ``pattern``.
-
-    As everywhere in Spark, files and folders whose name starts with a dot or an underscore count
-    as work in progress and are passed over.
-    """
-    with batched_listing(spark):
-        return _load_files(spark.read, root, pattern, max_whole_bytes)
-
-
-def watch_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """As ``find_files``, as a stream. No file is overlooked for its age, as by default it would be."""
-    return _load_files(spark.readStream.option("maxFileAge", "36500d"), root, pattern, MAX_WHOLE_FILE_BYTES)
-
-
-def _load_files(
-    reader: DataFrameReader | DataStreamReader, root: str, pattern: str, max_whole_bytes: int
-) -> DataFrame:
-    """One row per file. Only the small ones are opened and come with their ``content``."""
-    files = reader.load(
-        root, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    small = files.where(f"_metadata.file_size BETWEEN 1 AND {max_whole_bytes}")
-    large = files.where(f"_metadata.file_size > {max_whole_bytes}")
-    return small.selectExpr("path", "false AS is_large", "string(content) AS content").union(
-        large.selectExpr("path", "true", "string(NULL)")
-    )
+def find_files(spark: SparkSession, root: str, patterns: str | Sequence[str]) -> DataFrame:
+    """The non-empty files at any depth below ``root`` whose name matches one of the glob ``patterns``."""
+    return FileTree(spark, root).find([patterns] if isinstance(patterns, str) else patterns)
 
 
-def read_records(files: DataFrame, root: str) -> DataFrame:
+def read_records(files: DataFrame, root: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """One row per record of the ``files`` that ``find_files`` found below ``root``.
 
     ``file_path`` is relative to ``root``, and ``table_name`` is the file name without ``.csv``.
     ``record_no`` counts from 1 within the file. Every file also has a row numbered 0, so ``status``
-    is ``header``, ``accepted`` or, for a record with more fields than its header, ``rejected``.
-    ``header`` holds the file's column names, ``text`` the record as written, and ``fields`` the
-    texts in it.
+    is ``header``, ``accepted`` or, for a record with more fields than its header or with a quote that
+    is never closed, ``rejected``. ``header`` holds the file's column names, ``text`` the record as
+    written, and ``fields`` the texts in it.
     """
-    spark = files.sparkSession
-    describe = partial(_describe_file, root=qualified(spark, root))
-    records = _read_small_files(files.where("NOT is_large"), describe)
-    # Only names are collected, and only of files that Spark has just listed.
-    if large := [row.path for row in files.where("is_large").select("path").collect()]:
-        records = records.unionByName(read_large_files(spark, large, describe))
-
-    fields = F.transform(split_fields("text"), unquote)
-    status = """CASE WHEN record_no = 0 THEN 'header'
-                     WHEN size(fields) > size(header) THEN 'rejected'
-                     ELSE 'accepted' END AS status"""
-    records = records.withColumn("text", without_line_end("text"))
-    return records.withColumn("fields", fields).selectExpr("*", status)
-
-
-def _read_small_files(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tree, is_large = FileTree(files.sparkSession, root), F.col("size") > max_whole_bytes
+    total_bytes = dict(files.groupBy(is_large).sum("size").collect())
+    records = _split_whole_files(tree.contents(files.where(~is_large), total_bytes.get(False, 0)))
+    if True in total_bytes:
+        lines = tree.lines(files.where(is_large), total_bytes[True])
+        records = records.unionByName(assemble_records(lines, _describe_file))
+
+    is_faulty = (F.size("fields") > F.size("header")) | opens_field("text")
+    status = F.when(F.col("record_no") == 0, "header").when(is_faulty, "rejected").otherwise("accepted")
+    return (
+        records.withColumn("text", without_line_end("text"))
+        .withColumn("fields", F.transform(split_fields("text"), unquote))
+        .withColumn("status", status)
+    )
+
+
+def _split_whole_files(files: DataFrame) -> DataFrame:
     unmarked = files.withColumn("content", F.ltrim("content", F.lit(BYTE_ORDER_MARK)))
-    split = unmarked.select("path", split_records("content").alias("records"))
+    split = unmarked.select("file_path", split_records("content").alias("records"))
     return (
-        describe(split.withColumn("header_text", F.get("records", 0)))
+        _describe_file(split.withColumn("header_text", F.get("records", 0)))
         .selectExpr("*", "posexplode_outer(records) AS (record_no, text)")
         .withColumn("record_no", F.expr("bigint(coalesce(record_no, 0))"))
         .drop("records")
     )
 
 
-def _describe_file(rows: DataFrame, root: str) -> DataFrame:
-    """Turn ``path`` and ``header_text`` into ``file_path``, ``table_name`` and ``header``."""
-    root_path = re.sub(SCHEME_AND_HOST, "", root).rstrip("/")
+def _describe_file(rows: DataFrame) -> DataFrame:
+    """Add ``table_name``, and turn ``header_text`` into ``header``."""
     names = F.transform(split_fields(without_line_end("header_text")), unquote)
     described = {
-        "file_path": F.substr(F.regexp_replace("path", SCHEME_AND_HOST, ""), F.lit(len(root_path) + 2)),
-        "table_name": F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", ""),
+        "table_name": F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", ""),
         "header": F.coalesce(names, F.array()),
     }
-    return rows.withColumns(described).drop("path", "header_text")
+    return rows.withColumns(described).drop("header_text")
 
 
 def plain_decimals(text: Column, kind: DataType) -> Column:
@@ -119,16 +87,22 @@ def plain_decimals(text: Column, kind: DataType) -> Column:
 
 
 def spark_literals(text: Column, kind: DataType) -> Column:
-    """Convert a field that a program wrote, where a number may have any size and an exponent."""
+    """Convert a field that a program wrote, where a number may have any size and an exponent.
+
+    An integer may be written as ``7.0``, as data frames do in a column that has nulls.
+    """
+    if kind in (BIGINT, INT):
+        return F.coalesce(text.try_cast(kind), text.try_cast("decimal(38, 18)").try_cast(kind))
     return text.try_cast(kind)
 
 
-def typed_columns(schema: StructType, convert: Converter = plain_decimals) -> list[Column]:
-    """The columns of ``schema``, read from a record by exact header name; null where it has none."""
+def text_under(name: str) -> Column:
+    """A record's field under exactly this header name; null where it has none."""
+    return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    def text_under(name: str) -> Column:
-        return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
+def typed_columns(schema: StructType, convert: Converter = plain_decimals) -> list[Column]:
+    """The columns of ``schema``, read from a record by header name."""
     return [convert(text_under(field.name), field.dataType).alias(field.name) for field in schema]
 
 

@@ -1,6 +1,6 @@
 """Reading CSV files of any size in parallel, even though a quoted field may hold line breaks.
 
-Spark reads plain lines in parallel, but a task cannot tell whether its first line begins a record or
+Plain lines can be read in parallel, but a task cannot tell whether its first line begins a record or
 continues one. So the lines are taken in *blocks* of bounded length, and the records are put together
 in three steps, none of which holds more than about one block in a group:
 
@@ -10,10 +10,9 @@ in three steps, none of which holds more than about one block in a group:
 3. A table with one row per home supplies the header and the number of earlier records.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_syntax import leaves_field_open, opens_field
@@ -23,36 +22,27 @@ from starmart.storage import materialize
 LINES_PER_BLOCK = 20_000
 
 
-def read_large_files(
-    spark: SparkSession, paths: Sequence[str], describe: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def assemble_records(lines: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``record_no`` and ``text`` of each record, the header being number 0, with columns on its file.
 
-    ``describe`` makes these columns from ``path`` and ``header_text``, once per block.
+    ``lines`` are those of ``FileTree.lines``. ``describe`` makes the columns on the file from ``file_path``
+    and ``header_text``, once per block.
     """
-    lines = _place_in_records(_with_home(_stored_lines(spark, paths)))
-    records = lines.groupBy("uri", "home", "place").agg(_joined("NOT skipped").alias("text"))
+    lines = _place_in_records(_with_home(_stored_lines(lines)))
+    records = lines.groupBy("file_path", "home", "place").agg(_joined("NOT skipped").alias("text"))
     return (
-        records.join(describe(_home_index(lines)), ["uri", "home"])
+        records.join(describe(_home_index(lines)), ["file_path", "home"])
         .where("place > 0 OR begins_blank_file")
         .withColumn("record_no", F.expr("greatest(earlier + place - 1, 0)"))
-        .drop("uri", "home", "place", "earlier", "begins_blank_file")
+        .drop("home", "place", "earlier", "begins_blank_file")
     )
 
 
-def _stored_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines with their ``block``. They are stored, since a second scan might split files anew."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").select(
-        F.expr("_metadata.file_path AS uri"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        opens_field("value").alias("opens"),
-        leaves_field_open("value").alias("stays_open"),
-    )
+def _stored_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their quotes and their ``block``, stored because they are read several times."""
+    marked = lines.withColumns({"opens": opens_field("line"), "stays_open": leaves_field_open("line")})
     block = f"struct(split_start, line_no DIV {LINES_PER_BLOCK} AS part) AS block"
-    return materialize(lines).selectExpr("*", block)
+    return materialize(marked).selectExpr("*", block)
 
 
 def _with_quote_state(pieces: DataFrame, earlier: WindowSpec) -> DataFrame:
@@ -75,7 +65,7 @@ def _with_home(lines: DataFrame) -> DataFrame:
     """Add ``home``: the block in which the line's record begins."""
     flips_since_settling = "size(filter(flipping, line -> line > coalesce(settling_line, -1)))"
     blocks = (
-        lines.groupBy("uri", "block")
+        lines.groupBy("file_path", "block")
         .agg(
             F.expr("min(line_no) FILTER (WHERE NOT stays_open) AS closing_line"),
             F.expr("max(line_no) FILTER (WHERE opens = stays_open) AS settling_line"),
@@ -86,15 +76,15 @@ def _with_home(lines: DataFrame) -> DataFrame:
         .withColumn("opens", F.expr("coalesce(settles_open, false) <> flipped"))
         .withColumn("stays_open", F.expr("coalesce(settles_open, true) <> flipped"))
     )
-    earlier = _earlier(Window.partitionBy("uri").orderBy("block"))
+    earlier = _earlier(Window.partitionBy("file_path").orderBy("block"))
     last_with_record = F.expr("max(if(inside AND closing_line IS NULL, NULL, block))")
     continued = materialize(
         _with_quote_state(blocks, earlier)
         .withColumn("began", last_with_record.over(earlier))
         .where("inside")
-        .selectExpr("struct(uri, block) AS block_id", "began", "closing_line")
+        .selectExpr("struct(file_path, block) AS block_id", "began", "closing_line")
     )
-    lines = lines.selectExpr("*", "struct(uri, block) AS block_id")
+    lines = lines.selectExpr("*", "struct(file_path, block) AS block_id")
     return lookup_join(lines, continued, "block_id", "left", spread_by="line_no").withColumn(
         "home", F.expr("coalesce(if(line_no > closing_line, NULL, began), block)")
     )
@@ -102,7 +92,7 @@ def _with_home(lines: DataFrame) -> DataFrame:
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
     """Add ``place``: the number of the line's record in its home, 0 for leading blank lines."""
-    in_home = Window.partitionBy("uri", "home").orderBy("split_start", "line_no")
+    in_home = Window.partitionBy("file_path", "home").orderBy("split_start", "line_no")
     starts = F.expr("count_if(NOT inside AND NOT skipped)")
     return (
         _with_quote_state(lines, _earlier(in_home))
@@ -112,17 +102,16 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
 
 
 def _home_index(lines: DataFrame) -> DataFrame:
-    """Per home: the file's ``path`` and ``header_text``, and its number of ``earlier`` records."""
-    in_file = Window.partitionBy("uri")
+    """Per home: the file's ``header_text``, and its number of ``earlier`` records."""
+    in_file = Window.partitionBy("file_path")
     in_order = in_file.orderBy("home")
-    homes = lines.groupBy("uri", "home").agg(
+    homes = lines.groupBy("file_path", "home").agg(
         F.max("place").alias("records"), _joined("NOT skipped AND place = 1").alias("first_text")
     )
     is_blank_file = F.sum("records").over(in_file) == 0
     return homes.select(
-        "uri",
+        "file_path",
         "home",
-        F.expr("url_decode(replace(uri, '+', '%2B')) AS path"),
         F.expr("min_by(first_text, if(records > 0, home, NULL))").over(in_file).alias("header_text"),
         (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
         (is_blank_file & (F.row_number().over(in_order) == 1)).alias("begins_blank_file"),

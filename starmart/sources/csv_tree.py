@@ -1,15 +1,16 @@
 """Exploring a folder tree of CSV files as tables named after the files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from starmart.functions.text import null_if_missing
 from starmart.schemas import BIGINT, BOOLEAN, DOUBLE, LOOKUP_SOURCES, SOURCES, TEXT
-from starmart.sources.csv_records import find_files, read_records, spark_literals, typed_columns
+from starmart.sources.csv_records import find_files, read_records, spark_literals, text_under, typed_columns
 
 # The types that a column can be found to have, narrowest first, with the text that each accepts.
 INFERRED_TYPES = {
@@ -32,19 +33,35 @@ class CsvTree:
     add up. Case matters throughout. Records with more fields than their header belong to no table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str = "*.csv"):
+    def __init__(self, spark: SparkSession, root: str, pattern: str | Sequence[str] = "*.csv"):
         self.records = read_records(find_files(spark, root, pattern), root)
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table under its name, with inferred column types."""
-        return {name: self.table(name) for name in self._inferred_schemas}
+        return {name: self.table(name) for name in self._inferred_types}
+
+    def register_views(self) -> dict[str, str]:
+        """Make each table available to SQL as a temporary view, and return the views' names by table.
+
+        Names that differ only in case are told apart as the columns of a ``table`` are.
+        """
+        views = _distinct_names(self._inferred_types)
+        for name, view in views.items():
+            self.table(name).createOrReplaceTempView("`" + view.replace("`", "``") + "`")
+        return views
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """One table, with the columns of ``schema`` or else with all its columns, inferred."""
+        """One table, with the columns of ``schema`` or else with all its columns, inferred.
+
+        Spark ignores case in names. Of columns that differ only in case, the one with the most values
+        keeps its name, and the others get ``_2``, ``_3`` and so on.
+        """
         records = self.records.where("status = 'accepted'").where(F.col("table_name") == name)
-        if schema is None:
-            return records.select(typed_columns(self._inferred_schemas[name], spark_literals))
-        return records.select(typed_columns(schema))
+        if schema is not None:
+            return records.select(typed_columns(schema))
+        types = self._inferred_types[name]
+        names = sorted(_distinct_names(types).items())
+        return records.select([spark_literals(text_under(own), types[own]).alias(new) for own, new in names])
 
     def summary(self) -> DataFrame:
         """Per table: its files, its accepted and rejected records, and its column names."""
@@ -61,7 +78,7 @@ class CsvTree:
         )
 
     def rejected(self) -> DataFrame:
-        """The records that have more fields than their header, as they were written."""
+        """The records that have more fields than their header or an unclosed quote, as they were written."""
         return self.records.where("status = 'rejected'").selectExpr(
             "file_path",
             "record_no",
@@ -107,12 +124,24 @@ class CsvTree:
         )
 
     @cached_property
-    def _inferred_schemas(self) -> dict[str, StructType]:
-        schemas: dict[str, StructType] = {}
-        for table_name, column_name, inferred, _ in sorted(self.column_types().collect()):
-            kind, _ = INFERRED_TYPES.get(inferred, (TEXT, None))
-            schemas.setdefault(table_name, StructType()).add(StructField(column_name, kind))
-        return schemas
+    def _inferred_types(self) -> dict[str, dict[str, DataType]]:
+        """The type of each column of each table, those with the most values first."""
+        tables: dict[str, dict[str, DataType]] = {}
+        columns = sorted(self.column_types().collect(), key=lambda column: (-column.filled_values, column))
+        for table_name, column_name, inferred, _ in columns:
+            tables.setdefault(table_name, {})[column_name], _ = INFERRED_TYPES.get(inferred, (TEXT, None))
+        return tables
+
+
+def _distinct_names(names: Collection[str]) -> dict[str, str]:
+    """A name for each of ``names`` that is not empty, and unique even if case is ignored."""
+    given, taken, chosen = {name.lower() for name in names}, {""}, {}
+    for name in names:
+        numbered = (f"{name}_{number}" for number in count(2))
+        options = chain([name], (option for option in numbered if option.lower() not in given))
+        chosen[name] = next(option for option in options if option.lower() not in taken)
+        taken.add(chosen[name].lower())
+    return chosen
 
 
 def _name_list(names: Column) -> Column:

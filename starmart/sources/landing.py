@@ -1,5 +1,7 @@
 """Extracting the three sources of a load from a folder of CSV files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,11 +12,11 @@ from starmart.schemas import BIGINT, SOURCES, TEXT, Batch, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import write_csv
 from starmart.sources.csv_records import StagedRecords, find_files, read_records, spark_literals
-from starmart.storage import materialize
+from starmart.storage import exists, materialize
 
 POSTING_FILES = "postings.csv"
-LOOKUP_FILES = "{company_industries,companies}.csv"
-SOURCE_FILES = "{postings,company_industries,companies}.csv"
+SOURCE_FILES = tuple(f"{name}.csv" for name in SOURCES)
+SOURCE_COLUMNS = schema_of(*SOURCES.values())
 # A position in a feed is the rank of the file followed by this many bits for the record number.
 RECORD_NUMBER_BITS = 38
 # Keeps a delivered file small enough to be parsed where it is read.
@@ -34,20 +36,20 @@ def extract_tree(spark: SparkSession, root: str, staging: str) -> Batch:
     are parsed once, into the new folder ``staging``, where ``StagedRecords`` also finds the records
     that were set aside for having surplus fields.
     """
-    return extract_files(find_files(spark, root, SOURCE_FILES), root, staging)
+    records = read_records(find_files(spark, root, SOURCE_FILES), root)
+    return staged_batch(dict.fromkeys(SOURCES, StagedRecords.write(records, SOURCE_COLUMNS, staging)), root)
 
 
-def extract_files(found: DataFrame, root: str, staging: str) -> Batch:
-    """As ``extract_tree``, for source files that ``find_files`` has found."""
-    staged = StagedRecords.write(read_records(found, root), schema_of(*SOURCES.values()), staging)
-    # One task ranks the names of the files, a list that Spark holds anyway to plan their scan.
+def staged_batch(staged: Mapping[str, StagedRecords], root: str) -> Batch:
+    """The batch of files below ``root`` that are staged already, given for each source."""
+    # One task ranks the names of the files, which are few beside their records.
     rank = F.row_number().over(Window.orderBy("file_path"))
-    files = materialize(_source_files(staged).withColumn("file_rank", rank), f"{staging}/files")
+    files = materialize(_source_files(staged).withColumn("file_rank", rank))
     _require_sources(files, root)
     ranks = files.select("file_path", "file_rank")
 
     def in_path_order(name: str, schema: StructType) -> DataFrame:
-        ranked = lookup_join(staged.accepted(name, schema), ranks, "file_path", spread_by="record_no")
+        ranked = lookup_join(staged[name].accepted(name, schema), ranks, "file_path", spread_by="record_no")
         row_seq = f"shiftleft(bigint(file_rank), {RECORD_NUMBER_BITS}) + record_no AS row_seq"
         return ranked.selectExpr(row_seq, *schema.fieldNames())
 
@@ -59,13 +61,17 @@ def extract_delivery(spark: SparkSession, root: str, staging: str) -> Batch:
 
     Every record brings its own ``row_seq``, so it does not matter how the records are spread over
     the files, nor in which order a file has its columns. ``staging`` is as in ``extract_tree``.
+    A delivery that Spark is still writing, or failed to write, is refused.
     """
-    records = read_records(find_files(spark, root, "*.csv"), root)
+    files = find_files(spark, root, "*.csv")
+    if any(exists(spark, f"{root}/{name}/_temporary") for name in SOURCES):
+        raise MissingSourceError(f"the delivery below {root} is not completely written")
+    records = read_records(files, root)
     records = records.withColumn("table_name", F.regexp_replace("file_path", r"(\.csv)?(/.*)?\z", ""))
     schemas = {name: schema_of(schema, row_seq=BIGINT) for name, schema in SOURCES.items()}
     schemas["postings"] = schema_of(schemas["postings"], views=TEXT, applies=TEXT)
     staged = StagedRecords.write(records, schema_of(*schemas.values()), staging, spark_literals)
-    _require_sources(_source_files(staged), root, "row_seq")
+    _require_sources(_source_files(dict.fromkeys(SOURCES, staged)), root, "row_seq")
 
     def positioned(name: str) -> DataFrame:
         row_seq = F.coalesce("row_seq", F.raise_error(f"a record of {name} has no row_seq"))
@@ -83,8 +89,8 @@ def deliver(batch: Batch, root: str) -> None:
     map_concurrently(batch.postings.sparkSession, write, SOURCES)
 
 
-def _source_files(staged: StagedRecords) -> DataFrame:
-    return stack(staged.headers(name).withColumn("source", F.lit(name)) for name in SOURCES)
+def _source_files(staged: Mapping[str, StagedRecords]) -> DataFrame:
+    return stack(staged[name].headers(name).withColumn("source", F.lit(name)) for name in SOURCES)
 
 
 def _require_sources(files: DataFrame, root: str, *always_required: str) -> None:

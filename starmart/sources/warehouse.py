@@ -20,7 +20,7 @@ from starmart.schemas import (
     Table,
 )
 from starmart.session import map_concurrently
-from starmart.storage import VersionedFolder, child_names, exists, read_parquet
+from starmart.storage import VersionedFolder, child_names, exists, read_parquet, stream_parquet
 
 LOAD_PREFIX = "load_no="
 
@@ -127,8 +127,7 @@ class Warehouse(StoredTables):
 
     def stream(self, table: Table) -> DataFrame:
         """The table's rows as they are appended. After a ``replace``, start the stream afresh."""
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.parquet(self.path(table), recursiveFileLookup=True)
+        return stream_parquet(self.spark, table.schema, self.path(table))
 
 
 def _load_folder(version: str, load_no: int) -> str:

@@ -1,21 +1,23 @@
 """Loading files as they arrive, each exactly once."""
 
 from collections.abc import Callable
-from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.shaping import stack
-from starmart.plans.load import extract_and_load, load_drops
-from starmart.schemas import BIGINT, DATE, POSTINGS, TEXT, Batch, schema_of
-from starmart.sources.csv_records import StagedRecords, find_files, read_records, watch_files
-from starmart.sources.landing import LOOKUP_FILES, POSTING_FILES, extract_files
+from starmart.plans.load import keep_rejects, load_batch, load_drops
+from starmart.schemas import BIGINT, DATE, LOOKUP_SOURCES, POSTINGS, SOURCES, TEXT, Batch, schema_of
+from starmart.sources.csv_records import StagedRecords, find_files, read_records
+from starmart.sources.landing import POSTING_FILES, SOURCE_COLUMNS, SOURCE_FILES, staged_batch
 from starmart.sources.warehouse import Warehouse
-from starmart.storage import VersionedFolder, read_parquet
-from starmart.streaming.sinks import BATCH_SUFFIX, start_stream
+from starmart.storage import VersionedFolder, materialize, read_parquet, stream_parquet
+from starmart.streaming.sinks import start_polling, start_stream
 
+# An empty version with this suffix records that all versions before it are in the warehouse.
+LOADED_SUFFIX = "-loaded"
 DROP = schema_of(POSTINGS, views=TEXT, applies=TEXT, row_seq=BIGINT, drop_date=DATE)
 LEDGER = schema_of(
     file_path=TEXT,
@@ -40,7 +42,7 @@ def load_arriving_drops(
     stored, a drop that is delivered or replayed a second time adds nothing.
     """
     warehouse.create_tables()
-    drops = warehouse.spark.readStream.schema(DROP).parquet(inbox, recursiveFileLookup=True)
+    drops = stream_parquet(warehouse.spark, DROP, inbox)
 
     def load(postings: DataFrame, _batch_id: int) -> None:
         load_drops(Batch(postings, company_industries(), companies()), warehouse)
@@ -51,25 +53,44 @@ def load_arriving_drops(
 def load_arriving_files(
     landing_root: str, warehouse: Warehouse, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """The daily job, reading only the posting files that are new since the checkpoint in ``folder``.
+    """The daily job, parsing only the files that earlier runs have not staged in ``folder``.
 
-    All lookup files are read for each load, wherever they lie and whenever they came.
+    A load takes the new postings with the lookups of all days so far. Postings that come before the first
+    file of a lookup wait for it.
     """
     warehouse.create_tables()
+    spark, arrivals = warehouse.spark, VersionedFolder(warehouse.spark, folder)
 
-    def load(posting_files: DataFrame, _batch_id: int) -> None:
-        if not posting_files.isEmpty():
-            files = find_files(warehouse.spark, landing_root, LOOKUP_FILES).union(posting_files)
-            extract_and_load(partial(extract_files, files, landing_root), warehouse)
+    def load() -> None:
+        known = stack(StagedRecords(spark, *arrivals.versions()).headers(name) for name in SOURCES)
+        if (files := _unseen(find_files(spark, landing_root, SOURCE_FILES), known)) is not None:
+            with arrivals.publish() as version:
+                StagedRecords.write(read_records(files, landing_root), SOURCE_COLUMNS, version)
 
-    return start_stream(watch_files(warehouse.spark, landing_root, POSTING_FILES), folder, load, every)
+        versions = list(arrivals.versions())
+        waiting = StagedRecords(spark, *takewhile(lambda name: not name.endswith(LOADED_SUFFIX), versions))
+        sources = dict.fromkeys(LOOKUP_SOURCES, StagedRecords(spark, *versions)) | {"postings": waiting}
+        if waiting.folders:
+            keep_rejects(waiting, warehouse)
+        if all(staged.headers(name).inputFiles() for name, staged in sources.items()):
+            load_batch(staged_batch(sources, landing_root), warehouse)
+            with arrivals.publish(LOADED_SUFFIX):
+                pass
+
+    return start_polling(spark, folder, load, every)
+
+
+def _unseen(files: DataFrame, known: DataFrame) -> DataFrame | None:
+    """The files whose path is not known yet; None if there are none."""
+    unseen = materialize(files.join(known, "file_path", "left_anti"))
+    return None if unseen.isEmpty() else unseen
 
 
 class PostingFileIngest:
     """Takes each ``postings.csv`` of a landing folder into a staging table, and keeps a ledger.
 
     A micro-batch publishes its records, its rejects and its ledger rows together, as one more
-    version of ``folder``. The tables are the sum of all versions.
+    version of ``folder``. The tables are the sum of all versions, and the ledger decides what is new.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -79,17 +100,15 @@ class PostingFileIngest:
     def start(self, landing_root: str, every: str | None = None) -> StreamingQuery:
         """Take in the files that earlier runs have not seen."""
 
-        def take_in(files: DataFrame, batch_id: int) -> None:
-            suffix = f"{BATCH_SUFFIX}{batch_id}"
-            if (self._folder.current() or "").endswith(suffix):
-                return
-            with self._folder.publish(suffix) as version:
-                records = read_records(files, landing_root)
-                staged = StagedRecords.write(records, POSTINGS, f"{version}/records")
-                _ledger_rows(staged).write.parquet(f"{version}/ledger")
-
-        files = watch_files(self.spark, landing_root, POSTING_FILES)
-        return start_stream(files, self._folder.root, take_in, every)
+        def take_in() -> None:
+            files = _unseen(find_files(self.spark, landing_root, POSTING_FILES), self.ledger())
+            if files is not None:
+                with self._folder.publish() as version:
+                    records = read_records(files, landing_root)
+                    staged = StagedRecords.write(records, POSTINGS, f"{version}/records")
+                    _ledger_rows(staged).write.parquet(f"{version}/ledger")
+
+        return start_polling(self.spark, self._folder.root, take_in, every)
 
     def staged(self) -> StagedRecords:
         """The accepted and the rejected records of all files so far, under the name ``postings``."""

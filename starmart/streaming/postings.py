@@ -1,7 +1,7 @@
 """Following raw postings as they arrive.
 
 Both jobs keep one small state row per job and never expire it, because a job can be delivered again
-at any time. On a cluster, use the RocksDB state store for them.
+at any time. ``build_session`` selects the RocksDB state store, which keeps that state off the heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import epoch_date
 from starmart.functions.numbers import is_set, to_integer
 from starmart.schemas import BIGINT, DATE, schema_of
-from starmart.storage import PartitionedTable, materialize
-from starmart.streaming.sinks import LiveTable, start_stream
+from starmart.streaming.sinks import LiveTable, UpsertTable, start_stream
 
 LATE_AFTER_DAYS = 7
 LISTING_COLUMNS = ("company_id", "listed_time", "drop_date", "remote_allowed")
@@ -23,7 +22,6 @@ JOB_COUNTS = schema_of(
     latest_applies=BIGINT,
     latest_drop_date=DATE,
     views_gained=BIGINT,
-    first_seen=DATE,
 )
 
 
@@ -60,22 +58,20 @@ def live_daily_listings(postings: DataFrame, folder: str, every: str | None = No
     return start_stream(jobs, folder, add_new_jobs, every, "update")
 
 
-def job_counts_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def job_counts_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that ``live_job_counts`` keeps in ``folder``."""
-    return PartitionedTable(spark, folder, JOB_COUNTS, "first_seen")
+    return UpsertTable(spark, folder, JOB_COUNTS, key="job_id", revision="readings")
 
 
 def live_job_counts(postings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per job with its latest counts and the views gained since its first reading.
 
-    A reading is a posting whose views can be read; ``row_seq`` orders them, not their arrival. The
-    table is split by the day on which a job was first seen. New readings mostly concern recent
-    jobs, and only the days that they touch are rewritten.
+    A reading is a posting whose views can be read; ``row_seq`` orders them, not their arrival. A
+    micro-batch writes only the jobs that it has readings of.
     """
     counts = (
         postings.withColumns({name: to_integer(name) for name in ("views", "applies")})
         .dropna(subset=["job_id", "views"])
-        .withColumn("today", F.current_date())
         .groupBy("job_id")
         .agg(
             F.expr("count(*) AS readings"),
@@ -83,15 +79,7 @@ def live_job_counts(postings: DataFrame, folder: str, every: str | None = None)
             F.expr("max_by(applies, row_seq) AS latest_applies"),
             F.expr("max_by(drop_date, row_seq) AS latest_drop_date"),
             F.expr("max_by(views, row_seq) - min_by(views, row_seq) AS views_gained"),
-            F.expr("min(today) AS first_seen"),
         )
     )
     table = job_counts_table(postings.sparkSession, folder)
-
-    def upsert(touched: DataFrame, _batch_id: int) -> None:
-        touched = materialize(touched)
-        if days := [row[0] for row in touched.select("first_seen").distinct().collect()]:
-            stored = table.read().where(F.col("first_seen").isin(days))
-            table.replace_partitions(stored.join(touched, "job_id", "left_anti").unionByName(touched))
-
-    return start_stream(counts, folder, upsert, every, "update")
+    return start_stream(counts, folder, lambda touched, _batch_id: table.upsert(touched), every, "update")

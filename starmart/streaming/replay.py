@@ -3,26 +3,30 @@
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import ColumnOrName, as_column
 from starmart.functions.dates import seconds_since_epoch
 from starmart.operators.joins import estimated_bytes
-from starmart.session import batched_listing, capped_setting
+from starmart.session import capped_setting
 from starmart.sources.archive import unpack_files
-from starmart.storage import scratch_folder
+from starmart.storage import scratch_folder, stream_parquet
 
 ARRIVALS = 3
 BYTES_PER_PARTITION = 16 * 1024 * 1024
 
 
 def cut_into_arrivals(rows: DataFrame, order: ColumnOrName, count: int) -> Iterator[DataFrame]:
-    """The rows in up to ``count`` parts of similar size, by the ascending number ``order``."""
+    """The rows in up to ``count`` parts, which divide the range of the integer ``order`` evenly.
+
+    Part ``n`` ends at ``lowest + (highest - lowest) * n // count`` and includes that value.
+    """
     order = as_column(order)
-    shares = [part / count for part in range(1, count)]
-    for bound in sorted(set(rows.select(order.alias("order")).approxQuantile("order", shares, 0.05))):
-        yield rows.where(order <= int(bound))
-        rows = rows.where(order > int(bound))
+    lowest, highest = (value or 0 for value in rows.select(F.min(order), F.max(order)).first())
+    for bound in sorted({lowest + (highest - lowest) * part // count for part in range(1, count)}):
+        yield rows.where(order <= bound)
+        rows = rows.where(order > bound)
     yield rows
 
 
@@ -45,7 +49,7 @@ def replay(
     for arrival in cut_into_arrivals(rows, order, arrivals):
         arrival.write.mode("append").parquet(inbox)
         with capped_setting(spark, "spark.sql.shuffle.partitions", partitions):
-            start_job(spark.readStream.schema(rows.schema).parquet(inbox), folder).awaitTermination()
+            start_job(stream_parquet(spark, rows.schema, inbox), folder).awaitTermination()
     return folder
 
 
@@ -55,5 +59,4 @@ def replay_files(
     """Unpack archived files below ``root`` in the order of ``arrived_at``, running a job in between."""
     for arrival in cut_into_arrivals(archive, seconds_since_epoch("arrived_at"), arrivals):
         unpack_files(arrival, root)
-        with batched_listing(archive.sparkSession):
-            start_job().awaitTermination()
+        start_job().awaitTermination()

@@ -1,16 +1,21 @@
-"""Starting a stream, and the summary tables that streams keep current."""
+"""Starting a stream, and the tables that streams keep current."""
 
 from collections.abc import Callable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from starmart.operators.dedup import last_per_key
+from starmart.operators.joins import estimated_bytes
 from starmart.storage import VersionedFolder, read_parquet, scratch_scope
 
 BATCH_SUFFIX = "-batch"
 # Older versions stay a little longer for readers that are still at them.
 KEPT_VERSIONS = 5
+BASE_SUFFIX = "-base"
+MAX_DELTAS = 200
 
 
 def start_stream(
@@ -36,6 +41,58 @@ def start_stream(
     )
 
 
+def start_polling(
+    spark: SparkSession, folder: str, catch_up: Callable[[], None], every: str | None
+) -> StreamingQuery:
+    """A stream whose micro-batches call ``catch_up``, which finds what is new by its own records.
+
+    This serves folders that Spark's file source would not read whole, because of their names.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_stream(ticks, folder, lambda _tick, _batch_id: catch_up(), every)
+
+
+class UpsertTable:
+    """A large Parquet table with one current row per ``key``: the one with the highest ``revision``.
+
+    An upsert writes only the rows that it changes, as a delta. The deltas are merged into a new base once
+    they are as large as the base, or too many, so the work per changed row stays bounded.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, revision: str):
+        self.schema, self.key, self.revision = schema, key, revision
+        self._folder = VersionedFolder(spark, folder)
+
+    def read(self) -> DataFrame:
+        base, deltas = self._live_versions()
+        rows = self._rows(base + deltas)
+        return last_per_key(rows, [self.key], self.revision) if deltas else rows
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace ``rows``, which have each key once. Doing so twice changes nothing."""
+        self._publish(rows, "" if self._folder.current() else BASE_SUFFIX)
+        base, deltas = self._live_versions()
+        base_bytes, delta_bytes = (estimated_bytes(self._rows(versions)) for versions in (base, deltas))
+        if len(deltas) > MAX_DELTAS or delta_bytes > base_bytes:
+            self._folder.discard_own_versions(keep=base + deltas)
+            self._publish(self.read(), BASE_SUFFIX)
+
+    def _publish(self, rows: DataFrame, suffix: str) -> None:
+        with self._folder.publish(suffix) as version:
+            rows.select(self.schema.names).write.parquet(version)
+
+    def _rows(self, versions: list[str]) -> DataFrame:
+        return read_parquet(self._folder.spark, self.schema, *versions)
+
+    def _live_versions(self) -> tuple[list[str], list[str]]:
+        deltas = []
+        for version in self._folder.versions():
+            if version.endswith(BASE_SUFFIX):
+                return [version], deltas
+            deltas.append(version)
+        return [], deltas
+
+
 class LiveTable:
     """A small Parquet table that a stream replaces after each micro-batch. ``read_table`` reads it."""
 

@@ -26,6 +26,8 @@ AWKWARD_FILES = {
     "breaks.csv": '"two\nlines",b\r\n"1\r\n\r\n2\n",x\r\n\r\n"\n","\n"\r\nlast,"no end"',
     "a b+%20[1]/ragged.csv": "\n\na,b\n1\n1,2,\n,\n \n",
     "header only.csv": "a,b",
+    "_resent/.late/_x.csv": "a\n" + "1\n" * 150,
+    ".x.csv": "a\n2\n",
     "long field.csv": 'a,b\n1,"' + "line\n" * 200 + '"\n2,"' + '""' * 5_000 + '"\n',
     "unclosed.csv": 'a,b\n1,"never\nclosed,2',
 }
@@ -45,7 +47,7 @@ def parsed_by_python(files: dict[str, str]) -> list[tuple]:
 
 
 def parsed_by_spark(spark, root: str, max_whole_bytes: int):
-    records = read_records(find_files(spark, root, "*.csv", max_whole_bytes), root)
+    records = read_records(find_files(spark, root, "*.csv"), root, max_whole_bytes)
     return records.select("file_path", "record_no", "header", "fields")
 
 
@@ -65,6 +67,27 @@ def test_records_are_those_of_the_standard_library(spark, tmp_path, max_whole_by
     assert_rows(parsed_by_spark(spark, root, max_whole_bytes), parsed_by_python(files))
 
 
+def test_a_wide_tree_is_listed_whole(spark, tmp_path):
+    files = {f"{start}{day}/_in/t.csv": "a\n1\n" for day in range(60) for start in ("", "_", ".")}
+    found = find_files(spark, write_tree(tmp_path, files | {"t.csv": "a\n1\n", "u.csv": "a"}), "t.csv")
+    assert_rows(found, [(path, 4) for path in [*files, "t.csv"]])
+
+
+def test_a_record_with_an_unclosed_quote_is_set_aside(spark, tmp_path):
+    tree = CsvTree(spark, write_tree(tmp_path, {"t.csv": 'a,b\n1,"x"""\n2,"open\n3,4\n'}))
+    assert_rows(tree.rejected().select("record_no", "record_text"), [(2, '2,"open\n3,4')])
+
+
+def test_names_that_differ_only_in_case_stay_usable(spark, tmp_path):
+    files = {"a/t.csv": "id,flag\n1,1\n2,0\n", "b/t.csv": "id,Flag,a.b\n3,1,x\n", "T.csv": "id\n4\n"}
+    session = spark.newSession()
+    tree = CsvTree(session, write_tree(tmp_path / "in", files | {"t.old.csv": "id\n5\n"}))
+    assert tree.register_views() == {"t": "t", "T": "T_2", "t.old": "t.old"}
+    assert_rows(session.sql("SELECT id, flag, Flag_2 FROM t"), [(1, 1, None), (2, 0, None), (3, None, 1)])
+    assert_rows(session.sql("SELECT * FROM T_2 UNION ALL SELECT * FROM `t.old`"), [(4,), (5,)])
+    tree.tables()["t"].write.parquet(str(tmp_path / "out"))
+
+
 def test_blank_files_count_and_empty_ones_do_not(spark, tmp_path, max_whole_bytes):
     files = {
         "blank.csv": "\n\r\n" * 150,
@@ -137,6 +160,17 @@ def test_exporting_again_replaces_the_export(spark, tmp_path):
     export_csv(frame(spark, columns, (None, 1.0), (None, 2.0)), str(tmp_path))
     export_csv(frame(spark, columns, newer), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path), frame(spark, columns).schema), [newer])
+    with pytest.raises(Exception, match="broken"):
+        export_csv(spark.range(1).selectExpr("string(raise_error('broken')) AS pay"), str(tmp_path))
+    for recursive in (False, True):
+        assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive).count() == 1
+
+
+def test_an_export_refuses_a_folder_with_foreign_files(spark, tmp_path):
+    before = files_below(write_tree(tmp_path, {"part-00000.csv": "not ours"}))
+    with pytest.raises(FileExistsError, match="part-00000.csv"):
+        export_csv(spark.range(1), str(tmp_path))
+    assert files_below(tmp_path) == before
 
 
 def test_an_export_is_read_by_header_name(spark, tmp_path):

@@ -10,6 +10,7 @@ from starmart.plans.audit import load_monitor
 from starmart.plans.load import NO_GROWTH, REJECTED_RECORDS, run_daily_load
 from starmart.plans.reports import run_reports
 from starmart.plans.snapshot import export_snapshot, fact_snapshot, read_snapshot
+from starmart.queries.reports import warehouse_adhoc_sql
 from starmart.schemas import DIM_COMPANY, ETL_LOG
 from starmart.sources.landing import MissingSourceError, extract_delivery
 from starmart.sources.warehouse import Warehouse, WarehouseError
@@ -97,11 +98,19 @@ def test_dashboard_charts(spark, loaded, tmp_path):
 def test_loosely_typed_sql_runs_without_changing_the_session(spark, loaded):
     statement = """SELECT job_id, d.Month, applies / views FROM FactJobPostings
                    JOIN DimDates d USING (date_id) WHERE remote_allowed = TRUE"""
-    result = warehouse_sql(spark, loaded.root, statement, lenient=True)
+    result = warehouse_adhoc_sql(spark, loaded.root, statement)
     assert_rows(result, [(101, 4, 0.25), (104, 4, None), (107, 7, 0.5)])
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_user_sql_sees_each_column_once(spark, loaded):
+    def columns(table: str) -> str:
+        return " ".join(warehouse_adhoc_sql(spark, loaded.root, f"SELECT * FROM {table}").columns)
+
+    assert columns("DimDates") == "date_id listed_time Time Date Month Quarter Year"
+    assert columns("ETLLog") == "id timestamp table_name action description"
+
+
 def test_a_warehouse_that_cannot_be_opened_is_reported(spark, loaded, tmp_path):
     with pytest.raises(WarehouseError, match="no such folder"):
         run_reports(spark, f"{tmp_path}/absent")
@@ -130,7 +139,7 @@ def test_a_delivery_is_ordered_by_its_own_positions(spark, tmp_path, warehouse):
     long_id = 1234567890123456789
     files = {
         "postings/a.csv": f"row_seq,job_id,company_id,views\n9,{long_id},1,later\n",
-        "postings/b.csv": f"views,listed_time,company_id,job_id,row_seq\n8.5,1.7E12,1,{long_id},-4\n",
+        "postings/b.csv": f"views,listed_time,company_id,job_id,row_seq\n8.5,1.7E12,1.0,{long_id}.0,-4\n",
         "company_industries.csv": "row_seq,company_id,industry\n2,1,Second\n1,1,First\n",
         "companies/a.csv": "company_size,company_id,row_seq\nNone,1,1\n",
     }

@@ -97,7 +97,7 @@ def test_a_strict_load_without_conflicts_is_accepted(spark, tmp_path):
 
 
 def test_later_loads_add_only_what_is_new(spark, warehouse):
-    load.load_batch(jobs(spark, (1, 1), (1, 1)), warehouse)
+    load.load_batch(jobs(spark, (1, 1), (1, 1)), warehouse, initial=True)
     before = files_below(warehouse.root)
     assert load.load_batch(jobs(spark, (1, 5), (None, 6), (7, None)), warehouse) == load.NO_GROWTH
     assert files_below(warehouse.root) == before
@@ -156,3 +156,9 @@ def test_a_restarted_load_equals_an_uninterrupted_one_but_for_its_keys(spark, da
         new_keys = rows_of(restarted.select([key]))
         assert len(set(new_keys)) == len(new_keys)
         assert new_keys[0] > duckdb_over(data_dir).sql(stored).fetchall()[0]
+
+
+@pytest.mark.parametrize(("initial", "dimension_rows"), [(False, 1), (True, 3)])
+def test_the_caller_and_not_an_empty_fact_makes_a_load_initial(spark, warehouse, initial, dimension_rows):
+    growth = load.load_batch(jobs(spark, (1, 1), (1, 1), (2, None)), warehouse, initial=initial)
+    assert [growth[table.name] for table in STAR_TABLES] == [1, 1, dimension_rows, dimension_rows]

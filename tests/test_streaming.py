@@ -6,18 +6,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.functions.dates import seconds_since_epoch
-from starmart.plans.load import load_batch
+from starmart.plans.load import REJECTED_RECORDS, load_batch
 from starmart.plans.snapshot import fact_snapshot
 from starmart.queries.shared_sql import CSV_SOURCES, RAW_SOURCES, STAR
 from starmart.queries.streams import incremental_landing_load, incremental_load
 from starmart.schemas import DIM_COMPANY, ETL_LOG, FACT, POSTINGS
-from starmart.sources.dataset import RAW_POSTINGS, Dataset
-from starmart.storage import PartitionedTable, read_table
+from starmart.sources.dataset import RAW_POSTINGS
+from starmart.sources.landing import SOURCE_FILES
+from starmart.storage import read_table
 from starmart.streaming import loads, monitor, postings, reports
-from starmart.streaming.replay import cut_into_arrivals
-from starmart.streaming.sinks import KEPT_VERSIONS, LiveTable
-from tests.builders import SMALL_LANDING, batch_of, files_below, frame, table, write_tree
+from starmart.streaming.sinks import KEPT_VERSIONS, LiveTable, UpsertTable
+from tests.builders import SMALL_LANDING, batch_of, files_below, frame, table, unreadable, write_tree
 from tests.compare import assert_rows, duckdb_over
 
 
@@ -112,14 +111,55 @@ def test_new_posting_files_are_loaded_with_the_lookups_of_earlier_days(spark, tm
     assert_rows(jobs.where("job_id IN (101, 200)"), [(101, "Software"), (200, "Mining")])
 
 
-def test_files_loaded_as_they_arrive_equal_one_daily_run_per_arrival(spark, data_dir):
-    files = Dataset(spark, data_dir).landing_files()
-    holds_postings = "file_path RLIKE '(^|/)postings[.]csv$'"
+def test_a_drop_with_an_old_file_time_is_loaded_once(spark, tmp_path, warehouse):
+    for job_id in (1, 2, 3):
+        batch = batch_of(spark, [{"job_id": job_id, "company_id": 1, "drop_date": date(2024, 3, job_id)}])
+        batch.postings.write.parquet(f"{tmp_path}/inbox/{job_id}")
+        for path in files_below(tmp_path / "inbox/2"):
+            os.utime(path, (1e9, 1e9))
+        lookups = (lambda: batch.company_industries), (lambda: batch.companies)
+        state = f"{tmp_path}/state"
+        loads.load_arriving_drops(*lookups, warehouse, f"{tmp_path}/inbox", state).awaitTermination()
+    assert_rows(warehouse.read(FACT).select("job_id"), [(1,), (2,), (3,)])
+
+
+def test_early_postings_wait_rejects_add_up_and_no_file_is_parsed_twice(
+    spark, tmp_path, warehouse, fail_once_after
+):
+    def deliver_and_load(files: dict[str, str]) -> None:
+        with unreadable(files_below(tmp_path / "landing")):
+            landing = write_tree(tmp_path / "landing", files)
+            loads.load_arriving_files(landing, warehouse, f"{tmp_path}/state").awaitTermination()
+
+    deliver_and_load({"_resent/postings.csv": "job_id,company_id\n1,1\n2,1,surplus\n"})
+    assert warehouse.last_load_no() == 0
+    fail_once_after(loads, "keep_rejects")
+    with pytest.raises(StreamingQueryException):
+        deliver_and_load({path: text for path, text in SMALL_LANDING.items() if "lookups" in path})
+    deliver_and_load({".late/postings.csv": "job_id,company_id\n3,9\n"})
+    jobs = fact_snapshot(warehouse.star()).select("job_id", "industry")
+    assert_rows(jobs, [(1, "Software"), (3, "Mining")])
+    rejected = read_table(spark, f"{warehouse.root}/{REJECTED_RECORDS}")
+    assert_rows(rejected, [("_resent/postings.csv", 2, "2,1,surplus")])
+
+
+@pytest.mark.parametrize(
+    ("data_dir", "runs"), [("sample_dir", 3), ("odd_dir", 2), ("odd_dir", 1)], indirect=["data_dir"]
+)
+def test_files_loaded_as_they_arrive_equal_one_daily_run_per_period(spark, data_dir, runs):
     database, jobs, companies = duckdb_over(data_dir), {}, {}
-    for arrival in cut_into_arrivals(files.where(holds_postings), seconds_since_epoch("arrived_at"), 2):
-        database.register("landing_files", arrival.union(files.where(f"NOT {holds_postings}")).toArrow())
-        load_by_hand(database, CSV_SOURCES, jobs, companies)
-    assert_loaded(incremental_landing_load(spark, data_dir), jobs, companies)
+    database.sql(
+        """CREATE TABLE files AS SELECT *, floor(epoch(arrived_at))::BIGINT AS arrival,
+                  split_part(file_path, '/', -1) AS name FROM landing_files"""
+    )
+    [(first, last)] = database.sql("SELECT min(arrival), max(arrival) FROM files").fetchall()
+    for run in range(1, runs + 1):
+        arrived = f"FROM files WHERE file_text <> '' AND arrival <= {first + (last - first) * run // runs}"
+        if {*SOURCE_FILES} <= {name for (name,) in database.sql(f"SELECT name {arrived}").fetchall()}:
+            database.sql(f"CREATE OR REPLACE VIEW landing_files AS SELECT file_path, file_text {arrived}")
+            load_by_hand(database, CSV_SOURCES, jobs, companies)
+            database.sql(f"DELETE {arrived} AND name = 'postings.csv'")
+    assert_loaded(incremental_landing_load(spark, data_dir, runs), jobs, companies)
 
 
 def test_each_file_is_taken_in_once_however_old_it_is(spark, tmp_path, fail_once_after):
@@ -175,12 +215,12 @@ def test_readings_may_come_out_of_order_and_twice(spark, feed, fail_once_after):
 
     job = postings.live_job_counts
     feed(job, RAW_POSTINGS, reading(5, "4"), reading(6, "7", job_id=2))
-    fail_once_after(PartitionedTable, "replace_partitions")
+    fail_once_after(UpsertTable, "upsert")
     with pytest.raises(StreamingQueryException):
         feed(job, RAW_POSTINGS, reading(1, "10") | {"applies": "3"})
     folder = feed(job, RAW_POSTINGS, reading(9, "n/a"))
     assert_rows(
-        postings.job_counts_table(spark, folder).read().drop("first_seen"),
+        postings.job_counts_table(spark, folder).read(),
         [(1, 2, 4, None, date(2024, 3, 5), -6), (2, 1, 7, None, date(2024, 3, 6), 0)],
     )
 
@@ -198,6 +238,20 @@ def test_streams_follow_the_loads_into_a_warehouse(spark, tmp_path, warehouse):
         assert_rows(read_table(spark, figures), [(4 * key, 4 * key)])
 
 
+def test_a_small_upsert_writes_only_its_rows_and_a_large_one_is_merged(spark, tmp_path):
+    def revised(keys: int, revision: int):
+        return spark.range(keys, numPartitions=1).selectExpr("id", f"{revision} AS revision")
+
+    counts = UpsertTable(spark, str(tmp_path), revised(0, 0).schema, "id", "revision")
+    for keys, revision in (5_000, 1), (2, 2), (2, 2):
+        counts.upsert(revised(keys, revision))
+    assert spark.read.parquet(f"{tmp_path}/v*").count() == 5_004
+    assert_rows(counts.read().groupBy("revision").count(), [(1, 4_998), (2, 2)])
+    counts.upsert(revised(6_000, 3))
+    assert len({path.rpartition("/")[0] for path in counts.read().inputFiles()}) == 1
+    assert_rows(counts.read().groupBy("revision").count(), [(3, 6_000)])
+
+
 def test_a_live_table_does_not_pile_up_versions(spark, tmp_path):
     live = LiveTable(spark, str(tmp_path))
     for batch_id in range(KEPT_VERSIONS + 2):
