@@ -31,7 +31,8 @@ from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
 from starmart.storage import materialize, scratch_folder, scratch_scope, settle
 
-PROFILES = "digest binary, doc_id long, size long, shared array<long>, prefix array<long>, `group` binary"
+PROFILES = """digest binary, doc_id long, size long,
+              shared array<long>, prefix array<long>, `group` binary, commonness double"""
 
 
 @dataclass(frozen=True)
@@ -161,7 +162,7 @@ def _profile_block(
     sets = _shingle_sets(rows, similarity.words)
     sizes = [len(shingles) for shingles in sets]
     counts = np.split(counter.lookup(np.concatenate(sets), parcels), offsets_of(sizes)[1:-1])
-    shared, prefixes, groups = zip(*map(partial(_profile, similarity.percent), sets, counts))
+    shared, prefixes, groups, commonness = zip(*map(partial(_profile, similarity.percent), sets, counts))
     return pa.table(
         {
             "digest": rows["digest"],
@@ -170,33 +171,34 @@ def _profile_block(
             "shared": pa.array(shared, pa.list_(pa.int64())),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "group": pa.array(groups, pa.binary()),
+            "commonness": pa.array(commonness, pa.float64()),
         }
     )
 
 
 def _profile(percent: int, shingles: np.ndarray, counts: np.ndarray) -> tuple:
-    """The shingles that other texts have too, rarest first; those in the prefix; and the group's key."""
+    """The shingles that other texts have too, rarest first; the prefix; its group; the mean log count."""
     least_overlap = -(-percent * len(shingles) // 100)
     is_shared = counts > 1
     if not 0 < least_overlap <= np.count_nonzero(is_shared):
-        return None, None, None
+        return None, None, None, None
     shared = shingles[is_shared][np.argsort(counts[is_shared], kind="stable")].view(np.int64)
     prefix = shared[: len(shared) - least_overlap + 1]
-    return shared, prefix, xxh3_128_digest(np.append(prefix, len(shingles)).tobytes())
+    return shared, prefix, xxh3_128_digest(np.append(prefix, len(shingles)).tobytes()), np.log(counts).mean()
 
 
 def _postings(leaders: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each prefix shingle of each leading node.
 
     ``rest`` counts the shingles from this one on, which bounds the overlap with a set that shares no
-    earlier one.
+    earlier one. ``previous`` is the shingle before it.
     """
-    prefixes = leaders.join(texts.select("node", "size", "prefix"), "node")
+    prefixes = leaders.join(texts.select("node", "size", "prefix", "commonness"), "node")
     least_overlap = F.expr(f"({similarity.percent} * size + 99) DIV 100")
     return (
         prefixes.withColumn("rest", least_overlap + F.size("prefix") - 1)
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumn("rest", F.col("rest") - F.col("place"))
+        .withColumns({"rest": F.expr("rest - place"), "previous": F.expr("get(prefix, place - 1)")})
         .drop("prefix", "place")
     )
 
@@ -205,12 +207,12 @@ def _star_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Likely links, linear in number.
 
     Each text is paired with the leader of its group, and each leader with one pivot for each shingle of
-    its prefix: the group that has the least before that shingle, and so is closest to all others.
+    its prefix: the group with the commonest shingles, which in a family of edited copies is the original.
     """
     leaders = materialize(texts.groupBy("group").agg(F.min("node").alias("right")))
     within = lookup_join(texts.selectExpr("node AS left", "`group`"), leaders, "group", spread_by="left")
     postings = _postings(leaders.selectExpr("right AS node"), texts, similarity)
-    pivot = F.expr("if(count(*) > 1, max_by(node, rest / size), NULL) AS right")
+    pivot = F.expr("if(count(*) > 1, max_by(node, commonness), NULL) AS right")
     pivots = materialize(postings.groupBy("shingle").agg(pivot).dropna())
     between = lookup_join(postings, pivots, "shingle", spread_by="node")
     return within.select("left", "right").union(between.select("node", "right")).where("left <> right")
@@ -228,15 +230,19 @@ def _pairs_across(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     # The smaller set of a pair needs more of itself in the overlap, so a shorter prefix of it is indexed.
     size, rest, other_size, other_rest = map(F.col, ("size", "rest", "other_size", "other_rest"))
     index = probes.where(similarity.reached(rest, size, size)).selectExpr(
-        "struct(shingle, component) AS entry", "node AS other", "size AS other_size", "rest AS other_rest"
+        "struct(shingle, component) AS entry",
+        "node AS other",
+        *(f"{name} AS other_{name}" for name in ("size", "rest", "previous")),
     )
     # Probes meet components before they meet groups, so that pairs within a component are never formed.
     entries = index.groupBy("entry").agg(F.min("other_size").alias("least_size")).select("*", "entry.shingle")
     visits = lookup_join(probes, entries, "shingle", spread_by="node").where(
         (F.col("component") != F.col("entry.component")) & similarity.reached(rest, size, F.col("least_size"))
     )
+    # Groups that also share the shingle before this one have met there already.
+    is_new = F.expr("(previous = other_previous) IS NOT TRUE AND (other_size, other) < (size, node)")
     passing = lookup_join(materialize(visits), index, "entry", spread_by="node").where(
-        (other_size <= size) & similarity.reached(F.least(rest, other_rest), size, other_size)
+        is_new & similarity.reached(F.least(rest, other_rest), size, other_size)
     )
     group_pairs = materialize(passing.selectExpr("node AS leader", "other").distinct())
 
