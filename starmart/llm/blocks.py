@@ -6,7 +6,7 @@ groups the parcels, and a task sees one receiver's records at a time as a numpy
 per-row cost of a shuffle, which for a six-byte record is several times the record.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,12 @@ def unpack_rows(content: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(content.as_buffer(), options=options).read_all()
 
 
+def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The number and the rows of each block, one at a time."""
+    for batch in batches:
+        yield from zip(batch["block"].to_pylist(), map(unpack_rows, batch["rows"]))
+
+
 def records_of(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     records = np.empty(len(fields[0]), layout)
     for name, values in zip(layout.names, fields, strict=True):
@@ -104,12 +110,11 @@ class FrequencyCounter:
     def count(self, blocks: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Parcels for ``lookup``. ``hashes_of`` lists a block's hashes, once per document that has them."""
 
-        def count_locally(batches):
-            for batch in batches:
-                for block, content in zip(batch["block"].to_pylist(), batch["rows"]):
-                    keys, counts = np.unique(self._keys(hashes_of(unpack_rows(content))), return_counts=True)
-                    records = records_of(LOCAL_COUNT, keys, np.minimum(counts, 0xFFFF))
-                    yield from to_parcels(keys >> 32, block, records).to_batches()
+        def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, rows in unpack_blocks(batches):
+                keys, counts = np.unique(self._keys(hashes_of(rows)), return_counts=True)
+                records = records_of(LOCAL_COUNT, keys, np.minimum(counts, 0xFFFF))
+                yield from to_parcels(keys >> 32, block, records).to_batches()
 
         def add_up(bucket: int, parcels: pa.Table) -> pa.Table:
             records = from_parcels(parcels, LOCAL_COUNT)

@@ -16,15 +16,16 @@ string that fills a third of the corpus costs one pair per block. Spark then shu
 buckets, where they are sorted and reranked, and shuffles the new ranks back.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import equal_runs, hash_tuples, ranges
-from starmart.llm.blocks import deliver, from_parcels, records_of, to_parcels
+from starmart.llm.arrays import equal_runs, hash_tuples, offsets_of, ranges
+from starmart.llm.blocks import PARCELS, deliver, from_parcels, records_of, to_parcels, unpack_blocks
 from starmart.storage import settle
 
 WORD = 8
@@ -60,32 +61,20 @@ def minimizers(words: np.ndarray, width: int) -> np.ndarray:
     return lowest.astype(np.int32)
 
 
-def first_pairs(block: int, data: bytes, offsets: np.ndarray, buckets: int) -> pa.Table:
-    """The parcels that start the ranking of the suffixes at these ascending offsets of a block.
+def rank_suffixes(stretches: DataFrame, threshold: int, buckets: int, path: str) -> DataFrame:
+    """Double until all suffixes are unique or ranked by ``threshold`` bytes.
 
-    A pair's bucket follows from the lowest word among its 16 bytes, which neighbours mostly share.
+    ``stretches`` are blocks whose rows have an ascending ``position`` and the ``data`` that starts there.
+    A suffix ends with its stretch. The result, stored at ``path``, is the parcels from which each block
+    can ``read_ranks``.
     """
-    words = words_at(data)
-    positions = (block << OFFSET_BITS) + offsets
-    first, repeats = _rank_in_block(block, positions, words[offsets], words[offsets + WORD])
-    offsets = offsets[first]
-    lowest = minimizers(words, WORD + 1)[offsets]
-    starts, lengths = equal_runs(offsets - np.arange(len(offsets)), lowest)
-    text = words[offsets[starts, None] + WORD * np.arange(3)]
-    unused = np.arange(3 * WORD) >= lengths[:, None] + FIRST_DEPTH - 1
-    text.view(np.uint8)[unused] = 0
-    runs = records_of(TEXT_RUN, positions[first][starts], lengths, text)
-    receivers = hash_tuples(words[lowest[starts]]) % np.uint64(buckets)
-    return pa.concat_tables([repeats, to_parcels(receivers, block, runs)])
-
 
-def rank_suffixes(pairs: DataFrame, threshold: int, buckets: int, path: str) -> DataFrame:
-    """Double from ``first_pairs`` until all suffixes are unique or ranked by ``threshold`` bytes.
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in unpack_blocks(batches):
+            yield from _first_pairs(buckets, block, rows).to_batches()
 
-    The result, stored at ``path``, is the parcels from which each block can ``read_ranks``.
-    """
     depth = FIRST_DEPTH
-    ranks = deliver(pairs, partial(_rank_in_bucket, _read_text_runs))
+    ranks = deliver(stretches.mapInArrow(start, PARCELS), partial(_rank_in_bucket, _read_text_runs))
     while depth < threshold:
         ranks = settle(ranks)
         if ranks.isEmpty():
@@ -110,6 +99,24 @@ def read_ranks(block: int, parcels: pa.Table) -> np.ndarray:
     return ranks
 
 
+def _first_pairs(buckets: int, block: int, stretches: pa.Table) -> pa.Table:
+    """A pair's bucket follows from the lowest word among its 16 bytes, which neighbours mostly share."""
+    words = words_at(b"".join(stretches["data"].to_pylist()))
+    sizes = pc.binary_length(stretches["data"]).to_numpy()
+    offsets = ranges(offsets_of(sizes)[:-1], sizes - FIRST_DEPTH + 1)
+    positions = ranges(stretches["position"].to_numpy(), sizes - FIRST_DEPTH + 1)
+    first, repeats = _rank_in_block(block, positions, words[offsets], words[offsets + WORD])
+    offsets = offsets[first]
+    lowest = minimizers(words, WORD + 1)[offsets]
+    starts, lengths = equal_runs(offsets - np.arange(len(offsets)), lowest)
+    text = words[offsets[starts, None] + WORD * np.arange(3)]
+    unused = np.arange(3 * WORD) >= lengths[:, None] + FIRST_DEPTH - 1
+    text.view(np.uint8)[unused] = 0
+    runs = records_of(TEXT_RUN, positions[first][starts], lengths, text)
+    receivers = hash_tuples(words[lowest[starts]]) % np.uint64(buckets)
+    return pa.concat_tables([repeats, to_parcels(receivers, block, runs)])
+
+
 def _next_pairs(offset: int, buckets: int, block: int, parcels: pa.Table) -> pa.Table:
     ranks = read_ranks(block, parcels)
     ranked = ranks != UNRANKED

@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import equal_runs, hash_tuples, offsets_of, ranges
-from starmart.llm.blocks import BLOCK_BYTES, BLOCKS, PARCELS, FrequencyCounter, deliver_to_blocks, pack_rows
+from starmart.llm.blocks import BLOCK_BYTES, BLOCKS, FrequencyCounter, deliver_to_blocks, pack_rows
 from starmart.llm.prefix_doubling import (
     FIRST_DEPTH,
     OFFSET_BITS,
     WORD,
-    first_pairs,
     minimizers,
     rank_suffixes,
     read_ranks,
@@ -69,8 +68,8 @@ def remove_repeated_passages(
     ranks_path = f"{scratch_folder(spark, 'ranks')}/rows"
     with scratch_scope(spark):
         anchors = settle(counter.count(blocks, partial(_anchors_by_document, min_bytes)))
-        pairs = deliver_to_blocks(anchors, blocks, partial(_sieve, min_bytes, counter), PARCELS)
-        ranks = rank_suffixes(pairs, min_bytes, counter.buckets, ranks_path)
+        stretches = settle(deliver_to_blocks(anchors, blocks, partial(_sieve, min_bytes, counter), BLOCKS))
+        ranks = rank_suffixes(stretches, min_bytes, counter.buckets, ranks_path)
 
     columns = f"doc_id long, count long, n_bytes long, spans {SPANS}, kept binary"
     trimmed = deliver_to_blocks(ranks, blocks, partial(_cut_repeats, min_bytes), columns)
@@ -138,12 +137,14 @@ def _anchors_by_document(min_bytes: int, rows: pa.Table) -> np.ndarray:
 def _sieve(
     min_bytes: int, counter: FrequencyCounter, block: int, rows: pa.Table, counts: pa.Table
 ) -> pa.Table:
-    """Start ranking the suffixes within the windows whose anchor another document has too."""
+    """The stretches of a block that are covered by windows whose anchor another document has too."""
     data, bounds = _block_text(rows)
     hashes, windows, lengths = _anchors(data, bounds, min_bytes)
     shared = counter.lookup(hashes, counts) > 1
-    starts, ends = _merge(windows[shared], (windows + lengths)[shared] + min_bytes - FIRST_DEPTH)
-    return first_pairs(block, data, ranges(starts, ends - starts), counter.buckets)
+    starts, ends = _merge(windows[shared], (windows + lengths)[shared] + min_bytes - 1)
+    texts = pa.array([data[start:end] for start, end in zip(starts, ends)], pa.binary())
+    stretches = pa.table({"position": (block << OFFSET_BITS) + starts, "data": texts})
+    return pa.table({"block": [block], "rows": [pack_rows(stretches)]})
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
