@@ -11,6 +11,8 @@ from starmart.functions.numbers import fill_zero
 # 2**24 agree above bit 40, and there are at most 2**24 such coarser buckets. So no window exceeds
 # 2**24 rows, however the positions are spread and however many there are.
 POSITION_BUCKET_SHIFTS = (40, 16)
+# A run of numbers is generated in pieces of this many.
+RUN_PIECE = 1 << 16
 
 
 def weight_before(
@@ -74,3 +76,31 @@ def number_rows(
     spanned = rows.withColumn("_span", F.col(span) if span else F.lit(1))
     numbered = weight_before(spanned, name, "_span", order, buckets, by)
     return numbered.withColumn(name, F.col(name) + start).drop("_span")
+
+
+def expand_runs(
+    rows: DataFrame, name: str, length: str, first: str | None = None, *, spread_by: str | None = None
+) -> DataFrame:
+    """Repeat each row ``length`` times, numbered in column ``name`` from its ``first`` value, or from 0.
+
+    A row whose length is null or below 1 is left out. Runs are generated in pieces, so none is ever held
+    whole. With ``spread_by``, a column that differs among the rows, the pieces are also dealt over all
+    tasks; that costs a shuffle, which pays only if a table ``has_long_runs``.
+    """
+    start = (F.col(first) if first else F.lit(0)).cast("long")
+    last = start + F.col(length) - 1
+    places = F.when(F.col(length) > 0, F.sequence(F.lit(0), F.col(length) - 1, F.lit(RUN_PIECE)))
+    # The lambda keeps this step out of generated code, which would buffer all pieces of a row at once.
+    piece_starts = F.transform(places, lambda place: start + place)
+    pieces = rows.withColumn("_piece", F.explode(piece_starts))
+    if spread_by:
+        # Without a stated number, adaptive execution would gather the few pieces in one task again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(tasks, "_piece", spread_by)
+    numbers = F.sequence("_piece", F.least(last, F.try_add("_piece", F.lit(RUN_PIECE - 1))))
+    return pieces.withColumn(name, F.explode(numbers)).drop("_piece")
+
+
+def has_long_runs(rows: DataFrame, length: str) -> bool:
+    """Whether ``expand_runs`` would cut any run. On a stored table, Parquet statistics mostly tell."""
+    return rows.where(F.col(length) > RUN_PIECE).count() > 0

@@ -16,7 +16,7 @@ from starmart.functions.measures import apply_rate, salary_variation
 from starmart.functions.numbers import fill_zero, to_integer
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import JoinType, lookup_join, star_join
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import expand_runs, number_rows
 from starmart.operators.shaping import stack
 from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
 from starmart.storage import materialize, materialize_all
@@ -135,20 +135,17 @@ def company_tuples(batch: Batch) -> DataFrame:
 
 def dim_salaries(numbered: DataFrame) -> DataFrame:
     """The salary dimension of numbered postings: one row per copy, equal or empty ones too."""
-    return numbered.select(_each_copy().alias("salary_id"), *DIM_SALARIES.attributes)
+    copies = expand_runs(numbered, "salary_id", "copies", "row_no")
+    return copies.select("salary_id", *DIM_SALARIES.attributes)
 
 
 def dim_dates(numbered: DataFrame) -> DataFrame:
     """The date dimension of numbered postings: one row per copy, not one per day."""
     listed_time = epoch_timestamp("listed_time").alias("listed_time")
-    times = numbered.select(_each_copy().alias("date_id"), listed_time)
+    times = expand_runs(numbered, "date_id", "copies", "row_no").select("date_id", listed_time)
     return times.withColumns(calendar_parts("listed_time"))
 
 
-def _each_copy() -> Column:
-    return F.expr("explode(sequence(row_no, row_no + copies - 1))")
-
-
 def count_measures() -> dict[str, Column]:
     """The fact's counts and rate, from parsed counts.
 

@@ -15,7 +15,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.constraints import foreign_key_violations, primary_key_violations
 from starmart.operators.dedup import first_per_key, last_per_key
 from starmart.operators.joins import fits_broadcast, hot_key_salts, join_group_values, lookup_join
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import RUN_PIECE, expand_runs, has_long_runs, number_rows
 from starmart.operators.quantiles import box_stats, exact_quantiles, histogram
 from starmart.operators.ranking import heavy_hitters, keep_top_categories, top_per_group, top_rows
 from starmart.operators.series import fill_calendar_gaps
@@ -231,3 +231,26 @@ def test_calendar_gaps_are_filled_within_each_group(spark):
     gaps = [("a", date(2024, 1, 1), None), ("a", date(2024, 2, 1), None)]
     assert_rows(fill_calendar_gaps(series, "period", "month", ["group"]), rows + gaps)
     assert fill_calendar_gaps(series, "period", "day", ["group"]).distinct().count() == 92 + 1
+
+
+@pytest.mark.parametrize("spread_by", [None, "run"])
+def test_runs_are_expanded_without_gaps_across_their_pieces(spark, spread_by):
+    runs = [("one", 5, 1), ("full", -3, RUN_PIECE), ("long", 10, 2 * RUN_PIECE + 1), ("top", 2**63 - 4, 3)]
+    rows = frame(spark, "run string, first long, length long", *runs, ("empty", 1, 0), ("unknown", 1, None))
+    expanded = expand_runs(rows, "number", "length", "first", spread_by=spread_by)
+    measures = (F.min("number"), F.max("number"), F.count("*"), F.count_distinct("number"))
+    expected = [(run, first, first + length - 1, length, length) for run, first, length in runs]
+    assert_rows(expanded.groupBy("run").agg(*measures), expected)
+    assert has_long_runs(rows, "length") and not has_long_runs(rows.where("run <> 'long'"), "length")
+
+
+def test_a_run_may_be_longer_than_any_array(spark):
+    rows = frame(spark, "length long", (10**10,))
+    assert [row.number for row in expand_runs(rows, "number", "length").take(3)] == [0, 1, 2]
+
+
+def test_a_long_run_is_spread_over_the_tasks(spark):
+    rows = frame(spark, "run string, length long", ("hot", 64 * RUN_PIECE))
+    expanded = expand_runs(rows, "number", "length", spread_by="run")
+    per_task = [count for _, count in expanded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 64 * RUN_PIECE and max(per_task) < sum(per_task) / 3
