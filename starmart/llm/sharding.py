@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.texts import kept_columns, text_bytes, text_digest
 from starmart.operators.joins import lookup_join
-from starmart.operators.numbering import weight_before
+from starmart.operators.numbering import expand_runs, has_long_runs, weight_before
 from starmart.storage import settle
 
 BUCKET_GROUPS = 2_048
@@ -105,8 +105,9 @@ def assign_shards(docs: DataFrame, shards: int, bucket_groups: int = BUCKET_GROU
     placed = settle(placed.withColumn("order", F.struct(F.xxhash64("doc_id", "key").alias("hash"), "doc_id")))
     hash_ranges = [F.shiftright("order.hash", bits) for bits in SLOT_RANGE_SHIFTS]
     numbered = weight_before(placed, "first_slot", "count", "order", hash_ranges, by=["shard"])
-    slots = F.expr("explode(sequence(first_slot, first_slot + count - 1)) AS slot")
-    return numbered.select("doc_id", "size", "text_crc32", "shard", slots)
+    spread_by = "shard" if has_long_runs(rows, "count") else None
+    slotted = expand_runs(numbered, "slot", "count", "first_slot", spread_by=spread_by)
+    return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:

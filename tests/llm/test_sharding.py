@@ -5,9 +5,11 @@ from zlib import crc32
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starmart.llm import queries
 from starmart.llm.sharding import assign_shards, largest_differencing, write_shards
+from starmart.operators import numbering
 from tests.compare import assert_rows, in_order
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
@@ -50,6 +52,14 @@ def test_several_levels_balance_around_a_hot_group(spark):
     assert hot == 101 * 1_000 and others[-1] - others[0] < 0.002 * others[0]
 
 
+def test_the_slots_of_a_much_repeated_row_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "RUN_PIECE", 20)
+    rows = [(None, "hot")] * 601 + [(1, "a"), (2, "bc")]
+    assigned = assign_shards(documents(spark, rows), 2).withColumn("task", F.spark_partition_id()).collect()
+    assert shard_sizes(assigned) == [5, 4 * 601]
+    assert len({row.task for row in assigned if row.doc_id is None}) > 4
+
+
 def test_written_shards_hold_every_row_once(spark, tmp_path):
     write_shards(with_clashing_columns(documents(spark, ODD_ROWS)), 16, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
