@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import equal_runs, hash_tuples, offsets_of, ranges
@@ -30,10 +30,13 @@ from starmart.llm.prefix_doubling import (
     words_at,
 )
 from starmart.llm.texts import text_bytes, text_digest
-from starmart.operators.numbering import POSITION_BUCKET_SHIFTS, weight_before
+from starmart.operators.joins import lookup_join
+from starmart.operators.numbering import POSITION_BUCKET_SHIFTS, expand_runs, has_long_runs, weight_before
 from starmart.storage import scratch_folder, scratch_scope, settle
 
 SPANS = "array<struct<start: long, end: long>>"
+# Texts that share an id are ordered within ranges of their hash: 2**8 coarse ones, and 2**20 fine ones.
+HASH_RANGE_SHIFTS = (56, 44)
 
 
 def remove_repeated_passages(
@@ -76,9 +79,10 @@ def remove_repeated_passages(
     later_copies = index.join(originals, ["doc_id", "digest"], "left_anti").selectExpr(
         "doc_id", "count", "n_bytes", f"CAST(array(struct(0, n_bytes)) AS {SPANS})", "X''"
     )
-    untouched = rows.where(~comparable).selectExpr("doc_id", "1", "length(data)", "array()", "data")
-    each_row = F.explode(F.sequence(F.lit(1), "count"))
-    return trimmed.union(later_copies).union(untouched).withColumn("count", each_row).drop("count")
+    untouched = rows.where(~comparable).selectExpr("doc_id", "length(data)", "array()", "data")
+    spread_by = "doc_id" if has_long_runs(index, "count") else None
+    compared = expand_runs(trimmed.union(later_copies), "copy", "count", spread_by=spread_by)
+    return compared.drop("copy", "count").union(untouched)
 
 
 def _lay_out(texts: DataFrame, originals: DataFrame, block_bytes: int) -> DataFrame:
@@ -87,14 +91,17 @@ def _lay_out(texts: DataFrame, originals: DataFrame, block_bytes: int) -> DataFr
     Each text has its ``position``, and as ``id_position`` that of the first text with the same id. A spare
     byte after each text keeps a pair of ranks from reaching into the next one.
     """
-    ordered = originals.selectExpr("*", "struct(doc_id, digest) AS order", "n_bytes + 1 AS room")
-    id_ranges = [F.shiftright("doc_id", bits) for bits in POSITION_BUCKET_SHIFTS]
-    placed = (
-        weight_before(ordered, "before", "room", "order", id_ranges)
-        .withColumn("block", F.expr(f"before DIV {block_bytes}"))
-        .withColumn("position", F.shiftleft("block", OFFSET_BITS) + F.col("before") % block_bytes)
-        .withColumn("id_position", F.min("position").over(Window.partitionBy("doc_id")))
-        .select("doc_id", "digest", "count", "block", "position", "id_position")
+
+    def position(before: str) -> Column:
+        return F.expr(f"shiftleft({before} DIV {block_bytes}, {OFFSET_BITS}) + {before} % {block_bytes}")
+
+    placed = _bytes_before(originals.selectExpr("*", "n_bytes + 1 AS room")).select(
+        "doc_id",
+        "digest",
+        "count",
+        F.expr(f"before DIV {block_bytes} AS block"),
+        position("before").alias("position"),
+        position("id_before").alias("id_position"),
     )
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -105,6 +112,23 @@ def _lay_out(texts: DataFrame, originals: DataFrame, block_bytes: int) -> DataFr
     return texts.dropDuplicates(key).join(settle(placed), key).groupBy("block").applyInArrow(pack, BLOCKS)
 
 
+def _bytes_before(texts: DataFrame) -> DataFrame:
+    """Add the ``room`` taken ``before`` each text, and as ``id_before`` that of all smaller ids.
+
+    Ids are placed by their totals and the texts of an id among themselves, so one id may have any number.
+    """
+    totals = texts.groupBy("doc_id").agg(F.sum("room").alias("id_room"))
+    id_ranges = [F.shiftright("doc_id", bits) for bits in POSITION_BUCKET_SHIFTS]
+    ids = weight_before(totals, "id_before", "id_room", "doc_id", id_ranges)
+    texts = settle(lookup_join(texts, ids, "doc_id", spread_by="digest"))
+
+    sharing = texts.where("room < id_room").selectExpr("*", "(xxhash64(digest) AS hash, digest) AS order")
+    hash_ranges = [F.shiftright("order.hash", bits) for bits in HASH_RANGE_SHIFTS]
+    sharing = weight_before(sharing, "within_id", "room", "order", hash_ranges, by=["doc_id"]).drop("order")
+    alone = texts.where("room = id_room").withColumn("within_id", F.lit(0))
+    return alone.unionByName(sharing).withColumn("before", F.expr("id_before + within_id"))
+
+
 def _block_text(rows: pa.Table) -> tuple[bytes, np.ndarray]:
     """A block's texts, each at the offset of its position, and these offsets and the total length."""
     lead = rows["position"][0].as_py() % (1 << OFFSET_BITS)

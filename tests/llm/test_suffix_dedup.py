@@ -5,10 +5,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import prefix_doubling, queries
 from starmart.llm.arrays import hash_tuples
 from starmart.llm.suffix_dedup import remove_repeated_passages
+from starmart.operators import numbering
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -59,6 +61,16 @@ def test_the_threshold_is_exact_and_matches_never_cross_documents(spark):
     assert dict(kept.collect()) == dict(rows) | {4: "<<>"}
 
 
+def test_a_hot_id_and_a_hot_row_match_brute_force_and_are_spread(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(numbering, "RUN_PIECE", 20)
+    rows = [(5, f"{prose(number % 9, 15)} {prose(100 + number, 15)}") for number in range(600)]
+    rows += [(3, prose(2, 30)), (8, prose(150, 30))] + [(7, f"{prose(4, 15)} {prose(50, 15)}")] * 600
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=10_000)
+    result = result.select("*", "spans.start", "spans.end", F.spark_partition_id().alias("task")).toArrow()
+    assert_rows(result.select(["doc_id", "n_bytes", "start", "end", "kept"]), brute_force(rows, 50))
+    assert len({row["task"] for row in result.to_pylist() if row["doc_id"] == 7}) > 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
