@@ -29,6 +29,7 @@ from starmart.llm.blocks import BLOCK_BYTES, FrequencyCounter, deliver_to_blocks
 from starmart.llm.texts import bounded_slices, text_bytes, text_digest, whole_row
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
+from starmart.operators.numbering import expand_runs, has_long_runs
 from starmart.storage import materialize, scratch_folder, scratch_scope, settle
 
 PROFILES = """digest binary, doc_id long, size long,
@@ -60,10 +61,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Reads ``doc_id`` and ``text``. Rows that share an id are each judged by their own text. A row without
     an id is linked like any other, and its ``component_id`` is null only if no member has an id.
     """
-    members = materialize(_members(docs))
+    members = settle(_members(docs).groupBy("doc_id", "digest").count())
     joined = lookup_join(members, _classes(docs, similarity), "digest", spread_by="doc_id")
+    spread_by = "doc_id" if has_long_runs(members, "count") else None
+    rows = expand_runs(joined, "copy", "count", spread_by=spread_by)
     component = "if(size = 0, doc_id, first.doc_id) AS component_id"
-    return joined.selectExpr("doc_id", "size AS n_shingles", component)
+    return rows.selectExpr("doc_id", "size AS n_shingles", component)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

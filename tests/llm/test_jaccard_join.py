@@ -3,9 +3,11 @@ from hashlib import sha256
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import queries
 from starmart.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from starmart.operators import numbering
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -75,6 +77,14 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), {*rows} - {rows[0], (None, ODD_ROWS[4][1])})
 
 
+def test_a_much_repeated_row_comes_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "RUN_PIECE", 20)
+    classes = near_duplicate_classes(documents(spark, [(5, prose(1, 8))] * 601 + [(3, prose(1, 7))]))
+    classes = classes.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(classes.drop_columns("task"), [(5, 4, 3)] * 601 + [(3, 3, 3)])
+    assert len(classes["task"].unique()) > 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
