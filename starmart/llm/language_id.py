@@ -14,6 +14,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from starmart.llm.texts import bounded_slices, decode_texts, map_texts, text_byt
 
 UNDETERMINED = "und"
 SPACE = ord(" ")
-# A task holds a vector for each distinct n-gram of this much text.
 SLICE_BYTES = 1 << 18
+# A task holds the vectors of one page of this many distinct n-grams, however many a text has.
+PAGE_NGRAMS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,20 @@ class Encoder:
 
         cells, counts = np.unique(owners[starts] * len(examples) + ngrams, return_counts=True)
         owners, ngrams = np.divmod(cells, max(len(examples), 1))
-        cells, merged = np.unique(targets[owners] * np.int64(len(examples)) + ngrams, return_inverse=True)
+        shape = (len(examples) // PAGE_NGRAMS + 1, int(targets.max()) + 1, PAGE_NGRAMS)
+        cells = np.ravel_multi_index((ngrams // PAGE_NGRAMS, targets[owners], ngrams % PAGE_NGRAMS), shape)
+        cells, merged = np.unique(cells, return_inverse=True)
         weights = np.bincount(merged, 1 + np.floor(np.log2(counts))).astype(np.int64)
-        of_target, ngrams = np.divmod(cells, max(len(examples), 1))
+        pages, of_target, rows = np.unravel_index(cells, shape)
 
-        vectors = self._bind(letters, examples)
-        bundles = np.zeros((targets.max() + 1, self.dimensions), np.int64)
-        for start, length in zip(*equal_runs(of_target)):
+        @lru_cache(maxsize=1)
+        def vectors_of(page: int) -> np.ndarray:
+            return self._bind(letters, examples[page * PAGE_NGRAMS : (page + 1) * PAGE_NGRAMS])
+
+        bundles = np.zeros((shape[1], self.dimensions), np.int64)
+        for start, length in zip(*equal_runs(pages, of_target)):
             part = slice(start, start + length)
-            bundles[of_target[start]] = _weighted_sum(vectors, ngrams[part], weights[part])
+            bundles[of_target[start]] += _weighted_sum(vectors_of(pages[start]), rows[part], weights[part])
         return bundles
 
     def _bind(self, letters: np.ndarray, starts: np.ndarray) -> np.ndarray:

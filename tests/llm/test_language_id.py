@@ -1,11 +1,12 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import language_id, queries
 from starmart.llm.arrays import hash_tuples
 from starmart.llm.language_id import Encoder, fit_language_model, identify_language
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -19,7 +20,10 @@ def labelled(spark):
     return documents(spark, [*rows, (1, "qqq www", None), (None, None, "aa")], lang=pa.string())
 
 
-def test_a_profile_is_the_sum_of_bound_and_permuted_letter_vectors():
+@pytest.mark.parametrize("page_ngrams", [language_id.PAGE_NGRAMS, 7])
+def test_a_profile_is_the_sum_of_bound_and_permuted_letter_vectors(monkeypatch, page_ngrams):
+    monkeypatch.setattr(language_id, "PAGE_NGRAMS", page_ngrams)
+
     def letter(character, place):
         bits = np.unpackbits(hash_tuples(np.array([ord(character)]), np.arange(4)).view(np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 64 * place)
@@ -33,6 +37,17 @@ def test_a_profile_is_the_sum_of_bound_and_permuted_letter_vectors():
     assert not profiles[0].any() and profiles[1].tolist() == expected.tolist()
 
 
+def test_a_long_text_in_a_large_alphabet_is_not_held_as_a_vector_per_ngram():
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x6000, 400_000)))
+    tracemalloc.start()
+    try:
+        Encoder().bundle([text], np.arange(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text) * Encoder().dimensions // 8
+
+
 def test_unseen_and_odd_texts_get_a_defined_language(spark):
     model = fit_language_model(with_clashing_columns(labelled(spark)))
     rows = [(number, prose(50, 30, letters)) for number, letters in enumerate(ALPHABETS.values())]
