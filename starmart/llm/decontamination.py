@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import repeat
+from itertools import chain, pairwise, repeat
 
 import ahocorasick
 import pyarrow as pa
@@ -18,8 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import map_values, text_bytes, whole_row
-from starmart.storage import materialize
+from starmart.llm.texts import kept_columns, map_values, text_bytes, text_digest, whole_row
+from starmart.operators.joins import lookup_join
+from starmart.operators.shaping import stack
+from starmart.storage import settle
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -27,6 +29,8 @@ UNKNOWN_WORD = "  "
 
 SPANS = "array<struct<start: long, end: long>>"
 RESULTS = f"n_words long, n_hit long, item_ids array<string>, word_spans {SPANS}, spans {SPANS}"
+# What the last of several passes needs to know of the others.
+CARRIED = ("item_ids", "word_spans")
 
 Item = tuple[str | None, list[bytes]]
 
@@ -49,21 +53,26 @@ def find_benchmark_overlap(
       with exclusive ends.
 
     A null text has no words. An automaton takes up to 2 kB per word in every Python worker, so a
-    benchmark of more than ``automaton_words`` is matched in several passes, with the same result.
+    benchmark of more than ``automaton_words`` is matched in several passes, with the same result. Each
+    pass reads ``docs`` and stores only its hits, never the texts.
     """
     if window < 1:
         raise ValueError("window must be positive")
     context = docs.sparkSession.sparkContext
-    parts = _benchmark_parts(benchmark, window, automaton_words)
     found = [F.array().cast("array<string>"), F.array().cast(SPANS)]
-    part = next(parts)
-    while True:
-        scan = partial(_scan, context.broadcast(_build_automaton(part, window)))
-        if (part := next(parts, None)) is None:
-            return map_values(docs, [*found, text_bytes()], scan, RESULTS, keep)
-        carried = list(dict.fromkeys([*keep, "text"]))
-        docs = materialize(map_values(docs, [*found, text_bytes()], scan, RESULTS, carried))
-        found = [F.col("item_ids"), F.col("word_spans")]
+    earlier = []
+    for part, following in pairwise(chain(_benchmark_parts(benchmark, window, automaton_words), [None])):
+        matcher = context.broadcast(_build_automaton(part, window))
+        scan = partial(_scan, matcher)
+        if following is not None:
+            texts = docs.select(text_digest(), "text")
+            hits = map_values(texts, [*found, text_bytes()], scan, RESULTS, ["digest"]).where("n_hit > 0")
+            earlier.append(settle(hits.select("digest", *CARRIED)))
+            matcher.destroy()
+    if earlier:
+        docs = _with_earlier_hits(docs, stack(earlier), keep)
+        found = list(map(F.coalesce, CARRIED, found))
+    return map_values(docs, [*found, text_bytes()], scan, RESULTS, keep)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -72,6 +81,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return find_benchmark_overlap(rows, benchmark, window, keep=["row"]).where("n_hit = 0").select("row.*")
 
 
+def _with_earlier_hits(docs: DataFrame, hits: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``text``, and the ``CARRIED`` columns, which are null for a clean text."""
+    # Copies of a text have equal hits, so each set has at most one member for each pass.
+    by_text = hits.groupBy("digest").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in CARRIED))
+    row = F.struct(*kept_columns(dict.fromkeys([*keep, "text"]), CARRIED))
+    rows = docs.select(row.alias("row"), text_digest(), F.xxhash64(row.cast("string")).alias("spread"))
+    joined = lookup_join(rows, settle(by_text), "digest", "left", spread_by="spread")
+    return joined.select("row.*", *CARRIED)
+
+
 def _words(data: bytes) -> list[bytes]:
     return data.translate(NORMAL_BYTES).split()
 

@@ -3,10 +3,11 @@ import re
 
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import decontamination, queries
 from starmart.llm.decontamination import drop_contaminated, find_benchmark_overlap
+from starmart.storage import settle
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, prose, with_clashing_columns
 
 # Made-up benchmark items: long and short ones, two that overlap, one id twice, and odd rows.
 ITEMS = [
@@ -48,6 +49,19 @@ def test_hits_match_brute_force_in_one_pass_or_several(spark, automaton_words):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), [brute_force(*row) for row in rows])
 
 
+def test_several_passes_store_only_their_hits(spark, no_broadcast, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "settle", lambda rows: stored.append(settle(rows)) or stored[-1])
+    rows = [(number, prose(number, 70)) for number in range(50)] + [(1, prose(1, 70)), (None, None)]
+    docs, keep = with_clashing_columns(documents(spark, rows)), ["doc_id", "text", *CLASHING_NAMES]
+    at_once, in_passes = (
+        find_benchmark_overlap(docs, benchmark(spark), keep=keep, automaton_words=words).orderBy("doc_id")
+        for words in (100_000, 30)
+    )
+    assert in_passes.columns == at_once.columns and in_passes.collect() == at_once.collect()
+    assert len(stored) > 2 and all(table.count() <= 2 and "text" not in table.columns for table in stored)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 née: SHORT --\n one. And Étape 漢字"
     spans = find_benchmark_overlap(documents(spark, [(1, text)]), benchmark(spark)).first().spans
