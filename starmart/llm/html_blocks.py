@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -26,14 +27,14 @@ IMPLIED_ENDS = {
 # The parts of a page, and the words that classes, ids and ARIA roles commonly use for them.
 PART_WORDS = {
     "story": r"article\w*|story|post|entry|main|content",
-    "menu": r"nav\w*|\w+nav|menu\w*|breadcrumbs?|pagination|toolbar",
-    "header": r"header|masthead|topbar",
-    "footer": r"foot|footer|copyright|colophon|contentinfo|legal",
-    "sidebar": r"side|sidebar|aside|widgets?|related|complementary|share|social|byline",
-    "notice": r"notices?|cookies?|consent|alert|popup|modal|banner",
-    "advert": r"ads?|advert\w*|sponsor\w*|promo\w*",
+    "menu": r"nav\w*|\w+nav|menu\w*|\w+menu|breadcrumbs?|pagination|pager|toolbar",
+    "header": r"(?:site|page)?header|masthead|topbar",
+    "footer": r"foot|\w*footer|copyright|colophon|contentinfo|legal",
+    "sidebar": r"side|sidebar|aside|widgets?|related|teasers?|recommend\w*|complementary|share|social|byline",
+    "notice": r"notices?|cookies?|consent|gdpr|alert|(?:alert)?dialog|popup|modal|banner",
+    "advert": r"ads?|ad(?:box|slot|unit)|advert\w*|sponsor\w*|promo\w*",
     "form": r"form|search|newsletter|subscribe|signup|login",
-    "comments": r"comments?|commentlist|replies|reply|responses?|discussion",
+    "comments": r"comments?|commentlist|replies|reply|responses?|discussion|feedback",
 }
 PART_WORD = re.compile("|".join(f"(?P<{part}>{words})" for part, words in PART_WORDS.items()))
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -43,13 +44,30 @@ STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 # A tag path is a set of bits: one for each block tag, one for each part, and some for hashed other words.
 PATH_BIT = {name: 1 << bit for bit, name in enumerate([*BLOCK_TAGS, *(f".{part}" for part in PART_WORDS)])}
 HASHED_PATH_BITS = 32
-PATH_BITS = len(PATH_BIT) + HASHED_PATH_BITS
+# One more bit says that an h1 came earlier directly within one of the ancestors.
+BELOW_HEADLINE = 1 << len(PATH_BIT) + HASHED_PATH_BITS
+PATH_BITS = BELOW_HEADLINE.bit_length()
+PART_TAGS = ("article", "aside", "dialog", "footer", "form", "header", "main", "menu", "nav")
+PART_BITS = sum(PATH_BIT[name] for name in (*PART_TAGS, *(f".{part}" for part in PART_WORDS)))
+
+
+@dataclass(eq=False)
+class Region:
+    """An element whose tag or names say which part of a page it is.
+
+    A path cannot tell a form within an article from an article within a form; the innermost region can.
+    """
+
+    parts: int
 
 
 @dataclass
 class Element:
     tag: str
+    number: int
     path: int
+    region: Region
+    is_block: bool
     unseen: bool
 
 
@@ -63,6 +81,7 @@ class Block:
     # The number of the block-level element that holds this block's element, and its depth.
     parent: int
     depth: int
+    region: Region
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -81,12 +100,14 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.stack = [Element("", 0, False)]
+        self.stack = [Element("body", 0, 0, Region(0), True, False)]
         # The places in the stack by tag, so that no step has to search a deep stack.
         self.places: dict[str, list[int]] = defaultdict(list)
-        self.holders = [("body", 0), ("body", 0)]
-        self.holders_seen = 0
+        self.holders = self.stack * 2
+        self.elements_seen = 0
         self.pieces: list[str] = []
+        # The element whose names hold for all pieces: an inline one if it wraps the whole block.
+        self.owner: Element | None = None
         self.link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,34 +118,44 @@ class _BlockParser(HTMLParser):
         outer, attributes = self.stack[-1], dict(attrs)
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         unseen = outer.unseen or hidden or tag in UNSEEN_TAGS
-        if tag in PATH_BIT and not unseen:
+        own = _own_bits(tag, attributes)
+        # Custom elements are inline unless they name a part, as <cookie-notice> does.
+        is_block = tag in PATH_BIT or "-" in tag and bool(own & PART_BITS)
+        if is_block and not unseen:
             self.end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID_TAGS:
             return
-        path = outer.path
-        if tag in PATH_BIT:
-            path |= PATH_BIT[tag] | (_name_bits(attributes) if attributes and tag != "body" else 0)
-            self.holders_seen += 1
-            self.holders.append((tag, self.holders_seen))
+        if tag == "h1" and not unseen:
+            outer.path |= BELOW_HEADLINE
+        self.elements_seen += 1
+        region = Region(own & PART_BITS) if own & PART_BITS else outer.region
+        element = Element(tag, self.elements_seen, outer.path | own, region, is_block, unseen)
+        if is_block:
+            self.holders.append(element)
         self.places[tag].append(len(self.stack))
-        self.stack.append(Element(tag, path, unseen))
+        self.stack.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         place = self._innermost(HEADINGS if tag in HEADINGS else (tag,))
         while place and len(self.stack) > place:
             element = self.stack[-1]
-            if element.tag in PATH_BIT:
+            if element.is_block:
                 if not element.unseen:
                     self.end_block()
                 self.holders.pop()
             self.places[self.stack.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1].unseen:
-            self.pieces.append(data)
-            self.link_chars += len(data.strip()) if self.places["a"] else 0
+        element = self.stack[-1]
+        if element.unseen:
+            return
+        self.pieces.append(data)
+        if chars := len(data.strip()):
+            self.link_chars += chars if self.places["a"] else 0
+            same_names = self.owner is None or self.owner.path == element.path
+            self.owner = element if same_names else self.holders[-1]
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...`` as a comment, where some versions of the base class raise an error."""
@@ -132,10 +163,10 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            (_, parent), (tag, _) = self.holders[-2:]
-            link_share = min(self.link_chars / len(text), 1)
-            self.blocks.append(Block(text, self.stack[-1].path, tag, link_share, parent, len(self.holders)))
-        self.pieces, self.link_chars = [], 0
+            (parent, holder), owner, depth = self.holders[-2:], self.owner, len(self.holders)
+            links = min(self.link_chars / len(text), 1)
+            self.blocks.append(Block(text, owner.path, holder.tag, links, parent.number, depth, owner.region))
+        self.pieces, self.link_chars, self.owner = [], 0, None
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
@@ -145,9 +176,18 @@ class _BlockParser(HTMLParser):
             self.handle_endtag(self.stack[place].tag)
 
 
-def _name_bits(attributes: dict[str, str | None]) -> int:
+def _own_bits(tag: str, attributes: dict[str, str | None]) -> int:
+    """What an element adds to the path. One that is not a block adds only the parts that it names."""
+    bits = _name_bits(tag) if "-" in tag else 0
+    for key in ("class", "id", "role") if attributes and tag not in ("html", "body") else ():
+        bits |= _name_bits(attributes.get(key) or "")
+    return bits | PATH_BIT[tag] if tag in PATH_BIT else bits & PART_BITS
+
+
+@lru_cache(maxsize=1_024)
+def _name_bits(names: str) -> int:
     bits = 0
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in names.split():
         for word in () if name.startswith(STATE_PREFIXES) else map(str.lower, NAME_WORD.findall(name)):
             if known := PART_WORD.fullmatch(word):
                 bits |= PATH_BIT[f".{known.lastgroup}"]

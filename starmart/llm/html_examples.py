@@ -33,6 +33,11 @@ PART_MARKUP = {
     "form": (("form",), ("newsletter", "search")),
     "comments": (("",), ("comments", "post-comments", "discussion")),
 }
+# Classes of an article, or of a wrapper around it, that mention a part which it is not.
+MISLEADING_NAMES = (
+    *("sidebar-left", "content-sidebar", "comments-enabled", "ad-free", "fixed-header", "menu-push"),
+    *("sticky-footer", "modal-host"),
+)
 STORY_TAGS = {"p": 50, "h2": 3, "h3": 2, "li": 3, "blockquote": 2, "pre": 1, "td": 1, "div": 2}
 STORY_LENGTHS = (1, 2, 3, 5, 8, 14, 24)
 STOCK_PHRASES = {
@@ -59,7 +64,7 @@ def markup_labels(blocks: list[Block]) -> list[bool] | None:
 
 def _is_furniture(block: Block) -> bool:
     """An article's headline belongs to it even when it stands in a header."""
-    return bool(block.path & FURNITURE_BITS & ~(HEADER_BITS if block.tag == "h1" else 0))
+    return bool(block.path & FURNITURE_BITS & ~(HEADER_BITS if block.tag in ("h1", "h2") else 0))
 
 
 def layout_examples(texts: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
@@ -85,29 +90,41 @@ class _Layout:
         above = self._some(self.header, self.menu, self.notice, self.advert)
         left, right = self.draw.sample([self._some(self.sidebar), ""], 2)
         below = self._some(self.comments, self.advert, self.form)
+        if self._chance(0.15):
+            below = self._section(self._heading("sidebar") + self._teasers()) + below
         if self._chance(0.1):
             middle = f"<table><tr><td>{left}<td>{self.story()}{below}<td>{right}</table>"
         else:
-            middle = self._wrapper(left + self._wrapper(self.story() + below) + right)
+            middle = self._frame(left + self._wrapper(self.story() + below) + right)
         overlay = self.notice() if self._chance(0.15) else ""
-        body = self._wrapper(above + middle + self._some(self.footer) + overlay)
+        if self.naming != "none" and self._chance(0.1):
+            # Without its end tag, the last part above the article takes in the rest of the page.
+            above = above.rpartition("</")[0]
+        body = self._frame(above + middle + self._some(self.footer) + overlay)
+        if self._chance(0.08):
+            body = f'<form id="{self.draw.choice(("", "form1"))}">{body}</form>'
         return f"<body>{body}" if self._chance(0.9) else body
 
     def story(self) -> str:
         tags = self.draw.choices(list(STORY_TAGS), STORY_TAGS.values(), k=self.draw.choice(STORY_LENGTHS) - 1)
         parts = [self._story_block(tag) for tag in ("p", *tags)]
+        if self._chance(0.15):
+            parts = [self._section(part) for part in parts]
         if self.naming != "none":
             for intruder in (self.advert, self.sidebar, self.form, self.notice, self.menu):
                 if self._chance(0.15):
                     parts.insert(self.draw.randint(0, len(parts)), intruder())
             parts += [extra() for extra in (self.footer, self.comments) if self._chance(0.15)]
         headline = self._story_block(self.draw.choice(("h1", "h1", "h1", "h2"))) if self._chance(0.85) else ""
-        if headline.startswith("<h1>") and self.naming != "none" and self._chance(0.2):
-            headline = self._part("header", f"{headline}<div>{self._phrase()}</div>")
+        if headline and self.naming != "none" and self._chance(0.15):
+            headline = headline.replace(">", ' class="entry-title">', 1)
+        if headline and self.naming != "none" and self._chance(0.25):
+            headline = self._part("header", headline + self._some(lambda: f"<div>{self._phrase()}</div>"))
         body = "".join(parts)
         if self._chance(0.08):
             body = body.replace("<p>", "<div>").replace("</p>", "</div>")
-        return self._part("story", headline + (self._wrapper(body) if self._chance(0.4) else body))
+        also = self.draw.choice(MISLEADING_NAMES) if headline and self._chance(0.1) else ""
+        return self._part("story", headline + (self._wrapper(body) if self._chance(0.5) else body), also)
 
     def menu(self) -> str:
         return self._part("menu", self._links("menu", 2))
@@ -123,6 +140,8 @@ class _Layout:
 
     def sidebar(self) -> str:
         teaser = self._block(("p",), self._sentence(40)) if self._chance(0.4) else ""
+        if self._chance(0.25):
+            teaser = self._teasers()
         links = self._links("menu", 8) if self.naming == "none" or self._chance(0.7) else ""
         return self._part("sidebar", self._heading("sidebar") + teaser + links)
 
@@ -132,6 +151,8 @@ class _Layout:
 
     def advert(self) -> str:
         offer = self._maybe_link(self._stock("advert", 20))
+        if self.naming != "none" and self._chance(0.2):
+            return f'<span class="{self.draw.choice(PART_MARKUP["advert"][1])}">{offer}</span>'
         return self._part("advert", self._block(("p", "span", "span"), offer))
 
     def form(self) -> str:
@@ -141,10 +162,11 @@ class _Layout:
     def comments(self) -> str:
         tag = self.draw.choice(("div", "li", "article") if self.naming == "tags" else ("div", "li"))
         signed = self.naming == "none" or self._chance(0.6)
+        name = "comment" if self.naming != "none" and self._chance(0.5) else ""
         entries = []
         for _ in range(self.draw.randint(1, 5)):
             author = self._block(("div", "b"), self._maybe_link(self._phrase(2))) if signed else ""
-            entries.append(f"<{tag}>{author}<p>{self._sentence(60)}</p></{tag}>")
+            entries.append(f'<{tag} class="{name}">{author}<p>{self._sentence(120)}</p></{tag}>')
         return self._part("comments", self._heading("comments") + "".join(entries))
 
     def _story_block(self, tag: str) -> str:
@@ -158,19 +180,39 @@ class _Layout:
             text += f' <a href="#">{self._phrase(3)}</a>.'
         return f"<{tag}>{ARTICLE_MARK}{text}</{tag}>"
 
-    def _part(self, part: str, inner: str) -> str:
+    def _teasers(self) -> str:
+        tag = "article" if self.naming == "tags" else "div"
+        name = self.draw.choice(("teaser", "post", "")) if self.naming != "none" else ""
+        heading = self.draw.choice(("h2", "h3", "h4"))
+        entries = (
+            f'<{heading}><a href="#">{self._phrase()}</a></{heading}><p>{self._sentence(20)}</p>'
+            for _ in range(self.draw.randint(2, 4))
+        )
+        return "".join(f'<{tag} class="{name}">{entry}</{tag}>' for entry in entries)
+
+    def _section(self, inner: str) -> str:
+        for _ in range(self.draw.randint(1, 2)):
+            inner = self._block(("section", "div"), inner)
+        return inner
+
+    def _part(self, part: str, inner: str, also: str = "") -> str:
         tag, name = map(self.draw.choice, PART_MARKUP[part])
         if self.naming == "tags" and tag:
-            return f'<{tag} class="{self.draw.choice(("", "", name, self._word()))}">{inner}</{tag}>'
+            return f'<{tag} class="{self.draw.choice(("", "", name, self._word()))} {also}">{inner}</{tag}>'
         tag = self.draw.choice(("div", "div", "section"))
         if self.naming == "none":
-            name = self.draw.choice((self._word(), ""))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+            name, also = self.draw.choice((self._word(), "")), ""
+        return f'<{tag} class="{name} {also}">{inner}</{tag}>'
+
+    def _frame(self, inner: str) -> str:
+        if self.naming != "none" and self._chance(0.12):
+            return f'<div class="{self.draw.choice(MISLEADING_NAMES)}">{inner}</div>'
+        return self._wrapper(inner)
 
     def _wrapper(self, inner: str) -> str:
         if self.naming == "tags" and self._chance(0.15):
             return f"<main>{inner}</main>"
-        name = "content" if self.naming != "none" and self._chance(0.2) else self._word()
+        name = "content" if self.naming != "none" and self._chance(0.4) else self._word()
         return f'<div class="{name}">{inner}</div>' if self._chance(0.4) else inner
 
     def _links(self, part: str, words: int) -> str:

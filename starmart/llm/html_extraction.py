@@ -1,19 +1,20 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
 The method is that of Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling
-Model" (2020). A page is the sequence of its leaf blocks. Each becomes a vector of its tag path, its hashed
-words and a few measures. A bidirectional LSTM reads the whole page and labels every block as article or not.
+Model" (2020). A page is the sequence of its leaf blocks. Each becomes a vector of its tag path, the
+innermost part of the page that holds it, its hashed words and a few measures. A bidirectional LSTM reads the
+whole page and labels every block as article or not.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from starmart.llm.arrays import owners_of
-from starmart.llm.html_blocks import HEADINGS, PATH_BITS, Block, leaf_blocks
+from starmart.llm.html_blocks import HEADINGS, PATH_BIT, PATH_BITS, Block, leaf_blocks
 from starmart.llm.html_examples import Example, layout_examples, markup_labels
 from starmart.llm.lstm import BiLstm
 from starmart.llm.texts import bounded_sample, decode_texts, map_texts, text_bytes
@@ -26,23 +27,35 @@ TRAINING_BLOCKS = 100
 
 def block_vectors(blocks: list[Block]) -> Iterator[np.ndarray]:
     """A vector for each block of a page, in arrays of a bounded number of rows."""
-    parent_chars = Counter()
-    for block in blocks:
-        parent_chars[block.parent] += len(block.text) * (1 - block.link_share)
-    most_chars = max([1, *parent_chars.values()])
+    parent_shares = _text_shares(blocks, [block.parent for block in blocks])
+    region_shares = _text_shares(blocks, [block.region for block in blocks])
+    headlined = {block.region for block in blocks if block.tag == "h1"}
     previous = blocks[:1] + blocks
     for first in range(0, len(blocks), BLOCKS_AT_ONCE):
         part = blocks[first : first + BLOCKS_AT_ONCE]
-        measures = [
-            _measures(block, previous[place], parent_chars[block.parent] / most_chars)
-            for place, block in enumerate(part, first)
+        measures = [_measures(block, previous[place]) for place, block in enumerate(part, first)]
+        surroundings = [
+            (parent_shares[block.parent], region_shares[block.region], block.region in headlined)
+            for block in part
         ]
-        yield np.hstack([_path_vectors(part), _word_vectors(part), measures], dtype=np.float32)
+        yield np.hstack([_path_vectors(part), _word_vectors(part), measures, surroundings], dtype=np.float32)
+
+
+def _text_shares(blocks: list[Block], owners: list[Hashable]) -> dict[Hashable, float]:
+    """The text outside links that each owner has, as a share of the most that any has."""
+    chars = Counter()
+    for block, owner in zip(blocks, owners):
+        chars[owner] += len(block.text) * (1 - block.link_share)
+    most = max([1, *chars.values()])
+    return {owner: count / most for owner, count in chars.items()}
 
 
 def _path_vectors(blocks: list[Block]) -> np.ndarray:
-    packed = b"".join(block.path.to_bytes(PATH_BITS // 8 + 1, "little") for block in blocks)
-    return np.unpackbits(np.frombuffer(packed, np.uint8).reshape(len(blocks), -1), 1, PATH_BITS, "little")
+    """The bits of each block's path, and then those of its innermost region."""
+    bits = PATH_BITS + len(PATH_BIT)
+    paths = (block.path | block.region.parts << PATH_BITS for block in blocks)
+    packed = b"".join(path.to_bytes(bits // 8 + 1, "little") for path in paths)
+    return np.unpackbits(np.frombuffer(packed, np.uint8).reshape(len(blocks), -1), 1, bits, "little")
 
 
 def _word_vectors(blocks: list[Block]) -> np.ndarray:
@@ -54,7 +67,7 @@ def _word_vectors(blocks: list[Block]) -> np.ndarray:
     return counts.reshape(len(blocks), -1) / (lengths[:, None] + 4)
 
 
-def _measures(block: Block, previous: Block, parent_share: float) -> tuple[float, ...]:
+def _measures(block: Block, previous: Block) -> tuple[float, ...]:
     return (
         1,
         min(len(block.text).bit_length(), 10) / 5 - 1,
@@ -63,7 +76,7 @@ def _measures(block: Block, previous: Block, parent_share: float) -> tuple[float
         "©" in block.text,
         block.tag == "p",
         block.tag in HEADINGS,
-        parent_share,
+        block.region is previous.region,
         block.parent == previous.parent,
         block.depth > previous.depth,
         block.depth < previous.depth,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.html_blocks import leaf_blocks
+from starmart.llm.html_blocks import PATH_BIT, leaf_blocks
 from starmart.llm.html_examples import layout_examples
 from starmart.llm.html_extraction import block_vectors, extract_main_text, fit_block_labeller, main_texts
 from starmart.llm.lstm import BiLstm
@@ -33,6 +33,16 @@ LAYOUTS = {
         <ol class="comment-list"><li>{REMARK}<li>{REMARK}</ol><div id="footer">Valley Post</div></div>""",
     "nothing": f"""<div class="x1">{LINKS}</div><div class="x2">{STORY}</div>
         <div class="x3"><h3>More</h3>{LINKS}</div><div class="x4">&copy; 2021 Valley Post</div>""",
+    "ids within a form": f"""<form method="post"><div id="nav">{LINKS}</div><div id="content">{STORY}</div>
+        <div id="footer">{REMARK}</div></form>""",
+    "classes within a layout class": f"""<div class="menu">{LINKS}</div><div class="layout sidebar-right">
+        <div class="post">{STORY}</div><div class="sidebar">{REMARK}</div></div>""",
+    "tags after an unclosed advert": f"""<nav>{LINKS}</nav><div class="ad">Boats for hire, by the hour.
+        <article>{STORY}</article><footer>{REMARK}</footer>""",
+    "tags and a state class": f"""<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article>
+        <section class="comments">{REMARK}{REMARK}</section>""",
+    "custom elements": f"""<cookie-banner>This site stores cookies.</cookie-banner><main>{STORY}</main>
+        <site-footer>Printed and published in the valley.</site-footer>""",
 }
 
 
@@ -59,6 +69,13 @@ def test_leaf_blocks(page, expected):
     assert [block.text for block in leaf_blocks(page)] == expected
 
 
+def test_a_block_belongs_to_the_innermost_part_that_wraps_all_of_it():
+    page = '<form><main><p><span class="ad">a</span><p><span class="ad">b</span> c</main>d<x-menu>e</x-menu>'
+    parts = {block.text: block.region.parts for block in leaf_blocks(page)}
+    expected = {"a": ".advert", "b c": "main", "d": "form", "e": ".menu"}
+    assert parts == {text: PATH_BIT[name] for text, name in expected.items()}
+
+
 def test_gradients_match_finite_differences():
     draw, network, lengths = np.random.default_rng(0), BiLstm(5, embedded=3, hidden=2), np.array([2, 0, 4, 1])
     network.weights = {name: draw.normal(size=values.shape) for name, values in network.weights.items()}
