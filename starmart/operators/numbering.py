@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import fill_zero
+from starmart.storage import materialize
 
 # Unique 64-bit positions that agree above bit 16 are at most 2**16 rows. Of these buckets at most
 # 2**24 agree above bit 40, and there are at most 2**24 such coarser buckets. So no window exceeds
@@ -78,6 +79,17 @@ def number_rows(
     return numbered.withColumn(name, F.col(name) + start).drop("_span")
 
 
+def rank_rows(rows: DataFrame, name: str, order: str) -> DataFrame:
+    """Add column ``name``: a dense number from 1, following a unique ``order`` of any sortable type.
+
+    Values such as paths have no bits to bucket by, so Spark samples ranges for them. Each row is stored
+    with its range, which a recomputed partition therefore cannot change.
+    """
+    ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    ranked = weight_before(ranged.withColumn("_span", F.lit(1)), name, "_span", order, [F.col("_range")])
+    return ranked.withColumn(name, F.col(name) + 1).drop("_range", "_span")
+
+
 def expand_runs(
     rows: DataFrame, name: str, length: str, first: str | None = None, *, spread_by: str | None = None
 ) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup_join
+from starmart.operators.numbering import rank_rows
 from starmart.operators.shaping import on_all_cores, stack
 from starmart.schemas import BIGINT, SOURCES, TEXT, Batch, schema_of
 from starmart.session import map_concurrently
@@ -41,17 +42,22 @@ def extract_tree(spark: SparkSession, root: str, staging: str) -> Batch:
 
 
 def staged_batch(staged: Mapping[str, StagedRecords], root: str) -> Batch:
-    """The batch of files below ``root`` that are staged already, given for each source."""
-    # One task ranks the names of the files, which are few beside their records.
-    rank = F.row_number().over(Window.orderBy("file_path"))
-    files = materialize(_source_files(staged).withColumn("file_rank", rank))
+    """The batch of files below ``root`` that are staged already, given for each source.
+
+    Positions have room for 33 million files; a larger batch is refused.
+    """
+    files = _source_files(staged)
     _require_sources(files, root)
-    ranks = files.select("file_path", "file_rank")
+    most_files = 2 ** (63 - RECORD_NUMBER_BITS) - 1
+    first_seq = F.when(F.col("rank") <= most_files, F.shiftleft("rank", RECORD_NUMBER_BITS)).otherwise(
+        F.raise_error(f"a batch may have at most {most_files} files")
+    )
+    ranks = rank_rows(files.select("file_path"), "rank", "file_path")
+    starts = materialize(ranks.select("file_path", first_seq.alias("first_seq")))
 
     def in_path_order(name: str, schema: StructType) -> DataFrame:
-        ranked = lookup_join(staged[name].accepted(name, schema), ranks, "file_path", spread_by="record_no")
-        row_seq = f"shiftleft(bigint(file_rank), {RECORD_NUMBER_BITS}) + record_no AS row_seq"
-        return ranked.selectExpr(row_seq, *schema.fieldNames())
+        placed = lookup_join(staged[name].accepted(name, schema), starts, "file_path", spread_by="record_no")
+        return placed.selectExpr("first_seq + record_no AS row_seq", *schema.fieldNames())
 
     return Batch(**{name: in_path_order(name, schema) for name, schema in SOURCES.items()})
 
