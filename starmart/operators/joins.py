@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import fill_zero
 from starmart.operators.shaping import small_table
 from starmart.schemas import BIGINT, INT, schema_of
 
@@ -20,6 +21,11 @@ MAX_SALTS = 8_192
 # A key with less than this share of the rows is smaller than a task's share even among 100,000 tasks.
 HARMLESS_SHARE = 1e-5
 SALTS = schema_of(_hash=BIGINT, _salts=INT)
+# What a row takes in a broadcast table, apart from the content of its texts.
+BYTES_PER_ROW = 16
+BYTES_PER_FIELD = 8
+# A table is not worth measuring if it could unpack to this many times its estimate and still fit.
+UNPACKING_MARGIN = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -28,8 +34,31 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows, as held in memory, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer goes by compressed files, in which a key may take less than a byte. So a table that
+    passes its estimate is measured too, which is quick because its files are small.
+    """
+    limit, estimate = _broadcast_limit(rows), estimated_bytes(rows)
+    if estimate > limit:
+        return False
+    if estimate * UNPACKING_MARGIN <= limit:
+        return True
+    fixed = BYTES_PER_ROW + BYTES_PER_FIELD * len(rows.columns)
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = sum((fill_zero(F.octet_length(name)) for name in texts), F.lit(fixed))
+    sizes = rows.select(size.alias("bytes"))
+    return sizes.selectExpr("coalesce(sum(bytes), 0)").first()[0] <= limit
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _shuffled(lookup: DataFrame, key: str) -> DataFrame:
+    """Keep the optimizer from broadcasting a large lookup, which looks smallest when cut down to its key."""
+    looks_small = estimated_bytes(lookup.select(key)) <= _broadcast_limit(lookup)
+    return lookup.hint("merge") if looks_small else lookup
 
 
 def lookup_join(
@@ -70,7 +99,8 @@ def star_join(
         if salts.get(key):
             joined = _salted_join(joined, dimension, key, how, spread_by, salts[key])
         else:
-            joined = joined.join(dimension if key in large else F.broadcast(dimension), key, how)
+            side = _shuffled(dimension, key) if key in large else F.broadcast(dimension)
+            joined = joined.join(side, key, how)
     return joined
 
 
