@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starmart.operators.joins import estimated_bytes, fits_broadcast
-from starmart.queries import quality
+from starmart.queries import dashboard, quality
 from starmart.storage import materialize
 from tests.builders import write_dataset
 from tests.compare import assert_matches_sql
@@ -65,3 +65,8 @@ def test_a_table_is_judged_by_its_unpacked_size(spark):
 def test_orphans_are_found_without_broadcasting_large_dimensions(run_shuffled, packed_dir):
     orphans = run_shuffled(quality.foreign_key_violations)
     assert_matches_sql(orphans, quality.FOREIGN_KEY_VIOLATIONS_SQL, packed_dir)
+
+
+def test_trendlines_broadcast_no_large_dimension(run_shuffled, packed_dir):
+    lines = run_shuffled(dashboard.views_applies_trendline)
+    assert_matches_sql(lines, dashboard.VIEWS_APPLIES_TRENDLINE_SQL, packed_dir)
