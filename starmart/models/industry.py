@@ -1,5 +1,10 @@
 """Suggesting an industry for companies that the lookup leaves without one."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +12,16 @@ from starmart.functions.text import words
 from starmart.models.training import IS_TEST, IS_TRAIN, Estimates, data_split
 from starmart.operators.joins import lookup_join
 from starmart.plans.star import first_of_company, first_postings
-from starmart.storage import materialize, materialize_all
+from starmart.schemas import BIGINT, TEXT, schema_of
+from starmart.storage import materialize_all, settle
 
 COMPANY_COLUMNS = ("company_id", "data_split", "stated_industry")
+LIKELIEST = schema_of(company_id=BIGINT, likeliest=TEXT)
+# Companies are scored in blocks with about this many pairs of company and word.
+USES_PER_BLOCK = 50_000
+
+# Tasks carry the scoring code with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def suggest_industries(
@@ -21,8 +33,11 @@ def suggest_industries(
     the jobs that have it. It is kept as tables, so it holds every word and every industry. A company is
     weighed against the industries with which it shares a word. If there is none it gets the commonest
     industry, which is also the baseline's answer.
+
+    A common word occurs in most companies and most industries. So that these are never paired in a
+    shuffle, each block of companies is sent the model's rows for its words once, and scored in its task.
     """
-    uses = materialize(_word_uses(postings, company_industries))
+    uses = settle(_word_uses(postings, company_industries))
     train = uses.where(IS_TRAIN).withColumnRenamed("stated_industry", "industry")
     evidence, industries = materialize_all(
         train.where("word IS NOT NULL")
@@ -34,21 +49,26 @@ def suggest_industries(
     )
     vocabulary = evidence.selectExpr("count(DISTINCT word)").scalar()
     commonest = industries.selectExpr("min(struct(-companies, industry)).industry").scalar()
-    companies = uses.groupBy(*COMPANY_COLUMNS).agg(F.expr("sum(weight) AS length"))
+    priors = industries.select(
+        "industry",
+        F.log("companies").alias("prior"),
+        F.log(F.col("total") + smoothing * vocabulary).alias("dilution"),
+    )
 
-    shared = (
-        lookup_join(uses, evidence, "word", spread_by="company_id")
-        .groupBy("company_id", "industry")
-        .agg(F.expr("sum(weight * evidence) AS evidence"))
+    block = F.pmod(F.xxhash64("company_id"), F.lit(uses.count() // USES_PER_BLOCK + 1)).alias("block")
+    block_words, priors = materialize_all(uses.select(block, "word").distinct(), priors)
+    model = lookup_join(block_words, evidence, "word", spread_by="block")
+    model = lookup_join(model, priors, "industry", spread_by="word")
+    likeliest = (
+        uses.select(block, "company_id", "word", "weight")
+        .groupBy("block")
+        .cogroup(model.groupBy("block"))
+        .applyInArrow(_likeliest_industries, LIKELIEST)
     )
-    candidates = lookup_join(shared, industries, "industry", spread_by="company_id")
-    dilution = F.col("length") * F.log(F.col("total") + smoothing * vocabulary)
-    surprise = F.round(dilution - F.log("companies") - F.col("evidence"), 6)
-    predictions = materialize(
-        companies.join(candidates, "company_id", "left")
-        .withColumn("surprise", surprise)
-        .groupBy(*COMPANY_COLUMNS)
-        .agg(F.expr("min(struct(surprise, industry)).industry AS likeliest"))
+    predictions = settle(
+        uses.select(*COMPANY_COLUMNS)
+        .distinct()
+        .join(likeliest.hint("merge"), "company_id", "left")
         .select(*COMPANY_COLUMNS, F.coalesce("likeliest", commonest).alias("predicted_industry"))
     )
 
@@ -67,6 +87,34 @@ def suggest_industries(
     return Estimates(predictions, scores)
 
 
+def _likeliest_industries(uses: pa.Table, model: pa.Table) -> pa.Table:
+    """Per company of a block with a word in ``model``: the least surprising industry, ties to the lower."""
+    industries, first_rows, industry_of = np.unique(
+        model["industry"].to_numpy(), return_index=True, return_inverse=True
+    )
+    prior, dilution = (model[name].to_numpy()[first_rows] for name in ("prior", "dilution"))
+    evidence, weights = model["evidence"].to_numpy(), uses["weight"].to_numpy()
+    entries, used_words = _positions(model, "word"), uses["word"].to_pylist()
+
+    companies, likeliest = [], []
+    for company, own in _positions(uses, "company_id").items():
+        if known := [use for use in own if used_words[use] in entries]:
+            per_word = [entries[used_words[use]] for use in known]
+            rows = np.concatenate(per_word)
+            weighted = evidence[rows] * np.repeat(weights[known], list(map(len, per_word)))
+            candidates = np.flatnonzero(np.bincount(industry_of[rows]))
+            shared = np.bincount(industry_of[rows], weighted)[candidates]
+            surprise = weights[own].sum() * dilution[candidates] - prior[candidates] - shared
+            companies.append(company)
+            likeliest.append(industries[candidates[surprise.round(6).argmin()]])
+    return pa.table([pa.array(companies, pa.int64()), pa.array(likeliest, pa.string())], LIKELIEST.names)
+
+
+def _positions(rows: pa.Table, column: str) -> dict[object, np.ndarray]:
+    """Per non-null value of ``column``: the positions of its rows."""
+    return rows.select([column]).to_pandas().groupby(column).indices
+
+
 def _word_uses(postings: DataFrame, company_industries: DataFrame) -> DataFrame:
     """Per company and word in the titles of its jobs: the word's ``weight``."""
     uses = (
