@@ -70,3 +70,8 @@ def test_orphans_are_found_without_broadcasting_large_dimensions(run_shuffled, p
 def test_trendlines_broadcast_no_large_dimension(run_shuffled, packed_dir):
     lines = run_shuffled(dashboard.views_applies_trendline)
     assert_matches_sql(lines, dashboard.VIEWS_APPLIES_TRENDLINE_SQL, packed_dir)
+
+
+def test_the_monthly_trend_broadcasts_no_large_dimension(run_shuffled, packed_dir):
+    trend = run_shuffled(dashboard.industry_monthly_trend)
+    assert_matches_sql(trend, dashboard.INDUSTRY_MONTHLY_TREND_SQL, packed_dir)
