@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import fill_zero
 from starmart.operators.shaping import small_table
 from starmart.schemas import BIGINT, INT, schema_of
+from starmart.session import map_concurrently
 
 JoinType = Literal["inner", "left", "left_anti"]
 
@@ -90,20 +91,42 @@ def star_join(
     *,
     spread_by: str,
     keys_like: DataFrame | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """``lookup_join`` with each of ``dimensions``, given by key. One job finds the hot values of all keys."""
+    """``lookup_join`` with each of ``dimensions``, given by key. One job finds the hot values of all keys.
+
+    Adaptive execution sizes tasks by compressed bytes, which can leave one with millions of narrow rows
+    to sort. ``rows_per_task`` sizes them by rows instead, and suits tables that are cheap to count.
+    """
     large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     salts = hot_key_salts(fact if keys_like is None else keys_like, large) if large else {}
+    tasks = _tasks([fact, *map(dimensions.get, large)], rows_per_task) if large and rows_per_task else None
     joined = fact
     for key, dimension in dimensions.items():
         if salts.get(key):
-            joined = _salted_join(joined, dimension, key, how, spread_by, salts[key])
+            joined = _salted_join(joined, dimension, key, how, spread_by, salts[key], tasks)
+        elif key in large:
+            joined = _join_in_tasks(joined, _shuffled(dimension, key), [key], how, tasks)
         else:
-            side = _shuffled(dimension, key) if key in large else F.broadcast(dimension)
-            joined = joined.join(side, key, how)
+            joined = joined.join(F.broadcast(dimension), key, how)
     return joined
 
 
+def _tasks(tables: Sequence[DataFrame], rows_per_task: int) -> int | None:
+    """The tasks that the largest table needs; None if one per core will do."""
+    spark = tables[0].sparkSession
+    tasks = max(map_concurrently(spark, lambda rows: rows.count(), tables)) // rows_per_task + 1
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def _join_in_tasks(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys).hint("merge")
+    return rows.join(lookup, keys, how)
+
+
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
     """For each key column, into how many parts to split each hot value.
 
@@ -126,7 +149,13 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, i
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: JoinType, spread_by: str, salts: Mapping[int, int]
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: JoinType,
+    spread_by: str,
+    salts: Mapping[int, int],
+    tasks: int | None,
 ) -> DataFrame:
     hot = F.broadcast(small_table(rows.sparkSession, salts.items(), SALTS))
     # Both sides must agree on which keys are hot, even if their key types differ.
@@ -138,7 +167,8 @@ def _salted_join(
         return marked.withColumn("_salt", salt).drop(*SALTS.names)
 
     one_salt, every_salt = F.pmod(F.hash(spread_by), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    return salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how).drop("_salt")
+    sides = salted(rows, one_salt), salted(lookup, every_salt)
+    return _join_in_tasks(*sides, [key, "_salt"], how, tasks).drop("_salt")
 
 
 def join_group_values(

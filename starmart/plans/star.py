@@ -25,6 +25,7 @@ from starmart.storage import materialize, materialize_all
 FACT_INPUTS = (*(name for name in FACT.columns if name in POSTINGS.names), "min_salary", "max_salary")
 DIMENSION_INPUTS = (*DIM_SALARIES.attributes, "listed_time")
 JOB_INPUTS = sorted({*FACT_INPUTS, *DIMENSION_INPUTS})
+ROWS_PER_JOIN_TASK = 250_000
 
 
 def clean_postings(postings: DataFrame) -> DataFrame:
@@ -205,8 +206,12 @@ def stage_whole_star(postings: DataFrame, companies: DataFrame, known_jobs: Data
 
 
 def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: DataFrame) -> DataFrame:
-    """The fact joined to the dimensions given by key. Any key may be hot, and any dimension large."""
-    return star_join(fact, dimensions, how, spread_by=FACT.key)
+    """The fact joined to the dimensions given by key. Any key may be hot, and any dimension large.
+
+    The companies come last, so that their long texts go through no shuffle with the jobs.
+    """
+    in_order = {key: dimensions[key] for key in sorted(dimensions, key=lambda key: key == DIM_COMPANY.key)}
+    return star_join(fact, in_order, how, spread_by=FACT.key, rows_per_task=ROWS_PER_JOIN_TASK)
 
 
 def row_counts(star: Star, name: str) -> DataFrame:

@@ -75,3 +75,13 @@ def test_trendlines_broadcast_no_large_dimension(run_shuffled, packed_dir):
 def test_the_monthly_trend_broadcasts_no_large_dimension(run_shuffled, packed_dir):
     trend = run_shuffled(dashboard.industry_monthly_trend)
     assert_matches_sql(trend, dashboard.INDUSTRY_MONTHLY_TREND_SQL, packed_dir)
+
+
+def test_the_joins_behind_the_top_industries_get_tasks_by_their_rows(spark, packed_dir, monkeypatch, capsys):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr("starmart.plans.star.ROWS_PER_JOIN_TASK", len(KEYS) // tasks, raising=False)
+    top = dashboard.top_industries(spark, packed_dir)
+    top.explain()
+    stated = re.findall(r"hashpartitioning\(\w+_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert len(stated) == 4 and min(map(int, stated)) >= tasks
+    assert_matches_sql(top, dashboard.TOP_INDUSTRIES_SQL, packed_dir)
