@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starmart.operators.joins import estimated_bytes, fits_broadcast
-from starmart.queries import dashboard, quality
+from starmart.queries import analysis, dashboard, quality
 from starmart.storage import materialize
 from tests.builders import write_dataset
 from tests.compare import assert_matches_sql
@@ -85,3 +85,8 @@ def test_the_joins_behind_the_top_industries_get_tasks_by_their_rows(spark, pack
     stated = re.findall(r"hashpartitioning\(\w+_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert len(stated) == 4 and min(map(int, stated)) >= tasks
     assert_matches_sql(top, dashboard.TOP_INDUSTRIES_SQL, packed_dir)
+
+
+def test_hiring_companies_broadcast_no_large_dimension(run_shuffled):
+    overall = run_shuffled(analysis.hiring_companies_approx).where("grain = 'all'")
+    assert sum(row.hiring_companies for row in overall.collect()) == 19
