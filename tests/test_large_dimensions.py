@@ -90,3 +90,8 @@ def test_the_joins_behind_the_top_industries_get_tasks_by_their_rows(spark, pack
 def test_hiring_companies_broadcast_no_large_dimension(run_shuffled):
     overall = run_shuffled(analysis.hiring_companies_approx).where("grain = 'all'")
     assert sum(row.hiring_companies for row in overall.collect()) == 19
+
+
+def test_the_scatter_chart_broadcasts_no_large_dimension(run_shuffled, packed_dir):
+    points = run_shuffled(dashboard.views_vs_applies)
+    assert_matches_sql(points, dashboard.VIEWS_VS_APPLIES_SQL, packed_dir)
