@@ -95,3 +95,8 @@ def test_hiring_companies_broadcast_no_large_dimension(run_shuffled):
 def test_the_scatter_chart_broadcasts_no_large_dimension(run_shuffled, packed_dir):
     points = run_shuffled(dashboard.views_vs_applies)
     assert_matches_sql(points, dashboard.VIEWS_VS_APPLIES_SQL, packed_dir)
+
+
+def test_the_scatter_sample_broadcasts_no_large_dimension(run_shuffled):
+    drawn = run_shuffled(dashboard.views_vs_applies_sample).groupBy("industry").count()
+    assert [row["count"] for row in drawn.collect()] == [200] * 10
