@@ -100,3 +100,8 @@ def test_the_scatter_chart_broadcasts_no_large_dimension(run_shuffled, packed_di
 def test_the_scatter_sample_broadcasts_no_large_dimension(run_shuffled):
     drawn = run_shuffled(dashboard.views_vs_applies_sample).groupBy("industry").count()
     assert [row["count"] for row in drawn.collect()] == [200] * 10
+
+
+def test_company_sizes_broadcast_no_large_dimension(run_shuffled, packed_dir):
+    shares = run_shuffled(dashboard.company_size_share)
+    assert_matches_sql(shares, dashboard.COMPANY_SIZE_SHARE_SQL, packed_dir)
