@@ -170,8 +170,7 @@ def _stage_batch(batch: Batch, stored: Star, initial: bool) -> Star | None:
     if initial:
         additions = star.stage_whole_star(star.number_postings(batch, start), companies, stored.fact)
     else:
-        jobs = star.number_jobs(batch, star.JOB_INPUTS, start)
-        additions = star.stage_star(jobs.join(stored.fact, "job_id", "left_anti"), companies)
+        additions = star.stage_star(star.number_jobs(batch, star.JOB_INPUTS, start, stored.fact), companies)
     return None if additions.fact.isEmpty() else additions
 
 
@@ -196,7 +195,7 @@ def _stage_drops(batch: Batch, stored: Star) -> Star | None:
 
 
 def _unseen_companies(batch: Batch, stored: Star) -> DataFrame:
-    return star.dim_company(batch).join(stored.companies, "company_id", "left_anti")
+    return star.dim_company(batch).join(stored.companies.hint("merge"), "company_id", "left_anti")
 
 
 def _last_key(stored: Star) -> int:

@@ -25,6 +25,8 @@ from starmart.storage import materialize, materialize_all
 FACT_INPUTS = (*(name for name in FACT.columns if name in POSTINGS.names), "min_salary", "max_salary")
 DIMENSION_INPUTS = (*DIM_SALARIES.attributes, "listed_time")
 JOB_INPUTS = sorted({*FACT_INPUTS, *DIMENSION_INPUTS})
+# Postings whose positions agree above this bit stay together when the jobs are picked from them.
+NEIGHBOUR_BITS = 12
 ROWS_PER_JOIN_TASK = 250_000
 
 
@@ -73,19 +75,40 @@ def number_postings(batch: Batch, start: int = 1) -> DataFrame:
         .where("copies > 1")
     )
     postings = clean_postings(batch.postings)
-    joined = lookup_join(postings, multiplying, "company_id", "left", spread_by="row_seq")
+    joined = lookup_join(postings, materialize(multiplying), "company_id", "left", spread_by="row_seq")
     return number_rows(joined.fillna({"copies": 1}), "row_no", start=start, span="copies")
 
 
-def number_jobs(batch: Batch, columns: Iterable[str], start: int = 1) -> DataFrame:
-    """``columns`` of the jobs, with their ``row_no``.
+def number_jobs(
+    batch: Batch, columns: Iterable[str], start: int = 1, known_jobs: DataFrame | None = None
+) -> DataFrame:
+    """``columns`` of the jobs, except for ``known_jobs``, with their ``row_no``."""
+    postings = clean_postings(batch.postings).select("row_seq", *columns)
+    return _pick_jobs(postings, number_postings(batch, start), known_jobs)
+
 
-    Numbers are worked out on the keys alone, so the other columns go through a single shuffle, and
-    both meet already partitioned by job.
+def _pick_jobs(postings: DataFrame, numbered: DataFrame, known_jobs: DataFrame | None) -> DataFrame:
+    """The ``first_postings`` that are not among ``known_jobs``, with their ``row_no`` from ``numbered``.
+
+    They are chosen on the keys alone. The other columns go through a single shuffle and a single sort,
+    which keep neighbouring postings together. Their dense numbers then compress well, and checking them
+    as keys needs next to no shuffle.
     """
-    numbers = number_postings(batch, start).groupBy("job_id").agg(F.expr("min(row_no) AS row_no"))
-    postings = clean_postings(batch.postings).select("row_seq", *columns)
-    return first_postings(postings).join(numbers.hint("merge"), "job_id")
+    firsts = numbered.groupBy("job_id").agg(*(F.min(name).alias(name) for name in ("row_seq", "row_no")))
+    if known_jobs is not None:
+        firsts = firsts.join(known_jobs.hint("merge"), "job_id", "left_anti")
+    keys = ["row_seq", "job_id"]
+    others = F.struct(*(name for name in postings.columns if name not in keys))
+    with_company = F.when(F.isnotnull("company_id"), others)
+    return (
+        stack([postings.where("job_id IS NOT NULL AND company_id IS NOT NULL"), firsts])
+        .withColumn("_range", F.shiftright("row_seq", NEIGHBOUR_BITS))
+        .repartition("_range")
+        .groupBy("_range", *keys)
+        .agg(F.first(with_company, ignorenulls=True).alias("_row"), F.min("row_no").alias("row_no"))
+        .where("_row IS NOT NULL AND row_no IS NOT NULL")
+        .select("job_id", "_row.*", "row_no")
+    )
 
 
 def join_lookups(batch: Batch, columns: Sequence[str]) -> DataFrame:
