@@ -10,6 +10,7 @@ from starmart.operators.constraints import foreign_key_violations, primary_key_v
 from starmart.operators.joins import estimated_bytes
 from starmart.operators.shaping import stack
 from starmart.schemas import DIM_COMPANY, DIMENSIONS, FACT, STAR_TABLES, Star
+from starmart.storage import materialize, scratch_scope
 
 PRIMARY_KEY = "primary key"
 FOREIGN_KEY = "foreign key"
@@ -17,6 +18,9 @@ FOREIGN_KEY = "foreign key"
 ROLES = ("offered", "stored", "needed")
 # Finding the range of the offered keys is worth a pass once the fact is this many times larger.
 PRUNING_PAYS_FROM = 4
+# A key value is one bit in a word of 64 neighbouring values. Null has a word of its own.
+WORD = "shiftright(key_value, 6) AS word"
+BIT = "shiftleft(1L, int(key_value & 63))"
 
 
 class Violation(NamedTuple):
@@ -49,8 +53,9 @@ def check_keys(offered: Star, stored: Star) -> None:
     """
     mentions = _key_mentions(offered, stored)
     if not _all_keys_hold(mentions):
-        per_key = _violating_values(mentions).groupBy("table_name", "kind", "key_column")
-        found = per_key.agg(F.count("*"), F.min("key_value"), F.max("key_value")).collect()
+        with scratch_scope(mentions.sparkSession):
+            per_key = _violating_values(mentions).groupBy("table_name", "kind", "key_column")
+            found = per_key.agg(F.count("*"), F.min("key_value"), F.max("key_value")).collect()
         raise KeyViolationError(sorted(Violation(*row) for row in found))
 
 
@@ -74,27 +79,53 @@ def _key_mentions(offered: Star, stored: Star) -> DataFrame:
 
 
 def _all_keys_hold(mentions: DataFrame) -> bool:
-    """Check 64 neighbouring values at a time, as bit sets. Dense keys then need next to no shuffle."""
-    bit = "coalesce(shiftleft(1L, int(key_value & 63)), 0)"
-    words = mentions.groupBy("place", F.shiftright("key_value", 6)).agg(
+    return _faulty_words(mentions).count() == 0
+
+
+def _faulty_words(mentions: DataFrame) -> DataFrame:
+    """Check 64 neighbouring values at a time, as bit sets. Dense keys then need next to no shuffle.
+
+    A faulty word has values that are ``taken`` or ``absent``, or ``is_crowded`` by null or repeated offers.
+    """
+    words = mentions.groupBy("place", F.expr(WORD)).agg(
         F.expr("count_if(role = 'offered') AS offers"),
-        *(F.expr(f"bit_or(if(role = '{role}', {bit}, 0)) AS {role}") for role in ROLES),
+        *(F.expr(f"bit_or(if(role = '{role}', coalesce({BIT}, 0), 0)) AS {role}") for role in ROLES),
     )
-    faults = "offers > bit_count(offered) OR (offered & stored) <> 0 OR (needed & ~(offered | stored)) <> 0"
-    return words.where(faults).count() == 0
+    return words.selectExpr(
+        "place",
+        "word",
+        "offers > bit_count(offered) AS is_crowded",
+        "offered & stored AS taken",
+        "needed & ~(offered | stored) AS absent",
+    ).where("is_crowded OR taken <> 0 OR absent <> 0")
 
 
 def _violating_values(mentions: DataFrame) -> DataFrame:
-    tally = mentions.groupBy("place", "key_value").agg(
-        *(F.expr(f"count_if(role = '{role}') AS {role}") for role in ROLES)
+    """Read the values off the faulty words. Only offers to a table with a crowded word are counted singly."""
+    words = materialize(_faulty_words(mentions))
+    crowded = [place for (place,) in words.where("is_crowded").select("place").distinct().collect()]
+    repeated = (
+        mentions.where((F.col("role") == "offered") & F.col("place").isin(crowded))
+        .groupBy("place", "key_value")
+        .agg(F.expr("count(*) AS offers"))
+        .where("key_value IS NULL OR offers > 1")
+        .selectExpr("place", WORD, f"coalesce({BIT}, 1) AS taken")
     )
-    is_repeated = "offered > 0 AND (key_value IS NULL OR offered + stored > 1)"
-    is_absent = "needed > 0 AND key_value IS NOT NULL AND offered + stored = 0"
-    return tally.where(f"{is_repeated} OR {is_absent}").select(
-        F.get(F.lit([table.name for table in STAR_TABLES]), "place").alias("table_name"),
-        F.expr(f"if({is_repeated}, '{PRIMARY_KEY}', '{FOREIGN_KEY}') AS kind"),
-        F.get(F.lit([table.key for table in STAR_TABLES]), "place").alias("key_column"),
-        "key_value",
+    kinds = f"stack(2, '{PRIMARY_KEY}', taken, '{FOREIGN_KEY}', absent) AS (kind, bits)"
+    return (
+        stack([words, repeated])
+        .groupBy("place", "word")
+        .agg(F.expr("bit_or(taken) AS taken"), F.expr("bit_or(absent) AS absent"))
+        .selectExpr("place", "word", kinds)
+        .where("bits <> 0")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(bits, bit) = 1")
+        .select(
+            F.get(F.lit([table.name for table in STAR_TABLES]), "place").alias("table_name"),
+            "kind",
+            F.get(F.lit([table.key for table in STAR_TABLES]), "place").alias("key_column"),
+            F.expr("shiftleft(word, 6) + bit AS key_value"),
+        )
     )
 
 

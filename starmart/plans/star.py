@@ -222,9 +222,7 @@ def stage_whole_star(postings: DataFrame, companies: DataFrame, known_jobs: Data
     """
     needed = postings.select("row_seq", "row_no", "copies", *JOB_INPUTS)
     postings, companies = materialize_all(needed, companies)
-    jobs = first_postings(postings.select("row_seq", "row_no", *FACT_INPUTS))
-    if known_jobs is not None:
-        jobs = jobs.join(known_jobs, "job_id", "left_anti")
+    jobs = _pick_jobs(postings.select("row_seq", *FACT_INPUTS), postings, known_jobs)
     return Star(materialize(fact_rows(jobs)), companies, dim_salaries(postings), dim_dates(postings))
 
 
