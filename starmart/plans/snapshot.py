@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.dates import year_month
-from starmart.plans.star import with_dimensions
+from starmart.operators.joins import lookup_join
+from starmart.plans.star import trim_dimensions, with_dimensions
 from starmart.schemas import DIMENSIONS, FACT, STAR_TABLES, TEXT, Star, Table, schema_of
 from starmart.session import map_concurrently
 from starmart.sources.csv_export import export_csv, read_export
@@ -74,7 +75,7 @@ class MonthlySnapshot:
     def write(self, warehouse: Warehouse) -> None:
         """Write every month. Needed at first, and after a job that changed stored rows."""
         load_no, star = warehouse.last_load_no(), warehouse.star()
-        self._table.replace_partitions(_by_month(star))
+        self._table.replace_partitions(_with_month(star))
         self._remember(load_no, star.fact, self.read())
 
     def refresh(self, warehouse: Warehouse) -> list[str]:
@@ -88,24 +89,36 @@ class MonthlySnapshot:
             raise FileNotFoundError("the snapshot must be written before it can be refreshed")
         if (known_load := int(state.rpartition(LOAD_SUFFIX)[2])) == load_no:
             return []
-        unwritten = warehouse.read(FACT, known_load + 1).union(read_parquet(spark, FACT.schema, state))
+        loaded = replace(warehouse.star(), fact=warehouse.read(FACT, known_load + 1))
+        months: list[str] = []
+
+        def earlier_rows(gained: DataFrame) -> DataFrame:
+            months.extend(sorted(row[0] for row in gained.select("year_month").distinct().collect()))
+            earlier = self._read_months(months)
+            # A refresh that ended before it could record its load has written these jobs already.
+            repeated = _job_ids(earlier, gained, "left_semi")
+            return lookup_join(earlier, repeated, "job_id", "left_anti", spread_by="job_id")
+
         with scratch_scope(spark):
-            gained = materialize(_by_month(replace(warehouse.star(), fact=unwritten)))
-            months = sorted(row[0] for row in gained.select("year_month").distinct().collect())
-            if months:
-                earlier = self.read().where(F.col("year_month").isin(months))
-                # A refresh that ended before it could record its load has written these jobs already.
-                new = gained.join(earlier, "job_id", "left_anti").hint("rebalance", "year_month")
-                self._table.replace_partitions(earlier.unionByName(new))
-            self._remember(load_no, unwritten, gained)
+            unwritten = trim_dimensions(loaded, strays=read_parquet(spark, FACT.schema, state))
+            self._table.replace_partitions(_with_month(unwritten), carry_over=earlier_rows)
+            self._remember(load_no, unwritten.fact, self._read_months(months))
         return months
 
+    def _read_months(self, months: list[str]) -> DataFrame:
+        return self.read().where(F.col("year_month").isin(months))
+
     def _remember(self, load_no: int, jobs: DataFrame, written: DataFrame) -> None:
-        with self._orphans.publish(f"{LOAD_SUFFIX}{load_no}") as version:
-            jobs.join(written, "job_id", "left_anti").write.parquet(version)
+        with scratch_scope(jobs.sparkSession), self._orphans.publish(f"{LOAD_SUFFIX}{load_no}") as version:
+            missing = _job_ids(jobs, written, "left_anti")
+            lookup_join(jobs, missing, "job_id", spread_by="job_id").write.parquet(version)
+
+
+def _job_ids(jobs: DataFrame, others: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """The ids of the jobs that are, or are not, among ``others``. No other column is shuffled for that."""
+    return materialize(jobs.select("job_id").join(others.hint("merge"), "job_id", how).distinct())
 
 
-def _by_month(star: Star) -> DataFrame:
-    """The snapshot gathered by month, a large month still being split over many tasks."""
+def _with_month(star: Star) -> DataFrame:
     month = F.coalesce(year_month("listed_time"), F.lit(UNKNOWN_MONTH))
-    return fact_snapshot(star).withColumn("year_month", month).hint("rebalance", "year_month")
+    return fact_snapshot(star).withColumn("year_month", month)

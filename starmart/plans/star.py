@@ -18,7 +18,7 @@ from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import JoinType, lookup_join, star_join
 from starmart.operators.numbering import expand_runs, number_rows
 from starmart.operators.shaping import stack
-from starmart.schemas import DIM_COMPANY, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
+from starmart.schemas import DIM_COMPANY, DIM_DATES, DIM_SALARIES, FACT, POSTINGS, STAR_TABLES, Batch, Star
 from starmart.storage import materialize, materialize_all
 
 # The posting columns that the fact is made from, and those that the salary and date dimensions are.
@@ -235,6 +235,27 @@ def with_dimensions(fact: DataFrame, how: JoinType = "inner", **dimensions: Data
     return star_join(fact, in_order, how, spread_by=FACT.key, rows_per_task=ROWS_PER_JOIN_TASK)
 
 
+def trim_dimensions(star: Star, strays: DataFrame | None = None) -> Star:
+    """The star without the salary and date rows that lie outside the range of its fact's keys.
+
+    A load numbers its rows above all stored ones, so the jobs of recent loads need none of the older
+    files. ``strays`` are further jobs with keys anywhere; they are added together with their rows.
+    """
+    keys = DIM_SALARIES.key, DIM_DATES.key
+    ranges = star.fact.selectExpr([f"array(min({key}), max({key})) AS {key}" for key in keys]).first()
+
+    def trimmed(rows: DataFrame, key: str) -> DataFrame:
+        in_range = F.col(key).between(*ranges[key])
+        if strays is None:
+            return rows.where(in_range)
+        outside = rows.where(~in_range.eqNullSafe(True))
+        used = lookup_join(outside, strays.select(key).distinct(), key, spread_by=key)
+        return stack([rows.where(in_range), materialize(used)])
+
+    fact = star.fact if strays is None else stack([star.fact, strays])
+    return Star(fact, star.companies, *map(trimmed, (star.salaries, star.dates), keys))
+
+
 def row_counts(star: Star, name: str) -> DataFrame:
     """Per ``table_name``: the table's number of rows, in column ``name``."""
     return stack(

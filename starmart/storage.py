@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
@@ -26,6 +26,8 @@ COMPLETE_MARKER = "_COMPLETE"
 EXPORT_MARKER = "_STARMART"
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v([0-9]{9}).*")
+# A task writes to this many partitions at once before it resorts to sorting its rows.
+OPEN_PARTITIONS = 8
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -246,11 +248,22 @@ class PartitionedTable:
         self.partition_by = partition_by
         self._folder = VersionedFolder(spark, root)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. Each task writes a file per partition it has."""
+    def replace_partitions(
+        self, rows: DataFrame, carry_over: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Replace the partitions that occur in ``rows``. Each task writes a file per partition it has.
+
+        ``carry_over`` is given the rows as written, and returns the further rows of these partitions.
+        """
         self._folder.discard_own_versions(keep=self._live_partitions())
         with self._folder.publish() as folder:
-            rows.select(self.schema.fieldNames()).write.partitionBy(self.partition_by).parquet(folder)
+            self._write(rows, folder, "error")
+            if carry_over:
+                self._write(carry_over(read_parquet(self.spark, self.schema, folder)), folder, "append")
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS):
+            rows.select(self.schema.fieldNames()).write.partitionBy(self.partition_by).parquet(folder, mode)
 
     def read(self) -> DataFrame:
         parts = [
