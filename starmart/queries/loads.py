@@ -20,7 +20,7 @@ from starmart.plans.load import (
     run_daily_load,
 )
 from starmart.plans.snapshot import SNAPSHOT_COLUMNS, fact_snapshot
-from starmart.plans.star import build_star, row_counts, with_dimensions
+from starmart.plans.star import build_star, row_counts, trim_dimensions, with_dimensions
 from starmart.queries.shared_sql import BATCH, CSV_SOURCES, LOADED, STAR, unless_missing, whole_number
 from starmart.schemas import BIGINT, DIM_COMPANY, ETL_LOG, FACT, STAR_TABLES, TEXT, schema_of
 from starmart.sources.dataset import Dataset
@@ -164,7 +164,7 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     load_batch(data.batch(), warehouse)
 
     new_jobs = replace(warehouse.star(), fact=warehouse.read(FACT, from_load=1))
-    return fact_snapshot(new_jobs).select(
+    return fact_snapshot(trim_dimensions(new_jobs)).select(
         "job_id",
         "company_id",
         "company_name",
