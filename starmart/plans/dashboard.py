@@ -142,12 +142,21 @@ def views_vs_applies_sample(
 ) -> DataFrame:
     """A uniform sample of ``size`` top postings per industry, with the jobs each one stands for.
 
-    The jobs with the highest hash are drawn, so the sample depends only on the data and the seed.
+    The jobs with the highest hash are drawn, so the sample depends only on the data and the seed. They
+    are first counted in bands of hashes that double in width from the top. Only the bands that it takes
+    to fill the sample are ranked: up to about twice its size, however many jobs an industry has.
     """
     postings = _top_postings(snapshot, k, "job_id", "views", "applies")
-    hashed = postings.withColumn("draw", F.xxhash64("job_id", F.lit(seed)))
-    sizes = F.broadcast(value_counts(postings, "industry", "postings"))
-    drawn = top_per_group(hashed, ["industry"], "draw", "job_id", size, rank="place").join(sizes, "industry")
+    # Halved, the distance from the highest possible hash fits a bigint.
+    band = power_of_two_bin(F.lit(2**62 - 1) - F.shiftright("draw", 1))
+    hashed = postings.withColumn("draw", F.xxhash64("job_id", F.lit(seed))).withColumn("band", band)
+    bands = materialize(histogram(hashed, ["industry"], "band"))
+    jobs_above = F.sum("weight").over(Window.partitionBy("industry").orderBy("value")) - F.col("weight")
+    needed = bands.withColumn("above", jobs_above).where(F.col("above") < size)
+    last_bands = F.broadcast(needed.groupBy("industry").agg(F.expr("max(value) AS last_band")))
+    leading = hashed.join(last_bands, "industry").where("band <= last_band")
+    sizes = F.broadcast(value_counts(bands, "industry", "postings", "weight"))
+    drawn = top_per_group(leading, ["industry"], "draw", "job_id", size, rank="place").join(sizes, "industry")
     return drawn.selectExpr(
         "job_id", "industry", "views", "applies", f"postings / least(postings, {size}) AS weight"
     )
